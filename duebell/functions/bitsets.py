@@ -1,0 +1,36 @@
+"""Sets of integers packed into words, for exact distinct counts over small, dense domains.
+
+A set is stored as rows of ``(word, bits)``. Sets are united with ``bit_or``, so a shuffle carries one row
+where it would otherwise carry up to ``WORD_BITS``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+WORD_SHIFT = 6
+WORD_BITS = 1 << WORD_SHIFT
+
+
+def word_of(member: str) -> Column:
+    """The number of the word that holds a member."""
+    return F.shiftright(member, WORD_SHIFT)
+
+
+def bit_of(member: str) -> Column:
+    """A member's bit within its word."""
+    return F.expr(f"shiftleft(1L, int(pmod({member}, {WORD_BITS})))")
+
+
+def range_bits(word: str, first: str, last: str) -> Column:
+    """The bits of a word that stand for ``first`` to ``last``, a range that must reach into the word."""
+    low = f"int(greatest({first} - {word} * {WORD_BITS}, 0))"
+    high = f"int(least({last} - {word} * {WORD_BITS}, {WORD_BITS - 1}))"
+    return F.expr(f"shiftleft(-1L, {low}) & shiftrightunsigned(-1L, {WORD_BITS - 1} - {high})")
+
+
+def members(word: str, bits: str) -> Column:
+    """The members that a word holds, as an ascending array."""
+    positions = f"filter(sequence(0, {WORD_BITS - 1}), position -> getbit({bits}, position) = 1)"
+    return F.expr(f"transform({positions}, position -> {word} * {WORD_BITS} + position)")
