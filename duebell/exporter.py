@@ -8,15 +8,16 @@ import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import timedelta
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from duebell.clock import Clock
-from duebell.extracts import COURTESY, EXTRACTS, HOLD, NOTICE_PREFS, Extract, day_schedule
+from duebell.extracts import COURTESY, EXTRACTS, HOLD, NOTICE_PREFS, OVERDUE, Extract, day_schedule
 from duebell.functions.times import instant
 from duebell.operators.holds import is_ready, on_shelf
 from duebell.operators.orgs import Scope, resolve_scope
+from duebell.operators.patrons import with_stored_subscribers
 from duebell.operators.policy import LendingPolicy
 from duebell.operators.runs import alerting_runs, status_mails
 from duebell.plans import notices
@@ -82,6 +83,7 @@ class Exporter:
         self.history = RunHistory(spark, f"{settings.state_dir}/history")
         self.log = RunLog(spark, f"{settings.state_dir}/run_log")
         self._deliveries: dict[Extract, SnapshotStore] = {}
+        self._hold_period: tuple[Clock, Clock] | None = None
 
     @cached_property
     def scope(self) -> Scope:
@@ -111,46 +113,10 @@ class Exporter:
         """
         if kind not in EXTRACTS:
             raise ValueError(f"kind must be one of {', '.join(EXTRACTS)}")
-        return self._run(EXTRACTS[kind], clock, dry_run, self._extract)
-
-    def run_day(self, clock: Clock, dry_run: bool = False) -> list[Snapshot]:
-        """Run the whole schedule of the clock's day in order, stopping at the first failure.
-
-        The holds that are on the shelf at any of the day's runs are joined and sorted once, and each
-        hourly run only filters them.
-        """
-
-        @cache
-        def holds_of_day() -> DataFrame:
-            first, last = (instant(clock.at_hour(hour).now) for hour in (HOLD.hours[0], HOLD.hours[-1]))
-            ready = self.tables.holds.where(is_ready(first, until=last))
-            return in_file_order(HOLD, notices.describe_holds(ready, self.tables, clock.zone, "shelf_expire_time"))
-
-        def extract_rows(extract: Extract, at: Clock) -> DataFrame:
-            return holds_of_day().where(on_shelf(instant(at.now))) if extract is HOLD else self._extract(extract, at)
-
-        return [self._run(extract, at, dry_run, extract_rows) for extract, at in day_schedule(clock)]
-
-    def _extract(self, extract: Extract, clock: Clock) -> DataFrame:
-        """An extract's sorted rows. Hold and courtesy notices go out for all libraries, whatever the scope."""
-        spark, tables = self.tables.spark, self.tables
-        if extract is NOTICE_PREFS:
-            rows = notices.notice_prefs(spark, tables, scope=self.scope)
-        elif extract is HOLD:
-            rows = notices.hold_notices(spark, tables, clock=clock)
-        elif extract is COURTESY:
-            rows = notices.courtesy_notices(spark, tables, clock=clock, policy=self.policy)
-        else:
-            rows = notices.overdue_notices(spark, tables, clock=clock, scope=self.scope)
-        return in_file_order(extract, rows)
-
-    def _run(
-        self, extract: Extract, clock: Clock, dry_run: bool, extract_rows: Callable[[Extract, Clock], DataFrame]
-    ) -> Snapshot:
-        began, snapshot = time.monotonic(), None
+        extract, began, snapshot = EXTRACTS[kind], time.monotonic(), None
         try:
             scope = self.scope
-            snapshot = self._archive(extract, clock, extract_rows(extract, clock))
+            snapshot = self._archive(extract, clock)
             if not dry_run:
                 self.courier(snapshot)
                 self.history.record(extract.extract_type, scope.key, clock.now)
@@ -162,10 +128,50 @@ class Exporter:
         self._report(extract, clock, dry_run, began, snapshot, None)
         return snapshot
 
-    def _archive(self, extract: Extract, clock: Clock, rows: DataFrame) -> Snapshot:
+    def run_day(self, clock: Clock, dry_run: bool = False) -> list[Snapshot]:
+        """Run the whole schedule of the clock's day in order, stopping at the first failure."""
+        self.expect_hold_runs(clock.at_hour(HOLD.hours[0]), clock.at_hour(HOLD.hours[-1]))
+        return [self.run(extract.kind, at, dry_run) for extract, at in day_schedule(clock)]
+
+    def expect_hold_runs(self, first: Clock, last: Clock) -> None:
+        """Announce several hold runs from ``first`` to ``last``, so that they share their work.
+
+        The holds that are on the shelf at any time between are then joined and sorted once, and each run
+        only filters them.
+        """
+        self._hold_period = (first, last)
+        self.__dict__.pop("_period_holds", None)
+
+    @cached_property
+    def _period_holds(self) -> DataFrame:
+        first, last = self._hold_period
+        ready = self.tables.holds.where(is_ready(instant(first.now), until=instant(last.now)))
+        return in_file_order(HOLD, notices.describe_holds(ready, self.tables, first.zone, "shelf_expire_time"))
+
+    @cached_property
+    def _preferences(self) -> DataFrame:
+        return in_file_order(NOTICE_PREFS, notices.notice_prefs(self.tables.spark, self.tables, scope=self.scope))
+
+    def _extract(self, extract: Extract, clock: Clock) -> DataFrame:
+        """An extract's sorted rows. Hold and courtesy notices go out for all libraries, whatever the scope."""
+        if self._hold_period:
+            self.tables = with_stored_subscribers(self.tables)
+            first, last = self._hold_period
+            if extract is HOLD and first.now <= clock.now <= last.now and clock.zone == first.zone:
+                return self._period_holds.where(on_shelf(instant(clock.now)))
+        spark, tables = self.tables.spark, self.tables
+        if extract is HOLD:
+            return in_file_order(HOLD, notices.hold_notices(spark, tables, clock=clock))
+        if extract is COURTESY:
+            return in_file_order(COURTESY, notices.courtesy_notices(spark, tables, clock=clock, policy=self.policy))
+        if extract is OVERDUE:
+            return in_file_order(OVERDUE, notices.overdue_notices(spark, tables, clock=clock, scope=self.scope))
+        return self._preferences
+
+    def _archive(self, extract: Extract, clock: Clock) -> Snapshot:
         name = extract.file_name(self.settings.prefix, clock, self.settings.compress)
         layout = extract.layout(self.settings.compress, self.settings.cut_dates)
-        rows = rows.select(extract.id_column, *extract.columns)
+        rows = self._extract(extract, clock).selectExpr(extract.id_column, *extract.columns)
         return Snapshot(extract, clock, name, layout, rows, self.archive.publish(name, rows, layout))
 
     def _report(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # MARC 21 fields and subfields: title proper with its remainder, and the main author's name.
 TITLE_TAG, TITLE_CODES = "245", ("a", "b")
-AUTHOR_TAG, AUTHOR_CODE = "100", "a"
+AUTHOR_TAG, AUTHOR_CODES = "100", ("a",)
 
 
 def marc_fields(marc: Column | str) -> Column:
@@ -29,16 +29,17 @@ def marc_fields(marc: Column | str) -> Column:
             root = ElementTree.fromstring(xml, ElementTree.XMLParser(encoding="utf-8"))
         except ElementTree.ParseError:
             return "malformed", "", ""
-        title, authors, field_of = [], [], {}
-        for element in root.iter():
-            if (tag := element.get("tag")) in (TITLE_TAG, AUTHOR_TAG):
-                field_of.update(dict.fromkeys(element, tag))
-            field = field_of.get(element)
-            if field == TITLE_TAG and element.get("code") in TITLE_CODES:
-                title.extend(element.itertext())
-            elif field == AUTHOR_TAG and element.get("code") == AUTHOR_CODE:
-                authors.append("".join(element.itertext()))
-        return "ok", "".join(title), authors[0] if authors else ""
+        fields = [element for element in root.iter() if element.get("tag") in (TITLE_TAG, AUTHOR_TAG)]
+
+        def subfields(tag: str, codes: tuple[str, ...]) -> list[str]:
+            tagged = [field for field in fields if field.get("tag") == tag]
+            found = [child for field in tagged for child in field if child.get("code") in codes]
+            if len(tagged) > 1:
+                # Fields may lie within each other, so restore the document's order.
+                found = filter(set(found).__contains__, root.iter())
+            return ["".join(subfield.itertext()) for subfield in found]
+
+        return "ok", "".join(subfields(TITLE_TAG, TITLE_CODES)), "".join(subfields(AUTHOR_TAG, AUTHOR_CODES)[:1])
 
     @F.arrow_udf("status string, title string, author string")
     def read_records(records: pa.Array) -> pa.Array:

@@ -48,10 +48,12 @@ def quote_field(text: Column | str) -> Column:
     return F.regexp_replace(F.replace(text, F.lit('"'), F.lit('""')), r'(?s)^[^|"]*+[|"].*', '"$0"')
 
 
-def delimited_field(text: Column | str, cut_dates: bool = True) -> Column:
-    """A text as it stands in a vendor file. Most need no change and are scanned only once."""
-    needs_care = F.rlike(text, F.lit(rf'[\r\n|"]|{TIMESTAMP_START}'))
-    return F.when(needs_care, quote_field(sanitize_field(text, cut_dates))).otherwise(F.coalesce(text, F.lit("")))
+def delimited_field(text: Column, cut_dates: bool = True) -> Column:
+    """A text as it stands in a vendor file. Most need no change, and a byte search spares them every pattern."""
+    needs_care = F.substring(text, 5, 1) == "-"
+    for character in '\r\n|"':
+        needs_care |= text.contains(character)
+    return F.when(~needs_care, text).otherwise(quote_field(sanitize_field(text, cut_dates)))
 
 
 def escape_html(text: Column | str) -> Column:

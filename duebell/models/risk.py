@@ -1,13 +1,14 @@
 """Which loans will come back late, and which shelved holds will not be picked up.
 
-Both are logistic regressions over *cases*. A case is ``settled`` if its deadline passed before a cutoff,
-and only those are learned from; cases that begin at or after the cutoff are scored. The strongest inputs
-are track records: how often the patron, and the library's patrons, have ``failed`` in settled cases.
+Both are logistic regressions over *cases*, which have a ``start`` and a ``deadline`` and may have ``failed``.
+Only cases that were settled before a cutoff are learned from; those that start later are scored. The
+strongest inputs are track records: how often the patron, and the library's patrons, have failed before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,8 +20,8 @@ from duebell.clock import Clock
 from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.functions.times import DAY, instant, micros_between
 from duebell.operators.joins import lookup
-from duebell.operators.patrons import with_subscriber_flag
-from duebell.session import fresh_folder, materialize, small_frame
+from duebell.operators.patrons import subscribers
+from duebell.session import fresh_folder, small_frame
 from duebell.sources.folders import VersionedFolder
 from duebell.sources.tables import Source, Tables, open_tables
 
@@ -29,94 +30,117 @@ HOLD_CUTOFF = Clock.at("2023-12-28").now
 
 # A track record starts from this failure rate, held as firmly as this many cases would make it.
 PRIOR_RATE = 0.25
-PRIOR_CASES = {"usr": 4, "library": 40}
+PATRON_PRIOR_CASES = 4
+LIBRARY_PRIOR_CASES = 40
 LONGEST_DAYS = 45
 
-
-def _days(start: str, end: str) -> Column:
-    """A duration in days, held within bounds so that a few odd ones cannot steer the fit."""
-    return F.least(F.greatest(micros_between(start, end) / DAY, F.lit(0)), F.lit(LONGEST_DAYS))
+PATRON_RECORD = "usr bigint, subscriber boolean, cases bigint, failures bigint, other_cases bigint, other_failures bigint"
+LIBRARY_RECORD = "library bigint, library_cases bigint, library_failures bigint"
 
 
-def _cases(rows: DataFrame, cutoff: datetime) -> DataFrame:
-    """The rows that are settled or to be scored, given their ``start`` and ``deadline``."""
-    started, settled = F.col("start") < instant(cutoff), F.col("deadline") < instant(cutoff)
-    return rows.where(F.isnotnull("deadline") & (~started | settled)).withColumns(
-        {"settled": started, "days_allowed": _days("start", "deadline")}
-    )
+def _days(start: str, end: str) -> Column:
+    """A duration in whole days, held within bounds so that a few odd ones cannot steer the fit."""
+    return F.least(F.greatest(F.rint(micros_between(start, end) / DAY), F.lit(0)), F.lit(LONGEST_DAYS))
 
 
-def _loan_cases(tables: Tables, cutoff: datetime) -> DataFrame:
-    loans = tables.loans.selectExpr(
-        "circ_id AS id",
+def _loan_cases(tables: Tables) -> DataFrame:
+    return tables.loans.withColumn("days_allowed", _days("xact_start", "due_date")).selectExpr(
+        "circ_id",
         "usr",
         "circ_lib AS library",
         "xact_start AS start",
         "due_date AS deadline",
         "(checkin_time <= due_date) IS NOT TRUE AS failed",
+        "days_allowed",
         "parent_circ IS NOT NULL AS renewal",
     )
-    return _cases(loans, cutoff)
 
 
-def _hold_cases(tables: Tables, cutoff: datetime) -> DataFrame:
-    holds = tables.holds.where("shelf_time IS NOT NULL").withColumn("days_waited", _days("request_time", "shelf_time"))
-    holds = holds.selectExpr(
-        "hold_id AS id",
+def _hold_cases(tables: Tables) -> DataFrame:
+    days = {"days_allowed": _days("shelf_time", "shelf_expire_time"), "days_waited": _days("request_time", "shelf_time")}
+    return tables.holds.withColumns(days).selectExpr(
+        "hold_id",
         "usr",
         "pickup_lib AS library",
         "shelf_time AS start",
         "shelf_expire_time AS deadline",
         "(fulfillment_time < shelf_expire_time) IS NOT TRUE AS failed",
-        "days_waited",
+        *days,
     )
-    return _cases(holds, cutoff)
-
 
-def _with_track_record(rows: DataFrame, past: DataFrame, key: str, name: str, own: bool = True) -> DataFrame:
-    """Add the log odds of failure among the settled cases of ``past`` that share a row's key.
 
-    If the rows are among those cases (``own``), each is left out of its record, which would give its label away.
-    """
-    records = past.where("settled").groupBy(key).agg(F.expr("count(*) AS cases"), F.expr("count_if(failed) AS failures"))
-    own_case, own_failure = ("int(settled)", "int(settled AND failed)") if own else ("0", "0")
-    failures = f"(coalesce(failures, 0) - {own_failure} + {PRIOR_CASES[key] * PRIOR_RATE}D)"
-    cases = f"(coalesce(cases, 0) - {own_case} + {PRIOR_CASES[key]})"
-    return lookup(rows, records, key).selectExpr(*rows.columns, f"ln({failures} / ({cases} - {failures})) AS {name}")
-
-
-def _with_common_features(cases: DataFrame, tables: Tables) -> DataFrame:
-    described = _with_track_record(with_subscriber_flag(cases, tables), cases, "usr", "patron_record")
-    return _with_track_record(described, cases, "library", "library_record")
-
-
-def _fit(examples: DataFrame, width: int) -> LogisticRegressionModel:
-    """Fit to the examples plus one case's worth of the prior, which decides alone if there are none."""
-    prior = [([0.0] * width, 1.0, PRIOR_RATE), ([0.0] * width, 0.0, 1 - PRIOR_RATE)]
-    weighted = examples.selectExpr("inputs", "double(failed) AS label", "1D AS weight").union(
-        small_frame(examples.sparkSession, prior, "inputs array<double>, label double, weight double")
-    )
-    learner = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4, maxIter=50)
-    return learner.fit(weighted.withColumn("features", array_to_vector("inputs")))
-
-
-def _score(cases: DataFrame, features: Sequence[str], now: datetime, model_dir: str | None, refit: bool) -> DataFrame:
-    """``(id, probability, failed)`` of the unsettled cases; ``failed`` is null until the deadline has passed."""
-    spark = cases.sparkSession
-    inputs = F.array(*(F.col(name).cast("double") for name in features)).alias("inputs")
-    cases = materialize(cases.select("id", "settled", "failed", "deadline", inputs), "risk-cases")
-    models = VersionedFolder(spark, model_dir or fresh_folder(spark, "model"))
-    if refit:
-        model = _fit(cases.where("settled"), len(features))
-        with models.publish() as path:
-            model.save(path)
-    else:
-        model = LogisticRegressionModel.load(models.current())
-    # Plain arithmetic stays in generated code, and needs no vector per row and no model on the executors.
-    weighted = "".join(f" + inputs[{n}] * {float(weight)!r}D" for n, weight in enumerate(model.coefficients.toArray()))
-    probability = F.expr(f"1 / (1 + exp(-({model.intercept!r}D{weighted})))")
-    known = F.when(F.col("deadline") < instant(now), F.col("failed"))
-    return cases.where("NOT settled").select("id", probability, known)
+def _settled(cases: DataFrame, cutoff: datetime) -> DataFrame:
+    return cases.where((F.col("start") < instant(cutoff)) & (F.col("deadline") < instant(cutoff)))
+
+
+def _new(cases: DataFrame, cutoff: datetime) -> DataFrame:
+    return cases.where((F.col("start") >= instant(cutoff)) & F.isnotnull("deadline"))
+
+
+def _log_odds(record: str, prior_cases: int, without_own: bool) -> str:
+    """How far a track record's log odds of failure lie above the prior's, to one decimal."""
+    own_case, own_failure = ("1", "int(failed)") if without_own else ("0", "0")
+    failures = f"(coalesce({record}failures, 0) - {own_failure} + {prior_cases * PRIOR_RATE}D)"
+    cases = f"(coalesce({record}cases, 0) - {own_case} + {prior_cases})"
+    return f"rint(10 * ln({failures} / ({cases} - {failures}) * {(1 - PRIOR_RATE) / PRIOR_RATE}D)) / 10"
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """A model stored at ``path``: the regression and the track records that it needs to score new cases."""
+
+    spark: SparkSession
+    path: str
+    case_features: Sequence[str]
+
+    def fit(self, settled: DataFrame, tables: Tables, other_settled: DataFrame | None = None) -> None:
+        """Learn from settled cases, and from the same patrons' cases of another kind, and store the result."""
+        history = settled.select("usr", "failed").unionByName(
+            subscribers(tables).selectExpr("usr", "true AS subscriber", "boolean(NULL) AS other_failed"), True
+        )
+        if other_settled is not None:
+            history = history.unionByName(other_settled.selectExpr("usr", "failed AS other_failed"), True)
+        history.groupBy("usr").agg(
+            F.expr("bool_or(subscriber) AS subscriber"),
+            F.expr("count(failed) AS cases"),
+            F.expr("count_if(failed) AS failures"),
+            F.expr("count(other_failed) AS other_cases"),
+            F.expr("count_if(other_failed) AS other_failures"),
+        ).write.parquet(f"{self.path}/patrons")
+        settled.groupBy("library").agg(
+            F.expr("count(*) AS library_cases"), F.expr("count_if(failed) AS library_failures")
+        ).write.parquet(f"{self.path}/libraries")
+
+        # Inputs take few values, so equal examples are counted, and the iterations read a table of bounded size.
+        described, inputs = self._describe(settled, in_records=True)
+        examples = described.groupBy(*inputs, F.expr("double(failed) AS label")).agg(F.expr("double(count(*)) AS weight"))
+        # One case's worth of the prior, which decides alone if there is nothing to learn from.
+        prior = [(*[0.0] * len(inputs), 1.0, PRIOR_RATE), (*[0.0] * len(inputs), 0.0, 1 - PRIOR_RATE)]
+        examples = examples.union(small_frame(self.spark, prior, ", ".join(f"{c} double" for c in examples.columns)))
+        learner = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4, maxIter=50)
+        learner.fit(examples.withColumn("features", array_to_vector(F.array(*inputs)))).save(f"{self.path}/regression")
+
+    def score(self, cases: DataFrame) -> DataFrame:
+        """Add each case's ``probability`` of failure. An unknown patron or library has the prior as its record."""
+        regression = LogisticRegressionModel.load(f"{self.path}/regression")
+        described, inputs = self._describe(cases, in_records=False)
+        # Plain arithmetic stays in generated code and needs no vector per row.
+        terms = "".join(f" + {name} * {weight!r}D" for name, weight in zip(inputs, regression.coefficients.toArray().tolist()))
+        return described.selectExpr(*cases.columns, f"1 / (1 + exp(-({regression.intercept!r}D{terms}))) AS probability")
+
+    def _describe(self, cases: DataFrame, in_records: bool) -> tuple[DataFrame, list[str]]:
+        """Add the inputs. A case that is ``in_records`` is left out of them, or they would give its label away."""
+        read = self.spark.read
+        cases = lookup(cases, read.schema(PATRON_RECORD).parquet(f"{self.path}/patrons"), "usr")
+        cases = lookup(cases, read.schema(LIBRARY_RECORD).parquet(f"{self.path}/libraries"), "library")
+        inputs = {
+            "patron_record": _log_odds("", PATRON_PRIOR_CASES, in_records),
+            "other_record": _log_odds("other_", PATRON_PRIOR_CASES, False),
+            "library_record": _log_odds("library_", LIBRARY_PRIOR_CASES, in_records),
+            "subscriber": "subscriber IS TRUE",
+            **{name: name for name in self.case_features},
+        }
+        return cases.withColumns({name: F.expr(f"double({value})") for name, value in inputs.items()}), list(inputs)
 
 
 def late_return_risk(
@@ -130,12 +154,17 @@ def late_return_risk(
 ) -> DataFrame:
     """The chance that each loan begun since ``cutoff`` comes back late, beside the truth where it is known.
 
-    The fitted model is stored in ``model_dir``; with ``refit=False`` the one stored there is used instead.
+    The fitted model is stored in ``model_dir``. With ``refit=False`` the one stored there is used instead,
+    and no past loan is read.
     """
-    tables = open_tables(spark, source)
-    cases = _with_common_features(_loan_cases(tables, cutoff), tables)
-    features = ("patron_record", "library_record", "subscriber", "days_allowed", "renewal")
-    return _score(cases, features, clock.now, model_dir, refit).toDF("circ_id", "late_probability", "was_late")
+    tables, models = open_tables(spark, source), VersionedFolder(spark, model_dir or fresh_folder(spark, "loan-model"))
+    cases, features = _loan_cases(tables), ("days_allowed", "renewal")
+    if refit:
+        with models.publish() as path:
+            RiskModel(spark, path, features).fit(_settled(cases, cutoff), tables)
+    scored = RiskModel(spark, models.current(), features).score(_new(cases, cutoff))
+    truth = F.when(F.col("deadline") < instant(clock.now), F.col("failed"))
+    return scored.select("circ_id", F.col("probability").alias("late_probability"), truth.alias("was_late"))
 
 
 def hold_no_pickup_risk(
@@ -152,10 +181,11 @@ def hold_no_pickup_risk(
     Patrons have few holds, so their record with loans is used as well. The model is stored and reused as
     in ``late_return_risk``.
     """
-    tables = open_tables(spark, source)
-    cases = _with_common_features(_hold_cases(tables, cutoff), tables)
-    cases = _with_track_record(cases, _loan_cases(tables, cutoff), "usr", "loan_record", own=False)
-    features = ("patron_record", "library_record", "subscriber", "days_allowed", "days_waited", "loan_record")
-    # A pickup period is over at its last instant, whereas a loan is not late until after its own.
-    over_by = clock.now + datetime.resolution
-    return _score(cases, features, over_by, model_dir, refit).toDF("hold_id", "miss_probability", "was_missed")
+    tables, models = open_tables(spark, source), VersionedFolder(spark, model_dir or fresh_folder(spark, "hold-model"))
+    cases, features = _hold_cases(tables), ("days_allowed", "days_waited")
+    if refit:
+        with models.publish() as path:
+            RiskModel(spark, path, features).fit(_settled(cases, cutoff), tables, _settled(_loan_cases(tables), cutoff))
+    scored = RiskModel(spark, models.current(), features).score(_new(cases, cutoff))
+    truth = F.when(F.col("deadline") <= instant(clock.now), F.col("failed"))
+    return scored.select("hold_id", F.col("probability").alias("miss_probability"), truth.alias("was_missed"))

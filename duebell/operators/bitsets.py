@@ -6,7 +6,7 @@ where it would otherwise carry up to ``WORD_BITS``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_SHIFT = 6
@@ -30,7 +30,7 @@ def range_bits(word: str, first: str, last: str) -> Column:
     return F.expr(f"shiftleft(-1L, {low}) & shiftrightunsigned(-1L, {WORD_BITS - 1} - {high})")
 
 
-def members(word: str, bits: str) -> Column:
-    """The members that a word holds, as an ascending array."""
-    positions = f"filter(sequence(0, {WORD_BITS - 1}), position -> getbit({bits}, position) = 1)"
-    return F.expr(f"transform({positions}, position -> {word} * {WORD_BITS} + position)")
+def unpack(rows: DataFrame, name: str) -> DataFrame:
+    """Each row once for every member of its ``word`` and ``bits``, with that member as ``name``."""
+    positions = rows.selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS position")
+    return positions.where("getbit(bits, position) = 1").selectExpr("*", f"word * {WORD_BITS} + position AS {name}")

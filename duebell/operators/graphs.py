@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from duebell.operators.joins import lookup
 from duebell.session import materialize
 
+HOPS_PER_PASS = 3
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One renaming ``(node, component)`` and then another, which need not know every name."""
+    both = lookup(first, second.toDF("component", "renamed"), "component")
+    return both.selectExpr("node", "coalesce(renamed, component) AS component")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the ends of undirected ``edges (a, b)``; a component is named by one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes the
-    name of the neighbour, or itself, with the lowest hash, and edges within one name vanish. The graph
-    shrinks by a constant factor per pass whatever its shape. Nothing gathers the neighbours of a node,
-    so a hub costs only a combinable minimum.
+    name of the neighbour, or itself, with the lowest hash, follows that one's choice for a few steps, and
+    edges within one name vanish. The graph shrinks by a constant factor per pass whatever its shape.
+    Nothing gathers the neighbours of a node, so a hub costs only a combinable minimum.
     """
     renamings: list[DataFrame] = []
     while True:
@@ -24,7 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice", "explode(array(a, b)) AS node"
         )
         lowest = F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component")
-        renaming = materialize(choices.groupBy("node").agg(lowest), "component-names")
+        renaming = chosen = materialize(choices.groupBy("node").agg(lowest), "component-choices")
+        for _ in range(HOPS_PER_PASS):
+            renaming = _followed_by(renaming, chosen)
+        renaming = materialize(renaming, "component-names")
         renamings.append(renaming)
 
         renamed = lookup(lookup(edges, renaming.toDF("a", "new_a"), "a"), renaming.toDF("b", "new_b"), "b")
@@ -36,7 +47,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = renamings.pop()
     for earlier in reversed(renamings):
-        components = lookup(earlier, components.toDF("component", "merged"), "component").selectExpr(
-            "node", "coalesce(merged, component) AS component"
-        )
+        components = _followed_by(earlier, components)
     return components

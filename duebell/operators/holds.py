@@ -47,31 +47,28 @@ def active_holds(holds: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
-def _on_copies(pairs: DataFrame, copies: DataFrame | None) -> DataFrame:
-    return pairs if copies is None else lookup(pairs, copies, "copy_id", "left_semi")
+def holds_by_current_copy(holds: DataFrame) -> DataFrame:
+    """``(hold_id, copy_id)`` for the copy that each hold targets now."""
+    return holds.where("current_copy IS NOT NULL").selectExpr("hold_id", "current_copy AS copy_id")
 
 
-def holds_by_current_copy(holds: DataFrame, copies: DataFrame | None = None) -> DataFrame:
-    """Holds paired with the ``copy_id`` that they target now."""
-    targeted = holds.where("current_copy IS NOT NULL")
-    return _on_copies(targeted.selectExpr("hold_id", "current_copy AS copy_id", *REQUEST_DETAILS), copies)
-
-
-def holds_by_copy_map(holds: DataFrame, hold_copy_map: DataFrame, copies: DataFrame | None = None) -> DataFrame:
-    """Holds paired with each ``copy_id`` that could fill them. The map is narrowed before it is joined."""
-    pairs = _on_copies(hold_copy_map.selectExpr("hold AS hold_id", "target_copy AS copy_id"), copies)
-    return lookup(pairs, holds.select("hold_id", *REQUEST_DETAILS), "hold_id", "inner")
+def holds_by_copy_map(hold_copy_map: DataFrame) -> DataFrame:
+    """``(hold_id, copy_id)`` for every copy that could fill a hold."""
+    return hold_copy_map.selectExpr("hold AS hold_id", "target_copy AS copy_id")
 
 
 def candidate_holds(holds: DataFrame, hold_copy_map: DataFrame, copies: DataFrame | None = None) -> DataFrame:
-    """Each pair of a hold and a copy once, with the routes that give it; optionally for some ``copies`` only."""
-    targeted = holds_by_current_copy(holds, copies).withColumn("mapped", F.lit(False))
-    mapped = holds_by_copy_map(holds, hold_copy_map, copies).withColumn("mapped", F.lit(True))
-    return (
-        targeted.unionByName(mapped)
-        .groupBy("hold_id", "copy_id", *REQUEST_DETAILS)
-        .agg(F.expr("bool_or(NOT mapped) AS by_current_copy"), F.expr("bool_or(mapped) AS by_copy_map"))
-    )
+    """Each pair of one of ``holds`` and a copy once, with the routes that give it and the hold's details.
+
+    The pairs are narrowed to ``copies``, if given, and made distinct while they are still just two ids.
+    """
+    targeted = holds_by_current_copy(holds).selectExpr("*", "false AS mapped")
+    pairs = targeted.union(holds_by_copy_map(hold_copy_map).selectExpr("*", "true"))
+    if copies is not None:
+        pairs = lookup(pairs, copies, "copy_id", "left_semi")
+    routes = F.expr("bool_or(NOT mapped) AS by_current_copy"), F.expr("bool_or(mapped) AS by_copy_map")
+    pairs = pairs.groupBy("hold_id", "copy_id").agg(*routes)
+    return lookup(pairs, holds.select("hold_id", *REQUEST_DETAILS), "hold_id", "inner")
 
 
 def hold_versions(events: DataFrame) -> DataFrame:

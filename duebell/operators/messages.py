@@ -29,13 +29,13 @@ HEADERS = {
     "Subject": "subject",
     "Auto-Submitted": "auto_submitted",
 }
+REQUEST_COLUMNS = ("event_id", "kind", "event_time", "usr", "call_number", "sms_notify")
 MESSAGE_SCHEMA = ", ".join(["event_id bigint", *(f"{name} string" for name in (*HEADERS.values(), "body"))])
 
 
 def message_requests(events: DataFrame, *kinds: str) -> DataFrame:
     """The queued events of the given kinds, each once, with the columns that messages need."""
-    requests = events.where(F.col("kind").isin(*kinds))
-    return requests.select("event_id", "kind", "event_time", "usr", "call_number", "sms_notify").distinct()
+    return events.where(F.col("kind").isin(*kinds)).select(*REQUEST_COLUMNS).distinct()
 
 
 def _messages(requests: DataFrame, gateway: Gateway, keyword: str, phone: str, body: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from duebell.clock import Clock
 from duebell.functions.contacts import mentions_channel
 from duebell.functions.times import instant
 from duebell.operators.joins import lookup, with_flag
+from duebell.session import materialize
 from duebell.sources.tables import Tables
 
 # Names of the patron settings that hold the mobile number, the notice channels and the voice number.
@@ -57,7 +59,18 @@ def opted_in_patrons(tables: Tables) -> DataFrame:
 
 def subscribers(tables: Tables) -> DataFrame:
     """The patrons who get text notices: live, opted in, and with a card by which the vendor knows them."""
-    return opted_in_patrons(tables).where("patron_barcode IS NOT NULL")
+    if tables.stored_subscribers is not None:
+        return tables.stored_subscribers
+    carded = opted_in_patrons(tables).where("patron_barcode IS NOT NULL")
+    return carded.select("usr", "patron_barcode", "home_ou", "locale")
+
+
+def with_stored_subscribers(tables: Tables) -> Tables:
+    """The same tables with their subscribers worked out once, for a job that makes several runs over them."""
+    if tables.stored_subscribers is None:
+        tables = copy.copy(tables)
+        tables.stored_subscribers = materialize(subscribers(tables), "subscribers")
+    return tables
 
 
 def of_subscribers(rows: DataFrame, tables: Tables, *columns: str) -> DataFrame:

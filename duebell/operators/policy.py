@@ -35,9 +35,9 @@ def table_function_rule(function: str, arguments: Sequence[str]) -> Rule:
 
 
 def stored_rule(policy_result: DataFrame, test_name: str, library_column: str) -> Rule:
-    """The answers that the library system recorded for one of its tests, each once."""
+    """The answers that the library system recorded for one of its tests."""
     answers = policy_result.where(F.col("test_name") == test_name)
-    return table_rule(answers.selectExpr("copy_id", "usr", f"lib AS {library_column}", "seq", "success").distinct())
+    return table_rule(answers.selectExpr("copy_id", "usr", f"lib AS {library_column}", "seq", "success"))
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,13 @@ def with_renew_verdict(loans: DataFrame, rule: Rule) -> DataFrame:
     return lookup(loans, verdicts, keys).fillna({"answers": 0, "refusals": 0, "policy_ok": False})
 
 
-def with_permit_verdict(candidates: DataFrame, rule: Rule) -> DataFrame:
-    """Add ``permitted``: the first answer is true, whatever later ones say."""
+def with_permit_verdict(candidates: DataFrame, rule: Rule, copies: DataFrame | None = None) -> DataFrame:
+    """Add ``permitted``: the first answer is true, whatever later ones say.
+
+    If the candidates are for only a few ``copies``, naming them spares grouping the answers about all others.
+    """
     answers, keys = _ask(rule, candidates, PERMIT_ARGUMENTS)
+    if copies is not None and "copy_id" in keys:
+        answers = lookup(answers, copies, "copy_id", "left_semi")
     granted = answers.groupBy(*keys).agg(F.expr("min_by(success, seq) AS permitted")).where("permitted")
     return lookup(candidates, granted, keys).withColumn("permitted", F.isnotnull("permitted"))

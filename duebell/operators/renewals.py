@@ -51,7 +51,7 @@ def renewable_copies(loans: DataFrame) -> DataFrame:
 def permitted_holds(tables: Tables, clock: Clock, policy: LendingPolicy, copies: DataFrame | None = None) -> DataFrame:
     """The distinct pairs of an active hold and a copy that it may take; optionally for some ``copies`` only."""
     candidates = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map, copies)
-    return with_permit_verdict(candidates, policy.permit).where("permitted")
+    return with_permit_verdict(candidates, policy.permit, copies).where("permitted")
 
 
 def with_hold_counts(loans: DataFrame, permitted: DataFrame) -> DataFrame:

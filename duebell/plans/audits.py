@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,72 +22,81 @@ from duebell.session import fresh_folder, materialize, small_frame
 from duebell.sources.stored import StoredTable
 from duebell.sources.tables import Source, Tables, open_tables
 
-# For each table, the columns that hold the id of a row in another table.
+# For each table, the columns of other tables that hold its ids.
 LINKS = {
-    "circulation": {"usr": "patron", "circ_lib": "org_unit", "target_copy": "item_copy", "parent_circ": "circulation"},
-    "hold_request": {"usr": "patron", "pickup_lib": "org_unit", "current_copy": "item_copy"},
-    "hold_copy_map": {"hold": "hold_request", "target_copy": "item_copy"},
-    "usr_setting": {"usr": "patron"},
-    "patron": {"home_ou": "org_unit"},
-    "item_copy": {"call_number": "call_number"},
-    "call_number": {"record": "record_entry", "owning_lib": "org_unit"},
+    "patron": ("circulation.usr", "hold_request.usr", "usr_setting.usr"),
+    "org_unit": ("circulation.circ_lib", "hold_request.pickup_lib", "patron.home_ou", "call_number.owning_lib"),
+    "item_copy": ("circulation.target_copy", "hold_request.current_copy", "hold_copy_map.target_copy"),
+    "hold_request": ("hold_copy_map.hold",),
+    "circulation": ("circulation.parent_circ",),
+    "call_number": ("item_copy.call_number",),
+    "record_entry": ("call_number.record",),
 }
-LINK_TARGETS = sorted({target for columns in LINKS.values() for target in columns.values()})
+ALL_LINKS = [link for links in LINKS.values() for link in links]
+LINK_REPORT_SCHEMA = "link string, rows_checked bigint, null_refs bigint, broken_refs bigint, missing_ids bigint"
 QUARANTINE_SCHEMA = "link string, missing_id bigint, source_row string"
 
 
-def _link_values(tables: Tables, name: str) -> DataFrame:
-    """A table's rows once per link, from a single scan, with the ``link``, its ``target`` and its ``value_id``."""
-    links = ", ".join(
-        f"'{name}.{column}', {LINK_TARGETS.index(target)}, {column}" for column, target in LINKS[name].items()
+def _link_findings(tables: Tables) -> DataFrame:
+    """Per link, ``rows`` for each ``missing_id``, and one more row for the rest, with how many are ``nulls``.
+
+    Every id and every mention of one goes into a single count by table and value, in which the id is
+    place 0 and each link to that table has a place of its own. That takes one shuffle and no join, and a
+    patron with a third of all loans is summed before it.
+    """
+    mentions = []
+    for target, (name, links) in enumerate(LINKS.items()):
+        for place, link in enumerate([f"{name}.id", *links]):
+            table, column = link.split(".")
+            mentions.append(getattr(tables, table).selectExpr(f"{column} AS id", f"{target} AS target", f"{place} AS place"))
+    places = range(max(map(len, LINKS.values())) + 1)
+    counts = ", ".join(f"count_if(place = {place})" for place in places)
+    names = ", ".join(f"array({', '.join(map(repr, links))})" for links in LINKS.values())
+    return (
+        reduce(DataFrame.union, mentions)
+        .groupBy("target", "id")
+        .agg(F.expr(f"array({counts}) AS counts"))
+        .selectExpr("target", "id", "if(counts[0] = 0, id, NULL) AS missing_id", "posexplode(counts) AS (place, rows)")
+        .where("place > 0 AND rows > 0")
+        .groupBy("target", "place", "missing_id")
+        .agg(F.expr("sum(rows) AS rows"), F.expr("sum(if(id IS NULL, rows, 0)) AS nulls"))
+        .selectExpr(f"array({names})[target][place - 1] AS link", "missing_id", "rows", "nulls")
     )
-    return getattr(tables, name).selectExpr(f"stack({len(LINKS[name])}, {links}) AS (link, target, value_id)", "*")
 
 
-def snapshot_link_validation(spark: SparkSession, source: Source, *, quarantine_dir: str | None = None) -> DataFrame:
-    """Count, per link between tables, the rows that point nowhere, and set them aside as JSON in a quarantine.
+def _broken_rows(table: DataFrame, links: Sequence[str], findings: DataFrame) -> DataFrame:
+    """A table's rows, as JSON, once for each of its ``links`` that is broken in them."""
+    flagged, hits = table, []
+    for link in links:
+        column = link.split(".")[1]
+        missing = findings.where(f"link = '{link}' AND missing_id IS NOT NULL").selectExpr(f"missing_id AS {column}")
+        flagged = with_flag(flagged, missing, column, f"broken_{column}")
+        hits.append(f"struct('{link}' AS link, {column} AS missing_id, broken_{column} AS broken)")
+    return (
+        flagged.where(" OR ".join(f"broken_{link.split('.')[1]}" for link in links))
+        .selectExpr("*", f"inline(array({', '.join(hits)}))")
+        .where("broken")
+        .select("link", "missing_id", F.to_json(F.struct(*table.columns), {"timeZone": "UTC"}).alias("source_row"))
+    )
 
-    Values are counted before they are looked up, so a patron with a third of all loans is looked up once.
-    """
+
+def snapshot_link_validation(spark: SparkSession, source: Source, *, quarantine_dir: str | None = None) -> DataFrame:
+    """Check the tables' schemas, count per link the rows that point nowhere, and copy those to a quarantine."""
     tables = open_tables(spark, source)
-    tables.check(*sorted({*LINKS, *LINK_TARGETS}))
-    values = {name: _link_values(tables, name) for name in LINKS}
-    ids = [
-        getattr(tables, name).selectExpr("id AS value_id", f"{number} AS target", "true AS found")
-        for number, name in enumerate(LINK_TARGETS)
-    ]
-    findings = (
-        reduce(DataFrame.union, (rows.select("link", "target", "value_id") for rows in values.values()))
-        .groupBy("link", "target", "value_id")
-        .count()
-        .join(reduce(DataFrame.union, ids), ["value_id", "target"], "left")
-        .groupBy("link", F.expr("if(found, NULL, value_id) AS missing_id"))
-        .agg(F.expr("sum(count) AS rows"), F.expr("sum(if(value_id IS NULL, count, 0)) AS nulls"))
-    )
-    findings = materialize(findings, "link-findings")
-
-    missing = findings.where("missing_id IS NOT NULL").selectExpr("missing_id AS value_id", "link")
-    broken = [
-        lookup(rows, missing, ["value_id", "link"], "left_semi").select(
-            "link", "value_id", F.to_json(F.struct(*getattr(tables, name).columns), {"timeZone": "UTC"})
-        )
-        for name, rows in values.items()
-    ]
-    quarantine = StoredTable(spark, quarantine_dir or fresh_folder(spark, "quarantine"), QUARANTINE_SCHEMA)
-    quarantine.replace(reduce(DataFrame.union, broken).toDF("link", "missing_id", "source_row"))
-
-    links = small_frame(spark, [(f"{name}.{column}",) for name in LINKS for column in LINKS[name]], "link string")
-    return (
-        findings.unionByName(links, allowMissingColumns=True)
-        .groupBy("link")
-        .agg(
-            F.expr("sum(rows) AS rows_checked"),
-            F.expr("sum(nulls) AS null_refs"),
-            F.expr("sum(rows) FILTER (WHERE missing_id IS NOT NULL) AS broken_refs"),
-            F.expr("count(missing_id) AS missing_ids"),
-        )
-        .fillna(0)
+    tables.check(*sorted({*LINKS, *(link.split(".")[0] for link in ALL_LINKS)}))
+    findings = materialize(_link_findings(tables), "link-findings")
+    totals = findings.groupBy("link").agg(
+        F.sum("rows"), F.sum("nulls"), F.expr("sum(if(missing_id IS NULL, 0, rows))"), F.count("missing_id")
     )
+    report = {link: (link, 0, 0, 0, 0) for link in ALL_LINKS} | {row.link: tuple(row) for row in totals.collect()}
+
+    # Only tables that have a broken link are read in full.
+    broken_links = sorted(link for link, *_, missing_ids in report.values() if missing_ids)
+    broken = small_frame(spark, [], QUARANTINE_SCHEMA)
+    for name, links in groupby(broken_links, key=lambda link: link.split(".")[0]):
+        broken = broken.union(_broken_rows(getattr(tables, name), list(links), findings))
+    StoredTable(spark, quarantine_dir or fresh_folder(spark, "quarantine"), QUARANTINE_SCHEMA).replace(broken)
+    return small_frame(spark, report.values(), LINK_REPORT_SCHEMA)
 
 
 def _wanted_notices(tables: Tables, clock: Clock) -> DataFrame:

@@ -119,7 +119,7 @@ def delimited_export_lines(
     )
     store = SnapshotStore(spark, out_dir or fresh_folder(spark, "inventory"))
     name = f"{prefix}_items_{clock.day()}.txt"
-    store.publish(name, rows, Layout(rows.columns))
+    store.publish(name, rows, Layout(tuple(rows.columns)))
     return read_numbered_lines(spark, store.folder(name).current())
 
 
@@ -139,5 +139,6 @@ def compressed_loan_archive(
     )
     archive = SnapshotStore(spark, archive_dir or fresh_folder(spark, "loan-archive"))
     name = f"{prefix}_loans_{clock.day()}.txt.gz"
-    archive.publish(name, rows, Layout(rows.columns, compress=True))
+    # Open loans crowd into the newest files, and a gzip part cannot be split when it is read.
+    archive.publish(name, rows.hint("rebalance"), Layout(tuple(rows.columns), compress=True))
     return read_delimited(spark, archive.folder(name).current(), LOAN_ARCHIVE_SCHEMA)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from duebell.clock import Clock
 from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.extracts import HOLD
-from duebell.functions import bitsets
 from duebell.functions.times import DAY, HOUR, floor_div, instant, micros_between, seconds_between
+from duebell.operators import bitsets
 from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, latest_versions, ready_holds, version_struct
 from duebell.operators.ordering import exact_median
-from duebell.operators.patrons import of_subscribers, with_subscriber_flag
+from duebell.operators.patrons import of_subscribers, with_stored_subscribers, with_subscriber_flag
 from duebell.session import fresh_folder, materialize
 from duebell.sources.archive import SnapshotStore
 from duebell.sources.run_state import RunHistory
@@ -95,7 +95,7 @@ def incremental_hold_notices(
     spark: SparkSession, source: Source, *, runs: Sequence[Clock] = INCREMENTAL_RUNS, out_dir: str | None = None
 ) -> DataFrame:
     """Export at each of ``runs`` only the holds shelved since the run before, and return all that were exported."""
-    tables = open_tables(spark, source)
+    tables = with_stored_subscribers(open_tables(spark, source))
     out_dir = out_dir or fresh_folder(spark, "new-holds")
     history, store = RunHistory(spark, f"{out_dir}/history"), SnapshotStore(spark, f"{out_dir}/snapshots")
     for clock in runs:
@@ -108,21 +108,27 @@ def hold_notice_delta(
 ) -> DataFrame:
     """The hold notices added, withdrawn or changed between the snapshot of now and that of ``gap`` earlier.
 
-    Both snapshots come from one pass over the versions.
+    Both snapshots come from one pass over the versions, and only holds that differ meet the subscribers.
     """
     tables = open_tables(spark, source)
     versions = hold_versions(tables.trigger_event).where(F.col("event_time") <= instant(clock.now))
     notice = F.struct("usr", "pickup_lib", "current_copy", "shelf_expire_time")
 
     def notice_at(moment: Column) -> Column:
-        version = version_struct(F.when(is_ready(moment) & F.col("subscriber"), notice).alias("notice"))
+        version = version_struct(F.when(is_ready(moment), notice).alias("notice"))
         return F.max(F.when(F.col("event_time") <= moment, version))["notice"]
 
-    return (
-        with_subscriber_flag(versions, tables)
-        .groupBy("hold_id")
+    differing = (
+        versions.groupBy("hold_id")
         .agg(notice_at(instant(clock.now - gap)).alias("old"), notice_at(instant(clock.now)).alias("new"))
         .where("NOT old <=> new")
+        .selectExpr("hold_id", "posexplode(array(old, new)) AS (side, notice)")
+        .selectExpr("*", "notice.usr")
+    )
+    return (
+        of_subscribers(differing, tables)
+        .groupBy("hold_id")
+        .agg(F.expr("max(if(side = 0, notice, NULL)) AS old"), F.expr("max(if(side = 1, notice, NULL)) AS new"))
         .selectExpr(
             "hold_id",
             "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn' ELSE 'changed' END AS change_type",
@@ -184,8 +190,7 @@ def hourly_hold_replay(
     )
     patrons = spans.groupBy("pickup_lib", "word", "usr").agg(F.bit_or("bits").alias("bits"))
     return (
-        notices.unionByName(patrons, allowMissingColumns=True)
-        .withColumn("run", F.explode(bitsets.members("word", "bits")))
+        bitsets.unpack(notices.unionByName(patrons, allowMissingColumns=True), "run")
         .groupBy("run", "pickup_lib")
         .agg(
             F.sum("notices").alias("notices"),

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.clock import Clock
+from duebell.clock import Clock, to_micros
 from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.extracts import COURTESY
 from duebell.functions.times import day_offset, instant, local_date, local_month
@@ -97,15 +97,17 @@ def courtesy_backfill(
     """
     tables = open_tables(spark, source)
     first_day = first_day or last_day - timedelta(days=BACKFILL_DAYS - 1)
-    loans = tables.loans.where(is_due_soon(Clock.at(str(first_day), zone), (last_day - first_day).days + COURTESY_DAYS))
-    day_parts = (F.year("run_day"), F.month("run_day"), F.day("run_day"))
-    run_time = F.make_timestamp_ltz(*day_parts, F.lit(COURTESY.hours[0]), F.lit(0), F.lit(0), F.lit(zone))
+    first, more_days = Clock.at(str(first_day), zone), (last_day - first_day).days
+    loans = tables.loans.where(is_due_soon(first, more_days + COURTESY_DAYS))
+    run_times = ", ".join(str(to_micros(first.at_hour(COURTESY.hours[0], n).now)) for n in range(more_days + 1))
+    # Null for a day outside the range, on which no loan then counts as out.
+    run_time = F.expr(f"timestamp_micros(get(array({run_times}), datediff(run_day, DATE '{first_day}')))")
     lists = (
         of_subscribers(loans, tables, "patron_barcode")
         .withColumn("duedate", local_date("due_date", zone))
         .selectExpr("*", f"explode(sequence(0, {COURTESY_DAYS})) AS days_left")
         .selectExpr("*", "date_sub(duedate, days_left) AS run_day")
-        .where(F.expr(f"run_day BETWEEN DATE '{first_day}' AND DATE '{last_day}'") & was_out(run_time))
+        .where(was_out(run_time))
     )
     table = DailyTable(spark, table_dir or fresh_folder(spark, "courtesy-lists"), BACKFILL_SCHEMA, "run_day")
     table.replace_days(lists, first_day, last_day)

@@ -18,7 +18,6 @@ from duebell.operators.joins import lookup
 from duebell.operators.loans import open_loan_counts, open_loans
 from duebell.operators.patrons import BLOCKING_PENALTIES, standing_penalties
 from duebell.operators.policy import PERMIT_ARGUMENTS, RENEW_ARGUMENTS, Rule, with_permit_verdict, with_renew_verdict
-from duebell.session import materialize
 from duebell.sources.tables import Source, Tables, open_tables
 
 TRIAL_LIMITS = ("0.00", "5.00", "10.00", "25.00", "50.00", "100.00")
@@ -60,7 +59,6 @@ def custom_hold_permit_rule(
     """Per copy, the holds that the caller's own permit ``rule`` lets take it; by default ``local_pickup_rule``."""
     tables = open_tables(spark, source)
     pairs = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map)
-    pairs = materialize(pairs.select(*PERMIT_ARGUMENTS), "hold-candidates")
     return (
         with_permit_verdict(pairs, rule or local_pickup_rule(tables))
         .groupBy("copy_id")

@@ -14,7 +14,7 @@ SELECT h.copy_id, count(*) AS candidate_holds,
 FROM candidate h LEFT JOIN item_copy c ON c.id = h.copy_id GROUP BY h.copy_id"""
 
 NATIVE_POLICY_EVALUATION_SQL = f"""{WITH_COMMON}, asked(test_name, source_id, lib, copy_id, usr, requestor) AS (
-    SELECT 'renew', id, circ_lib, target_copy, usr, NULL FROM open_loan
+    SELECT 'renew', id, circ_lib, target_copy, usr, usr FROM open_loan
     UNION ALL SELECT 'permit', id, pickup_lib, copy_id, usr, requestor FROM candidate
 ), live AS (
     SELECT * FROM patron WHERE NOT deleted

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.defaults import SNAPSHOT_CLOCK
-from duebell.functions import bitsets
+from duebell.operators import bitsets
 from duebell.operators.catalog import with_item, with_title
 from duebell.operators.fines import excess_fines, with_fines
 from duebell.operators.holds import active_holds, candidate_holds
 from duebell.operators.joins import distinct_keys, lookup
 from duebell.operators.loans import open_loan_counts, open_loans, trace_renewals, with_times_renewed
 from duebell.operators.patrons import BLOCKING_PENALTIES, penalized_patrons
-from duebell.operators.policy import LendingPolicy, stored_rule, with_permit_verdict, with_renew_verdict
+from duebell.operators.policy import LendingPolicy, with_permit_verdict, with_renew_verdict
 from duebell.operators.renewals import (
     GATES,
     blocking_gate,
@@ -33,7 +33,7 @@ from duebell.sources.tables import Source, Tables, open_tables
 def renewal_policy_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """The library system's recorded renewal answers, reduced to one verdict for every open loan."""
     tables = open_tables(spark, source)
-    loans = with_renew_verdict(open_loans(tables.loans), stored_rule(tables.policy_result, "renew", "circ_lib"))
+    loans = with_renew_verdict(open_loans(tables.loans), LendingPolicy.stored(tables.policy_result.distinct()).renew)
     return loans.select("circ_id", "answers", "refusals", "policy_ok")
 
 
@@ -61,7 +61,7 @@ def hold_candidates(spark: SparkSession, source: Source, *, clock: Clock = SNAPS
     """Every active hold with each copy that could fill it, the route that says so, and the permit verdict."""
     tables = open_tables(spark, source)
     pairs = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map)
-    pairs = with_permit_verdict(pairs, stored_rule(tables.policy_result, "permit", "pickup_lib"))
+    pairs = with_permit_verdict(pairs, LendingPolicy.stored(tables.policy_result).permit)
     return pairs.select("hold_id", "copy_id", "by_current_copy", "by_copy_map", "permitted")
 
 
@@ -152,12 +152,8 @@ def top_renewal_blocking_titles(
     blocked = lent.join(distinct_keys(holds, "copy_id"), "copy_id", "left_semi")
     lenders = lent.groupBy("copy_id", "record_id", bitsets.word_of("circ_lib").alias("word"))
     lenders = lenders.agg(F.bit_or(bitsets.bit_of("circ_lib")).alias("bits"))
-    blocking = (
-        lookup(holds, lenders, "copy_id", "inner")
-        .groupBy("record_id", "hold_id", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .select("record_id", F.explode(bitsets.members("word", "bits")).alias("circ_lib"), "hold_id")
-    )
+    blocking = lookup(holds, lenders, "copy_id", "inner").groupBy("record_id", "hold_id", "word")
+    blocking = bitsets.unpack(blocking.agg(F.bit_or("bits").alias("bits")), "circ_lib")
     ranking = Window.partitionBy("circ_lib").orderBy(F.desc("blocked_loans"), F.desc("blocking_holds"), "record_id")
     top = (
         blocked.unionByName(blocking, allowMissingColumns=True)

@@ -7,8 +7,8 @@ side by side. Joined in that order, they are the file, byte for byte. That holds
 from __future__ import annotations
 
 import gzip
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from duebell.functions.text import DELIMITER, delimited_field
 from duebell.functions.times import local_date
-from duebell.session import checkpoint
+from duebell.session import materialize
 from duebell.sources.folders import Files
 from duebell.sources.schemas import SchemaMismatch
 
@@ -28,7 +28,7 @@ PLAIN_TYPES = {"boolean", "byte", "short", "integer", "long", "float", "double",
 class Layout:
     """Which columns a file has and how they are written. Headers are the upper-cased column names."""
 
-    columns: Sequence[str]
+    columns: tuple[str, ...]
     header_space: str = "_"
     compress: bool = False
     cut_dates: bool = True
@@ -42,7 +42,11 @@ class Layout:
 
     def line(self, rows: DataFrame) -> Column:
         """The line that each of ``rows`` is written as."""
-        return F.concat_ws(DELIMITER, *(self._field(rows.schema[name]) for name in self.columns)).alias("line")
+        return self._line(tuple(rows.schema[name] for name in self.columns))
+
+    @lru_cache(maxsize=32)
+    def _line(self, fields: tuple[StructField, ...]) -> Column:
+        return F.concat_ws(DELIMITER, *map(self._field, fields)).alias("line")
 
     def _field(self, field: StructField) -> Column:
         value = F.col("`" + field.name.replace("`", "``") + "`")
@@ -91,7 +95,7 @@ def read_delimited(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """A stored file as typed rows. Empty fields become null; a wrong header or a bad line is an error."""
     schema = StructType.fromDDL(ddl)
     header = read_header(spark, folder)
-    if header.replace(" ", "_") != Layout(schema.names).header:
+    if header.replace(" ", "_") != Layout(tuple(schema.names)).header:
         raise SchemaMismatch(f"{folder} has the columns {header}, not {', '.join(schema.names)}")
     reader = spark.read.options(sep=DELIMITER, quote='"', escape='"', lineSep="\n", mode="FAILFAST")
     return reader.option("pathGlobFilter", "part-*").csv(folder, schema)
@@ -103,14 +107,19 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Tasks number the lines of their own file splits. Only one count per split is put in order, so the
     lines themselves are never sorted.
     """
-    part = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).try_cast("bigint")
-    split = F.struct(F.coalesce(part, F.lit(-1)), "_metadata.file_name", "_metadata.file_block_start")
-    lines = checkpoint(
-        spark.read.text(folder, lineSep="\n").select(
-            split.alias("split"), F.monotonically_increasing_id().alias("serial"), F.col("value").alias("line")
-        )
+    lines = spark.read.text(folder, lineSep="\n").selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS serial", "value AS line"
+    )
+    # Stored, because a second scan might cut the files into other splits.
+    lines = materialize(lines.withColumn("task", F.spark_partition_id()), "numbered-lines")
+    splits = lines.groupBy("task", "file_name", "file_block_start").agg(
+        F.count("*").alias("lines"), F.min("serial").alias("first_serial")
+    )
+    part_number = F.regexp_extract("file_name", r"^part-([0-9]+)", 1).try_cast("bigint")
+    stored_order = Window.orderBy(part_number.asc_nulls_first(), "file_name", "file_block_start")
+    splits = splits.select("task", "first_serial", "lines", F.sum("lines").over(stored_order).alias("lines_through"))
+    return (
+        lines.join(splits, "task")
+        .where("serial >= first_serial AND serial < first_serial + lines")
+        .selectExpr("lines_through - lines + serial - first_serial AS line_no", "line")
     )
-    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-    lines_before = F.sum("lines").over(Window.orderBy("split")) - F.col("lines")
-    shifts = splits.select("split", (lines_before - F.col("first_serial")).alias("shift"))
-    return lines.join(shifts, "split").selectExpr("serial + shift AS line_no", "line")

@@ -13,33 +13,19 @@ from duebell.sources.schemas import SCHEMAS, check_schema
 
 
 class Tables:
-    """Gives every table of ``SCHEMAS`` as an attribute, opened on first use.
+    """Gives every table of ``SCHEMAS`` as an attribute, which ``load`` opens by name on first use."""
 
-    ``load`` returns a table by name. ``describe`` returns its schema as stored, if ``load`` imposes one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        load: Callable[[str], DataFrame],
-        describe: Callable[[str], StructType] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], folder: str | None = None) -> None:
         self.spark = spark
+        self.stored_subscribers: DataFrame | None = None
         self._load = load
-        self._describe = describe or (lambda name: load(name).schema)
+        self._folder = folder
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str | os.PathLike, file_format: str = "parquet") -> Tables:
-        """A snapshot stored as ``<folder>/<table>.<file_format>``, read with the declared schemas."""
-
-        def path(name: str) -> str:
-            return f"{folder}/{name}.{file_format}"
-
-        return cls(
-            spark,
-            lambda name: spark.read.load(path(name), file_format, SCHEMAS[name]),
-            lambda name: spark.read.load(path(name), file_format).schema,
-        )
+    def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Tables:
+        """A snapshot stored as ``<folder>/<table>.parquet``, read with the declared schemas."""
+        tables = cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(tables.path(name)), str(folder))
+        return tables
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
@@ -62,10 +48,15 @@ class Tables:
         """``hold_request`` with its key named ``hold_id``, as the operators expect."""
         return self.hold_request.withColumnRenamed("id", "hold_id")
 
+    def path(self, name: str) -> str | None:
+        """Where a table's Parquet files are, if it comes from a snapshot folder."""
+        return self._folder and f"{self._folder}/{name}.parquet"
+
     def check(self, *names: str) -> None:
         """Fail unless the named tables are stored with their declared columns and types."""
         for name in names:
-            check_schema(name, self._describe(name), SCHEMAS[name])
+            stored = self.spark.read.parquet(self.path(name)) if self._folder else getattr(self, name)
+            check_schema(name, stored.schema, SCHEMAS[name])
 
 
 Source = Tables | str | os.PathLike

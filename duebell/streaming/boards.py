@@ -36,7 +36,7 @@ def event_counts_job(events: DataFrame, folder: str) -> StreamJob:
 
 def hourly_event_counts_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The event queue's volume and delay per hour and kind."""
-    replay = Replay(open_tables(spark, source), "trigger_event")
+    replay = Replay(open_tables(spark, source), "trigger_event", ["event_id", "kind", "event_time", "received_at"])
     return replay.through(event_counts_job(replay.stream, fresh_folder(spark, "event-counts")))
 
 
@@ -61,7 +61,7 @@ def export_health_job(run_log: DataFrame, folder: str) -> StreamJob:
 
 def export_health_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The status board of every site's exports."""
-    replay = Replay(open_tables(spark, source), "run_log")
+    replay = Replay(open_tables(spark, source), "run_log", [*SERIES, *RUN_ORDER, "dry_run", "finished_at", "error"])
     return replay.through(export_health_job(replay.stream, fresh_folder(spark, "export-health")))
 
 
@@ -82,5 +82,5 @@ def patron_fines_job(circulation: DataFrame, folder: str) -> StreamJob:
 
 def patron_fines_stream(spark: SparkSession, source: Source) -> DataFrame:
     """What every patron owes, so that the fine check need not read all loans again."""
-    replay = Replay(open_tables(spark, source), "circulation")
+    replay = Replay(open_tables(spark, source), "circulation", ["usr", "xact_start", "balance_owed"])
     return replay.through(patron_fines_job(replay.stream, fresh_folder(spark, "patron-fines")))

@@ -12,8 +12,8 @@ from duebell.defaults import FILE_PREFIX, SNAPSHOT_CLOCK
 from duebell.exporter import in_file_order
 from duebell.extracts import HOLD
 from duebell.functions.times import instant, local_date
-from duebell.operators.holds import hold_versions, is_ready, latest_versions, ready_holds, version_struct
-from duebell.operators.patrons import with_subscriber_flag
+from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, latest_versions, ready_holds, version_struct
+from duebell.operators.patrons import of_subscribers, with_stored_subscribers
 from duebell.plans.notices import describe_holds
 from duebell.session import fresh_folder
 from duebell.sources.archive import SnapshotStore
@@ -21,6 +21,7 @@ from duebell.sources.stored import StoredTable
 from duebell.sources.tables import Source, Tables, open_tables
 from duebell.streaming.runner import INSTALMENTS, VERSIONS_BEFORE_COMPACTION, Replay, StreamJob
 
+VERSION_COLUMNS = ("event_id", "kind", "event_time", "hold_id", *VERSION_STATE)
 EVENING_RUNS = tuple(SNAPSHOT_CLOCK.at_hour(hour) for hour in HOLD.hours[-INSTALMENTS:])
 
 
@@ -33,7 +34,7 @@ class HoldFeed:
 
     def __init__(self, events: DataFrame, tables: Tables, folder: str, prefix: str = FILE_PREFIX) -> None:
         versions = hold_versions(events)
-        self.tables = tables
+        self.tables = with_stored_subscribers(tables)
         self.prefix = prefix
         self.versions = StoredTable(tables.spark, f"{folder}/versions", versions.schema)
         self.deliveries = SnapshotStore(tables.spark, f"{folder}/{HOLD.folder}")
@@ -60,9 +61,9 @@ class HoldFeed:
 def hold_notice_feed(spark: SparkSession, source: Source, *, runs: Sequence[Clock] = EVENING_RUNS) -> DataFrame:
     """Replay the event queue through a ``HoldFeed``, an instalment before each of ``runs``; return the last snapshot."""
     tables = open_tables(spark, source)
-    replay = Replay(tables, "trigger_event")
+    replay = Replay(tables, "trigger_event", VERSION_COLUMNS, len(runs))
     feed = HoldFeed(replay.stream, tables, fresh_folder(spark, "hold-feed"))
-    snapshots = [feed.run(runs[number]) for number in replay.deliveries(len(runs))]
+    snapshots = [feed.run(runs[number]) for number in replay.deliveries()]
     return snapshots[-1]
 
 
@@ -76,16 +77,15 @@ def first_ready_job(events: DataFrame, tables: Tables, folder: str, zone: str =
     Both are extremes, so the table's upsert can merge them in any order and the stream needs no state.
     The join to subscribers runs inside each batch, where a hot patron's rows can be split.
     """
+    tables = with_stored_subscribers(tables)
 
     def summarize(versions: DataFrame) -> DataFrame:
         first = version_struct("usr", local_date("shelf_expire_time", zone).alias("pickup_by"))
         closed = F.expr("fulfillment_time IS NOT NULL OR cancel_time IS NOT NULL AS closed")
-        marked = with_subscriber_flag(versions, tables).select(
-            "hold_id",
-            F.when(F.col("subscriber") & is_ready(F.col("event_time")), first).alias("first_ready"),
-            version_struct(closed).alias("last"),
-        )
-        return _first_and_last(marked)
+        ready = of_subscribers(versions.where(is_ready(F.col("event_time"))), tables)
+        firsts = ready.select("hold_id", first.alias("first_ready"))
+        lasts = versions.select("hold_id", version_struct(closed).alias("last"))
+        return _first_and_last(firsts.unionByName(lasts, allowMissingColumns=True))
 
     schema = """
         hold_id bigint, first_ready struct<event_time: timestamp, event_id: bigint, usr: bigint, pickup_by: date>,
@@ -114,6 +114,6 @@ def first_ready_notices(holds: DataFrame) -> DataFrame:
 def first_ready_notice_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the event queue, and return one notice per hold for the moment it first became ready."""
     tables = open_tables(spark, source)
-    replay = Replay(tables, "trigger_event")
+    replay = Replay(tables, "trigger_event", VERSION_COLUMNS)
     job = first_ready_job(replay.stream, tables, fresh_folder(spark, "first-ready"))
     return first_ready_notices(replay.through(job))

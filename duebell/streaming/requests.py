@@ -10,6 +10,7 @@ from duebell.functions.times import SECOND, floor_div, micros_between
 from duebell.operators.joins import distinct_keys, lookup
 from duebell.operators.messages import (
     MESSAGE_SCHEMA,
+    REQUEST_COLUMNS,
     mail_text,
     message_requests,
     render_call_numbers,
@@ -58,7 +59,7 @@ class MessageOutbox:
 def message_outbox_stream(spark: SparkSession, source: Source, *, gateway: Gateway = Gateway()) -> DataFrame:
     """Replay the event queue through a ``MessageOutbox``, and return what became of every request."""
     tables = open_tables(spark, source)
-    replay = Replay(tables, "trigger_event")
+    replay = Replay(tables, "trigger_event", REQUEST_COLUMNS)
     outbox = MessageOutbox(replay.stream, tables, fresh_folder(spark, "message-outbox"), gateway)
     replay.through(outbox.job)
     return outbox.statuses()
@@ -120,5 +121,5 @@ def request_bursts_job(events: DataFrame, folder: str, gap_seconds: int = BURST_
 
 def request_bursts_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the event queue, and return all bursts of call number requests, single requests included."""
-    replay = Replay(open_tables(spark, source), "trigger_event")
+    replay = Replay(open_tables(spark, source), "trigger_event", REQUEST_COLUMNS)
     return replay.through(request_bursts_job(replay.stream, fresh_folder(spark, "request-bursts")))

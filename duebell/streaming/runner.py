@@ -6,12 +6,12 @@ with the keys they have seen, and is kept in RocksDB rather than on the heap.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebell.session import fresh_folder
@@ -26,6 +26,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 VERSIONS_BEFORE_COMPACTION = 24
 INSTALMENTS = 3
@@ -107,22 +108,34 @@ def upsert_job(changes: DataFrame, key: Sequence[str], folder: str) -> StreamJob
 
 
 class Replay:
-    """A stored table as a ``stream`` that arrives in instalments, to build a job's state from past records."""
+    """A stored table as a ``stream`` of several batches, to build a job's state from past records.
 
-    def __init__(self, tables: Tables, table: str) -> None:
-        self._rows = getattr(tables, table)
+    A table that is a folder of enough files is read in place. Any other has its rows, with the ``columns``
+    that the job reads, copied into files that are then delivered to an inbox in instalments.
+    """
+
+    def __init__(self, tables: Tables, table: str, columns: Sequence[str], instalments: int = INSTALMENTS) -> None:
+        rows = getattr(tables, table)
+        self._instalments = instalments
+        self._waiting: list[str] = []
+        files_per_batch = len(rows.inputFiles()) // max(instalments, 2)
+        if tables.path(table) and files_per_batch:
+            self.stream = read_inbox(tables.spark, tables.path(table), table, files_per_batch)
+            return
         self._folder = fresh_folder(tables.spark, "replay")
         self._files = Files(tables.spark, self._folder)
+        rows_per_file = math.ceil(rows.count() / instalments)
+        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._folder}/waiting")
+        self._waiting = self._files.glob(f"{self._folder}/waiting/part-*")
         self._files.write(f"{self._folder}/inbox/_OPEN")
         self.stream = read_inbox(tables.spark, f"{self._folder}/inbox", table)
 
-    def deliveries(self, instalments: int = INSTALMENTS) -> Iterator[int]:
-        """Deal all rows into instalments with one write, then deliver the next one at each step."""
-        instalment = F.pmod(F.xxhash64(self._rows.columns[0]), F.lit(instalments))
-        self._rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{self._folder}/dealt")
-        for number in range(instalments):
-            for dealt in self._files.glob(f"{self._folder}/dealt/instalment={number}"):
-                self._files.move(dealt, f"{self._folder}/inbox/{number}")
+    def deliveries(self) -> Iterator[int]:
+        """Deliver the next instalment at each step, and give its number."""
+        for number in range(self._instalments):
+            first, end = (n * len(self._waiting) // self._instalments for n in (number, number + 1))
+            for path in self._waiting[first:end]:
+                self._files.move(path, f"{self._folder}/inbox/{path.rsplit('/', 1)[1]}")
             yield number
 
     def through(self, job: StreamJob) -> DataFrame:
