@@ -40,11 +40,12 @@ class ExportFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """An archived extract. ``rows`` has the file's columns, unsanitized and in order, behind the id."""
+    """An extract archived at ``path``. ``rows`` has the file's columns, unsanitized and in order, behind the id."""
 
     extract: Extract
     clock: Clock
     file_name: str
+    path: str
     layout: Layout
     rows: DataFrame
     row_count: int
@@ -172,7 +173,8 @@ class Exporter:
         name = extract.file_name(self.settings.prefix, clock, self.settings.compress)
         layout = extract.layout(self.settings.compress, self.settings.cut_dates)
         rows = self._extract(extract, clock).selectExpr(extract.id_column, *extract.columns)
-        return Snapshot(extract, clock, name, layout, rows, self.archive.publish(name, rows, layout))
+        row_count = self.archive.publish(name, rows, layout)
+        return Snapshot(extract, clock, name, self.archive.folder(name).current(), layout, rows, row_count)
 
     def _report(
         self, extract: Extract, clock: Clock, dry_run: bool, began: float, snapshot: Snapshot | None, error: str | None

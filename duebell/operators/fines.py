@@ -49,9 +49,9 @@ def nearest_thresholds(org_unit: DataFrame, penalties: Sequence[int] = (FINE_PEN
     )
 
 
-def excess_fines(owed: Column | str = "owed", limit: Column | str = "fine_limit") -> Column:
-    """What is owed above a limit; 0 at or below it, and 0 if either is missing."""
-    return F.greatest(F.try_subtract(owed, limit), F.lit(0)).cast(TOTAL)
+def excess_fines(owed: str = "owed", limit: str = "fine_limit") -> Column:
+    """What is owed above a limit; 0 at or below it, and 0 without a limit. A null amount is nothing owed."""
+    return F.greatest(F.coalesce(owed, F.lit(0)) - F.col(limit), F.lit(0)).cast(TOTAL)
 
 
 def with_fines(rows: DataFrame, all_loans: DataFrame, org_unit: DataFrame) -> DataFrame:

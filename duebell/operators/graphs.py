@@ -9,6 +9,7 @@ from duebell.operators.joins import lookup
 from duebell.session import materialize
 
 HOPS_PER_PASS = 3
+PASSES_PER_HASH = 4
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings: list[DataFrame] = []
     while True:
-        seed = len(renamings)
+        # A hash that stands for a few passes lets a hub take its lowest neighbour's name and then pass it on.
+        seed = len(renamings) // PASSES_PER_HASH
         choices = edges.selectExpr(
             f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice", "explode(array(a, b)) AS node"
         )

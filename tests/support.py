@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebell.sources.schemas import SCHEMAS
 
+# Settings under which even a few rows are spread over many tasks.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def data_dir(size: str) -> str:
     """The folder of one size of the sample tables."""
@@ -26,6 +29,12 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def stored_bytes(folder: str | Path) -> bytes:
+    """A stored vendor file as its reader gets it: the folder's visible files, joined in name order."""
+    paths = sorted(Path(str(folder).removeprefix("file:")).glob("[!._]*"))
+    return b"".join(path.read_bytes() for path in paths)
+
+
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
