@@ -70,6 +70,8 @@ def approx_contended_records(
         .withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(record_id, {counters}) AS sketch"), F.expr("count(*) AS pairings"))
+        # Grouped, because a merge of no sketches at all is an error.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(pairings) AS pairings"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (record_id, approx_pairings)", "pairings")
         .where(f"approx_pairings >= {share}BD * pairings")
