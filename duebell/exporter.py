@@ -85,6 +85,8 @@ class Exporter:
         self.log = RunLog(spark, f"{settings.state_dir}/run_log")
         self._deliveries: dict[Extract, SnapshotStore] = {}
         self._hold_period: tuple[Clock, Clock] | None = None
+        self._period_holds: DataFrame | None = None
+        self._several_kinds = False
 
     @cached_property
     def scope(self) -> Scope:
@@ -131,6 +133,7 @@ class Exporter:
 
     def run_day(self, clock: Clock, dry_run: bool = False) -> list[Snapshot]:
         """Run the whole schedule of the clock's day in order, stopping at the first failure."""
+        self._several_kinds = True
         self.expect_hold_runs(clock.at_hour(HOLD.hours[0]), clock.at_hour(HOLD.hours[-1]))
         return [self.run(extract.kind, at, dry_run) for extract, at in day_schedule(clock)]
 
@@ -140,14 +143,17 @@ class Exporter:
         The holds that are on the shelf at any time between are then joined and sorted once, and each run
         only filters them.
         """
-        self._hold_period = (first, last)
-        self.__dict__.pop("_period_holds", None)
-
-    @cached_property
-    def _period_holds(self) -> DataFrame:
-        first, last = self._hold_period
-        ready = self.tables.holds.where(is_ready(instant(first.now), until=instant(last.now)))
-        return in_file_order(HOLD, notices.describe_holds(ready, self.tables, first.zone, "shelf_expire_time"))
+        self._hold_period, self._period_holds = (first, last), None
+
+    def _holds(self, clock: Clock) -> DataFrame:
+        first, last = self._hold_period or (None, None)
+        if not (first and first.now <= clock.now <= last.now and clock.zone == first.zone):
+            return in_file_order(HOLD, notices.hold_notices(self.tables.spark, self.tables, clock=clock))
+        if self._period_holds is None:
+            ready = self.tables.holds.where(is_ready(instant(first.now), until=instant(last.now)))
+            described = notices.describe_holds(ready, self.tables, clock.zone, "shelf_expire_time")
+            self._period_holds = in_file_order(HOLD, described)
+        return self._period_holds.where(on_shelf(instant(clock.now)))
 
     @cached_property
     def _preferences(self) -> DataFrame:
@@ -155,14 +161,11 @@ class Exporter:
 
     def _extract(self, extract: Extract, clock: Clock) -> DataFrame:
         """An extract's sorted rows. Hold and courtesy notices go out for all libraries, whatever the scope."""
-        if self._hold_period:
+        if self._several_kinds:
             self.tables = with_stored_subscribers(self.tables)
-            first, last = self._hold_period
-            if extract is HOLD and first.now <= clock.now <= last.now and clock.zone == first.zone:
-                return self._period_holds.where(on_shelf(instant(clock.now)))
         spark, tables = self.tables.spark, self.tables
         if extract is HOLD:
-            return in_file_order(HOLD, notices.hold_notices(spark, tables, clock=clock))
+            return self._holds(clock)
         if extract is COURTESY:
             return in_file_order(COURTESY, notices.courtesy_notices(spark, tables, clock=clock, policy=self.policy))
         if extract is OVERDUE:
@@ -199,5 +202,9 @@ class Exporter:
         outcome = error or f"{snapshot.row_count} rows in {snapshot.file_name}"
         logger.log(logging.ERROR if error else logging.INFO, "%s export after %s: %s", extract.kind, elapsed, outcome)
         if not dry_run and (settings.alerts.error_emails if error else settings.alerts.success_emails):
-            alerts = alerting_runs(self.log.read(logged), clock.zone)
-            self.alert_outbox.append(status_mails(alerts, settings.alerts.sender))
+            try:
+                alerts = alerting_runs(self.log.read(logged), clock.zone)
+                self.alert_outbox.append(status_mails(alerts, settings.alerts.sender))
+            except Exception:
+                # The caller must learn the run's own outcome; the mail can still be made from the log.
+                logger.exception("could not queue the status mail for %s", logged)

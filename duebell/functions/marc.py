@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,10 +26,15 @@ def marc_fields(marc: Column | str) -> Column:
     def read_record(xml: bytes | None) -> tuple[str, str, str]:
         if xml is None:
             return "missing", "", ""
+        # Expat is used directly, so that namespace prefixes are just part of a name and need no declaration.
+        tree, parser = ElementTree.TreeBuilder(), expat.ParserCreate("utf-8")
+        parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+        parser.CharacterDataHandler = tree.data
         try:
-            root = ElementTree.fromstring(xml, ElementTree.XMLParser(encoding="utf-8"))
-        except ElementTree.ParseError:
+            parser.Parse(xml, True)
+        except expat.ExpatError:
             return "malformed", "", ""
+        root = tree.close()
         fields = [element for element in root.iter() if element.get("tag") in (TITLE_TAG, AUTHOR_TAG)]
 
         def subfields(tag: str, codes: tuple[str, ...]) -> list[str]:

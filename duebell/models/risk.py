@@ -124,9 +124,10 @@ class RiskModel:
         """Add each case's ``probability`` of failure. An unknown patron or library has the prior as its record."""
         regression = LogisticRegressionModel.load(f"{self.path}/regression")
         described, inputs = self._describe(cases, in_records=False)
-        # Plain arithmetic stays in generated code and needs no vector per row.
-        terms = "".join(f" + {name} * {weight!r}D" for name, weight in zip(inputs, regression.coefficients.toArray().tolist()))
-        return described.selectExpr(*cases.columns, f"1 / (1 + exp(-({regression.intercept!r}D{terms}))) AS probability")
+        # Plain arithmetic stays in generated code. Six decimals hide the noise of the order in which tasks finish.
+        terms = "".join(f" + {name} * {weight:.6f}D" for name, weight in zip(inputs, regression.coefficients.toArray()))
+        probability = f"1 / (1 + exp(-({regression.intercept:.6f}D{terms}))) AS probability"
+        return described.selectExpr(*cases.columns, probability)
 
     def _describe(self, cases: DataFrame, in_records: bool) -> tuple[DataFrame, list[str]]:
         """Add the inputs. A case that is ``in_records`` is left out of them, or they would give its label away."""

@@ -42,15 +42,18 @@ def with_title(rows: DataFrame, record_entry: DataFrame, how: str = "left") -> D
     return lookup(rows, title_rows(record_entry), "record_id", how)
 
 
-def with_marc_fields(records: DataFrame) -> DataFrame:
-    """Replace ``marc`` by ``parsed``, the struct of its status, title and author.
+def parsed_records(record_entry: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Records by ``record_id``, all or ``only`` some, with ``parsed``: the status, title and author of their XML.
 
     Parsing costs far more than reading, so a catalogue kept in fewer files than there are cores is
-    spread out first. A larger one is parsed where it is read, and its XML is never shuffled.
+    spread out first. A larger one is parsed where it is read.
     """
+    records = record_entry.withColumnRenamed("id", "record_id")
+    if only is not None:
+        records = records.join(only, "record_id", "left_semi")
     cores = records.sparkSession.sparkContext.defaultParallelism
-    if len(records.inputFiles()) < cores:
-        records = records.repartition(cores, "record_id")
+    if len(record_entry.inputFiles()) < cores:
+        records = records.repartition(cores, F.xxhash64("record_id"))
     return records.withColumn("parsed", marc_fields("marc")).drop("marc")
 
 

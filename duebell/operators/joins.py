@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows.
 
-No join in this package carries a broadcast hint. Spark broadcasts a side only if its size is under the
-session's threshold, and otherwise shuffles both.
+They carry no broadcast hint. Spark broadcasts a side only if its size is under the session's
+threshold, and otherwise shuffles both.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebell.functions.contacts import strip_phone
 from duebell.functions.times import mail_date
-from duebell.operators.catalog import commonest_locations, with_call_number, with_marc_fields
+from duebell.operators.catalog import commonest_locations, parsed_records, with_call_number
 from duebell.operators.joins import distinct_keys, lookup
 from duebell.operators.orgs import with_org_unit
 from duebell.operators.patrons import MOBILE_SETTING, with_setting
@@ -62,13 +62,13 @@ def render_confirmations(requests: DataFrame, tables: Tables, gateway: Gateway)
 def shelf_directions(call_numbers: DataFrame, tables: Tables) -> DataFrame:
     """``(call_number, directions)``: the text that tells where each known one of ``call_numbers`` stands.
 
-    Only the copies and records of these call numbers are counted and parsed, each record once.
+    Only the records of these call numbers are parsed, each once.
     """
     asked = materialize(with_call_number(call_numbers, tables.call_number), "requested-call-numbers")
-    copies = lookup(tables.item_copy, asked.select("call_number"), "call_number", "left_semi")
-    records = tables.record_entry.selectExpr("id AS record_id", "marc")
-    records = with_marc_fields(records.join(distinct_keys(asked, "record_id"), "record_id", "left_semi"))
-    described = lookup(asked.join(commonest_locations(copies), "call_number", "left"), records, "record_id")
+    # Spark moves this filter below the count if it can broadcast it; otherwise copies are counted first.
+    locations = commonest_locations(tables.item_copy).join(asked.select("call_number"), "call_number", "left_semi")
+    records = parsed_records(tables.record_entry, only=distinct_keys(asked, "record_id"))
+    described = lookup(asked.join(locations, "call_number", "left"), records, "record_id")
     lines = (
         "concat('Call Number: ', label)",
         "concat('Location: ', coalesce(location, ''))",

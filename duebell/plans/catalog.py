@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebell.functions.text import comparable_title
-from duebell.operators.catalog import commonest_locations, existing_records, with_marc_fields
+from duebell.operators.catalog import commonest_locations, existing_records, parsed_records
 from duebell.sources.tables import Source, open_tables
 
 
 def marc_title_author(spark: SparkSession, source: Source) -> DataFrame:
     """Every record's title and author as messages use them, with a ``status`` that marks bad XML."""
-    records = open_tables(spark, source).record_entry.selectExpr("id AS record_id", "marc")
-    return with_marc_fields(records).select("record_id", "parsed.*")
+    return parsed_records(open_tables(spark, source).record_entry).select("record_id", "parsed.*")
 
 
 def most_populous_location(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,11 +24,10 @@ def most_populous_location(spark: SparkSession, source: Source) -> DataFrame:
 
 def title_source_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The records whose title in notices differs from that in their XML by more than case and punctuation."""
-    records = existing_records(open_tables(spark, source).record_entry)
-    titled = records.selectExpr("id AS record_id", "simple_record.title AS notice_title", "marc")
+    titled = existing_records(open_tables(spark, source).record_entry).where("simple_record.title IS NOT NULL")
     return (
-        with_marc_fields(titled.where("notice_title IS NOT NULL"))
+        parsed_records(titled)
         .where("parsed.status = 'ok'")
-        .selectExpr("record_id", "notice_title", "parsed.title AS marc_title")
+        .selectExpr("record_id", "simple_record.title AS notice_title", "parsed.title AS marc_title")
         .where(comparable_title("notice_title") != comparable_title("marc_title"))
     )

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebell.functions.times import local_month, seconds_between
-from duebell.operators.catalog import with_call_number, with_title
-from duebell.operators.joins import lookup
+from duebell.operators.catalog import with_item, with_title
 from duebell.operators.patrons import of_subscribers
+from duebell.session import materialize
 from duebell.sources.tables import Source, open_tables
 
 WAIT_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
-
-# A frequent-items sketch with m counters is off by at most this many m-ths of all that it has seen.
-FREQUENT_ITEMS_ERROR = 3.5
-SKETCH_MERGE_GROUPS = 64
+SMALLEST_SHARE = 0.00001
 
 
 def approx_patron_reach(spark: SparkSession, source: Source, *, zone: str = "UTC", precision: int = 13) -> DataFrame:
@@ -54,26 +52,27 @@ def approx_pickup_wait_quantiles(spark: SparkSession, source: Source, *, rank_er
 
 
 def approx_contended_records(
-    spark: SparkSession, source: Source, *, share: float = 0.0005, error: float = 0.0001
+    spark: SparkSession, source: Source, *, share: float = 0.0005, counters: int = 65_536
 ) -> DataFrame:
-    """The titles with at least ``share`` of all hold-to-copy pairings, counted to within ``error`` of the total.
+    """The titles with at least ``share`` of all hold-to-copy pairings, found without counting every record.
 
-    The pairings feed frequent-items sketches instead of a count per record. A sketch never counts too
-    low, so no such title is missed. Sketches are merged in two steps, so that the last task sees a few of
-    them and not one per partition.
+    Records are hashed onto a fixed number of ``counters``. A counter is never below the count of any of its
+    records, so only those on a high counter can qualify, and only they are counted one by one. Pairings
+    are totalled per copy before they meet the catalogue, so a copy that everyone wants is joined once.
     """
+    if share < SMALLEST_SHARE:
+        raise ValueError(f"share must be at least {SMALLEST_SHARE}")
     tables = open_tables(spark, source)
-    counters, most = math.ceil(FREQUENT_ITEMS_ERROR / error), math.ceil(1 / (share - error))
-    records = with_call_number(tables.item_copy, tables.call_number).selectExpr("id AS target_copy", "record_id")
-    frequent = (
-        lookup(tables.hold_copy_map, records, "target_copy", "inner")
-        .withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(record_id, {counters}) AS sketch"), F.expr("count(*) AS pairings"))
-        # Grouped, because a merge of no sketches at all is an error.
-        .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(pairings) AS pairings"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (record_id, approx_pairings)", "pairings")
-        .where(f"approx_pairings >= {share}BD * pairings")
-    )
-    return with_title(frequent, tables.record_entry).select("record_id", "title", "approx_pairings")
+    per_copy = tables.hold_copy_map.groupBy(F.col("target_copy").alias("copy_id")).agg(F.count("*").alias("pairings"))
+    seen = Observation()
+    weighted = with_item(per_copy, tables).select("record_id", "pairings").observe(seen, F.sum("pairings").alias("all"))
+    weighted = materialize(weighted, "pairings").selectExpr("*", f"pmod(xxhash64(record_id), {counters:d}) AS counter")
+    enough = math.ceil(Decimal(str(share)) * (seen.get["all"] or 0))
+
+    def reaching_share(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.sum("pairings").alias("approx_pairings")).where(f"approx_pairings >= {enough}")
+
+    # No more than 1 / share counters can each hold that share, which bounds the broadcast.
+    candidates = weighted.join(F.broadcast(reaching_share(weighted, "counter")), "counter", "left_semi")
+    contended = with_title(reaching_share(candidates, "record_id"), tables.record_entry)
+    return contended.select("record_id", "title", "approx_pairings")

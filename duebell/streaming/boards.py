@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from duebell.functions.times import hour_start, seconds_between
 from duebell.operators.fines import TOTAL, unpaid_loans
 from duebell.operators.runs import RUN_ORDER, SERIES, run_outcome
-from duebell.session import fresh_folder
 from duebell.sources.tables import Source, open_tables
 from duebell.streaming.runner import Replay, StreamJob, upsert_job
 
@@ -34,10 +33,11 @@ def event_counts_job(events: DataFrame, folder: str) -> StreamJob:
     return upsert_job(counts, ["hour_start", "kind"], folder)
 
 
-def hourly_event_counts_stream(spark: SparkSession, source: Source) -> DataFrame:
+def hourly_event_counts_stream(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
     """The event queue's volume and delay per hour and kind."""
-    replay = Replay(open_tables(spark, source), "trigger_event", ["event_id", "kind", "event_time", "received_at"])
-    return replay.through(event_counts_job(replay.stream, fresh_folder(spark, "event-counts")))
+    columns = ["event_id", "kind", "event_time", "received_at"]
+    replay = Replay(open_tables(spark, source), "trigger_event", columns, folder)
+    return replay.through(event_counts_job(replay.stream, replay.folder))
 
 
 def export_health_job(run_log: DataFrame, folder: str) -> StreamJob:
@@ -59,10 +59,11 @@ def export_health_job(run_log: DataFrame, folder: str) -> StreamJob:
     return upsert_job(board, SERIES, folder)
 
 
-def export_health_stream(spark: SparkSession, source: Source) -> DataFrame:
+def export_health_stream(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
     """The status board of every site's exports."""
-    replay = Replay(open_tables(spark, source), "run_log", [*SERIES, *RUN_ORDER, "dry_run", "finished_at", "error"])
-    return replay.through(export_health_job(replay.stream, fresh_folder(spark, "export-health")))
+    columns = [*SERIES, *RUN_ORDER, "dry_run", "finished_at", "error"]
+    replay = Replay(open_tables(spark, source), "run_log", columns, folder)
+    return replay.through(export_health_job(replay.stream, replay.folder))
 
 
 def patron_fines_job(circulation: DataFrame, folder: str) -> StreamJob:
@@ -80,7 +81,7 @@ def patron_fines_job(circulation: DataFrame, folder: str) -> StreamJob:
     return upsert_job(totals, ["usr"], folder)
 
 
-def patron_fines_stream(spark: SparkSession, source: Source) -> DataFrame:
+def patron_fines_stream(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
     """What every patron owes, so that the fine check need not read all loans again."""
-    replay = Replay(open_tables(spark, source), "circulation", ["usr", "xact_start", "balance_owed"])
-    return replay.through(patron_fines_job(replay.stream, fresh_folder(spark, "patron-fines")))
+    replay = Replay(open_tables(spark, source), "circulation", ["usr", "xact_start", "balance_owed"], folder)
+    return replay.through(patron_fines_job(replay.stream, replay.folder))

@@ -15,7 +15,6 @@ from duebell.functions.times import instant, local_date
 from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, latest_versions, ready_holds, version_struct
 from duebell.operators.patrons import of_subscribers, with_stored_subscribers
 from duebell.plans.notices import describe_holds
-from duebell.session import fresh_folder
 from duebell.sources.archive import SnapshotStore
 from duebell.sources.stored import StoredTable
 from duebell.sources.tables import Source, Tables, open_tables
@@ -58,11 +57,13 @@ class HoldFeed:
         self.versions.replace(latest_versions(stored, clock).unionByName(ahead), self.versions.last_label())
 
 
-def hold_notice_feed(spark: SparkSession, source: Source, *, runs: Sequence[Clock] = EVENING_RUNS) -> DataFrame:
+def hold_notice_feed(
+    spark: SparkSession, source: Source, *, runs: Sequence[Clock] = EVENING_RUNS, folder: str | None = None
+) -> DataFrame:
     """Replay the event queue through a ``HoldFeed``, an instalment before each of ``runs``; return the last snapshot."""
     tables = open_tables(spark, source)
-    replay = Replay(tables, "trigger_event", VERSION_COLUMNS, len(runs))
-    feed = HoldFeed(replay.stream, tables, fresh_folder(spark, "hold-feed"))
+    replay = Replay(tables, "trigger_event", VERSION_COLUMNS, folder, len(runs))
+    feed = HoldFeed(replay.stream, tables, replay.folder)
     snapshots = [feed.run(runs[number]) for number in replay.deliveries()]
     return snapshots[-1]
 
@@ -111,9 +112,9 @@ def first_ready_notices(holds: DataFrame) -> DataFrame:
     )
 
 
-def first_ready_notice_stream(spark: SparkSession, source: Source) -> DataFrame:
+def first_ready_notice_stream(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
     """Replay the event queue, and return one notice per hold for the moment it first became ready."""
     tables = open_tables(spark, source)
-    replay = Replay(tables, "trigger_event", VERSION_COLUMNS)
-    job = first_ready_job(replay.stream, tables, fresh_folder(spark, "first-ready"))
+    replay = Replay(tables, "trigger_event", VERSION_COLUMNS, folder)
+    job = first_ready_job(replay.stream, tables, replay.folder)
     return first_ready_notices(replay.through(job))

@@ -16,7 +16,7 @@ from duebell.operators.messages import (
     render_call_numbers,
     render_confirmations,
 )
-from duebell.session import fresh_folder, materialize
+from duebell.session import materialize
 from duebell.settings import Gateway
 from duebell.sources.stored import StoredTable, newest_group
 from duebell.sources.tables import Source, Tables, open_tables
@@ -56,11 +56,13 @@ class MessageOutbox:
         return queued.unionByName(rejected, allowMissingColumns=True)
 
 
-def message_outbox_stream(spark: SparkSession, source: Source, *, gateway: Gateway = Gateway()) -> DataFrame:
+def message_outbox_stream(
+    spark: SparkSession, source: Source, *, gateway: Gateway = Gateway(), folder: str | None = None
+) -> DataFrame:
     """Replay the event queue through a ``MessageOutbox``, and return what became of every request."""
     tables = open_tables(spark, source)
-    replay = Replay(tables, "trigger_event", REQUEST_COLUMNS)
-    outbox = MessageOutbox(replay.stream, tables, fresh_folder(spark, "message-outbox"), gateway)
+    replay = Replay(tables, "trigger_event", REQUEST_COLUMNS, folder)
+    outbox = MessageOutbox(replay.stream, tables, replay.folder, gateway)
     replay.through(outbox.job)
     return outbox.statuses()
 
@@ -119,7 +121,7 @@ def request_bursts_job(events: DataFrame, folder: str, gap_seconds: int = BURST_
     return StreamJob(requests, "append", folder, bursts, store)
 
 
-def request_bursts_stream(spark: SparkSession, source: Source) -> DataFrame:
+def request_bursts_stream(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
     """Replay the event queue, and return all bursts of call number requests, single requests included."""
-    replay = Replay(open_tables(spark, source), "trigger_event", REQUEST_COLUMNS)
-    return replay.through(request_bursts_job(replay.stream, fresh_folder(spark, "request-bursts")))
+    replay = Replay(open_tables(spark, source), "trigger_event", REQUEST_COLUMNS, folder)
+    return replay.through(request_bursts_job(replay.stream, replay.folder))

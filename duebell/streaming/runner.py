@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duebell.session import fresh_folder
-from duebell.sources.folders import Files
+from duebell.sources.folders import Files, VersionedFolder
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.stored import StoredTable, newest_row
 from duebell.sources.tables import Tables
@@ -108,34 +108,41 @@ def upsert_job(changes: DataFrame, key: Sequence[str], folder: str) -> StreamJob
 
 
 class Replay:
-    """A stored table as a ``stream`` of several batches, to build a job's state from past records.
+    """A stored table as a ``stream`` of several batches, to build a job's state in ``folder`` from past records.
 
-    A table that is a folder of enough files is read in place. Any other has its rows, with the ``columns``
-    that the job reads, copied into files that are then delivered to an inbox in instalments.
+    A table that is a folder of enough files is read in place, and files added to it later continue the
+    stream. Any other has its rows, with the ``columns`` that the job reads, copied and then delivered in
+    instalments to ``<folder>/inbox``, where later files can follow. Either way, a replay into the same
+    folder carries on where the last one stopped.
     """
 
-    def __init__(self, tables: Tables, table: str, columns: Sequence[str], instalments: int = INSTALMENTS) -> None:
-        rows = getattr(tables, table)
+    def __init__(
+        self, tables: Tables, table: str, columns: Sequence[str], folder: str | None, instalments: int = INSTALMENTS
+    ) -> None:
+        spark, rows = tables.spark, getattr(tables, table)
+        self.folder = str(folder or fresh_folder(spark, f"{table}-replay"))
+        self._files = Files(spark, self.folder)
         self._instalments = instalments
         self._waiting: list[str] = []
         files_per_batch = len(rows.inputFiles()) // max(instalments, 2)
         if tables.path(table) and files_per_batch:
-            self.stream = read_inbox(tables.spark, tables.path(table), table, files_per_batch)
+            self.stream = read_inbox(spark, tables.path(table), table, files_per_batch)
             return
-        self._folder = fresh_folder(tables.spark, "replay")
-        self._files = Files(tables.spark, self._folder)
-        rows_per_file = math.ceil(rows.count() / instalments)
-        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._folder}/waiting")
-        self._waiting = self._files.glob(f"{self._folder}/waiting/part-*")
-        self._files.write(f"{self._folder}/inbox/_OPEN")
-        self.stream = read_inbox(tables.spark, f"{self._folder}/inbox", table)
+        copy = VersionedFolder(spark, f"{self.folder}/waiting")
+        if not copy.live():
+            self._files.write(f"{self.folder}/inbox/_OPEN")
+            with copy.publish() as path:
+                rows_per_file = math.ceil(rows.count() / instalments)
+                rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        self._waiting = self._files.glob(f"{copy.current()}/part-*")
+        self.stream = read_inbox(spark, f"{self.folder}/inbox", table)
 
     def deliveries(self) -> Iterator[int]:
         """Deliver the next instalment at each step, and give its number."""
         for number in range(self._instalments):
             first, end = (n * len(self._waiting) // self._instalments for n in (number, number + 1))
             for path in self._waiting[first:end]:
-                self._files.move(path, f"{self._folder}/inbox/{path.rsplit('/', 1)[1]}")
+                self._files.move(path, f"{self.folder}/inbox/{path.rsplit('/', 1)[1]}")
             yield number
 
     def through(self, job: StreamJob) -> DataFrame:

@@ -24,7 +24,7 @@ BOUNDARIES = [
     ).split(", ")
 ]
 TEXTS = [
-    "plain", "", " padded ", "a|b", 'say "hi"', '"', "\\", 'a\\"b', "a\\|b", "tab\there", "a\r\n\nb", "\r", "#note",
+    "plain", "", " ", "a\0b", "\0\"", " padded ", "a|b", 'say "hi"', '"', "\\", 'a\\"b', "a\\|b", "tab\there", "a\r\n\nb", "\r", "#note",
     "1999-12-31 party", "1999-12-31Tx|y", "1999-12-31\nz", "1999-12-31\vz", "1999-12-31", "1999-12-31x", "١٩٩٩-12-31 x",
     "é😀", "～", "line break|", "<b>&", "null", "007", "1999-12-31 x",
 ]

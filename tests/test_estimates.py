@@ -75,5 +75,5 @@ def test_contended_records_when_far_more_records_compete_than_the_sketch_has_cou
     }
     found = dict(tuples(estimates.approx_contended_records(spark, Tables(spark, frames.get)).drop("title")))
     exact = dict(tuples(pairings.groupBy("target_copy").count()))
-    assert len(found) > 50 and len(exact) > 10 * estimates.FREQUENT_ITEMS_ERROR / 0.0001
+    assert len(found) > 50 and len(exact) > 350_000
     assert_heavy_hitters(found, exact)

@@ -124,4 +124,11 @@ def test_hostile_xml_reads_no_file_and_exhausts_no_memory(spark, tmp_path):
     library = Library()
     for xml in (external, expanding):
         library.add("record_entry", marc=xml)
-    assert [row[1:] for row in tuples(catalog.marc_title_author(spark, library.tables(spark)))] == [("malformed", "", "")] * 2
+    parsed = catalog.marc_title_author(spark, library.tables(spark))
+    assert [row[1:] for row in tuples(parsed)] == [("ok", "", ""), ("malformed", "", "")]
+
+
+def test_a_namespace_prefix_needs_no_declaration(spark):
+    library = Library()
+    record = library.add("record_entry", marc='<m:r><m:f tag="245"><m:s code="a">Title</m:s></m:f></m:r>')
+    assert tuples(catalog.marc_title_author(spark, library.tables(spark))) == [(record, "ok", "Title", "")]

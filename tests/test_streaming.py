@@ -1,7 +1,7 @@
 """Streams under late and repeated deliveries, restarts, and stops in the middle of a batch."""
 
-from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pytest
@@ -11,7 +11,7 @@ from duebell import Tables
 from duebell.defaults import SNAPSHOT_CLOCK as CLOCK
 from duebell.sources.stored import StoredTable
 from duebell.streaming import boards, boards_sql, holds, requests, runner
-from duebell.streaming.runner import Replay, read_inbox
+from duebell.streaming.runner import read_inbox
 from tests.library import BRANCH, NOW, ON_SHELF, Library, write_rows
 from tests.support import assert_same, at, run_sql, tuples
 
@@ -28,7 +28,7 @@ class Inbox:
         write_rows(self.folder / f"{next(self.numbers)}.parquet", self.table, list(rows))
 
 
-def stop_after_first_write(job, monkeypatch):
+def stop_after_first_write(run, monkeypatch):
     """Run a job, and break its batch off once one table has been written."""
     append = StoredTable.append
 
@@ -38,7 +38,7 @@ def stop_after_first_write(job, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(StoredTable, "append", append_and_stop)
-        job.catch_up()
+        run()
 
 
 def test_the_feed_withdraws_notices_on_late_news_and_by_time_alone(spark, tmp_path):
@@ -86,7 +86,7 @@ def test_a_stop_between_outbox_and_quarantine_doubles_no_message(spark, tmp_path
     known, unknown = (library.event("test_sms", "2024-01-15 09:00", usr=usr) for usr in (library.patron(), 1))
     tables = library.tables(spark)
     inbox.deliver(known, unknown)
-    stop_after_first_write(requests.MessageOutbox(inbox.stream, tables, f"{tmp_path}/job").job, monkeypatch)
+    stop_after_first_write(requests.MessageOutbox(inbox.stream, tables, f"{tmp_path}/job").job.catch_up, monkeypatch)
     inbox.deliver(known, unknown)
     outbox = requests.MessageOutbox(inbox.stream, tables, f"{tmp_path}/job")
     outbox.job.catch_up()
@@ -107,7 +107,7 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path, monkeypatch):
     job.catch_up()
     assert [row[3:] for row in tuples(job.table.read())] == [(1, 1), (1, 1), (1, 0), (1, 1)]
     inbox.deliver(request("09:10", 1))
-    stop_after_first_write(job, monkeypatch)
+    stop_after_first_write(job.catch_up, monkeypatch)
     inbox.deliver(first)
     job.catch_up()
     assert tuples(job.table.read())[0] == ("5550100", at("2024-01-15 09:00"), at("2024-01-15 09:20"), 3, 2)
@@ -120,7 +120,7 @@ def test_a_batch_replayed_after_a_stop_is_not_added_twice(spark, tmp_path, monke
     job = boards.patron_fines_job(inbox.stream, f"{tmp_path}/job")
     loans = [{"usr": 1, "xact_start": NOW, "balance_owed": Decimal(owed)} for owed in ("2.50", "-9.00", "0.01")]
     inbox.deliver(*loans[:2])
-    stop_after_first_write(job, monkeypatch)
+    stop_after_first_write(job.catch_up, monkeypatch)
     inbox.deliver(loans[2])
     job.catch_up()
     assert tuples(job.table.read()) == [(1, Decimal("2.51"), 2, Decimal("2.50"), NOW)]
@@ -150,11 +150,10 @@ def test_a_running_stream_counts_an_event_once_however_late(spark, tmp_path):
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_comes_in_several_batches(spark, folders, tmp_path, files):
+def test_a_replay_comes_in_several_batches_and_resumes_after_a_stop(spark, folders, tmp_path, monkeypatch, files):
     loans = Tables.from_folder(spark, folders["sample"]).circulation
     loans.repartition(files).write.parquet(f"{tmp_path}/circulation.parquet")
-    replay = Replay(Tables.from_folder(spark, tmp_path), "circulation", loans.columns)
-    job, batches = boards.patron_fines_job(replay.stream, f"{tmp_path}/job"), []
-    watched = replace(job, store=lambda rows, batch: (batches.append(batch), job.store(rows, batch)))
-    assert_same(replay.through(watched), run_sql(folders["sample"], boards_sql.PATRON_FINES_SQL))
-    assert len(batches) == 3
+    replay = partial(boards.patron_fines_stream, spark, tmp_path, folder=tmp_path / "job")
+    stop_after_first_write(replay, monkeypatch)
+    assert_same(replay(), run_sql(folders["sample"], boards_sql.PATRON_FINES_SQL))
+    assert len(list((tmp_path / "job" / "table").iterdir())) == 3
