@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duebell.extracts import Extract
 from duebell.session import small_frame
 from duebell.sources.delimited import Layout, write_delimited
-from duebell.sources.folders import Files, VersionedFolder, live_versions
+from duebell.sources.folders import Files, Listing, VersionedFolder
 
 CONCURRENT_COMMITS = 16
 
@@ -33,7 +33,7 @@ class SnapshotStore:
 
     def snapshots(self) -> dict[str, str]:
         """The path of each snapshot's files, in order of name."""
-        versions = live_versions(self._files, f"{self.path}/[!_]*")
+        versions = Listing(self._files, f"{self.path}/[!_]*").live
         return dict(sorted({version.folder.rsplit("/", 1)[1]: version.path for version in versions}.items()))
 
     def publish(self, name: str, rows: DataFrame, layout: Layout) -> int:

@@ -38,7 +38,7 @@ class DailyTable:
         rows = rows.select(*StructType.fromDDL(self._schema).names).hint("rebalance", self._day_column)
         with self.folder.publish(f"{first}_{last}", replacing=[]) as path:
             rows.write.partitionBy(self._day_column).parquet(path)
-        self.folder.retire(version for version, days in self._days_by_version().items() if not days)
+        self.folder.retire([version for version, days in self._days_by_version().items() if not days])
 
     def read(self) -> DataFrame:
         """The table's rows. A filter on the day column reads only those days' files."""

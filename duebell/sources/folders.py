@@ -1,9 +1,9 @@
 """Output folders whose content is replaced all at once or not at all.
 
 Spark's ``overwrite`` mode deletes the old output before it writes the new one, so a stop in between
-leaves neither. Here every write goes to a new ``version=...`` subfolder that counts only once it holds
-a ``_COMPLETE`` marker; what it replaces then gets a ``_RETIRED`` marker. This needs no atomic rename and
-works on every Hadoop-compatible file system.
+leaves neither. Here every write goes to a new ``version=...`` subfolder, with a marker for each version
+that it replaces, and takes effect in the one step that adds its ``_COMPLETE`` marker. What it replaced
+then gets a ``_RETIRED`` marker. This needs no atomic rename, so it also suits object stores.
 
 Nothing is ever deleted except retired versions that the same object wrote. Those of earlier runs keep
 their marker, by which the storage's own housekeeping can find them.
@@ -12,13 +12,15 @@ their marker, by which the storage's own housekeeping can find them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 COMPLETE = "_COMPLETE"
+REPLACES = "_REPLACES-"
 RETIRED = "_RETIRED"
 
 
@@ -57,8 +59,8 @@ class Files:
         if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
-    def _remove(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
+    def _remove(self, path: str, with_content: bool) -> None:
+        self._system.delete(self._path(path), with_content)
 
 
 @dataclass(frozen=True, order=True)
@@ -76,14 +78,22 @@ class Version:
         return f"{self.folder}/version={self.number:08d}-{self.token}-{self.label}"
 
 
-def live_versions(files: Files, folders: str) -> list[Version]:
-    """The versions that are complete and not retired, oldest first, in the folders that match a pattern."""
-    marked: dict[str, set[Version]] = {COMPLETE: set(), RETIRED: set()}
-    for marker_path in files.glob(f"{folders}/version=*/{{{COMPLETE},{RETIRED}}}"):
-        folder, name, marker = marker_path.rsplit("/", 2)
-        number, token, label = name.removeprefix("version=").split("-", 2)
-        marked[marker].add(Version(int(number), token, label, folder))
-    return sorted(marked[COMPLETE] - marked[RETIRED])
+class Listing:
+    """The complete versions in the folders that match a pattern, oldest first, from one look at their markers.
+
+    ``unretired`` has those without a ``_RETIRED`` marker, and ``live`` those of them that nothing replaces.
+    """
+
+    def __init__(self, files: Files, folders: str) -> None:
+        markers: dict[Version, set[str]] = defaultdict(set)
+        for marker_path in files.glob(f"{folders}/version=*/_*"):
+            folder, name, marker = marker_path.rsplit("/", 2)
+            number, token, label = name.removeprefix("version=").split("-", 2)
+            markers[Version(int(number), token, label, folder)].add(marker)
+        self.complete = sorted(version for version in markers if COMPLETE in markers[version])
+        self.unretired = [version for version in self.complete if RETIRED not in markers[version]]
+        in_force = {marker for version in self.complete for marker in markers[version]}
+        self.live = [version for version in self.unretired if REPLACES + version.token not in in_force]
 
 
 class VersionedFolder:
@@ -98,7 +108,11 @@ class VersionedFolder:
 
     def live(self) -> list[Version]:
         """The live versions, oldest first."""
-        return live_versions(self.files, self.path)
+        return Listing(self.files, self.path).live
+
+    def last_written(self) -> Version | None:
+        """The newest complete version, even if it has been retired."""
+        return max(Listing(self.files, self.path).complete, default=None)
 
     def current(self) -> str:
         """The path of the newest live version."""
@@ -108,37 +122,45 @@ class VersionedFolder:
         return live[-1].path
 
     @contextmanager
-    def publish(self, label: str = "full", replacing: Iterable[Version] | None = None) -> Iterator[str]:
+    def publish(self, label: str = "full", replacing: Sequence[Version] | None = None) -> Iterator[str]:
         """Yield a new path to write to, and make it live if the block ends without an error.
 
         It replaces the versions in ``replacing``, by default all that are live when the block begins.
         """
-        live = self.live()
-        if not live and not self.files.glob(self.path):
+        listing = Listing(self.files, self.path)
+        if not listing.complete and not self.files.glob(self.path):
             self._made_folder = True
-        version = Version(live[-1].number + 1 if live else 1, uuid.uuid4().hex[:12], label, self.path)
+        number = listing.complete[-1].number + 1 if listing.complete else 1
+        version = Version(number, uuid.uuid4().hex[:12], label, self.path)
+        replacing = listing.live if replacing is None else replacing
         yield version.path
+        for replaced in replacing:
+            self.files.write(f"{version.path}/{REPLACES}{replaced.token}")
         self.files.write(f"{version.path}/{COMPLETE}")
         self._written.add(version)
-        self.retire(live if replacing is None else replacing)
+        self.retire(replacing)
 
-    def retire(self, versions: Iterable[Version]) -> None:
+    def retire(self, versions: Sequence[Version]) -> None:
         """Take versions out of the folder's content. Readers that have already begun can still finish."""
-        for version in versions:
+        if not versions:
+            return
+        # Versions that a stopped run replaced but never marked come first, so they cannot outlive their successors.
+        listing = Listing(self.files, self.path)
+        for version in sorted({*versions, *(set(listing.unretired) - set(listing.live))}):
             self.files.write(f"{version.path}/{RETIRED}")
             self._retired.add(version)
 
     def sweep(self) -> None:
         """Delete the retired versions that this object wrote, and the folder if it made that and it is empty."""
-        for version in self._retired & self._written:
-            self.files._remove(version.path)
-        self._written -= self._retired
+        for version in [own for own in self._written if own in self._retired]:
+            self.files._remove(version.path, with_content=True)
+            self._written.remove(version)
         self._retired.clear()
         if self._made_folder and not self._written and not self.files.glob(f"{self.path}/*"):
-            self.files._remove(self.path)
+            self.files._remove(self.path, with_content=False)
             self._made_folder = False
 
     def discard(self) -> None:
         """Retire and delete all that this object wrote."""
-        self.retire(self._written)
+        self.retire(list(self._written))
         self.sweep()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ class StoredTable:
     """A table in a versioned folder, whose content is ``merge`` applied to the rows of its live versions.
 
     An upsert thus writes only the rows that changed. ``merge`` sees a further column ``version`` that
-    sorts by age. Without it, the table is the plain union of what was appended.
+    sorts by age. Without it, the table is the plain union of what was appended. Any number of
+    jobs may append at once, but only one at a time may replace the whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, merge: Merge | None = None) -> None:
@@ -74,8 +76,22 @@ class StoredTable:
 
     def last_label(self) -> str | None:
         """The label of the latest write."""
-        live = self.folder.live()
-        return live[-1].label if live else None
+        last = self.folder.last_written()
+        return last and last.label
+
+    def read_last(self) -> DataFrame:
+        """The rows of the latest write."""
+        return self.read([self.folder.last_written()])
+
+    @contextmanager
+    def take(self) -> Iterator[DataFrame]:
+        """Yield the rows now in the table, and retire just those if the block ends without an error.
+
+        This is how a mail transport empties an outbox while jobs keep adding to it.
+        """
+        versions = self.folder.live()
+        yield self.read(versions)
+        self.folder.retire(versions)
 
     def compact(self, above: int = 1) -> None:
         """Rewrite the table as one version if it has more than ``above``.

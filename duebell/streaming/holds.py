@@ -60,7 +60,7 @@ class HoldFeed:
 def hold_notice_feed(
     spark: SparkSession, source: Source, *, runs: Sequence[Clock] = EVENING_RUNS, folder: str | None = None
 ) -> DataFrame:
-    """Replay the event queue through a ``HoldFeed``, an instalment before each of ``runs``; return the last snapshot."""
+    """Replay the event queue through a ``HoldFeed``, an instalment for each run, and return the last snapshot."""
     tables = open_tables(spark, source)
     replay = Replay(tables, "trigger_event", VERSION_COLUMNS, folder, len(runs))
     feed = HoldFeed(replay.stream, tables, replay.folder)

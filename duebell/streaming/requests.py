@@ -46,11 +46,10 @@ class MessageOutbox:
             for kind, render in (("test_sms", render_confirmations), ("call_number", render_call_numbers))
         )
         append_once(self.outbox, confirmations.union(call_numbers).withColumn("mail", mail_text()), batch)
-        queued = self.outbox.read(self.outbox.folder.live()[-1:])
-        self.quarantine.append(requests.join(queued, "event_id", "left_anti"), batch)
+        self.quarantine.append(requests.join(self.outbox.read_last(), "event_id", "left_anti"), batch)
 
     def statuses(self) -> DataFrame:
-        """Every request so far, ``queued`` with its subject and body, or ``rejected``."""
+        """Every request not yet taken out, ``queued`` with its subject and body, or ``rejected``."""
         queued = self.outbox.read().selectExpr("event_id", "kind", "'queued' AS status", "subject", "body")
         rejected = self.quarantine.read().selectExpr("event_id", "kind", "'rejected' AS status")
         return queued.unionByName(rejected, allowMissingColumns=True)
@@ -113,7 +112,7 @@ def request_bursts_job(events: DataFrame, folder: str, gap_seconds: int = BURST_
 
     def store(rows: DataFrame, batch: str) -> None:
         append_once(slots, _total_requests(rows, *SLOT_KEY), batch)
-        touched = distinct_keys(slots.read(slots.folder.live()[-1:]), "phone")
+        touched = distinct_keys(slots.read_last(), "phone")
         bursts.append(_bursts(lookup(slots.read(), touched, "phone", "left_semi"), gap_seconds), batch)
         for table in (slots, bursts):
             table.compact(VERSIONS_BEFORE_COMPACTION)

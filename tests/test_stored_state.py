@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duebell.operators.runs import NEVER
 from duebell.plans import audits, holds, loans, monitoring
 from duebell.session import small_frame
+from duebell.sources.folders import VersionedFolder
 from duebell.sources.run_state import HISTORY_SCHEMA, RunHistory
 from duebell.sources.schemas import SchemaMismatch
 from duebell.sources.stored import StoredTable, newest_row
@@ -25,6 +26,18 @@ def test_a_write_that_stops_halfway_leaves_the_earlier_table(spark, tmp_path):
     assert tuples(StoredTable(spark, tmp_path, "id bigint").read()) == [(0,), (1,), (2,)]
 
 
+def test_a_stop_before_the_old_version_is_retired_doubles_no_row(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, tmp_path, "id bigint")
+    table.replace(spark.range(3))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedFolder, "retire", lambda *arguments: 1 / 0)
+        table.replace(spark.range(2))
+    assert tuples(table.read()) == [(0,), (1,)]
+    table.drop()
+    table.folder.sweep()
+    assert not table.exists() and tmp_path.exists()
+
+
 def test_upserts_survive_compaction_and_only_own_old_versions_are_deleted(spark, tmp_path):
     StoredTable(spark, tmp_path, PAIRS).append(small_frame(spark, [(1, "old"), (2, "kept")], PAIRS))
     (foreign,) = tmp_path.iterdir()

@@ -89,9 +89,10 @@ def test_a_stop_between_outbox_and_quarantine_doubles_no_message(spark, tmp_path
     stop_after_first_write(requests.MessageOutbox(inbox.stream, tables, f"{tmp_path}/job").job.catch_up, monkeypatch)
     inbox.deliver(known, unknown)
     outbox = requests.MessageOutbox(inbox.stream, tables, f"{tmp_path}/job")
+    with outbox.outbox.take() as sent:
+        assert tuples(sent.select("event_id")) == [(known["event_id"],)]
     outbox.job.catch_up()
-    statuses = outbox.statuses().select("event_id", "status")
-    assert tuples(statuses) == [(known["event_id"], "queued"), (unknown["event_id"], "rejected")]
+    assert tuples(outbox.statuses().select("event_id", "status")) == [(unknown["event_id"], "rejected")]
 
 
 def test_a_late_request_joins_two_bursts(spark, tmp_path, monkeypatch):
@@ -130,11 +131,11 @@ def test_a_batch_replayed_after_a_stop_is_not_added_twice(spark, tmp_path, monke
 def test_a_late_run_counts_once_but_is_not_the_latest(spark, tmp_path):
     library, inbox = Library(), Inbox(spark, tmp_path, "run_log")
     job = boards.export_health_job(inbox.stream, f"{tmp_path}/job")
-    newer = library.run("2024-01-15 11:00", error="")
-    for delivery in ([newer], [newer, library.run("2024-01-08 08:00")]):
+    newer, older = library.run("2024-01-15 11:00", error=""), library.run("2024-01-08 08:00")
+    for delivery in ([newer], [newer, older]):
         inbox.deliver(*delivery)
         job.catch_up()
-    assert tuples(job.table.read()) == [("site", "hold_notice", 2, 1, at("2024-01-08 08:00"), newer["run_id"], "failed")]
+    assert tuples(job.table.read()) == [("site", "hold_notice", 2, 1, older["finished_at"], newer["run_id"], "failed")]
 
 
 def test_a_running_stream_counts_an_event_once_however_late(spark, tmp_path):
