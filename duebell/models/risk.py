@@ -34,7 +34,8 @@ PATRON_PRIOR_CASES = 4
 LIBRARY_PRIOR_CASES = 40
 LONGEST_DAYS = 45
 
-PATRON_RECORD = "usr bigint, subscriber boolean, cases bigint, failures bigint, other_cases bigint, other_failures bigint"
+PATRON_RECORD = """
+    usr bigint, subscriber boolean, cases bigint, failures bigint, other_cases bigint, other_failures bigint"""
 LIBRARY_RECORD = "library bigint, library_cases bigint, library_failures bigint"
 
 
@@ -57,7 +58,10 @@ def _loan_cases(tables: Tables) -> DataFrame:
 
 
 def _hold_cases(tables: Tables) -> DataFrame:
-    days = {"days_allowed": _days("shelf_time", "shelf_expire_time"), "days_waited": _days("request_time", "shelf_time")}
+    days = {
+        "days_allowed": _days("shelf_time", "shelf_expire_time"),
+        "days_waited": _days("request_time", "shelf_time"),
+    }
     return tables.holds.withColumns(days).selectExpr(
         "hold_id",
         "usr",
@@ -113,11 +117,11 @@ class RiskModel:
 
         # Inputs take few values, so equal examples are counted, and the iterations read a table of bounded size.
         described, inputs = self._describe(settled, in_records=True)
-        examples = described.groupBy(*inputs, F.expr("double(failed) AS label")).agg(F.expr("double(count(*)) AS weight"))
+        examples = described.groupBy(*inputs, F.expr("double(failed) AS label")).count()
         # One case's worth of the prior, which decides alone if there is nothing to learn from.
         prior = [(*[0.0] * len(inputs), 1.0, PRIOR_RATE), (*[0.0] * len(inputs), 0.0, 1 - PRIOR_RATE)]
         examples = examples.union(small_frame(self.spark, prior, ", ".join(f"{c} double" for c in examples.columns)))
-        learner = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4, maxIter=50)
+        learner = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4, maxIter=50)
         learner.fit(examples.withColumn("features", array_to_vector(F.array(*inputs)))).save(f"{self.path}/regression")
 
     def score(self, cases: DataFrame) -> DataFrame:

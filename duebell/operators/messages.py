@@ -35,7 +35,9 @@ MESSAGE_SCHEMA = ", ".join(["event_id bigint", *(f"{name} string" for name in (*
 
 def message_requests(events: DataFrame, *kinds: str) -> DataFrame:
     """The queued events of the given kinds, each once, with the columns that messages need."""
-    return events.where(F.col("kind").isin(*kinds)).select(*REQUEST_COLUMNS).distinct()
+    requests = events.where(F.col("kind").isin(*kinds)).select(*REQUEST_COLUMNS)
+    # The same result either way: a stream keeps less state by id, and a batch needs no sort by all columns.
+    return requests.dropDuplicates(["event_id"]) if requests.isStreaming else requests.distinct()
 
 
 def _messages(requests: DataFrame, gateway: Gateway, keyword: str, phone: str, body: Column) -> DataFrame:

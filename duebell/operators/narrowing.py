@@ -1,0 +1,34 @@
+"""Using bucketed tables without giving up the splitting of hot keys."""
+
+from __future__ import annotations
+
+import copy
+
+from pyspark.sql import DataFrame
+
+from duebell.operators.patrons import subscribers
+from duebell.session import materialize
+from duebell.sources.tables import Tables
+
+
+def _matching(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Hashing a bucket's few wanted keys spares sorting the bucket."""
+    return table.join(wanted.distinct().toDF(key).hint("shuffle_hash"), key, "left_semi")
+
+
+def narrowed_to(tables: Tables, rows: DataFrame, copy_column: str = "copy_id") -> Tables:
+    """The tables with only the subscribers and catalogue rows that a few loans or holds lead to.
+
+    A ``lookup`` shuffles its table even if that is bucketed. Distinct keys have no skew, so they can be
+    sent to the buckets with a plain join, and only the matching rows go on to be shuffled. Tables that are
+    not bucketed would gain nothing, and are returned as they are.
+    """
+    if not tables.bucketed:
+        return tables
+    few = copy.copy(tables)
+    few.stored_subscribers = _matching(subscribers(tables), "usr", rows.select("usr"))
+    few.item_copy = materialize(_matching(tables.item_copy, "id", rows.select(copy_column)), "copies")
+    few.call_number = _matching(tables.call_number, "id", few.item_copy.select("call_number"))
+    few.call_number = materialize(few.call_number, "call-numbers")
+    few.record_entry = _matching(tables.record_entry, "id", few.call_number.select("record"))
+    return few

@@ -66,15 +66,14 @@ def ancestor_paths(org_unit: DataFrame) -> DataFrame:
 
 def descendants(org_unit: DataFrame) -> DataFrame:
     """``(root, id, distance)`` for every unit and each unit at or below it."""
-    return ancestor_paths(org_unit).selectExpr("id", "posexplode(path) AS (distance, root)").select(
-        "root", "id", "distance"
-    )
+    pairs = ancestor_paths(org_unit).selectExpr("id", "posexplode(path) AS (distance, root)")
+    return pairs.select("root", "id", "distance")
 
 
 def library_systems(org_unit: DataFrame, level: int = 2) -> DataFrame:
     """``(org_id, system_id)`` for the units at or below a system, a unit ``level`` steps under a root."""
-    units = ancestor_paths(org_unit).where(f"size(path) > {level}")
-    units = units.selectExpr("id AS org_id", f"element_at(path, -{level + 1}) AS system_id", "element_at(path, -1) AS id")
+    deep_enough = ancestor_paths(org_unit).where(f"size(path) > {level}")
+    units = deep_enough.selectExpr("id AS org_id", f"reverse(path)[{level}] AS system_id", "reverse(path)[0] AS id")
     return materialize(units.join(org_unit.where("parent_ou IS NULL"), "id", "left_semi").drop("id"), "systems")
 
 

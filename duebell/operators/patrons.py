@@ -66,8 +66,11 @@ def subscribers(tables: Tables) -> DataFrame:
 
 
 def with_stored_subscribers(tables: Tables) -> Tables:
-    """The same tables with their subscribers worked out once, for a job that makes several runs over them."""
-    if tables.stored_subscribers is None:
+    """The same tables with their subscribers worked out once, for a job that makes several runs over them.
+
+    Bucketed tables give their subscribers without a shuffle, and are left as they are.
+    """
+    if tables.stored_subscribers is None and not tables.bucketed:
         tables = copy.copy(tables)
         tables.stored_subscribers = materialize(subscribers(tables), "subscribers")
     return tables

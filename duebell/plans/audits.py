@@ -1,4 +1,4 @@
-"""Checks that find the notices which the exports silently leave out or cannot deliver."""
+"""Checks that find the notices which are silently left out, cannot be delivered or say the wrong thing."""
 
 from __future__ import annotations
 
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.defaults import LIBRARY_NAMES, SNAPSHOT_CLOCK
-from duebell.functions.times import day_offset, local_date
-from duebell.operators.catalog import existing_records, title_rows, with_item
-from duebell.operators.holds import ready_holds
-from duebell.operators.joins import lookup, with_flag
-from duebell.operators.loans import due_soon, has_notifiable_reason, is_overdue, is_too_old, open_loans
+from duebell.functions.text import DELIMITER, sanitize_field
+from duebell.functions.times import day_offset, instant, local_date
+from duebell.operators.catalog import existing_records, title_rows, with_call_number, with_item
+from duebell.operators.holds import hold_versions, is_ready, latest_versions, ready_holds
+from duebell.operators.joins import distinct_keys, lookup, with_flag
+from duebell.operators.loans import due_soon, has_notifiable_reason, is_due_soon, is_overdue, is_too_old, open_loans
 from duebell.operators.orgs import resolve_scope, with_org_unit
-from duebell.operators.patrons import opted_in_patrons, with_subscriber_flag
+from duebell.operators.patrons import of_subscribers, opted_in_patrons, with_subscriber_flag
 from duebell.session import fresh_folder, materialize, small_frame
 from duebell.sources.stored import StoredTable
 from duebell.sources.tables import Source, Tables, open_tables
@@ -48,7 +49,8 @@ def _link_findings(tables: Tables) -> DataFrame:
     for target, (name, links) in enumerate(LINKS.items()):
         for place, link in enumerate([f"{name}.id", *links]):
             table, column = link.split(".")
-            mentions.append(getattr(tables, table).selectExpr(f"{column} AS id", f"{target} AS target", f"{place} AS place"))
+            rows = getattr(tables, table)
+            mentions.append(rows.selectExpr(f"{column} AS id", f"{target} AS target", f"{place} AS place"))
     places = range(max(map(len, LINKS.values())) + 1)
     counts = ", ".join(f"count_if(place = {place})" for place in places)
     names = ", ".join(f"array({', '.join(map(repr, links))})" for links in LINKS.values())
@@ -163,3 +165,82 @@ def overdue_exclusion_audit(
     )
     days_overdue = F.datediff(day_offset(clock), local_date("due_date", clock.zone))
     return loans.select("circ_id", days_overdue.alias("days_overdue"), outcome.alias("outcome"))
+
+
+def superseded_loan_notices(spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Subscribers' open loans that are due soon or overdue although their copy has been lent again since.
+
+    Such a loan was never closed, and its notices ask for an item that the patron has renewed
+    (``same_patron``) or no longer has. ``latest_loan`` is the copy's most recent loan.
+    """
+    tables = open_tables(spark, source)
+    noticed = open_loans(tables.loans).where(is_due_soon(clock) | (is_overdue(clock) & ~is_too_old(clock)))
+    noticed = of_subscribers(noticed, tables).select("circ_id", "usr", "copy_id", "xact_start", "due_date")
+    noticed = materialize(noticed, "noticed-loans")
+    lent = tables.loans.where(F.col("xact_start") <= instant(clock.now))
+    lent = lookup(lent, distinct_keys(noticed, "copy_id"), "copy_id", "left_semi")
+    latest = lent.groupBy("copy_id").agg(F.max(F.struct("xact_start", "circ_id", "usr")).alias("latest"))
+    return (
+        lookup(noticed, latest, "copy_id", "inner")
+        .where("latest.xact_start > xact_start")
+        .withColumn("overdue", is_overdue(clock))
+        .selectExpr(
+            "circ_id",
+            "usr",
+            "copy_id",
+            "overdue",
+            "latest.circ_id AS latest_loan",
+            "latest.xact_start AS lent_again_at",
+            "latest.usr = usr AS same_patron",
+        )
+    )
+
+
+def hold_feed_drift(spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """The holds whose notice from the event queue would differ from that from the hold table, at the table's time.
+
+    A lost version shows up here: ``missing_from_feed`` is ready only in the table, ``stale_in_feed`` only
+    in the queue, and ``details_differ`` in both but with another patron, library, copy or pickup period.
+    """
+    tables = open_tables(spark, source)
+    notice = F.struct("usr", "pickup_lib", "current_copy", "shelf_time", "shelf_expire_time")
+    in_table = ready_holds(tables.holds, clock).select("hold_id", notice.alias("in_table"))
+    in_feed = latest_versions(hold_versions(tables.trigger_event), clock).select(
+        "hold_id", "event_time", F.when(is_ready(instant(clock.now)), notice).alias("in_feed")
+    )
+    return (
+        in_table.join(in_feed, "hold_id", "full")
+        .where("NOT in_table <=> in_feed")
+        .selectExpr(
+            "hold_id",
+            """CASE WHEN in_feed IS NULL THEN 'missing_from_feed' WHEN in_table IS NULL THEN 'stale_in_feed'
+                    ELSE 'details_differ' END AS drift""",
+            "coalesce(in_table, in_feed).usr AS usr",
+            "event_time AS last_version_at",
+        )
+    )
+
+
+def altered_title_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The titles that the vendor's format changes, as patrons will read them, with the copies that bear them.
+
+    ``change`` names the gravest: ``cut_to_date`` loses all but a leading date, ``pipe`` gains a backslash,
+    and ``line_break`` becomes a space.
+    """
+    tables = open_tables(spark, source)
+    exported = sanitize_field("title")
+    change = (
+        F.when(exported != sanitize_field("title", cut_dates=False), "cut_to_date")
+        .when(F.col("title").contains(DELIMITER), "pipe")
+        .otherwise("line_break")
+    )
+    altered = title_rows(tables.record_entry).where(exported != F.col("title"))
+    per_call_number = tables.item_copy.groupBy("call_number").count()
+    copies = with_call_number(per_call_number, tables.call_number).groupBy("record_id")
+    return altered.join(copies.agg(F.sum("count").alias("copies")), "record_id", "left").select(
+        "record_id",
+        "title",
+        exported.alias("exported_title"),
+        change.alias("change"),
+        F.expr("coalesce(copies, 0) AS copies"),
+    )

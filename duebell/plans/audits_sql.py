@@ -1,6 +1,16 @@
 """What the jobs of ``audits`` return, in DuckDB SQL."""
 
-from duebell.plans.common_sql import OVERDUE_HORIZON, TODAY, WITH_COMMON, day, ready
+from duebell.plans.common_sql import (
+    NOW,
+    OVERDUE_HORIZON,
+    TODAY,
+    WITH_COMMON,
+    day,
+    latest_versions,
+    ready,
+    sanitized,
+    utc,
+)
 
 _LINKS_BY_TARGET = {
     "patron": ("circulation.usr", "hold_request.usr", "usr_setting.usr"),
@@ -55,3 +65,31 @@ SELECT id AS circ_id, CAST(DATE '2024-01-15' - {day("due_date")} AS INTEGER) AS
             WHEN target_copy NOT IN (SELECT id FROM item WHERE has_title_row AND has_marc) THEN 'missing_item'
             WHEN stop_fines IS NULL THEN 'null_stop_reason' END AS outcome
 FROM open_loan WHERE due_date < {TODAY}"""
+
+SUPERSEDED_LOAN_NOTICES_SQL = f"""{WITH_COMMON}
+SELECT l.id AS circ_id, l.usr, l.target_copy AS copy_id, l.due_date < {TODAY} AS overdue, later.id AS latest_loan,
+       {utc("later.xact_start")} AS lent_again_at, later.usr = l.usr AS same_patron
+FROM open_loan l JOIN subscriber s ON s.id = l.usr
+JOIN circulation later ON later.target_copy = l.target_copy AND later.xact_start > l.xact_start
+WHERE l.due_date > {OVERDUE_HORIZON} AND {day("l.due_date")} <= DATE '2024-01-18' AND later.xact_start <= {NOW}
+QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY later.xact_start DESC, later.id DESC) = 1"""
+
+HOLD_FEED_DRIFT_SQL = f"""{WITH_COMMON}, latest AS {latest_versions(NOW)}, fed AS (
+    SELECT * FROM latest v WHERE {ready("v")}
+), drifted(hold_id, drift, usr) AS (
+    SELECT id, 'missing_from_feed', usr FROM ready_hold WHERE id NOT IN (SELECT hold_id FROM fed)
+    UNION ALL SELECT hold_id, 'stale_in_feed', usr FROM fed WHERE hold_id NOT IN (SELECT id FROM ready_hold)
+    UNION ALL SELECT h.id, 'details_differ', h.usr FROM ready_hold h JOIN fed v ON v.hold_id = h.id
+    WHERE (h.usr = v.usr AND h.pickup_lib = v.pickup_lib AND h.current_copy IS NOT DISTINCT FROM v.current_copy
+           AND h.shelf_time = v.shelf_time AND h.shelf_expire_time = v.shelf_expire_time) IS NOT TRUE
+)
+SELECT drifted.*, {utc("event_time")} AS last_version_at FROM drifted LEFT JOIN latest USING (hold_id)"""
+
+ALTERED_TITLE_AUDIT_SQL = f"""{WITH_COMMON}, exported AS (
+    SELECT id AS record_id, simple_record.title AS title, {sanitized("simple_record.title")} AS exported_title
+    FROM record_entry
+)
+SELECT *, CASE WHEN regexp_full_match(exported_title, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]') THEN 'cut_to_date'
+               WHEN contains(exported_title, '|') THEN 'pipe' ELSE 'line_break' END AS change,
+       (SELECT count(*) FROM item WHERE item.record = record_id) AS copies
+FROM exported WHERE title != exported_title"""

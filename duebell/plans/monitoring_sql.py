@@ -66,7 +66,8 @@ FROM ({RUN_ALERTS_SQL}) JOIN run USING (run_id)"""
 
 RUN_STATUS_REPORTS_SQL = f"""{WITH_COMMON}
 SELECT run_id, extract_type,
-       CASE WHEN ok THEN if(dry_run, 'dry_run', 'success') ELSE if(error IS NULL, 'unfinished', 'failed') END AS outcome,
+       CASE WHEN ok THEN if(dry_run, 'dry_run', 'success')
+            ELSE if(error IS NULL, 'unfinished', 'failed') END AS outcome,
        row_count, {utc("started_at")} AS started_at, {utc("finished_at")} AS finished_at, {_ELAPSED} AS elapsed
 FROM run"""
 

@@ -19,6 +19,7 @@ from duebell.operators.loans import (
     overdue_window,
     with_times_renewed,
 )
+from duebell.operators.narrowing import narrowed_to
 from duebell.operators.orgs import Scope, in_org_scope, with_org_unit
 from duebell.operators.patrons import MOBILE_SETTING, of_subscribers, setting_values, subscribers
 from duebell.operators.policy import LendingPolicy
@@ -50,6 +51,7 @@ def notice_prefs(spark: SparkSession, source: Source, *, scope: Scope | None = N
 
 def describe_holds(ready: DataFrame, tables: Tables, zone: str, *kept: str) -> DataFrame:
     """Turn ready holds into notices, dropping those without a subscriber, item, title row or library."""
+    tables = narrowed_to(tables, ready, "current_copy")
     holds = with_item(of_subscribers(ready, tables, "patron_barcode"), tables, column="current_copy")
     holds = with_org_unit(with_title(holds, tables.record_entry, "inner"), "pickup_lib", tables.org_unit, "inner")
     return holds.select(
@@ -82,6 +84,7 @@ def courtesy_loans(
     receive those holds' counts, so they are stored rather than derived again.
     """
     loans = in_org_scope(due_soon(tables.loans, clock, days), "circ_lib", scope)
+    tables = narrowed_to(tables, loans)
     loans = with_item(of_subscribers(loans, tables, "patron_barcode"), tables)
     ids = ["circ_id", "usr", "copy_id", "record_id", "patron_barcode", "item_barcode"]
     facts = ["due_date", "renewal_remaining", "policy_ok", "excess_fines", "penalized"]
@@ -137,7 +140,9 @@ def overdue_notices(
     """
     tables = open_tables(spark, source)
     loans = overdue_window(tables.loans, clock, max_days).where(has_notifiable_reason(keep_null=keep_null_reason))
-    loans = with_item(of_subscribers(in_org_scope(loans, "circ_lib", scope), tables, "patron_barcode"), tables)
+    loans = in_org_scope(loans, "circ_lib", scope)
+    tables = narrowed_to(tables, loans)
+    loans = with_item(of_subscribers(loans, tables, "patron_barcode"), tables)
     loans = with_title(with_times_renewed(loans, tables.loans), existing_records(tables.record_entry), "inner")
     return loans.select(
         "circ_id",

@@ -10,13 +10,13 @@ import gzip
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from duebell.functions.text import DELIMITER, delimited_field
 from duebell.functions.times import local_date
-from duebell.session import materialize
+from duebell.session import materialize, small_frame
 from duebell.sources.folders import Files
 from duebell.sources.schemas import SchemaMismatch
 
@@ -97,29 +97,29 @@ def read_delimited(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     header = read_header(spark, folder)
     if header.replace(" ", "_") != Layout(tuple(schema.names)).header:
         raise SchemaMismatch(f"{folder} has the columns {header}, not {', '.join(schema.names)}")
-    reader = spark.read.options(sep=DELIMITER, quote='"', escape='"', lineSep="\n", mode="FAILFAST")
-    return reader.option("pathGlobFilter", "part-*").csv(folder, schema)
+    reader = spark.read.options(sep=DELIMITER, quote='"', escape='"', charToEscapeQuoteEscaping='"', lineSep="\n")
+    return reader.csv(folder, schema, mode="FAILFAST", pathGlobFilter="part-*")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stored file as ``(line_no, line)``, counted from 0 for the header by where each line is stored.
 
-    Tasks number the lines of their own file splits. Only one count per split is put in order, so the
-    lines themselves are never sorted.
+    Tasks number the lines of their own file splits. Only one count per split is fetched and put in
+    order, so the lines themselves are never sorted.
     """
     lines = spark.read.text(folder, lineSep="\n").selectExpr(
         "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS serial", "value AS line"
     )
     # Stored, because a second scan might cut the files into other splits.
     lines = materialize(lines.withColumn("task", F.spark_partition_id()), "numbered-lines")
-    splits = lines.groupBy("task", "file_name", "file_block_start").agg(
-        F.count("*").alias("lines"), F.min("serial").alias("first_serial")
-    )
-    part_number = F.regexp_extract("file_name", r"^part-([0-9]+)", 1).try_cast("bigint")
-    stored_order = Window.orderBy(part_number.asc_nulls_first(), "file_name", "file_block_start")
-    splits = splits.select("task", "first_serial", "lines", F.sum("lines").over(stored_order).alias("lines_through"))
+    part_number = F.coalesce(F.regexp_extract("file_name", r"^part-([0-9]+)", 1).try_cast("bigint"), F.lit(-1))
+    splits = lines.groupBy("file_name", "file_block_start", "task").agg(F.min("serial"), F.count("*"))
+    starts, next_line = [], 0
+    for *_, task, first_serial, count in sorted(splits.select(part_number, "*").collect()):
+        starts.append((task, first_serial, first_serial + count, next_line))
+        next_line += count
     return (
-        lines.join(splits, "task")
-        .where("serial >= first_serial AND serial < first_serial + lines")
-        .selectExpr("lines_through - lines + serial - first_serial AS line_no", "line")
+        lines.join(small_frame(spark, starts, "task int, first bigint, beyond bigint, first_line bigint"), "task")
+        .where("serial >= first AND serial < beyond")
+        .selectExpr("first_line + serial - first AS line_no", "line")
     )

@@ -59,7 +59,7 @@ def _item_copy(read: Reader) -> DataFrame:
 
 
 def _circulation(read: Reader) -> DataFrame:
-    """Loans with their balance. A bill for no loan becomes a closed row without an item, so that it counts as a fine."""
+    """Loans with their balance. A bill for no loan becomes a closed row without an item, to count as a fine."""
     loans = read("action.circulation", SCHEMAS["circulation"].removesuffix(", balance_owed decimal(12,2)"))
     bills = read(
         "money.materialized_billable_xact_summary",

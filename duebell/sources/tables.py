@@ -7,16 +7,21 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from duebell.sources.schemas import SCHEMAS, check_schema
 
 
 class Tables:
-    """Gives every table of ``SCHEMAS`` as an attribute, which ``load`` opens by name on first use."""
+    """Gives every table of ``SCHEMAS`` as an attribute, which ``load`` opens by name on first use.
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], folder: str | None = None) -> None:
+    ``bucketed`` says that the patron and catalogue tables are stored in buckets of their key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, load: Callable[[str], DataFrame], folder: str | None = None, bucketed: bool = False
+    ) -> None:
         self.spark = spark
+        self.bucketed = bucketed
         self.stored_subscribers: DataFrame | None = None
         self._load = load
         self._folder = folder
@@ -28,14 +33,15 @@ class Tables:
         return tables
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
+    def from_catalog(cls, spark: SparkSession, database: str, bucketed: bool = False) -> Tables:
         """The tables of one database in Spark's catalog."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"), bucketed=bucketed)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        table = self.__dict__[name] = self._load(name)
+        table = self._load(name)
+        setattr(self, name, table)
         return table
 
     @cached_property

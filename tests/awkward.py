@@ -24,9 +24,10 @@ BOUNDARIES = [
     ).split(", ")
 ]
 TEXTS = [
-    "plain", "", " ", "a\0b", "\0\"", " padded ", "a|b", 'say "hi"', '"', "\\", 'a\\"b', "a\\|b", "tab\there", "a\r\n\nb", "\r", "#note",
+    "plain", "", " ", "a\0b", "\0\"", " padded ", "a|b", 'say "hi"', '"', "\\", 'a\\"b', "a\\|b",
+    "tab\there", "a\r\n\nb", "\r", "#note",
     "1999-12-31 party", "1999-12-31Tx|y", "1999-12-31\nz", "1999-12-31\vz", "1999-12-31", "1999-12-31x", "١٩٩٩-12-31 x",
-    "é😀", "～", "line break|", "<b>&", "null", "007", "1999-12-31 x",
+    "é😀", "～", "line\u2028break|", "<b>&", "null", "007", "1999-12-31\xa0x",
 ]
 PHONES = [
     None, "", "none", "555-0100", "+44 207 946 0100", "１２３ 555", "2 203 555 0100", "203–555\v0100\n", "11111111111",
@@ -40,8 +41,9 @@ MARC_RECORDS = [
     '<r><f tag="100"><s code="a"/><s code="a">second</s></f><f tag="245"><x><s code="a">deep</s></x></f></r>',
     '<r tag="245"><f tag="245"><s code="a">1<!-- note -->2</s></f><s code="b">3</s></r>',
 ]
-EMAILS = [None, "", ",", " ", "a@x.example", "a@x.example ,A@x.example,\va@x.example,, ", ",,b@x.example,, c@x.example "]
+EMAILS = [None, "", ",", " ", "a@x.test", "a@x.test ,A@x.test,\va@x.test,, ", ",,b@x.test,, c@x.test "]
 NAME_LISTS = ["", " , ", "nope", "north", "N O R T H,,East", "EAST, north,north,zip", "u3,U4", "u 5", "É", "LOOP,\vu7"]
+EXTRACT_TYPES = ["hold_notice", "hold_notice", "notice_prefs", "courtesy_notice", "overdue_notice", "other"]
 AMOUNTS = [None, *map(Decimal, ("-5.00", "0.00", "0.01", "2.50", "5.00", "10.00", "25.00"))]
 
 
@@ -74,9 +76,9 @@ def _add_units(library: Library, draw: _Generator) -> list[int]:
     parents |= {unit: draw.one(None, 1, 2, 3, 4, 25, unit - 64) for unit in range(64, 500, 64)}
     names = ["EAST", "east", "LOOP", "", "é", "u 5", "U3", "u4", "U7", "other", "other"]
     for unit, parent in parents.items():
-        thresholds = draw.entries(lambda: {"penalty": draw.one(1, 1, 1, 2, 3, 5, None), "threshold": draw.one(*AMOUNTS)})
+        limits = draw.entries(lambda: {"penalty": draw.one(1, 1, 1, 2, 3, 5, None), "threshold": draw.one(*AMOUNTS)})
         name = "LOOP" if unit == 40 else draw.choice(names)
-        library.unit(id=unit, parent_ou=parent, shortname=name, name=draw.choice(TEXTS), thresholds=thresholds)
+        library.unit(id=unit, parent_ou=parent, shortname=name, name=draw.choice(TEXTS), thresholds=limits)
     return [1, 2, 3, 4, 10, 10, 10, 998, *parents]
 
 
@@ -106,9 +108,11 @@ def _add_patrons(library: Library, draw: _Generator, units: list[int]) -> list[i
 def _add_catalogue(library: Library, draw: _Generator, units: list[int]) -> list[int]:
     for record, title in enumerate([*TEXTS, None, "PLAIN", "12 3"]):
         simple_record = draw.maybe({"title": title}, 0.9)
-        library.add("record_entry", id=record, marc=MARC_RECORDS[record % len(MARC_RECORDS)], simple_record=simple_record)
+        xml = MARC_RECORDS[record % len(MARC_RECORDS)]
+        library.add("record_entry", id=record, marc=xml, simple_record=simple_record)
     for number in range(36):
-        library.add("call_number", id=number, record=number % 32, label=draw.choice(TEXTS), owning_lib=draw.choice(units))
+        label = draw.choice(TEXTS)
+        library.add("call_number", id=number, record=number % 32, label=label, owning_lib=draw.choice(units))
     locations = ["New Books", "new books", "Children's Room", "Children's Room", "Children's Room ", "～", "😀", ""]
     for copy in range(90):
         where = {"call_number": draw.randrange(2, 38), "location": draw.choice(locations)}
@@ -117,6 +121,8 @@ def _add_catalogue(library: Library, draw: _Generator, units: list[int]) -> list
 
 
 def _add_loans_and_holds(library: Library, draw: _Generator, units, patrons, copies) -> None:
+    # A loop of three loans, a loop of one with a tail, and one long chain.
+    chained = {loan: loan - 1 for loan in range(90)} | {0: 2, 3: 3, 6: None}
     calls = set()
     for loan in range(700):
         row = {"usr": draw.choice(patrons), "circ_lib": draw.choice(units), "target_copy": draw.choice(copies)}
@@ -131,11 +137,12 @@ def _add_loans_and_holds(library: Library, draw: _Generator, units, patrons, cop
             xact_finish=draw.maybe(draw.time(), 0.1),
             renewal_remaining=draw.one(None, -1, 0, 1, 2, 2),
             stop_fines=draw.one(None, "", "LOST", "lost", "CLAIMSRETURNED", "MAXFINES", " é😀 "),
-            parent_circ={0: 2, 3: 3}.get(loan, loan - 1 if loan < 90 and loan != 6 else draw.maybe(draw.randrange(750), 0.3)),
+            parent_circ=chained.get(loan, draw.maybe(draw.randrange(750), 0.3)),
             balance_owed=draw.maybe(draw.choice(AMOUNTS), 0.15),
         )
     for hold in range(300):
-        row = {"usr": draw.choice(patrons), "pickup_lib": draw.choice(units), "current_copy": draw.maybe(draw.choice(copies), 0.9)}
+        row = {"usr": draw.choice(patrons), "pickup_lib": draw.choice(units)}
+        row["current_copy"] = draw.maybe(draw.choice(copies), 0.9)
         mapped = draw.choices(copies, k=draw.randrange(2)) * draw.one(1, 2) + draw.one([], [row["current_copy"] or 0])
         calls |= {("permit", copy, row["usr"], row["pickup_lib"]) for copy in (*mapped, row["current_copy"] or 0)}
         for copy in mapped:
@@ -183,7 +190,7 @@ def _add_runs(library: Library, draw: _Generator) -> None:
         library.add(
             "run_log",
             prefix=draw.one("a", "A", "", "<é>"),
-            extract_type=draw.one("hold_notice", "hold_notice", "notice_prefs", "courtesy_notice", "overdue_notice", "x"),
+            extract_type=draw.choice(EXTRACT_TYPES),
             librarynames=draw.choice(NAME_LISTS),
             include_descendants=draw.one(True, False),
             dry_run=draw.random() < 0.1,

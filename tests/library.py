@@ -121,8 +121,8 @@ class Library:
     def run(self, time: str, **row) -> dict:
         """A successful hold export; returns the whole row."""
         site = {"prefix": "site", "extract_type": "hold_notice", "librarynames": "NORTH", "include_descendants": True}
-        outcome = {"dry_run": False, "started_at": at(time), "finished_at": at(time), "row_count": 10, "file_name": time}
-        self.add("run_log", **site | outcome | row)
+        times = {"started_at": at(time), "finished_at": at(time)}
+        self.add("run_log", **site | times | {"dry_run": False, "row_count": 10, "file_name": time} | row)
         return self.rows["run_log"][-1]
 
     def write(self, folder: Path) -> str:

@@ -89,6 +89,9 @@ STATEMENTS = {
     audits.dropped_notice_audit: audits_sql.DROPPED_NOTICE_AUDIT_SQL,
     audits.out_of_scope_notices: audits_sql.OUT_OF_SCOPE_NOTICES_SQL,
     audits.overdue_exclusion_audit: audits_sql.OVERDUE_EXCLUSION_AUDIT_SQL,
+    audits.superseded_loan_notices: audits_sql.SUPERSEDED_LOAN_NOTICES_SQL,
+    audits.hold_feed_drift: audits_sql.HOLD_FEED_DRIFT_SQL,
+    audits.altered_title_audit: audits_sql.ALTERED_TITLE_AUDIT_SQL,
     catalog.most_populous_location: catalog_sql.MOST_POPULOUS_LOCATION_SQL,
     loans.overdue_aging: loans_sql.OVERDUE_AGING_SQL,
     loans.return_timeliness: loans_sql.RETURN_TIMELINESS_SQL,

@@ -74,7 +74,8 @@ def test_normalized_relations_give_the_same_courtesy_notices(spark, folders, tmp
         return relations[relation].select(small_frame(spark, [], schema).columns)
 
     snapshot = write_snapshot(fold_relations(spark, read), [*FOLDED_TABLES, "policy_result"], tmp_path)
-    assert_same(notices.courtesy_notices(spark, snapshot), run_sql(folders["awkward"], notices_sql.COURTESY_NOTICES_SQL))
+    expected = run_sql(folders["awkward"], notices_sql.COURTESY_NOTICES_SQL)
+    assert_same(notices.courtesy_notices(spark, snapshot), expected)
     assert tuples(snapshot.item_copy) == tuples(tables.item_copy)
     in_either_relation = tables.record_entry.where("marc IS NOT NULL OR simple_record IS NOT NULL")
     assert tuples(snapshot.record_entry) == tuples(in_either_relation)

@@ -20,7 +20,8 @@ def test_patron_reach(spark, folder):
     exact = run_sql(
         folder,
         f"""{WITH_COMMON}
-        SELECT circ_lib, CAST(date_trunc('month', {day("due_date")}) AS DATE) AS due_month, count(*), count(DISTINCT usr)
+        SELECT circ_lib, CAST(date_trunc('month', {day("due_date")}) AS DATE) AS due_month,
+               count(*), count(DISTINCT usr)
         FROM circulation WHERE due_date IS NOT NULL AND usr IN (SELECT id FROM subscriber)
         GROUP BY CUBE (circ_lib, due_month) HAVING count(*) > 0""",
     )

@@ -107,7 +107,8 @@ def test_a_failed_delivery_is_logged_and_alerted_and_a_new_process_can_restart_i
         raise OSError("no route to <vendor>")
 
     # Made-up addresses.
-    alerts = AlertSettings("desk@x.example", "it@x.example, it@x.example", email_strategy="threshold", email_threshold=2)
+    addresses = "desk@x.example", "it@x.example, it@x.example"
+    alerts = AlertSettings(*addresses, email_strategy="threshold", email_threshold=2)
     settings = ExportSettings.under(tmp_path, alerts=alerts)
     broken = Exporter(tables, settings, courier=unreachable)
     with pytest.raises(ExportFailed, match="no route"):

@@ -24,7 +24,8 @@ def test_lines_are_numbered_as_stored_across_files_and_splits(spark, folders, tm
 
 
 def test_any_frame_can_be_written(spark, tmp_path):
-    rows = small_frame(spark, [(at("2024-01-15 03:00"), True, ["a|b"])], "at timestamp, ok boolean, `x.y|z` array<string>")
+    schema = "at timestamp, ok boolean, `x.y|z` array<string>"
+    rows = small_frame(spark, [(at("2024-01-15 03:00"), True, ["a|b"])], schema)
     assert write_delimited(rows, Layout(tuple(rows.columns), zone="America/New_York"), f"{tmp_path}/file") == 1
     assert stored_bytes(tmp_path / "file") == b'AT|OK|"X.Y|Z"\n2024-01-14|true|"[a\\|b]"\n'
 
@@ -68,7 +69,7 @@ def test_an_extract_leaves_the_sessions_views_as_they_were(spark):
 
 
 def test_only_columns_named_like_a_day_are_cut(spark):
-    moment = at("2024-01-15 23:30")
-    rows = small_frame(spark, [(moment, "2024-01-15T23:30\nZ", 5)], "moment timestamp, text string, number int")
+    moment, text = at("2024-01-15 23:30"), "2024-01-15T23:30\nZ"
+    rows = small_frame(spark, [(moment, text, 5)], "moment timestamp, text string, number int")
     named = rows.selectExpr("moment AS `l.Due`", "text AS pickup", "number AS pickup", "moment", "text")
-    assert tuples(files.truncate_date_columns(named)) == [("2024-01-15", "2024-01-15", 5, moment, "2024-01-15T23:30\nZ")]
+    assert tuples(files.truncate_date_columns(named)) == [("2024-01-15", "2024-01-15", 5, moment, text)]

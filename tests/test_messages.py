@@ -73,8 +73,9 @@ def test_title_mismatches(spark, folders, tables):
 
 @both_tables
 def test_call_number_messages(spark, folders, tables):
-    rendered = messages.call_number_messages(spark, folders[tables]).select("event_id", "date_header", "subject", "body")
-    assert tuples(rendered) == list(expected_call_number_messages(folders[tables]))
+    rendered = messages.call_number_messages(spark, folders[tables])
+    expected = list(expected_call_number_messages(folders[tables]))
+    assert tuples(rendered.select("event_id", "date_header", "subject", "body")) == expected
 
 
 @both_tables
@@ -82,8 +83,9 @@ def test_the_streamed_outbox_has_the_same_messages_and_rejects_the_rest(spark, f
     folder = folders[tables]
     confirmations = run_sql(folder, f"SELECT event_id, subject, body FROM ({messages_sql.CONFIRMATION_MESSAGES_SQL})")
     queued = {row[0]: ("queued", *row[-2:]) for row in (*tuples(confirmations), *expected_call_number_messages(folder))}
-    asked = run_sql(folder, "SELECT DISTINCT event_id, kind FROM trigger_event WHERE kind IN ('test_sms', 'call_number')")
-    expected = [(key, kind, *queued.get(key, ("rejected", None, None))) for key, kind in tuples(asked)]
+    asked = "SELECT DISTINCT event_id, kind FROM trigger_event WHERE kind IN ('test_sms', 'call_number')"
+    rejected = ("rejected", None, None)
+    expected = [(key, kind, *queued.get(key, rejected)) for key, kind in tuples(run_sql(folder, asked))]
     assert tuples(message_outbox_stream(spark, folder)) == expected
 
 

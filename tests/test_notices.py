@@ -41,7 +41,9 @@ RENEWAL_CASES = {
 }
 
 
-def add_case(library, renew=(True,), debts=(), limits=("10.00",), penalty=None, hold=None, second_loan=False, remaining=2):
+def add_case(
+    library, renew=(True,), debts=(), limits=("10.00",), penalty=None, hold=None, second_loan=False, remaining=2
+):
     lender = library.unit(limits, parent_ou=library.unit(["1.00"], parent_ou=SYSTEM))
     usr = library.patron(penalties=penalty and [dict(zip(("standing_penalty", "stop_date"), penalty))])
     copy = library.copy()
@@ -97,7 +99,8 @@ def test_overdue_notices_by_stop_reason(spark):
     for _ in range(2):
         library.loan(parent_circ=loans[0], checkin_time=NOW)
     tables = library.tables(spark)
-    assert tuples(overdue_notices(spark, tables).select("circ_id", "times_renewed", "max_renewal")) == [(loans[0], 2, 2)]
+    counts = overdue_notices(spark, tables).select("circ_id", "times_renewed", "max_renewal")
+    assert tuples(counts) == [(loans[0], 2, 2)]
     assert ids(overdue_notices(spark, tables, keep_null_reason=True)) == loans[:2]
 
 

@@ -13,8 +13,10 @@ from duebell import Tables
 from duebell.operators import graphs
 from duebell.operators.joins import lookup
 from duebell.operators.ordering import exact_median, with_preceding, with_running_total
-from duebell.plans import holds, holds_sql, monitoring, monitoring_sql, notices, renewals, renewals_sql
+from duebell.plans import holds, holds_sql, monitoring, monitoring_sql, notices, notices_sql, renewals, renewals_sql
 from duebell.session import materialize, shared_folder, small_frame
+from duebell.sources.schemas import SCHEMAS
+from duebell.sources.snapshots import save_bucketed
 from tests.support import MANY_PARTITIONS, assert_same, configured, run_sql, tuples
 
 # Settings under which small tables are planned like huge ones: nothing is broadcast and skew is acted on.
@@ -134,3 +136,16 @@ def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"
+
+
+def test_bucketed_tables_give_the_same_notices_and_are_not_shuffled(spark, folders, tmp_path, capsys):
+    folder = folders["awkward"]
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    tables = save_bucketed(Tables.from_folder(spark, folder), SCHEMAS, "bucketed", buckets=8)
+    with configured(spark, AS_IF_HUGE):
+        assert "Exchange" not in plan_of(notices.notice_prefs(spark, tables), capsys)
+        hold_notices = notices.hold_notices(spark, tables)
+        assert plan_of(hold_notices, capsys).count("Bucketed: true") == 3
+        assert_same(hold_notices, run_sql(folder, notices_sql.HOLD_NOTICES_SQL))
+    assert_same(notices.courtesy_notices(spark, tables), run_sql(folder, notices_sql.COURTESY_NOTICES_SQL))
+    assert_same(notices.overdue_notices(spark, tables), run_sql(folder, notices_sql.OVERDUE_NOTICES_SQL))
