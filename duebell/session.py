@@ -69,8 +69,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
+    """A few Python tuples as an Arrow table with a Spark schema's types."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A frame of a few Python tuples, such as the facts of one run, built without Python workers."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, ddl), ddl)

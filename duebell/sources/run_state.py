@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebell.clock import from_micros
 from duebell.operators.runs import NEVER, latest_runs
-from duebell.session import small_frame
 from duebell.sources.folders import Files
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.stored import StoredTable
@@ -22,12 +22,11 @@ HISTORY_SCHEMA = "extract_type string, org_units string, last_run timestamp"
 class RunHistory:
     """One stored row per extract type and library set, with the time of its last run.
 
-    Exports may overlap. Each upsert replaces only the versions that it read, so two at once leave two
-    versions, which readers merge and the next upsert folds into one. No update is lost and no lock needed.
+    Exports may overlap. Each write replaces only the versions that it has seen, so two at once leave two
+    versions, of which readers take the later time. No update is lost and no lock is needed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self._table = StoredTable(spark, path, HISTORY_SCHEMA, latest_runs)
 
     def exists(self) -> bool:
@@ -37,7 +36,7 @@ class RunHistory:
     def create(self) -> None:
         """Create the table, empty, if it is absent."""
         if not self.exists():
-            self._table.append(small_frame(self.spark, [], HISTORY_SCHEMA))
+            self._table.put([], "empty")
 
     def reset(self) -> None:
         """Drop the table."""
@@ -53,8 +52,12 @@ class RunHistory:
         self._table.replace(latest_runs(self._table.read(versions).unionByName(entries)), versions=versions)
 
     def record(self, extract_type: str, scope_key: str, run_time: datetime) -> None:
-        """Upsert one run."""
-        self.upsert(small_frame(self.spark, [(extract_type, scope_key, run_time)], HISTORY_SCHEMA))
+        """Upsert one run, by replacing just the row that its key's previous run stored. Creates the table too."""
+        key = hashlib.sha256(json.dumps([extract_type, scope_key]).encode()).hexdigest()[:24]
+        label = f"{key}_{run_time.astimezone(UTC):%Y%m%d_%H%M%S_%f}"
+        previous = [version for version in self._table.folder.live() if version.label.startswith(key)]
+        if all(version.label < label for version in previous):
+            self._table.put([(extract_type, scope_key, run_time)], label, previous)
 
     def last_run(self, extract_type: str, scope_key: str) -> datetime:
         """The stored time of one key, or ``NEVER``."""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebell.operators.joins import lookup
-from duebell.session import small_frame
+from duebell.session import arrow_table, small_frame
 from duebell.sources.folders import Version, VersionedFolder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -74,6 +76,13 @@ class StoredTable:
         """Add ``rows``, which must already be merged among themselves."""
         self.replace(rows, label, versions=[])
 
+    def put(self, rows: Sequence[tuple], label: str, versions: Sequence[Version] = ()) -> None:
+        """Store a few Python tuples in place of the given versions, without waiting for a Spark job."""
+        content = io.BytesIO()
+        pq.write_table(arrow_table(rows, self._ddl), content)
+        with self.folder.publish(label, versions) as path:
+            self.folder.files.write(f"{path}/part-00000.parquet", content.getvalue())
+
     def last_label(self) -> str | None:
         """The label of the latest write."""
         last = self.folder.last_written()

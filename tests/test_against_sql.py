@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, held against DuckDB on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from duebell.plans import (
@@ -129,17 +132,24 @@ STEPPED_JOBS = [
     boards.patron_fines_stream,
 ]
 
+CASES = [*product(STATEMENTS, ["sample", "awkward"]), *product(STEPPED_JOBS, ["empty"])]
+
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_statement(spark, folders, job, tables):
-    assert_same(job(spark, folders[tables]), run_sql(folders[tables], STATEMENTS[job]))
+@pytest.fixture(scope="module")
+def outcomes(spark, folders, request):
+    """The selected cases, run side by side in sessions of their own, since each leaves most cores idle."""
 
+    def compare(job, tables):
+        expected = run_sql(folders[tables], STATEMENTS[job])
+        assert expected.num_rows or tables != "awkward", "the awkward tables should exercise every job"
+        assert_same(job(spark.newSession(), folders[tables]), expected)
 
-@pytest.mark.parametrize("job", STEPPED_JOBS, ids=lambda job: job.__name__)
-def test_job_copes_with_empty_tables(spark, folders, job):
-    assert_same(job(spark, folders["empty"]), run_sql(folders["empty"], STATEMENTS[job]))
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_awkward_tables_give_every_job_something_to_return(folders):
-    assert [job.__name__ for job, sql in STATEMENTS.items() if not run_sql(folders["awkward"], sql).num_rows] == []
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_job_equals_its_statement(outcomes, case):
+    outcomes[case].result()

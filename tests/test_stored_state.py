@@ -68,17 +68,17 @@ def test_history_never_moves_back_and_can_be_reset(spark, tmp_path):
 
 def test_overlapping_runs_lose_no_history(spark, tmp_path, monkeypatch):
     ours, theirs = RunHistory(spark, tmp_path), RunHistory(spark, tmp_path)
-    ours.record("notice_prefs", "1", NOW)
+    ours.record("notice_prefs", "1", at("2024-01-14 01:00"))
     replace = StoredTable.replace
 
     def overtaken(table, rows, **settings):
-        monkeypatch.undo()
-        theirs.record("courtesy_notice", "1", NOW)
+        for extract_type in ("notice_prefs", "courtesy_notice"):
+            theirs.record(extract_type, "1", NOW)
         replace(table, rows, **settings)
 
     monkeypatch.setattr(StoredTable, "replace", overtaken)
-    ours.record("hold_notice", "1", NOW)
-    assert [row[0] for row in tuples(ours.read())] == ["courtesy_notice", "hold_notice", "notice_prefs"]
+    ours.upsert(small_frame(spark, [("hold_notice", "1", NOW)], HISTORY_SCHEMA))
+    assert tuples(ours.read()) == [(name, "1", NOW) for name in ("courtesy_notice", "hold_notice", "notice_prefs")]
 
 
 def test_applying_a_run_log_again_changes_nothing(spark, tmp_path):
