@@ -21,7 +21,7 @@ from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.functions.times import DAY, instant, micros_between
 from duebell.operators.joins import lookup
 from duebell.operators.patrons import subscribers
-from duebell.session import fresh_folder, small_frame
+from duebell.session import checkpoint, fresh_folder, small_frame
 from duebell.sources.folders import VersionedFolder
 from duebell.sources.tables import Source, Tables, open_tables
 
@@ -117,7 +117,7 @@ class RiskModel:
 
         # Inputs take few values, so equal examples are counted, and the iterations read a table of bounded size.
         described, inputs = self._describe(settled, in_records=True)
-        examples = described.groupBy(*inputs, F.expr("double(failed) AS label")).count()
+        examples = checkpoint(described.groupBy(*inputs, F.expr("double(failed) AS label")).count())
         # One case's worth of the prior, which decides alone if there is nothing to learn from.
         prior = [(*[0.0] * len(inputs), 1.0, PRIOR_RATE), (*[0.0] * len(inputs), 0.0, 1 - PRIOR_RATE)]
         examples = examples.union(small_frame(self.spark, prior, ", ".join(f"{c} double" for c in examples.columns)))

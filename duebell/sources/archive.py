@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebell.extracts import Extract
 from duebell.session import small_frame
@@ -84,11 +83,9 @@ class SnapshotStore:
 def count_lines(*stores: SnapshotStore) -> DataFrame:
     """``(place, name, row_count)``: the data lines stored in every snapshot, by the last name of its store."""
     spark = stores[0].spark
-    paths = [path for store in stores for path in store.snapshots().values()]
-    if not paths:
-        return small_frame(spark, [], "place string, name string, row_count bigint")
-    per_file = spark.read.text(paths, lineSep="\n").groupBy("_metadata.file_path").count()
-    steps = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    return per_file.groupBy(F.element_at(steps, -4).alias("place"), F.element_at(steps, -3).alias("name")).agg(
-        (F.sum("count") - 1).alias("row_count")
-    )
+    found = [(store.path.rsplit("/", 1)[-1], *snapshot) for store in stores for snapshot in store.snapshots().items()]
+    names = small_frame(spark, [(n, *row[:2]) for n, row in enumerate(found)], "number int, place string, name string")
+    lines = small_frame(spark, [], "number int")
+    for number, (*_, path) in enumerate(found):
+        lines = lines.union(spark.read.text(path, lineSep="\n").selectExpr(f"{number}"))
+    return names.join(lines.groupBy("number").count(), "number").selectExpr("place", "name", "count - 1 AS row_count")
