@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import secrets
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -13,15 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from duebell.clock import Clock
-from duebell.extracts import COURTESY, EXTRACTS, HOLD, NOTICE_PREFS, OVERDUE, Extract, day_schedule
-from duebell.functions.times import instant
-from duebell.operators.holds import is_ready, on_shelf
+from duebell.extractor import Extractor
+from duebell.extracts import EXTRACTS, Extract, day_schedule
 from duebell.operators.orgs import Scope, resolve_scope
-from duebell.operators.patrons import with_stored_subscribers
 from duebell.operators.policy import LendingPolicy
 from duebell.operators.runs import alerting_runs, status_mails
-from duebell.plans import notices
-from duebell.session import checkpoint
 from duebell.settings import ExportSettings
 from duebell.sources.archive import SnapshotStore
 from duebell.sources.delimited import Layout
@@ -51,16 +47,6 @@ class Snapshot:
     row_count: int
 
 
-def in_file_order(extract: Extract, rows: DataFrame) -> DataFrame:
-    """Sort an extract once and keep it so, for the archive, the delivery and the caller to share."""
-    # A sort first samples its input, which would otherwise run the extract's last stage twice.
-    rows.persist()
-    try:
-        return checkpoint(rows.orderBy(*extract.order()))
-    finally:
-        rows.unpersist()
-
-
 class Exporter:
     """Runs one site's exports over one state of the tables.
 
@@ -84,9 +70,8 @@ class Exporter:
         self.history = RunHistory(spark, f"{settings.state_dir}/history")
         self.log = RunLog(spark, f"{settings.state_dir}/run_log")
         self._deliveries: dict[Extract, SnapshotStore] = {}
-        self._hold_period: tuple[Clock, Clock] | None = None
-        self._period_holds: DataFrame | None = None
-        self._several_kinds = False
+        self._expected: Sequence[tuple[Extract, Clock]] = ()
+        self._extractor: Extractor | None = None
 
     @cached_property
     def scope(self) -> Scope:
@@ -112,17 +97,17 @@ class Exporter:
     def run(self, kind: str, clock: Clock, dry_run: bool = False) -> Snapshot:
         """Run one export with ``clock`` as now.
 
-        The history advances and the archive is pruned only after delivery. A dry run stops at the archive.
+        No file is written if the scope matches no library. The history advances and the archive is pruned
+        only after delivery. A dry run stops at the archive.
         """
         if kind not in EXTRACTS:
             raise ValueError(f"kind must be one of {', '.join(EXTRACTS)}")
         extract, began, snapshot = EXTRACTS[kind], time.monotonic(), None
         try:
-            scope = self.scope
             snapshot = self._archive(extract, clock)
             if not dry_run:
                 self.courier(snapshot)
-                self.history.record(extract.extract_type, scope.key, clock.now)
+                self.history.record(extract.extract_type, self.scope.key, clock.now)
                 if self.settings.cleanup:
                     self.archive.prune(extract, self.settings.prefix)
         except Exception as error:
@@ -133,49 +118,19 @@ class Exporter:
 
     def run_day(self, clock: Clock, dry_run: bool = False) -> list[Snapshot]:
         """Run the whole schedule of the clock's day in order, stopping at the first failure."""
-        self._several_kinds = True
-        self.expect_hold_runs(clock.at_hour(HOLD.hours[0]), clock.at_hour(HOLD.hours[-1]))
-        return [self.run(extract.kind, at, dry_run) for extract, at in day_schedule(clock)]
-
-    def expect_hold_runs(self, first: Clock, last: Clock) -> None:
-        """Announce several hold runs from ``first`` to ``last``, so that they share their work.
+        runs = day_schedule(clock)
+        self.expect(runs)
+        return [self.run(extract.kind, at, dry_run) for extract, at in runs]
 
-        The holds that are on the shelf at any time between are then joined and sorted once, and each run
-        only filters them.
-        """
-        self._hold_period, self._period_holds = (first, last), None
-
-    def _holds(self, clock: Clock) -> DataFrame:
-        first, last = self._hold_period or (None, None)
-        if not (first and first.now <= clock.now <= last.now and clock.zone == first.zone):
-            return in_file_order(HOLD, notices.hold_notices(self.tables.spark, self.tables, clock=clock))
-        if self._period_holds is None:
-            ready = self.tables.holds.where(is_ready(instant(first.now), until=instant(last.now)))
-            described = notices.describe_holds(ready, self.tables, clock.zone, "shelf_expire_time")
-            self._period_holds = in_file_order(HOLD, described)
-        return self._period_holds.where(on_shelf(instant(clock.now)))
-
-    @cached_property
-    def _preferences(self) -> DataFrame:
-        return in_file_order(NOTICE_PREFS, notices.notice_prefs(self.tables.spark, self.tables, scope=self.scope))
-
-    def _extract(self, extract: Extract, clock: Clock) -> DataFrame:
-        """An extract's sorted rows. Hold and courtesy notices go out for all libraries, whatever the scope."""
-        if self._several_kinds:
-            self.tables = with_stored_subscribers(self.tables)
-        spark, tables = self.tables.spark, self.tables
-        if extract is HOLD:
-            return self._holds(clock)
-        if extract is COURTESY:
-            return in_file_order(COURTESY, notices.courtesy_notices(spark, tables, clock=clock, policy=self.policy))
-        if extract is OVERDUE:
-            return in_file_order(OVERDUE, notices.overdue_notices(spark, tables, clock=clock, scope=self.scope))
-        return self._preferences
+    def expect(self, runs: Sequence[tuple[Extract, Clock]]) -> None:
+        """Announce the runs to come, so that they share their work."""
+        self._expected, self._extractor = runs, None
 
     def _archive(self, extract: Extract, clock: Clock) -> Snapshot:
+        self._extractor = self._extractor or Extractor(self.tables, self.scope, self.policy, self._expected)
+        rows = self._extractor.rows(extract, clock).selectExpr(extract.id_column, *extract.columns)
         name = extract.file_name(self.settings.prefix, clock, self.settings.compress)
         layout = extract.layout(self.settings.compress, self.settings.cut_dates)
-        rows = self._extract(extract, clock).selectExpr(extract.id_column, *extract.columns)
         row_count = self.archive.publish(name, rows, layout)
         return Snapshot(extract, clock, name, self.archive.folder(name).current(), layout, rows, row_count)
 

@@ -114,7 +114,7 @@ def export_restart_after_failure(
     earlier = [at for at in map(clock.at_hour, HOLD.hours) if at.now < clock.now]
     deliver = exporter.courier
     attempts = [*((at, deliver) for at in earlier), (clock, _break_off), (clock, deliver)]
-    exporter.expect_hold_runs(attempts[0][0], clock)
+    exporter.expect([(HOLD, at) for at, _ in attempts])
     states = []
     for attempt, (at, courier) in enumerate(attempts, start=1):
         exporter.courier, outcome = courier, "success"

@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_local = self._system.getUri().getScheme() == "file"
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in name order."""
@@ -46,6 +48,12 @@ class Files:
 
     def write(self, path: str, content: bytes = b"") -> None:
         """Store a small file, creating the folders above it."""
+        if self._is_local:
+            # Hadoop would start two processes for each local file, just to set its permissions.
+            file = Path(self._system.makeQualified(self._path(path)).toUri().getPath())
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_bytes(content)
+            return
         stream = self._system.create(self._path(path))
         try:
             stream.write(content)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.defaults import FILE_PREFIX, SNAPSHOT_CLOCK
-from duebell.exporter import in_file_order
+from duebell.extractor import in_file_order
 from duebell.extracts import HOLD
 from duebell.functions.times import instant, local_date
 from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, latest_versions, ready_holds, version_struct

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from duebell.session import fresh_folder
+from duebell.session import fresh_folder, is_single_machine
 from duebell.sources.folders import Files, VersionedFolder
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.stored import StoredTable, newest_row
@@ -41,9 +41,13 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so these need to stand only that long."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    settings = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and one machine would commit 200 of them in every batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -63,6 +63,16 @@ def test_the_archived_and_delivered_bytes(tables, tmp_path, kind):
     assert tuples(logged) == [(NOW, content.count("\n") - 1, None, Path(place).name)]
 
 
+def test_folders_may_be_on_any_hadoop_file_system(spark, tables, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.library.link./exports", tmp_path.as_uri())
+    exporter = Exporter(tables, ExportSettings.under("viewfs://library/exports"))
+    for offset in (-1, 0):
+        exporter.run("notice_prefs", CLOCK.at_hour(11, offset))
+    (archived,) = tmp_path.glob("archive/*/*")
+    assert stored_bytes(archived) == FILES["notice_prefs"][1].encode()
+    assert tuples(exporter.history.read()) == [("notice_prefs", "10,2,3", NOW)]
+
+
 def test_compressed_parts_join_into_one_gzip_file(tables, tmp_path):
     snapshot = Exporter(tables, ExportSettings.under(tmp_path, compress=True)).run("hold", CLOCK)
     assert snapshot.file_name.endswith(".txt.gz")
@@ -83,7 +93,7 @@ def test_pruning_deletes_only_what_the_same_run_wrote(tables, tmp_path):
     earlier = Exporter(tables, settings).run("hold", CLOCK.at_hour(8))
     Exporter(tables, ExportSettings.under(tmp_path, prefix="consortium_hold")).run("notice_prefs", CLOCK)
     exporter = Exporter(tables, settings)
-    exporter.expect_hold_runs(CLOCK.at_hour(9), CLOCK.at_hour(12))
+    exporter.expect([(HOLD, CLOCK.at_hour(hour)) for hour in (10, 11, 12)])
     for hour in (9, 10, 11, 12, 12):
         exporter.run("hold", CLOCK.at_hour(hour))
     kept = [f"consortium_hold_2024-01-15_{hour}00.txt" for hour in (10, 11, 12)]
