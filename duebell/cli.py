@@ -16,7 +16,7 @@ from duebell import models, plans, streaming
 from duebell.clock import Clock
 from duebell.exporter import Exporter, ExportFailed
 from duebell.extracts import EXTRACTS
-from duebell.session import build_session
+from duebell.session import build_session, scratch_tables
 from duebell.settings import ExportSettings
 from duebell.sources.tables import Tables
 
@@ -60,10 +60,11 @@ def _export(options: argparse.Namespace) -> int:
     clock = Clock.at(options.at, options.zone) if options.at else Clock(datetime.now(UTC), options.zone)
     exporter = Exporter(Tables.from_folder(build_session(), options.tables), settings)
     try:
-        if options.kind == "day":
-            exporter.run_day(clock, options.dry_run)
-        else:
-            exporter.run(options.kind, clock, options.dry_run)
+        with scratch_tables():
+            if options.kind == "day":
+                exporter.run_day(clock, options.dry_run)
+            else:
+                exporter.run(options.kind, clock, options.dry_run)
     except ExportFailed:
         return 1
     return 0
@@ -80,8 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     jobs = find_jobs()
     if options.command == "list":
-        for name, job in sorted(jobs.items()):
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+        lines = (f"{name:30} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in sorted(jobs.items()))
+        print("".join(lines).replace("``", ""), end="")
         return 0
 
     if options.job not in jobs:
@@ -93,9 +94,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings["clock"] = Clock.at(options.at, options.zone)
     elif options.at or (options.zone != "UTC" and not settings):
         parser.error(f"{options.job} takes {'a zone only with --at' if 'clock' in accepted else 'no time of run'}")
-    result = job(build_session(), options.tables, **settings)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(truncate=40)
+    with scratch_tables():
+        result = job(build_session(), options.tables, **settings)
+        if options.out:
+            result.write.parquet(options.out)
+        else:
+            result.show(truncate=40)
     return 0

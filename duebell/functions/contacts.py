@@ -32,5 +32,5 @@ def mentions_channel(channels: Column | str, channel: str = "sms") -> Column:
 
 def recipient_list(addresses: Column | str) -> Column:
     """The distinct entries of a comma list in first-seen order, without empty ones at its end."""
-    tidy = F.rtrim(F.regexp_replace(addresses, r"\s*,\s*", ","), F.lit(","))
+    tidy = F.regexp_replace(F.regexp_replace(addresses, r"\s*,\s*", ","), r",+\z", "")
     return F.when(tidy != "", F.array_distinct(F.split(tidy, ","))).otherwise(F.array())

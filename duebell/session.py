@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results never depend on these; they only make the jobs faster or quieter.
+from duebell.sources.folders import Files
+
+# Results never depend on these; they only make the jobs faster, quieter or tidier.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,8 +26,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_scratch: ContextVar[list[tuple[Files, str]] | None] = ContextVar("scratch", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -71,9 +78,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = fresh_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    if (scratch := _scratch.get()) is not None:
+        scratch.append((Files(rows.sparkSession, path), path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Delete the tables that ``materialize`` makes within the block when it ends; use their rows before then."""
+    made: list[tuple[Files, str]] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for files, path in made:
+            files.remove_own(path, with_content=True)
+
+
 def arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
     """A few Python tuples as an Arrow table with a Spark schema's types."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))

@@ -67,7 +67,8 @@ class Files:
         if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
-    def _remove(self, path: str, with_content: bool) -> None:
+    def remove_own(self, path: str, with_content: bool) -> None:
+        """Delete a folder, which the caller must have made itself in this run."""
         self._system.delete(self._path(path), with_content)
 
 
@@ -161,11 +162,11 @@ class VersionedFolder:
     def sweep(self) -> None:
         """Delete the retired versions that this object wrote, and the folder if it made that and it is empty."""
         for version in [own for own in self._written if own in self._retired]:
-            self.files._remove(version.path, with_content=True)
+            self.files.remove_own(version.path, with_content=True)
             self._written.remove(version)
         self._retired.clear()
         if self._made_folder and not self._written and not self.files.glob(f"{self.path}/*"):
-            self.files._remove(self.path, with_content=False)
+            self.files.remove_own(self.path, with_content=False)
             self._made_folder = False
 
     def discard(self) -> None:

@@ -16,7 +16,7 @@ from duebell.operators.messages import (
     render_call_numbers,
     render_confirmations,
 )
-from duebell.session import materialize
+from duebell.session import materialize, scratch_tables
 from duebell.settings import Gateway
 from duebell.sources.stored import StoredTable, newest_group
 from duebell.sources.tables import Source, Tables, open_tables
@@ -39,6 +39,7 @@ class MessageOutbox:
         self.quarantine = StoredTable(tables.spark, f"{folder}/quarantine", requests.schema)
         self.job = StreamJob(requests, "append", folder, self.quarantine, self._store)
 
+    @scratch_tables()
     def _store(self, requests: DataFrame, batch: str) -> None:
         requests = materialize(requests, "requests")
         confirmations, call_numbers = (

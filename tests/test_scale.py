@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ from duebell.operators import graphs
 from duebell.operators.joins import lookup
 from duebell.operators.ordering import exact_median, with_preceding, with_running_total
 from duebell.plans import holds, holds_sql, monitoring, monitoring_sql, notices, notices_sql, renewals, renewals_sql
-from duebell.session import materialize, shared_folder, small_frame
+from duebell.session import materialize, scratch_tables, shared_folder, small_frame
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.snapshots import save_bucketed
 from tests.support import MANY_PARTITIONS, assert_same, configured, run_sql, tuples
@@ -131,6 +132,15 @@ def test_results_stand_with_cluster_plans_and_tasks_that_die_halfway(spark, fold
         assert_same(job(spark, flaky), run_sql(folders["awkward"], statement))
 
 
+def test_scratch_tables_go_with_their_block_and_others_stay(spark):
+    kept = materialize(spark.range(3), "kept")
+    with scratch_tables():
+        files = [Path(name.removeprefix("file://")) for name in materialize(kept, "passing").inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not files[0].parent.exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
