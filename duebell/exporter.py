@@ -149,6 +149,7 @@ class Exporter:
             "started_at": clock.now,
             "finished_at": clock.now + elapsed,
             "row_count": snapshot and snapshot.row_count,
+            "outcome": "failed" if error else "dry_run" if dry_run else "success",
             "error": error,
             "file_name": snapshot and snapshot.file_name,
             **asdict(settings.alerts),

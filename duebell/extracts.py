@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebell.clock import Clock
+from duebell.functions.hold_runs import HOLD_HOURS
 from duebell.sources.delimited import Layout
 
 
@@ -44,6 +45,7 @@ class Extract:
         return [F.asc_nulls_last(self.sort_column), F.asc(self.id_column)]
 
 
+# The names, folders and columns are those that the vendor expects.
 NOTICE_PREFS = Extract(
     kind="notice_prefs",
     extract_type="notice_prefs",
@@ -88,7 +90,7 @@ HOLD = Extract(
     columns=("title", "hold_available_date", "item_barcode", "patron_barcode", "pickup_location", "hold_pickup_date"),
     id_column="hold_id",
     sort_column="shelf_time",
-    hours=tuple(range(8, 21)),
+    hours=tuple(HOLD_HOURS),
     archives_kept=3,
     stamp="%Y-%m-%d_%H%M",
     header_space=" ",

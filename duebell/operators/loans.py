@@ -17,6 +17,7 @@ from duebell.functions.times import instant
 from duebell.operators.joins import lookup
 from duebell.session import materialize
 
+# How many days ahead courtesy notices look, and how many days back overdue notices do.
 COURTESY_DAYS = 3
 OVERDUE_DAYS = 180
 # Reasons for stopping fines after which an overdue notice is pointless.

@@ -18,7 +18,9 @@ SERIES = ["prefix", "extract_type"]
 RUN_ORDER = ["started_at", "run_id"]
 HISTORY_KEY = ["extract_type", "org_units"]
 
+# The last run time of an export that has never run.
 NEVER = datetime(1900, 1, 1, tzinfo=UTC)
+# The row count and the hour at which a hold export mails, if the site has set none.
 DEFAULT_EMAIL_THRESHOLD = 10
 DEFAULT_SUMMARY_HOUR = 20
 

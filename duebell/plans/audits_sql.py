@@ -12,26 +12,6 @@ from duebell.plans.common_sql import (
     utc,
 )
 
-_LINKS_BY_TARGET = {
-    "patron": ("circulation.usr", "hold_request.usr", "usr_setting.usr"),
-    "org_unit": ("circulation.circ_lib", "hold_request.pickup_lib", "patron.home_ou", "call_number.owning_lib"),
-    "item_copy": ("circulation.target_copy", "hold_request.current_copy", "hold_copy_map.target_copy"),
-    "hold_request": ("hold_copy_map.hold",),
-    "circulation": ("circulation.parent_circ",),
-    "call_number": ("item_copy.call_number",),
-    "record_entry": ("call_number.record",),
-}
-
-SNAPSHOT_LINK_VALIDATION_SQL = "\nUNION ALL".join(
-    f"""
-SELECT '{link}' AS link, count(*) AS rows_checked, count(*) - count({link}) AS null_refs,
-       count({link}) FILTER (target.id IS NULL) AS broken_refs,
-       count(DISTINCT {link}) FILTER (target.id IS NULL) AS missing_ids
-FROM {link.split(".")[0]} LEFT JOIN {target} target ON target.id = {link}"""
-    for target, links in _LINKS_BY_TARGET.items()
-    for link in links
-)
-
 DROPPED_NOTICE_AUDIT_SQL = f"""{WITH_COMMON}, wanted(kind, source_id, usr, copy_id, library) AS (
     SELECT 'hold', id, usr, current_copy, pickup_lib FROM ready_hold
     UNION ALL SELECT 'courtesy', id, usr, target_copy, circ_lib FROM due_loan

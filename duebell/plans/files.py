@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
@@ -64,19 +65,21 @@ def truncate_date_columns(rows: DataFrame, zone: str = "UTC") -> DataFrame:
 @contextmanager
 def _temporary_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iterator[None]:
     """Register views for the length of a block, then put back any of the session's own that they hid."""
-    catalog = spark.catalog
-    taken = [name for name in views if catalog.tableExists(name) and catalog.getTable(name).isTemporary]
-    hidden = {name: spark.table(name) for name in taken}
+    registered, hidden = [], {}
     try:
         for name, rows in views.items():
-            catalog.dropTempView(name)
-            rows.createTempView(name)
+            try:
+                rows.createTempView(name)
+            except AnalysisException:
+                hidden[name] = spark.table(name)
+                rows.createOrReplaceTempView(name)
+            registered.append(name)
         yield
     finally:
-        for name in views:
-            catalog.dropTempView(name)
-        for name, rows in hidden.items():
-            rows.createTempView(name)
+        for name in registered:
+            spark.catalog.dropTempView(name)
+            if name in hidden:
+                hidden[name].createTempView(name)
 
 
 def scoped_sql_extract(

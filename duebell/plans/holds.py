@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from duebell.clock import Clock
 from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.extracts import HOLD
-from duebell.functions.times import DAY, HOUR, floor_div, instant, micros_between, seconds_between
+from duebell.functions.hold_runs import next_run, run_time
+from duebell.functions.times import HOUR, instant, micros_between, seconds_between
 from duebell.operators import bitsets
 from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, latest_versions, ready_holds, version_struct
 from duebell.operators.ordering import exact_median
@@ -32,8 +33,6 @@ MERGED_HOLDS_SCHEMA = """
     capture_time timestamp, shelf_time timestamp, shelf_expire_time timestamp, fulfillment_time timestamp,
     cancel_time timestamp, merge_action string, last_change struct<event_time: timestamp, event_id: bigint>"""
 
-FIRST_RUN_HOUR, RUNS_PER_DAY = HOLD.hours[0], len(HOLD.hours)
-
 
 def apply_hold_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """Upsert each hold's latest version, unless the stored row's ``last_change`` is that one or a later one."""
@@ -139,37 +138,24 @@ def hold_notice_delta(
     )
 
 
-def _next_run(moment: Column | str) -> Column:
-    """The number of the first hourly run (UTC) at or after a moment; runs are numbered through all days."""
-    hour = -floor_div(-F.unix_micros(moment), HOUR)
-    runs_today = F.least(F.greatest(F.pmod(hour, F.lit(24)) - FIRST_RUN_HOUR, F.lit(0)), F.lit(RUNS_PER_DAY))
-    return floor_div(hour, 24) * RUNS_PER_DAY + runs_today
-
-
-def _run_time(run: str) -> Column:
-    """The time of a numbered run."""
-    hour = F.pmod(run, F.lit(RUNS_PER_DAY)) + FIRST_RUN_HOUR
-    return F.timestamp_micros(floor_div(F.col(run), RUNS_PER_DAY) * DAY + hour * HOUR)
-
-
 def _runs_waited(tables: Tables, start: datetime | None, end: datetime) -> DataFrame:
     """Subscribers' holds with the ``first_run`` and ``last_run`` from ``start`` to before ``end`` that carried them."""
     holds = tables.holds.where("capture_time IS NOT NULL AND shelf_time < shelf_expire_time")
     began = F.greatest("shelf_time", instant(start)) if start else F.col("shelf_time")
     ended = F.least("shelf_expire_time", "fulfillment_time", "cancel_time", instant(end))
-    spans = holds.withColumns({"first_run": _next_run(began), "last_run": _next_run(ended) - 1})
+    spans = holds.withColumns({"first_run": next_run(began), "last_run": next_run(ended) - 1})
     return of_subscribers(spans.where("first_run <= last_run"), tables)
 
 
 def hold_notice_repeats(spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """How often the full hourly snapshots have sent each hold, by arithmetic on run numbers."""
     holds = _runs_waited(open_tables(spark, source), None, clock.now + timedelta(microseconds=1))
-    first_sent = _run_time("first_run")
+    first_sent = run_time("first_run")
     return holds.select(
         "hold_id",
         F.expr("last_run - first_run + 1 AS times_sent"),
         first_sent.alias("first_sent"),
-        _run_time("last_run").alias("last_sent"),
+        run_time("last_run").alias("last_sent"),
         seconds_between("shelf_time", first_sent).alias("first_delay_seconds"),
     )
 
@@ -197,7 +183,7 @@ def hourly_hold_replay(
             F.count("usr").alias("patrons"),
             F.min("shelf_time").alias("oldest_shelf_time"),
         )
-        .select(_run_time("run").alias("run_time"), "pickup_lib", "notices", "patrons", "oldest_shelf_time")
+        .select(run_time("run").alias("run_time"), "pickup_lib", "notices", "patrons", "oldest_shelf_time")
     )
 
 

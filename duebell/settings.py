@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 from duebell import defaults
 
+# When a successful hold export sends a status mail.
 ALERT_STRATEGIES = ("errors_only", "always", "threshold", "daily_summary")
 
 

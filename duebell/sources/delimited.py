@@ -111,15 +111,12 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS serial", "value AS line"
     )
     # Stored, because a second scan might cut the files into other splits.
-    lines = materialize(lines.withColumn("task", F.spark_partition_id()), "numbered-lines")
+    lines = materialize(lines, "numbered-lines")
     part_number = F.coalesce(F.regexp_extract("file_name", r"^part-([0-9]+)", 1).try_cast("bigint"), F.lit(-1))
-    splits = lines.groupBy("file_name", "file_block_start", "task").agg(F.min("serial"), F.count("*"))
-    starts, next_line = [], 0
-    for *_, task, first_serial, count in sorted(splits.select(part_number, "*").collect()):
-        starts.append((task, first_serial, first_serial + count, next_line))
+    splits = lines.groupBy("file_name", "file_block_start").agg(F.min("serial"), F.count("*"))
+    shifts, next_line = [], 0
+    for _, file_name, start, first_serial, count in sorted(splits.select(part_number, "*").collect()):
+        shifts.append((file_name, start, next_line - first_serial))
         next_line += count
-    return (
-        lines.join(small_frame(spark, starts, "task int, first bigint, beyond bigint, first_line bigint"), "task")
-        .where("serial >= first AND serial < beyond")
-        .selectExpr("first_line + serial - first AS line_no", "line")
-    )
+    by_split = small_frame(spark, shifts, "file_name string, file_block_start bigint, shift bigint")
+    return lines.join(by_split, ["file_name", "file_block_start"]).selectExpr("serial + shift AS line_no", "line")

@@ -18,6 +18,8 @@ from duebell.plans import (
     hierarchy_sql,
     holds,
     holds_sql,
+    links,
+    links_sql,
     loans,
     loans_sql,
     messages,
@@ -88,7 +90,7 @@ STATEMENTS = {
     policies.native_policy_evaluation: policies_sql.NATIVE_POLICY_EVALUATION_SQL,
     policies.fine_limit_what_if: policies_sql.FINE_LIMIT_WHAT_IF_SQL,
     policies.penalty_code_what_if: policies_sql.PENALTY_CODE_WHAT_IF_SQL,
-    audits.snapshot_link_validation: audits_sql.SNAPSHOT_LINK_VALIDATION_SQL,
+    links.snapshot_link_validation: links_sql.SNAPSHOT_LINK_VALIDATION_SQL,
     audits.dropped_notice_audit: audits_sql.DROPPED_NOTICE_AUDIT_SQL,
     audits.out_of_scope_notices: audits_sql.OUT_OF_SCOPE_NOTICES_SQL,
     audits.overdue_exclusion_audit: audits_sql.OVERDUE_EXCLUSION_AUDIT_SQL,
@@ -125,7 +127,7 @@ STEPPED_JOBS = [
     monitoring.export_volume_anomalies,
     patrons.patron_contact_groups,
     renewals.renewal_chains,
-    audits.snapshot_link_validation,
+    links.snapshot_link_validation,
     loans.courtesy_backfill,
     hold_streams.hold_notice_feed,
     requests.request_bursts_stream,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebell.operators.runs import NEVER
-from duebell.plans import audits, holds, loans, monitoring
+from duebell.plans import holds, links, loans, monitoring
 from duebell.session import small_frame
 from duebell.sources.folders import VersionedFolder
 from duebell.sources.run_state import HISTORY_SCHEMA, RunHistory
@@ -127,8 +127,8 @@ def test_backfilling_one_day_replaces_it_even_with_nothing_and_leaves_the_others
 
 
 def test_rows_with_broken_links_are_quarantined_once_per_link(spark, folders, tmp_path):
-    report = audits.snapshot_link_validation(spark, folders["awkward"], quarantine_dir=tmp_path)
-    quarantine = StoredTable(spark, tmp_path, audits.QUARANTINE_SCHEMA).read()
+    report = links.snapshot_link_validation(spark, folders["awkward"], quarantine_dir=tmp_path)
+    quarantine = StoredTable(spark, tmp_path, links.QUARANTINE_SCHEMA).read()
     counted = quarantine.groupBy("link").agg(F.count("*"), F.count_distinct("missing_id"))
     assert tuples(counted) == tuples(report.where("broken_refs > 0").select("link", "broken_refs", "missing_ids"))
     stored_value = "get_json_object(source_row, concat('$.', split_part(link, '.', 2)))"
@@ -141,4 +141,4 @@ def test_a_table_of_another_shape_fails_the_validation(spark, tmp_path):
     folder = library.write(tmp_path)
     spark.range(1).selectExpr("string(id) AS hold").write.parquet(f"{folder}/hold_copy_map.parquet")
     with pytest.raises(SchemaMismatch, match="hold should be bigint but is string; target_copy .* missing"):
-        audits.snapshot_link_validation(spark, folder)
+        links.snapshot_link_validation(spark, folder)

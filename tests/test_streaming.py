@@ -1,4 +1,4 @@
-"""Streams under late and repeated deliveries, restarts, and stops in the middle of a batch."""
+"""Streams under late and repeated deliveries, restarts, and stops in mid-batch. All numbers are made up."""
 
 from decimal import Decimal
 from functools import partial
