@@ -4,12 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from duebell import Clock
+from duebell import Clock, Tables
 from duebell.operators.orgs import resolve_scope
 from duebell.plans.notices import courtesy_notices, hold_notices, notice_prefs, overdue_notices
 from tests.library import NOW, SYSTEM, WEST, Library
-from tests.support import at, tuples
+from tests.support import at, data_dir, tuples
 
 # Changes to a renewable loan with two renewals left at a library with a limit of 10.00, and the
 # fines_owed, hold_count and renewal_remaining that follow.
@@ -150,3 +151,14 @@ def test_a_scope_selects_by_pickup_or_lending_library(spark):
     assert ids(hold_notices(spark, tables, scope=scope)) == [hold]
     assert ids(courtesy_notices(spark, tables, scope=scope)) == [loan]
     assert visitor not in ids(notice_prefs(spark, tables, scope=scope))
+
+
+def test_no_loan_is_both_due_soon_and_overdue_and_more_fines_never_add_renewals(spark):
+    tables, dearer = (Tables.from_folder(spark, data_dir("sf0.01")) for _ in range(2))
+    dearer.circulation = tables.circulation.withColumn("balance_owed", F.coalesce(F.abs("balance_owed"), F.lit(1)))
+    usual, fined = (
+        dict(tuples(courtesy_notices(spark, source).select("circ_id", "renewal_remaining").fillna(0)))
+        for source in (tables, dearer)
+    )
+    assert usual.keys() == fined.keys() and usual.keys().isdisjoint(ids(overdue_notices(spark, tables)))
+    assert usual != fined and all(fined[loan] <= usual[loan] for loan in usual)
