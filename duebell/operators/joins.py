@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows.
 
-They carry no broadcast hint. Spark broadcasts a side only if its size is under the session's
+No table gets a broadcast hint. Spark broadcasts a side only if its size is under the session's
 threshold, and otherwise shuffles both.
 """
 
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+# A Bloom filter has at most 2 ** 20 words of 64 bits, however many keys go into it.
+FILTER_WORD_BITS = 20
+FILTER_BITS_PER_KEY = 3
+
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``table`` that has one row per key, such that a hot key is split over tasks.
@@ -43,3 +47,16 @@ def with_flag(facts: DataFrame, table: DataFrame, on: str, flag: str) -> DataFra
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """The keys that occur in ``rows``, for narrowing a larger table before costly work on it."""
     return rows.select(*columns).distinct()
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    The wanted keys are broadcast as a Bloom filter of fixed size. Under 1% of the other rows pass at three
+    million keys; with far more the filter only prunes less. The keys must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({hashed}, {64 - FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(FILTER_BITS_PER_KEY))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")

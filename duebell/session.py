@@ -28,6 +28,7 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+SHARED_MOUNT = "spark.duebell.sharedMount"
 
 _scratch: ContextVar[list[tuple[Files, str]] | None] = ContextVar("scratch", default=None)
 
@@ -46,7 +47,8 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach and outlive.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder. A cluster of several
+    machines may use a ``file:`` path only if ``spark.duebell.sharedMount`` says that all of them mount it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -54,6 +56,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="duebell-")
+    elif not context.master.startswith("local") and spark.conf.get(SHARED_MOUNT, "false") != "true":
+        if Files(spark, folder).uri(folder).startswith("file:"):
+            raise ValueError(f"{folder} is local to each machine; if all of them mount it, set {SHARED_MOUNT}=true")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -33,6 +33,10 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._is_local = self._system.getUri().getScheme() == "file"
 
+    def uri(self, path: str) -> str:
+        """A path with its scheme and host, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in name order."""
         matches = self._system.globStatus(self._path(pattern)) or []
