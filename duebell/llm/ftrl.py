@@ -1,4 +1,4 @@
-"""Logistic regression on binary features by FTRL-proximal (McMahan et al., 2013)."""
+"""Logistic regression on sparse features by FTRL-proximal (McMahan et al., 2013)."""
 
 from __future__ import annotations
 
@@ -21,27 +21,30 @@ class Ftrl:
     gradients. It learns at the rate ``alpha / (beta + sqrt(n))``, and its weight is exactly 0 while ``|z| <= l1``.
     """
 
-    alpha: float = 3.0
+    alpha: float = 8.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 1.0
     l2: float = 0.0
-    epochs: int = 3
+    epochs: int = 2
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The proximal step: the weights that these accumulators stand for."""
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
     def accumulate(
-        self, examples: Sequence[np.ndarray], labels: Sequence[int], coordinates: int
+        self, examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """``z`` and ``n`` after learning online from examples, each given as its distinct coordinates."""
-        z, n = np.zeros(coordinates), np.zeros(coordinates)
+        """``z`` and ``n`` after learning online from examples.
+
+        Each is given as its distinct coordinates, and ``values`` has the value of a coordinate where it is present.
+        """
+        z, n = np.zeros(len(values)), np.zeros(len(values))
         for epoch in range(self.epochs):
             for example in np.random.default_rng(epoch).permutation(len(examples)):
                 active = examples[example].astype(np.intp)
-                old_z, old_n = z[active], n[active]
+                old_z, old_n, value = z[active], n[active], values[active]
                 weights = self.weights(old_z, old_n)
-                gradient = logistic(weights.sum()) - labels[example]
+                gradient = (logistic((weights * value).sum()) - labels[example]) * value
                 n[active] = new_n = old_n + gradient**2
                 z[active] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
         return z, n

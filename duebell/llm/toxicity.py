@@ -1,8 +1,8 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
-Shards of a bounded sample learn side by side with FTRL-proximal. Spark averages their accumulators per
-coordinate, and one more proximal step leaves only the weights on which the shards agree. These are
-broadcast, so scoring a corpus shuffles nothing.
+Shards of a bounded sample learn side by side with FTRL-proximal. Its L1 term leaves each a few hundred
+weights out of millions of features. Spark averages them per feature, and the result is broadcast, so scoring a
+corpus shuffles nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ PAIR_DISTANCES = (1, 2, 3)
 # Every text has this feature, whose weight is the intercept. All others are odd.
 INTERCEPT = 0
 SIEVE_BITS = 22
+PRIOR_EXAMPLES = 2
+STRONG_LOG_ODDS = 4
+WEIGHTS = "feature bigint, weight double"
 
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
@@ -93,8 +96,22 @@ class ToxicityModel:
         return map_texts(spark, valid_text(), lambda texts: shared.value.scores(texts), "double")
 
 
+def _feature_values(examples: list[np.ndarray], labels: list[int], coordinates: int) -> np.ndarray:
+    """How far each feature alone moves the log odds, as in Wang and Manning (2012), scaled to about 1 at most.
+
+    With these as their values, rare telling words are learned from few examples and common ones stay quiet.
+    """
+    toxic_share = (sum(labels) + 0.5) / (len(labels) + 1)
+    priors = np.array([[1 - toxic_share], [toxic_share]])
+    counts = np.repeat(PRIOR_EXAMPLES * priors, coordinates, axis=1)
+    for active, label in zip(examples, labels):
+        counts[label, active] += 1
+    clean, toxic = np.log(counts / priors)
+    return np.abs(toxic - clean) / STRONG_LOG_ODDS
+
+
 def _learn_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
-    """One shard's accumulators, times its number of examples, for the features that earned a weight in it."""
+    """The weights that one shard learns and that are not 0, times its number of examples."""
     shard = shard.sort_by([("text", "ascending"), ("label", "ascending")])
     examples = []
     for block in blocks(shard.to_batches()):
@@ -106,9 +123,10 @@ def _learn_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
     recurring = everything[1:][everything[1:] == everything[:-1]]
     known = recurring[np.diff(recurring, prepend=-1) != 0]
     examples = [_places(known, features)[1] for features in examples]
-    z, n = learner.accumulate(examples, shard["label"].to_pylist(), len(known))
-    weighted = np.abs(z) > learner.l1
-    return pa.table({"feature": known[weighted].astype("i8"), "z": z[weighted] * len(shard), "n": n[weighted] * len(shard)})
+    labels = shard["label"].to_pylist()
+    values = np.where(known == INTERCEPT, 1.0, _feature_values(examples, labels, len(known)))
+    weights = learner.weights(*learner.accumulate(examples, labels, values)) * values
+    return pa.table({"feature": known.astype("i8"), "weight": weights * len(shard)}).filter(weights != 0)
 
 
 def train_toxicity(
@@ -137,13 +155,10 @@ def train_toxicity(
 
     ship_library(docs.sparkSession)
     shard = F.pmod(F.xxhash64("text"), F.lit(math.ceil(seen.get["bytes"] / shard_bytes)))
-    learned = examples.groupBy(shard).applyInArrow(
-        lambda rows: _learn_shard(rows, learner), "feature bigint, z double, n double"
-    )
-    mean = learned.groupBy("feature").agg(*((F.sum(name) / seen.get["examples"]).alias(name) for name in "zn"))
-    strongest = mean.where(F.abs("z") > learner.l1).orderBy(F.abs("z").desc(), "feature").limit(max_weights)
-    features, z, n = (column.to_numpy() for column in strongest.toArrow().sort_by("feature").columns)
-    return ToxicityModel(features.astype("u4"), learner.weights(z, n))
+    learned = examples.groupBy(shard).applyInArrow(lambda rows: _learn_shard(rows, learner), WEIGHTS)
+    mean = learned.groupBy("feature").agg((F.sum("weight") / seen.get["examples"]).alias("weight"))
+    strongest = mean.orderBy(F.abs("weight").desc(), "feature").limit(max_weights).toArrow().sort_by("feature")
+    return ToxicityModel(strongest["feature"].to_numpy().astype("u4"), strongest["weight"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
