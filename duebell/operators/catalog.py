@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebell.functions.marc import marc_fields
-from duebell.operators.joins import lookup
 from duebell.sources.tables import Tables
 
 
 def with_copy(rows: DataFrame, item_copy: DataFrame, how: str = "inner", column: str = "copy_id") -> DataFrame:
     """Add ``item_barcode``, ``call_number`` and ``location`` of the copy that ``column`` names."""
     copies = item_copy.selectExpr(f"id AS {column}", "barcode AS item_barcode", "call_number", "location")
-    return lookup(rows, copies, column, how)
+    return rows.join(copies, column, how)
+
+
+def shelf_marks(call_number: DataFrame) -> DataFrame:
+    """``(call_number, record_id, label, owning_lib)``."""
+    return call_number.selectExpr("id AS call_number", "record AS record_id", "label", "owning_lib")
 
 
 def with_call_number(rows: DataFrame, call_number: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``record_id``, ``label`` and ``owning_lib`` of each row's ``call_number``."""
-    marks = call_number.selectExpr("id AS call_number", "record AS record_id", "label", "owning_lib")
-    return lookup(rows, marks, "call_number", how)
+    return rows.join(shelf_marks(call_number), "call_number", how)
 
 
 def with_item(rows: DataFrame, tables: Tables, how: str = "inner", column: str = "copy_id") -> DataFrame:
@@ -39,7 +42,7 @@ def title_rows(record_entry: DataFrame) -> DataFrame:
 
 def with_title(rows: DataFrame, record_entry: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``title`` of each row's ``record_id``; an inner join drops rows without a title row."""
-    return lookup(rows, title_rows(record_entry), "record_id", how)
+    return rows.join(title_rows(record_entry), "record_id", how)
 
 
 def parsed_records(record_entry: DataFrame, only: DataFrame | None = None) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.functions.times import instant
-from duebell.operators.joins import lookup
+from duebell.operators.joins import likely_among, lookup
 
 # What a version says about its hold.
 VERSION_STATE = (
@@ -65,7 +67,7 @@ def candidate_holds(holds: DataFrame, hold_copy_map: DataFrame, copies: DataFram
     targeted = holds_by_current_copy(holds).selectExpr("*", "false AS mapped")
     pairs = targeted.union(holds_by_copy_map(hold_copy_map).selectExpr("*", "true"))
     if copies is not None:
-        pairs = lookup(pairs, copies, "copy_id", "left_semi")
+        pairs = lookup(likely_among(pairs, copies, "copy_id"), copies, "copy_id", "left_semi")
     routes = F.expr("bool_or(NOT mapped) AS by_current_copy"), F.expr("bool_or(mapped) AS by_copy_map")
     pairs = pairs.groupBy("hold_id", "copy_id").agg(*routes)
     return lookup(pairs, holds.select("hold_id", *REQUEST_DETAILS), "hold_id", "inner")
@@ -83,9 +85,9 @@ def version_struct(*columns: Column | str) -> Column:
     return F.struct("event_time", "event_id", *columns)
 
 
-def latest_versions(versions: DataFrame, clock: Clock | None = None) -> DataFrame:
-    """The last version of each hold, as of a clock if one is given. Repeated deliveries do no harm."""
+def latest_versions(versions: DataFrame, clock: Clock | None = None, per: Sequence[str] = ()) -> DataFrame:
+    """The last version of each hold, as of a clock and ``per`` further columns if given. Repeats do no harm."""
     if clock is not None:
         versions = versions.where(F.col("event_time") <= instant(clock.now))
     latest = F.max(version_struct(*VERSION_STATE)).alias("latest")
-    return versions.groupBy("hold_id").agg(latest).select("hold_id", "latest.*")
+    return versions.groupBy("hold_id", *per).agg(latest).select("hold_id", *per, "latest.*")

@@ -53,8 +53,9 @@ def likely_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``wanted``, and a few others, found without shuffling ``rows``.
 
     The wanted keys are broadcast as a Bloom filter of fixed size. Under 1% of the other rows pass at three
-    million keys; with far more the filter only prunes less. The keys must have the same types on both sides.
+    million keys; with far more the filter only prunes less.
     """
+    wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
     hashed = f"xxhash64({', '.join(keys)})"
     word = f"shiftrightunsigned({hashed}, {64 - FILTER_WORD_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(FILTER_BITS_PER_KEY))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from duebell.functions.contacts import strip_phone
 from duebell.functions.times import mail_date
-from duebell.operators.catalog import commonest_locations, parsed_records, with_call_number
+from duebell.operators.catalog import commonest_locations, parsed_records, shelf_marks
 from duebell.operators.joins import distinct_keys, lookup
 from duebell.operators.orgs import with_org_unit
-from duebell.operators.patrons import MOBILE_SETTING, with_setting
+from duebell.operators.patrons import MOBILE_SETTING, setting_values
 from duebell.session import materialize
 from duebell.settings import Gateway
 from duebell.sources.tables import Tables
@@ -53,23 +53,32 @@ def _messages(requests: DataFrame, gateway: Gateway, keyword: str, phone: str, b
     )
 
 
-def render_confirmations(requests: DataFrame, tables: Tables, gateway: Gateway) -> DataFrame:
-    """A confirmation for each request of a known patron, subscriber or not."""
-    known = lookup(requests, tables.patron.selectExpr("id AS usr", "home_ou"), "usr", "inner")
-    known = with_org_unit(with_setting(known, tables.usr_setting, MOBILE_SETTING, "mobile"), "home_ou", tables.org_unit)
-    body = F.format_string(CONFIRMATION_TEXT, F.coalesce("library_name", F.lit("")))
-    return _messages(known, gateway, CONFIRMATION_KEYWORD, "mobile", body)
+def confirmation_texts(tables: Tables) -> DataFrame:
+    """``(usr, mobile, confirmation)`` for every patron, subscriber or not."""
+    mobiles = setting_values(tables.usr_setting, MOBILE_SETTING, "mobile")
+    patrons = tables.patron.selectExpr("id AS usr", "home_ou").join(mobiles, "usr", "left")
+    text = F.format_string(CONFIRMATION_TEXT, F.coalesce("library_name", F.lit("")))
+    return with_org_unit(patrons, "home_ou", tables.org_unit).select("usr", "mobile", text.alias("confirmation"))
 
 
-def shelf_directions(call_numbers: DataFrame, tables: Tables) -> DataFrame:
-    """``(call_number, directions)``: the text that tells where each known one of ``call_numbers`` stands.
+def render_confirmations(requests: DataFrame, texts: DataFrame, gateway: Gateway) -> DataFrame:
+    """A message for each request of a patron who is among the ``confirmation_texts``."""
+    known = lookup(requests, texts, "usr", "inner")
+    return _messages(known, gateway, CONFIRMATION_KEYWORD, "mobile", F.col("confirmation"))
+
+
+def shelf_directions(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
+    """``(call_number, directions)``: the text that tells where each call number stands, or each requested one.
 
     Only the records of these call numbers are parsed, each once.
     """
-    asked = materialize(with_call_number(call_numbers, tables.call_number), "requested-call-numbers")
-    # Spark moves this filter below the count if it can broadcast it; otherwise copies are counted first.
-    locations = commonest_locations(tables.item_copy).join(asked.select("call_number"), "call_number", "left_semi")
-    records = parsed_records(tables.record_entry, only=distinct_keys(asked, "record_id"))
+    asked, locations, only = shelf_marks(tables.call_number), commonest_locations(tables.item_copy), None
+    if requests is not None:
+        asked = materialize(distinct_keys(requests, "call_number").join(asked, "call_number"), "requested-call-numbers")
+        # Spark moves this filter below the count if it can broadcast it; otherwise copies are counted first.
+        locations = locations.join(asked.select("call_number"), "call_number", "left_semi")
+        only = distinct_keys(asked, "record_id")
+    records = parsed_records(tables.record_entry, only)
     described = lookup(asked.join(locations, "call_number", "left"), records, "record_id")
     lines = (
         "concat('Call Number: ', label)",
@@ -82,9 +91,8 @@ def shelf_directions(call_numbers: DataFrame, tables: Tables) -> DataFrame:
     return with_org_unit(described, "owning_lib", tables.org_unit).select("call_number", directions)
 
 
-def render_call_numbers(requests: DataFrame, tables: Tables, gateway: Gateway) -> DataFrame:
-    """A message for each request of a known call number. A popular item's text is made only once."""
-    directions = shelf_directions(distinct_keys(requests, "call_number"), tables)
+def render_call_numbers(requests: DataFrame, directions: DataFrame, gateway: Gateway) -> DataFrame:
+    """A message for each request of a call number that is among the ``shelf_directions``."""
     known = lookup(requests, directions, "call_number", "inner")
     return _messages(known, gateway, CALL_NUMBER_KEYWORD, "sms_notify", F.col("directions"))
 

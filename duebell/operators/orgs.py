@@ -41,7 +41,7 @@ def in_org_scope(rows: DataFrame, column: str, scope: Scope | None) -> DataFrame
 
 def with_org_unit(rows: DataFrame, column: str, org_unit: DataFrame, how: str = "left") -> DataFrame:
     """Add ``shortname`` and ``library_name`` of the unit that ``column`` names."""
-    return lookup(rows, org_unit.selectExpr(f"id AS {column}", "shortname", "name AS library_name"), column, how)
+    return rows.join(org_unit.selectExpr(f"id AS {column}", "shortname", "name AS library_name"), column, how)
 
 
 def ancestor_paths(org_unit: DataFrame) -> DataFrame:

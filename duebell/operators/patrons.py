@@ -34,11 +34,6 @@ def setting_values(usr_setting: DataFrame, name: str, column: str) -> DataFrame:
     return usr_setting.where(F.col("name") == name).selectExpr("usr", f"value AS {column}")
 
 
-def with_setting(rows: DataFrame, usr_setting: DataFrame, name: str, column: str, how: str = "left") -> DataFrame:
-    """Add the value of one setting of each row's ``usr``."""
-    return lookup(rows, setting_values(usr_setting, name, column), "usr", how)
-
-
 def sms_opt_ins(usr_setting: DataFrame) -> DataFrame:
     """The ``usr`` of everyone with a mobile setting, whatever its value, and text among their channels."""
     is_mobile = F.col("name") == MOBILE_SETTING

@@ -2,42 +2,116 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duebell.defaults import SNAPSHOT_CLOCK
+from duebell.functions.times import instant
 from duebell.operators.messages import (
     MESSAGE_SCHEMA,
+    confirmation_texts,
     mail_text,
     message_requests,
     render_call_numbers,
     render_confirmations,
+    shelf_directions,
 )
-from duebell.session import fresh_folder
+from duebell.plans.monitoring import run_status_mails
+from duebell.session import fresh_folder, materialize
 from duebell.settings import Gateway
-from duebell.sources.stored import StoredTable
-from duebell.sources.tables import Source, open_tables
+from duebell.sources.outbox import Outbox
+from duebell.sources.tables import Source, Tables, open_tables
+
+MAIL_SCHEMA = "kind string, source_id bigint, to_address string, subject string, body string"
+DRILL_CUTOFFS = (SNAPSHOT_CLOCK.midnight(-5), SNAPSHOT_CLOCK.midnight(-2))
+
+
+def gateway_outbox(spark: SparkSession, folder: str) -> Outbox:
+    """The outbox that the message jobs fill, where each message has its full ``mail`` text."""
+    return Outbox(spark, folder, f"{MESSAGE_SCHEMA}, mail string", ["event_id"])
+
+
+def _queue(messages: DataFrame, outbox_dir: str | None) -> DataFrame:
+    """Queue the messages that no earlier run has, and return all that the outbox has ever held."""
+    outbox = gateway_outbox(messages.sparkSession, outbox_dir or fresh_folder(messages.sparkSession, "outbox"))
+    outbox.offer(messages.withColumn("mail", mail_text()))
+    return outbox.history().select(messages.columns)
 
 
-def _fill_outbox(messages: DataFrame, outbox_dir: str | None) -> DataFrame:
-    """Store the messages, each with its full ``mail`` text, in place of an earlier run's, and read them back."""
-    spark = messages.sparkSession
-    outbox = StoredTable(spark, outbox_dir or fresh_folder(spark, "outbox"), f"{MESSAGE_SCHEMA}, mail string")
-    outbox.replace(messages.withColumn("mail", mail_text()))
-    return outbox.read().drop("mail")
+def _confirmations(tables: Tables, gateway: Gateway) -> DataFrame:
+    return render_confirmations(message_requests(tables.trigger_event, "test_sms"), confirmation_texts(tables), gateway)
+
+
+def _call_numbers(tables: Tables, gateway: Gateway) -> DataFrame:
+    requests = message_requests(tables.trigger_event, "call_number")
+    return render_call_numbers(requests, shelf_directions(tables, requests), gateway)
 
 
 def confirmation_messages(
     spark: SparkSession, source: Source, *, gateway: Gateway = Gateway(), outbox_dir: str | None = None
 ) -> DataFrame:
     """The message that confirms a patron's mobile number, for every test request."""
-    tables = open_tables(spark, source)
-    requests = message_requests(tables.trigger_event, "test_sms")
-    return _fill_outbox(render_confirmations(requests, tables, gateway), outbox_dir)
+    return _queue(_confirmations(open_tables(spark, source), gateway), outbox_dir)
 
 
 def call_number_messages(
     spark: SparkSession, source: Source, *, gateway: Gateway = Gateway(), outbox_dir: str | None = None
 ) -> DataFrame:
     """The message that tells where an item is shelved, with its title and author, for every request."""
-    tables = open_tables(spark, source)
-    requests = message_requests(tables.trigger_event, "call_number")
-    return _fill_outbox(render_call_numbers(requests, tables, gateway), outbox_dir)
+    return _queue(_call_numbers(open_tables(spark, source), gateway), outbox_dir)
+
+
+def _all_mail(tables: Tables, gateway: Gateway) -> DataFrame:
+    """Gateway messages and status mails, each with the time ``due_at`` from which a run can know of it."""
+    events = tables.trigger_event.where("kind IN ('test_sms', 'call_number')")
+    events = events.selectExpr("event_id", "kind", "received_at AS due_at").distinct()
+    runs = tables.run_log.selectExpr("run_id", "coalesce(finished_at, started_at) AS due_at").distinct()
+    texts = _confirmations(tables, gateway).union(_call_numbers(tables, gateway)).join(events, "event_id")
+    mails = run_status_mails(tables.spark, tables).join(runs, "run_id")
+    return texts.selectExpr("kind", "event_id AS source_id", "to_address", "subject", "body", "due_at").union(
+        mails.selectExpr("'status'", "run_id", "recipients", "subject", "body", "due_at")
+    )
+
+
+def _read_without_sending(messages: DataFrame) -> None:
+    messages.write.format("noop").mode("append").save()
+
+
+class _Unconfirmed(Exception):
+    """The stop that the hand-off drill brings about."""
+
+
+def outbox_handoff(
+    spark: SparkSession,
+    source: Source,
+    *,
+    transport: Callable[[DataFrame], None] = _read_without_sending,
+    cutoffs: tuple[datetime, datetime] = DRILL_CUTOFFS,
+    gateway: Gateway = Gateway(),
+    outbox_dir: str | None = None,
+) -> DataFrame:
+    """Drill: four runs and three hand-offs share one outbox, and no message is queued twice or lost unsent.
+
+    The runs offer the messages and status mails before each of two ``cutoffs``, then none, then all. After each but
+    the last, ``transport`` gets what waits, and the second hand-off stops before it confirms. Returns every message
+    with the run that queued it and the hand-off that took it.
+    """
+    mail = materialize(_all_mail(open_tables(spark, source), gateway), "mail")
+    folder = outbox_dir or fresh_folder(spark, "outbox")
+
+    def outbox() -> Outbox:
+        return Outbox(spark, folder, MAIL_SCHEMA, ["source_id", "kind"])
+
+    early, later = (F.col("due_at") < instant(cutoff) for cutoff in cutoffs)
+    for offered, confirms in ((early, True), (later, False), (F.lit(False), True)):
+        outbox().offer(mail.where(offered))
+        with suppress(_Unconfirmed), outbox().take() as waiting:
+            transport(waiting)
+            if not confirms:
+                raise _Unconfirmed
+    outbox().offer(mail)
+    return outbox().history().select("kind", "source_id", "to_address", "subject", "body", "queued_run", "taken_by")

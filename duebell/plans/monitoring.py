@@ -31,8 +31,8 @@ from duebell.operators.runs import (
     with_last_run,
 )
 from duebell.session import checkpoint, fresh_folder, small_frame
+from duebell.sources.outbox import Outbox
 from duebell.sources.run_state import RunHistory
-from duebell.sources.stored import StoredTable
 from duebell.sources.tables import Source, open_tables
 
 HISTORY_BATCH_STARTS = (SNAPSHOT_CLOCK.midnight(-4), SNAPSHOT_CLOCK.midnight(-2))
@@ -78,12 +78,17 @@ def archive_retention(spark: SparkSession, source: Source) -> DataFrame:
     return retention_plan(run_log.where("file_name IS NOT NULL").select(*SERIES, "file_name").distinct())
 
 
+def alert_outbox(spark: SparkSession, folder: str) -> Outbox:
+    """The outbox that ``run_alerts`` fills."""
+    return Outbox(spark, folder, "run_id bigint, status string, recipients string", ["run_id"])
+
+
 def run_alerts(spark: SparkSession, source: Source, *, zone: str = "UTC", outbox_dir: str | None = None) -> DataFrame:
-    """Which runs send a status mail, and to whom. The alerts are stored in an outbox; nothing is sent."""
+    """Which runs send a status mail, and to whom. Each alert is queued once in an outbox; nothing is sent."""
     alerts = alerting_runs(open_tables(spark, source).run_log, zone).select("run_id", "status", "recipients")
-    outbox = StoredTable(spark, outbox_dir or fresh_folder(spark, "alerts"), alerts.schema)
-    outbox.replace(alerts.distinct())
-    return outbox.read()
+    outbox = alert_outbox(spark, outbox_dir or fresh_folder(spark, "alerts"))
+    outbox.offer(alerts.distinct())
+    return outbox.history().select(alerts.columns)
 
 
 def run_status_mails(

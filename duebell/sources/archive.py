@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebell.extracts import Extract
 from duebell.session import small_frame
 from duebell.sources.delimited import Layout, write_delimited
-from duebell.sources.folders import Files, Listing, VersionedFolder
+from duebell.sources.folders import Files, Ledger, VersionedFolder
 
 CONCURRENT_COMMITS = 16
 
@@ -30,15 +31,21 @@ class SnapshotStore:
             self._folders[name] = VersionedFolder(self.spark, f"{self.path}/{name}")
         return self._folders[name]
 
+    def _names(self) -> list[str]:
+        return [path.rsplit("/", 1)[1] for path in self._files.glob(f"{self.path}/[!_]*")]
+
     def snapshots(self) -> dict[str, str]:
         """The path of each snapshot's files, in order of name."""
-        versions = Listing(self._files, f"{self.path}/[!_]*").live
-        return dict(sorted({version.folder.rsplit("/", 1)[1]: version.path for version in versions}.items()))
+        return {name: live[-1].path for name in self._names() if (live := self.folder(name).live())}
+
+    def parts(self, name: str) -> list[str]:
+        """The files that, joined in this order, are a snapshot byte for byte."""
+        return self.folder(name).parts()
 
     def publish(self, name: str, rows: DataFrame, layout: Layout) -> int:
         """Store ``rows``, in the order they have, under a name, and return the number of data lines."""
         folder = self.folder(name)
-        with folder.publish() as path:
+        with folder.publish(list_parts=True) as path:
             lines = write_delimited(rows, layout, path)
         folder.sweep()
         return lines
@@ -48,14 +55,13 @@ class SnapshotStore:
 
         The rows must be sorted by ``file_name`` first. Names in ``always`` get a snapshot even without rows.
         """
-        staging = VersionedFolder(self.spark, f"{self.path}/_staging")
-        with staging.publish(replacing=[]) as staged:
-            layout.writer(rows.select("file_name", layout.line(rows))).partitionBy("file_name").save(staged)
+        staged = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        layout.writer(rows.select("file_name", layout.line(rows))).partitionBy("file_name").save(staged)
         written = {path.rsplit("/file_name=", 1)[1]: path for path in self._files.glob(f"{staged}/file_name=*")}
 
         def commit(name: str) -> None:
             folder = self.folder(name)
-            with folder.publish() as path:
+            with folder.publish(list_parts=True) as path:
                 if name in written:
                     self._files.move(written[name], path)
                 layout.write_header(self._files, path)
@@ -63,20 +69,36 @@ class SnapshotStore:
 
         with ThreadPoolExecutor(CONCURRENT_COMMITS) as pool:
             list(pool.map(commit, {*written, *always}))
-        staging.discard()
+        self._files.remove_own(staged, with_content=True)
 
-    def withdraw(self, name: str) -> None:
-        """Take a snapshot out of the store. Its files are deleted only if this object wrote them."""
-        folder = self.folder(name)
-        folder.retire(folder.live())
-        folder.sweep()
+
+class Archive(SnapshotStore):
+    """A store whose old snapshots expire. It keeps a list of the others, so expired ones are never looked at again."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._kept = Ledger(self._files, f"{self.path}/_kept")
+
+    def _names(self) -> list[str]:
+        return sorted(self._kept.read()[1])
+
+    def publish(self, name: str, rows: DataFrame, layout: Layout) -> int:
+        """Store a snapshot. It is listed first, so that no stop can leave one that never expires."""
+        self._kept.update(lambda names: names | {name: True})
+        return super().publish(name, rows, layout)
 
     def prune(self, extract: Extract, prefix: str) -> list[str]:
-        """Withdraw all but the newest snapshots of one site and kind, and return their names."""
-        own = [name for name in self.snapshots() if extract.owns(prefix, name)]
+        """Withdraw all but the newest snapshots of one site and kind, and return their names.
+
+        Their files are deleted only if this object wrote them.
+        """
+        own = [name for name in self._names() if extract.owns(prefix, name) and self.folder(name).live()]
         expired = own[: -extract.archives_kept]
-        for name in expired:
-            self.withdraw(name)
+        for folder in map(self.folder, expired):
+            folder.retire(folder.live())
+            folder.sweep()
+        if expired:
+            self._kept.update(lambda names: {name: True for name in names if name not in expired})
         return expired
 
 

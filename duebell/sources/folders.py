@@ -1,32 +1,33 @@
 """Output folders whose content is replaced all at once or not at all.
 
 Spark's ``overwrite`` mode deletes the old output before it writes the new one, so a stop in between
-leaves neither. Here every write goes to a new ``version=...`` subfolder, with a marker for each version
-that it replaces, and takes effect in the one step that adds its ``_COMPLETE`` marker. What it replaced
-then gets a ``_RETIRED`` marker. This needs no atomic rename, so it also suits object stores.
+leaves neither. Here every write goes to a new folder below ``_versions``, which plain readers skip, and takes
+effect in the one step that adds the next numbered manifest. The last manifest says what is live.
 
-Nothing is ever deleted except retired versions that the same object wrote. Those of earlier runs keep
-their marker, by which the storage's own housekeeping can find them.
+Nothing is ever deleted except retired versions that the same object wrote. Those of earlier runs get a
+``_RETIRED`` marker, by which the storage's own housekeeping can find them.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-COMPLETE = "_COMPLETE"
-REPLACES = "_REPLACES-"
+MANIFESTS = "_manifests"
+VERSIONS = "_versions"
 RETIRED = "_RETIRED"
 
 
 class Files:
-    """Listings, markers and other small files on the file system that holds ``root``."""
+    """Listings, manifests and other small files on the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -42,6 +43,13 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def _local(self, path: str) -> Path:
+        return Path(self._system.makeQualified(self._path(path)).toUri().getPath())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder."""
+        return self._system.exists(self._path(path))
+
     def read(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path(path))
@@ -54,7 +62,7 @@ class Files:
         """Store a small file, creating the folders above it."""
         if self._is_local:
             # Hadoop would start two processes for each local file, just to set its permissions.
-            file = Path(self._system.makeQualified(self._path(path)).toUri().getPath())
+            file = self._local(path)
             file.parent.mkdir(parents=True, exist_ok=True)
             file.write_bytes(content)
             return
@@ -64,6 +72,22 @@ class Files:
         finally:
             stream.close()
 
+    def claim(self, path: str, content: bytes) -> bool:
+        """Store a small file all at once, unless another writer has taken the path."""
+        folder, name = path.rsplit("/", 1)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        self.write(draft, content)
+        try:
+            if not self._is_local:
+                return not self.exists(path) and self._system.rename(self._path(draft), self._path(path))
+            # A local rename would silently replace the other writer's file.
+            self._local(path).hardlink_to(self._local(draft))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self.remove_own(draft, with_content=False)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a path that is not yet in use."""
         destination = self._path(target)
@@ -72,10 +96,45 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
 
     def remove_own(self, path: str, with_content: bool) -> None:
-        """Delete a folder, which the caller must have made itself in this run."""
+        """Delete a file or folder, which the caller must have made itself in this run."""
         self._system.delete(self._path(path), with_content)
 
 
+class Ledger:
+    """A small JSON state, of which every change is a new file numbered from 1. The last file holds all of it.
+
+    That file is found by bisection, so no history is listed. Of two writers that want the same number, one
+    starts again from the other's state.
+    """
+
+    def __init__(self, files: Files, folder: str) -> None:
+        self._files, self._folder = files, folder
+        self._number, self._state = 0, {}
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}.json"
+
+    def read(self) -> tuple[int, dict]:
+        """The number of changes so far, and the state after them."""
+        step = 1
+        while self._files.exists(self._path(self._number + step)):
+            step *= 2
+        if step > 1:
+            unsure = range(self._number + step // 2 + 1, self._number + step)
+            last = unsure.start - 1 + bisect_left(unsure, True, key=lambda n: not self._files.exists(self._path(n)))
+            self._number, self._state = last, json.loads(self._files.read(self._path(last)))
+        return self._number, self._state
+
+    def update(self, change: Callable[[dict], dict] = dict) -> int:
+        """Store what ``change`` makes of the state, and return the number of that change."""
+        while True:
+            number, state = self.read()
+            if self._files.claim(self._path(number + 1), json.dumps(change(state), indent=1).encode()):
+                return number + 1
+            if not self._files.exists(self._path(number + 1)):
+                raise OSError(f"cannot write {self._path(number + 1)}")
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One write. Versions sort from old to new; ``token`` tells concurrent writers and retries apart."""
@@ -85,28 +144,21 @@ class Version:
     label: str
     folder: str = field(compare=False)
 
+    @property
+    def name(self) -> str:
+        """How manifests name the version: the path of its files within the folder."""
+        return f"{VERSIONS}/version={self.number:08d}-{self.token}-{self.label}"
+
     @property
     def path(self) -> str:
         """The subfolder that holds the version's files."""
-        return f"{self.folder}/version={self.number:08d}-{self.token}-{self.label}"
-
+        return f"{self.folder}/{self.name}"
 
-class Listing:
-    """The complete versions in the folders that match a pattern, oldest first, from one look at their markers.
 
-    ``unretired`` has those without a ``_RETIRED`` marker, and ``live`` those of them that nothing replaces.
-    """
-
-    def __init__(self, files: Files, folders: str) -> None:
-        markers: dict[Version, set[str]] = defaultdict(set)
-        for marker_path in files.glob(f"{folders}/version=*/_*"):
-            folder, name, marker = marker_path.rsplit("/", 2)
-            number, token, label = name.removeprefix("version=").split("-", 2)
-            markers[Version(int(number), token, label, folder)].add(marker)
-        self.complete = sorted(version for version in markers if COMPLETE in markers[version])
-        self.unretired = [version for version in self.complete if RETIRED not in markers[version]]
-        in_force = {marker for version in self.complete for marker in markers[version]}
-        self.live = [version for version in self.unretired if REPLACES + version.token not in in_force]
+def _in_part_order(paths: Sequence[str]) -> list[str]:
+    """File names in order, with numbers compared by value."""
+    names = (path.rsplit("/", 1)[1] for path in paths)
+    return sorted(names, key=lambda name: re.sub(r"[0-9]+", lambda number: number[0].zfill(12), name))
 
 
 class VersionedFolder:
@@ -115,17 +167,24 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self.files = Files(spark, self.path)
+        self._manifests = Ledger(self.files, f"{self.path}/{MANIFESTS}")
         self._written: set[Version] = set()
         self._retired: set[Version] = set()
         self._made_folder = False
+        self._commits = 0
+
+    def _version(self, name: str) -> Version:
+        number, token, label = name.split("=", 1)[1].split("-", 2)
+        return Version(int(number), token, label, self.path)
 
     def live(self) -> list[Version]:
         """The live versions, oldest first."""
-        return Listing(self.files, self.path).live
+        return sorted(map(self._version, self._manifests.read()[1].get("live", [])))
 
     def last_written(self) -> Version | None:
-        """The newest complete version, even if it has been retired."""
-        return max(Listing(self.files, self.path).complete, default=None)
+        """The newest version, even if it has been retired."""
+        name = self._manifests.read()[1].get("last")
+        return name and self._version(name)
 
     def current(self) -> str:
         """The path of the newest live version."""
@@ -134,46 +193,58 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing is published in {self.path}")
         return live[-1].path
 
+    def parts(self) -> list[str]:
+        """The files that the last manifest lists, in order."""
+        return [f"{self.path}/{name}" for name in self._manifests.read()[1].get("parts", [])]
+
     @contextmanager
-    def publish(self, label: str = "full", replacing: Sequence[Version] | None = None) -> Iterator[str]:
+    def publish(
+        self, label: str = "full", replacing: Sequence[Version] | None = None, list_parts: bool = False
+    ) -> Iterator[str]:
         """Yield a new path to write to, and make it live if the block ends without an error.
 
-        It replaces the versions in ``replacing``, by default all that are live when the block begins.
+        It replaces the versions in ``replacing``, by default all. ``list_parts`` names its files in the manifest.
         """
-        listing = Listing(self.files, self.path)
-        if not listing.complete and not self.files.glob(self.path):
-            self._made_folder = True
-        number = listing.complete[-1].number + 1 if listing.complete else 1
-        version = Version(number, uuid.uuid4().hex[:12], label, self.path)
-        replacing = listing.live if replacing is None else replacing
+        commits = self._manifests.read()[0]
+        self._made_folder |= not commits and not self.files.exists(self.path)
+        version = Version(commits + 1, uuid.uuid4().hex[:12], label, self.path)
         yield version.path
-        for replaced in replacing:
-            self.files.write(f"{version.path}/{REPLACES}{replaced.token}")
-        self.files.write(f"{version.path}/{COMPLETE}")
+        facts = {"last": version.name}
+        if list_parts:
+            names = _in_part_order(self.files.glob(f"{version.path}/[!._]*"))
+            facts["parts"] = [f"{version.name}/{name}" for name in names]
+        self._commit([version], replacing, facts)
         self._written.add(version)
-        self.retire(replacing)
 
     def retire(self, versions: Sequence[Version]) -> None:
         """Take versions out of the folder's content. Readers that have already begun can still finish."""
-        if not versions:
-            return
-        # Versions that a stopped run replaced but never marked come first, so they cannot outlive their successors.
-        listing = Listing(self.files, self.path)
-        for version in sorted({*versions, *(set(listing.unretired) - set(listing.live))}):
+        if versions:
+            self._commit([], versions, {})
+
+    def _commit(self, added: list[Version], retiring: Sequence[Version] | None, facts: dict) -> None:
+        gone: list[Version] = []
+
+        def change(state: dict) -> dict:
+            live = list(map(self._version, state.get("live", [])))
+            gone[:] = [version for version in live if retiring is None or version in retiring]
+            return {"last": state.get("last"), "live": [v.name for v in live + added if v not in gone], **facts}
+
+        self._manifests.update(change)
+        self._commits += 1
+        for version in gone:
             self.files.write(f"{version.path}/{RETIRED}")
-            self._retired.add(version)
+        self._retired.update(gone)
 
     def sweep(self) -> None:
-        """Delete the retired versions that this object wrote, and the folder if it made that and it is empty."""
-        for version in [own for own in self._written if own in self._retired]:
+        """Delete the retired versions that this object wrote, and the folder if it is all its own and empty."""
+        for version in self._written & self._retired:
             self.files.remove_own(version.path, with_content=True)
-            self._written.remove(version)
+        self._written -= self._retired
         self._retired.clear()
-        if self._made_folder and not self._written and not self.files.glob(f"{self.path}/*"):
-            self.files.remove_own(self.path, with_content=False)
-            self._made_folder = False
-
-    def discard(self) -> None:
-        """Retire and delete all that this object wrote."""
-        self.retire(list(self._written))
-        self.sweep()
+        if self._made_folder and not self._written and self._manifests.read()[0] == self._commits:
+            if len(self.files.glob(f"{self.path}/*")) == 2 and not self.files.glob(f"{self.path}/{VERSIONS}/*"):
+                self.files.remove_own(f"{self.path}/{MANIFESTS}", with_content=True)
+                self.files.remove_own(f"{self.path}/{VERSIONS}", with_content=False)
+                self.files.remove_own(self.path, with_content=False)
+                self._manifests = Ledger(self.files, f"{self.path}/{MANIFESTS}")
+                self._made_folder, self._commits = False, 0

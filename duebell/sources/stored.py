@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebell.operators.joins import lookup
 from duebell.session import arrow_table, small_frame
-from duebell.sources.folders import Version, VersionedFolder
+from duebell.sources.folders import VERSIONS, Version, VersionedFolder
+
+VERSIONS_BEFORE_COMPACTION = 24
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -28,16 +28,6 @@ def newest_row(*key: str) -> Merge:
     return merge
 
 
-def newest_group(key: str) -> Merge:
-    """Replace by key: the rows of the last write that had the key stand for it."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(key).agg(F.max("version").alias("version"))
-        return lookup(rows, newest, [key, "version"], "left_semi")
-
-    return merge
-
-
 class StoredTable:
     """A table in a versioned folder, whose content is ``merge`` applied to the rows of its live versions.
 
@@ -46,8 +36,16 @@ class StoredTable:
     jobs may append at once, but only one at a time may replace the whole table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, merge: Merge | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        merge: Merge | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
+        self._partition_by = partition_by
         self.folder = VersionedFolder(spark, path)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = schema.names
@@ -63,14 +61,18 @@ class StoredTable:
         versions = self.folder.live() if versions is None else versions
         if not versions:
             return small_frame(self.spark, [], self._ddl)
-        reader = self.spark.read.schema(f"{self._ddl}, version string").option("basePath", self.folder.path)
-        rows = reader.parquet(*(version.path for version in versions))
+        reader = self.spark.read.schema(f"{self._ddl}, version string")
+        rows = reader.option("basePath", f"{self.folder.path}/{VERSIONS}").parquet(*(v.path for v in versions))
         return (self._merge(rows) if len(versions) > 1 else rows).select(*self._columns)
 
     def replace(self, rows: DataFrame, label: str = "full", versions: Sequence[Version] | None = None) -> None:
         """Store ``rows`` in place of the whole table, or of the given versions."""
+        rows = rows.select(*self._columns)
         with self.folder.publish(label, versions) as path:
-            rows.select(*self._columns).write.parquet(path)
+            if self._partition_by:
+                rows.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by).parquet(path)
+            else:
+                rows.write.parquet(path)
 
     def append(self, rows: DataFrame, label: str = "rows") -> None:
         """Add ``rows``, which must already be merged among themselves."""
@@ -92,25 +94,20 @@ class StoredTable:
         """The rows of the latest write."""
         return self.read([self.folder.last_written()])
 
-    @contextmanager
-    def take(self) -> Iterator[DataFrame]:
-        """Yield the rows now in the table, and retire just those if the block ends without an error.
-
-        This is how a mail transport empties an outbox while jobs keep adding to it.
-        """
-        versions = self.folder.live()
-        yield self.read(versions)
-        self.folder.retire(versions)
-
     def compact(self, above: int = 1) -> None:
-        """Rewrite the table as one version if it has more than ``above``.
+        """Rewrite the newest versions as one if the table has more than ``above``.
 
-        What the previous compaction retired is swept first, which gives readers that long to finish.
+        An older version joins in only once as many writes have followed it as it stands for, so a row is rewritten
+        a logarithmic number of times. What the previous compaction retired is swept first, which gives readers
+        that long to finish.
         """
         live = self.folder.live()
         if len(live) > above:
+            before = 0
+            while len(live) > 2 and live[0].number - before > live[-1].number - live[0].number:
+                before = live.pop(0).number
             self.folder.sweep()
-            self.replace(self.read(live), live[-1].label, live)
+            self.replace(self.read(live), self.last_label(), live)
 
     def drop(self) -> None:
         """Retire every version, so that the table no longer exists."""

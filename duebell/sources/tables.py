@@ -18,9 +18,15 @@ class Tables:
     """
 
     def __init__(
-        self, spark: SparkSession, load: Callable[[str], DataFrame], folder: str | None = None, bucketed: bool = False
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        folder: str | None = None,
+        bucketed: bool = False,
+        database: str | None = None,
     ) -> None:
         self.spark = spark
+        self.database = database
         self.bucketed = bucketed
         self.stored_subscribers: DataFrame | None = None
         self._load = load
@@ -35,7 +41,7 @@ class Tables:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, bucketed: bool = False) -> Tables:
         """The tables of one database in Spark's catalog."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"), bucketed=bucketed)
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"), bucketed=bucketed, database=database)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

@@ -7,28 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.clock import Clock
+from duebell.clock import Clock, from_micros
 from duebell.defaults import FILE_PREFIX, SNAPSHOT_CLOCK
 from duebell.extractor import in_file_order
 from duebell.extracts import HOLD
 from duebell.functions.times import instant, local_date
-from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, latest_versions, ready_holds, version_struct
+from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, latest_versions, version_struct
+from duebell.operators.joins import likely_among
 from duebell.operators.patrons import of_subscribers, with_stored_subscribers
 from duebell.plans.notices import describe_holds
 from duebell.sources.archive import SnapshotStore
-from duebell.sources.stored import StoredTable
+from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable
 from duebell.sources.tables import Source, Tables, open_tables
-from duebell.streaming.runner import INSTALMENTS, VERSIONS_BEFORE_COMPACTION, Replay, StreamJob
+from duebell.streaming.runner import Replay, StreamJob
 
 VERSION_COLUMNS = ("event_id", "kind", "event_time", "hold_id", *VERSION_STATE)
-EVENING_RUNS = tuple(SNAPSHOT_CLOCK.at_hour(hour) for hour in HOLD.hours[-INSTALMENTS:])
+EVENING_RUNS = tuple(SNAPSHOT_CLOCK.at_hour(hour) for hour in HOLD.hours[-3:])
 
 
 class HoldFeed:
     """Publishes the full hold snapshot from a stream of events.
 
     A hold also expires without any event, so notices cannot be derived row by row. The stream only stores
-    versions; every run then works out the snapshot from the latest version of each hold.
+    versions, and keeps them all; every run then works out the snapshot of its own clock, even an earlier one.
     """
 
     def __init__(self, events: DataFrame, tables: Tables, folder: str, prefix: str = FILE_PREFIX) -> None:
@@ -37,35 +38,48 @@ class HoldFeed:
         self.prefix = prefix
         self.versions = StoredTable(tables.spark, f"{folder}/versions", versions.schema)
         self.deliveries = SnapshotStore(tables.spark, f"{folder}/{HOLD.folder}")
-        self.job = StreamJob(versions, "append", folder, self.versions, self.versions.append)
+        self.job = StreamJob(versions, "append", folder, self.versions, self._store)
 
-    def run(self, clock: Clock) -> DataFrame:
-        """Take in what has arrived, if anything, publish the snapshot of ``clock`` and return its rows."""
+    def _store(self, versions: DataFrame, batch: str) -> None:
+        self.versions.append(versions, batch)
+        self.versions.compact(VERSIONS_BEFORE_COMPACTION)
+
+    def run(self, *clocks: Clock) -> DataFrame:
+        """Take in all that has arrived, if anything, publish each clock's snapshot and return the last one's rows.
+
+        The clocks must share a zone. Their notices are joined and sorted together.
+        """
+        (zone,) = {clock.zone for clock in clocks}
         self.job.catch_up()
-        if len(self.versions.folder.live()) > VERSIONS_BEFORE_COMPACTION:
-            self.compact(clock)
-        ready = ready_holds(latest_versions(self.versions.read(), clock), clock)
-        rows = in_file_order(HOLD, describe_holds(ready, self.tables, clock.zone))
-        self.deliveries.publish(HOLD.file_name(self.prefix, clock), rows, HOLD.layout())
+        notices = in_file_order(HOLD, describe_holds(self._ready(clocks), self.tables, zone, "run"))
+        for run, clock in enumerate(clocks):
+            rows = notices.where(F.col("run") == run)
+            self.deliveries.publish(HOLD.file_name(self.prefix, clock), rows, HOLD.layout())
         return rows.select(HOLD.id_column, *HOLD.columns)
 
-    def compact(self, clock: Clock) -> None:
-        """Keep only the versions that runs at or after ``clock`` can still need."""
-        self.versions.folder.sweep()
-        stored = self.versions.read()
-        ahead = stored.where(F.col("event_time") > instant(clock.now))
-        self.versions.replace(latest_versions(stored, clock).unionByName(ahead), self.versions.last_label())
+    def _ready(self, clocks: Sequence[Clock]) -> DataFrame:
+        """For each ``run``, the holds whose latest version by its clock is ready.
+
+        Holds that were closed long ago are not shuffled, and their files are skipped: first by pickup period, to find
+        the versions that could be ready, and then by time, as only these and later versions of their holds matter.
+        """
+        times = [instant(clock.now) for clock in clocks]
+        first, last = (instant(extreme(clock.now for clock in clocks)) for extreme in (min, max))
+        stored = self.versions.read().where(F.col("event_time") <= last)
+        shelved = stored.where(is_ready(first, until=last))
+        since = shelved.agg(F.min(F.unix_micros("event_time"))).first()[0]
+        recent = likely_among(stored.where(F.col("event_time") >= instant(from_micros(since or 0))), shelved, "hold_id")
+        by_run = recent.select("*", F.posexplode(F.array(*times)).alias("run", "now")).where("event_time <= now")
+        return latest_versions(by_run, per=("run", "now")).where(is_ready(F.col("now")))
 
 
 def hold_notice_feed(
     spark: SparkSession, source: Source, *, runs: Sequence[Clock] = EVENING_RUNS, folder: str | None = None
 ) -> DataFrame:
-    """Replay the event queue through a ``HoldFeed``, an instalment for each run, and return the last snapshot."""
+    """Replay the whole event queue through a ``HoldFeed``, publish every run's snapshot, and return the last."""
     tables = open_tables(spark, source)
-    replay = Replay(tables, "trigger_event", VERSION_COLUMNS, folder, len(runs))
-    feed = HoldFeed(replay.stream, tables, replay.folder)
-    snapshots = [feed.run(runs[number]) for number in replay.deliveries()]
-    return snapshots[-1]
+    replay = Replay(tables, "trigger_event", VERSION_COLUMNS, folder)
+    return HoldFeed(replay.stream, tables, replay.folder).run(*runs)
 
 
 def _first_and_last(versions: DataFrame) -> DataFrame:

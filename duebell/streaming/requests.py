@@ -2,56 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebell.functions.contacts import normalize_phone
 from duebell.functions.times import SECOND, floor_div, micros_between
-from duebell.operators.joins import distinct_keys, lookup
+from duebell.operators.joins import distinct_keys, likely_among, lookup
 from duebell.operators.messages import (
     MESSAGE_SCHEMA,
     REQUEST_COLUMNS,
+    confirmation_texts,
     mail_text,
     message_requests,
     render_call_numbers,
     render_confirmations,
+    shelf_directions,
 )
 from duebell.session import materialize, scratch_tables
 from duebell.settings import Gateway
-from duebell.sources.stored import StoredTable, newest_group
+from duebell.sources.outbox import Outbox
+from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable, newest_row
 from duebell.sources.tables import Source, Tables, open_tables
-from duebell.streaming.runner import VERSIONS_BEFORE_COMPACTION, Replay, StreamJob, append_once
+from duebell.streaming.runner import Replay, StreamJob, append_once
 
 BURST_GAP_SECONDS = 600
-SLOT_KEY = ["phone", "slot", "call_number"]
-SLOT_SCHEMA = "phone string, slot bigint, call_number bigint, first_at timestamp, last_at timestamp, requests bigint"
-BURST_SCHEMA = "phone string, first_at timestamp, last_at timestamp, requests bigint, call_numbers bigint"
+# A period is a day at the usual gap.
+SLOTS_PER_PERIOD = 144
+PERIOD_KEY = ["period", "phone"]
+SLOT_KEY = [*PERIOD_KEY, "slot", "call_number"]
+SLOT_SCHEMA = """
+    phone string, slot bigint, call_number bigint, first_at timestamp, last_at timestamp, requests bigint,
+    period bigint"""
+BURST_SCHEMA = """
+    period bigint, phone string,
+    bursts array<struct<first_at: timestamp, last_at: timestamp, requests: bigint, call_numbers: bigint>>"""
 
 
 class MessageOutbox:
-    """Puts each test or call number request exactly once in ``outbox``, or without a target in ``quarantine``."""
+    """Puts each test or call number request exactly once in ``outbox``, or without a target in ``quarantine``.
+
+    All texts are made and stored once for the given tables, so a batch only looks up those that it needs.
+    """
 
     def __init__(self, events: DataFrame, tables: Tables, folder: str, gateway: Gateway = Gateway()) -> None:
         requests = message_requests(events, "test_sms", "call_number")
-        self.tables = tables
         self.gateway = gateway
-        self.outbox = StoredTable(tables.spark, f"{folder}/outbox", f"{MESSAGE_SCHEMA}, kind string, mail string")
+        self._kinds = {
+            "test_sms": (render_confirmations, materialize(confirmation_texts(tables), "confirmations"), "usr"),
+            "call_number": (render_call_numbers, materialize(shelf_directions(tables), "directions"), "call_number"),
+        }
+        schema = f"{MESSAGE_SCHEMA}, kind string, mail string"
+        self.outbox = Outbox(tables.spark, f"{folder}/outbox", schema, ["event_id"])
         self.quarantine = StoredTable(tables.spark, f"{folder}/quarantine", requests.schema)
         self.job = StreamJob(requests, "append", folder, self.quarantine, self._store)
 
+    def _render(self, requests: DataFrame, kind: str) -> DataFrame:
+        render, texts, target = self._kinds[kind]
+        requests = requests.where(F.col("kind") == kind)
+        return render(requests, likely_among(texts, requests, target), self.gateway).withColumn("kind", F.lit(kind))
+
     @scratch_tables()
     def _store(self, requests: DataFrame, batch: str) -> None:
-        requests = materialize(requests, "requests")
-        confirmations, call_numbers = (
-            render(requests.where(F.col("kind") == kind), self.tables, self.gateway).withColumn("kind", F.lit(kind))
-            for kind, render in (("test_sms", render_confirmations), ("call_number", render_call_numbers))
-        )
-        append_once(self.outbox, confirmations.union(call_numbers).withColumn("mail", mail_text()), batch)
-        self.quarantine.append(requests.join(self.outbox.read_last(), "event_id", "left_anti"), batch)
+        requests, queue = materialize(requests, "requests"), self.outbox.queue
+        if queue.last_label() != batch:
+            for table in (queue, self.quarantine):
+                table.compact(VERSIONS_BEFORE_COMPACTION)
+            messages = self._render(requests, "test_sms").union(self._render(requests, "call_number"))
+            # The stream lets each request through once, so the outbox need not be searched for it.
+            queue.append(messages.withColumns({"mail": mail_text(), "queued_run": F.lit(None).cast("int")}), batch)
+        self.quarantine.append(requests.join(queue.read_last(), "event_id", "left_anti"), batch)
 
     def statuses(self) -> DataFrame:
-        """Every request not yet taken out, ``queued`` with its subject and body, or ``rejected``."""
-        queued = self.outbox.read().selectExpr("event_id", "kind", "'queued' AS status", "subject", "body")
+        """Every request so far: ``queued`` with its subject and body, even if taken since, or ``rejected``."""
+        queued = self.outbox.history().selectExpr("event_id", "kind", "'queued' AS status", "subject", "body")
         rejected = self.quarantine.read().selectExpr("event_id", "kind", "'rejected' AS status")
         return queued.unionByName(rejected, allowMissingColumns=True)
 
@@ -93,11 +116,28 @@ def _bursts(slots: DataFrame, gap_seconds: int) -> DataFrame:
     return _total_requests(in_bursts, "phone", "burst", call_numbers=F.count_distinct("call_number"))
 
 
+def _slots_near(slots: StoredTable, periods: DataFrame) -> DataFrame:
+    """The slots in some phones' ``periods``, and in the neighbouring ones as far as bursts may run on into them."""
+    near = None
+    while True:
+        seen = Observation()
+        periods = materialize(periods.observe(seen, F.collect_set("period").alias("periods")), "burst-periods")
+        if near is not None and not seen.get["periods"]:
+            return near
+        found = slots.read().where(F.col("period").isin(list(seen.get["periods"])))
+        found = materialize(lookup(found, periods, PERIOD_KEY, "left_semi"), "burst-slots")
+        near = found if near is None else near.unionByName(found)
+        step = f"CASE pmod(slot, {SLOTS_PER_PERIOD}) WHEN 0 THEN -1 WHEN {SLOTS_PER_PERIOD - 1} THEN 1 END"
+        beyond = found.selectExpr(f"period + {step} AS period", "phone").dropna().distinct()
+        periods = beyond.join(distinct_keys(near, *PERIOD_KEY), PERIOD_KEY, "left_anti")
+
+
 def request_bursts_job(events: DataFrame, folder: str, gap_seconds: int = BURST_GAP_SECONDS) -> StreamJob:
     """Group call number requests per phone into bursts with pauses of at most ``gap_seconds``.
 
-    Requests are stored as totals per time slot. Each batch regroups the phones that it touches, so a late
-    request can join two bursts of any age.
+    Requests are stored as totals per time slot, in a folder per period. Each batch regroups only the periods in
+    which a phone has news, and those that its bursts there reach, so a late request can join two bursts of any age.
+    The table holds, per phone and period, the bursts that begin in it.
     """
     requests = (
         events.where("kind = 'call_number'")
@@ -105,23 +145,36 @@ def request_bursts_job(events: DataFrame, folder: str, gap_seconds: int = BURST_
         .where("phone != ''")
         .dropDuplicates(["event_id"])
         .withColumn("slot", floor_div(F.unix_micros("event_time"), gap_seconds * SECOND))
+        .withColumn("period", floor_div(F.col("slot"), SLOTS_PER_PERIOD))
         .selectExpr(*SLOT_KEY, "event_time AS first_at", "event_time AS last_at", "1L AS requests")
     )
     spark = events.sparkSession
-    slots = StoredTable(spark, f"{folder}/slots", SLOT_SCHEMA)
-    bursts = StoredTable(spark, f"{folder}/table", BURST_SCHEMA, newest_group("phone"))
+    slots = StoredTable(spark, f"{folder}/slots", SLOT_SCHEMA, partition_by=["period"])
+    table = StoredTable(spark, f"{folder}/table", BURST_SCHEMA, newest_row(*PERIOD_KEY))
 
+    @scratch_tables()
     def store(rows: DataFrame, batch: str) -> None:
+        if slots.last_label() != batch:
+            for stored in (slots, table):
+                stored.compact(VERSIONS_BEFORE_COMPACTION)
         append_once(slots, _total_requests(rows, *SLOT_KEY), batch)
-        touched = distinct_keys(slots.read_last(), "phone")
-        bursts.append(_bursts(lookup(slots.read(), touched, "phone", "left_semi"), gap_seconds), batch)
-        for table in (slots, bursts):
-            table.compact(VERSIONS_BEFORE_COMPACTION)
+        near = _slots_near(slots, distinct_keys(slots.read_last(), *PERIOD_KEY))
+        period = floor_div(F.unix_micros("first_at"), SLOTS_PER_PERIOD * gap_seconds * SECOND)
+        burst = F.struct("first_at", "last_at", "requests", "call_numbers")
+        bursts = _bursts(near, gap_seconds).select(period.alias("period"), "phone", burst.alias("burst"))
+        # A period whose only burst has joined an earlier one is stored with none.
+        bursts = bursts.unionByName(distinct_keys(near, *PERIOD_KEY), allowMissingColumns=True)
+        table.append(bursts.groupBy(*PERIOD_KEY).agg(F.collect_list("burst").alias("bursts")), batch)
+
+    return StreamJob(requests, "append", folder, table, store)
+
 
-    return StreamJob(requests, "append", folder, bursts, store)
+def request_bursts(periods: DataFrame) -> DataFrame:
+    """The bursts in the table of ``request_bursts_job``, one per row."""
+    return periods.selectExpr("phone", "inline(bursts)")
 
 
 def request_bursts_stream(spark: SparkSession, source: Source, *, folder: str | None = None) -> DataFrame:
     """Replay the event queue, and return all bursts of call number requests, single requests included."""
     replay = Replay(open_tables(spark, source), "trigger_event", REQUEST_COLUMNS, folder)
-    return replay.through(request_bursts_job(replay.stream, replay.folder))
+    return request_bursts(replay.through(request_bursts_job(replay.stream, replay.folder)))

@@ -14,3 +14,9 @@ REQUEST_BURSTS_SQL = f"""{WITH_COMMON}, request AS (
 SELECT phone, min(asked_at) AS first_at, max(asked_at) AS last_at, count(*) AS requests,
        count(DISTINCT call_number) AS call_numbers
 FROM numbered GROUP BY phone, burst"""
+
+REQUEST_STATUSES_SQL = f"""{WITH_COMMON}
+SELECT event_id, kind,
+       if(if(kind = 'test_sms', usr IN (SELECT id FROM patron), call_number IN (SELECT id FROM call_number)),
+          'queued', 'rejected') AS status
+FROM event WHERE kind IN ('test_sms', 'call_number')"""

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duebell.session import fresh_folder, is_single_machine
-from duebell.sources.folders import Files, VersionedFolder
 from duebell.sources.schemas import SCHEMAS
-from duebell.sources.stored import StoredTable, newest_row
+from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable, newest_row
 from duebell.sources.tables import Tables
 
 # Used for a stream unless the session has settings of its own for them.
@@ -28,8 +27,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-VERSIONS_BEFORE_COMPACTION = 24
-INSTALMENTS = 3
+REPLAY_BATCHES = 3
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -111,46 +109,36 @@ def upsert_job(changes: DataFrame, key: Sequence[str], folder: str) -> StreamJob
     return StreamJob(changes, "update", folder, table, store)
 
 
+def _follow(tables: Tables, table: str) -> DataFrame:
+    """A stored table, be it one file or many, as the stream of its files."""
+    if tables.database:
+        return tables.spark.readStream.table(f"{tables.database}.{table}")
+    if not tables.path(table):
+        raise ValueError("only tables in a folder or in the catalog can be read as a stream")
+    return read_inbox(tables.spark, tables.path(table), table)
+
+
 class Replay:
-    """A stored table as a ``stream`` of several batches, to build a job's state in ``folder`` from past records.
+    """A stored table as a ``stream`` of several batches, to build and continue a job's state in ``folder``.
 
-    A table that is a folder of enough files is read in place, and files added to it later continue the
-    stream. Any other has its rows, with the ``columns`` that the job reads, copied and then delivered in
-    instalments to ``<folder>/inbox``, where later files can follow. Either way, a replay into the same
-    folder carries on where the last one stopped.
+    Spark never divides a file between batches. So an intake stream first rewrites the ``columns`` that the job
+    reads into smaller files in ``<folder>/inbox``. Its checkpoint takes each of the table's files exactly once,
+    so a replay into the same folder adds just the files that have come since.
     """
 
     def __init__(
-        self, tables: Tables, table: str, columns: Sequence[str], folder: str | None, instalments: int = INSTALMENTS
+        self, tables: Tables, table: str, columns: Sequence[str], folder: str | None, batches: int = REPLAY_BATCHES
     ) -> None:
-        spark, rows = tables.spark, getattr(tables, table)
+        spark = tables.spark
         self.folder = str(folder or fresh_folder(spark, f"{table}-replay"))
-        self._files = Files(spark, self.folder)
-        self._instalments = instalments
-        self._waiting: list[str] = []
-        files_per_batch = len(rows.inputFiles()) // max(instalments, 2)
-        if tables.path(table) and files_per_batch:
-            self.stream = read_inbox(spark, tables.path(table), table, files_per_batch)
-            return
-        copy = VersionedFolder(spark, f"{self.folder}/waiting")
-        if not copy.live():
-            self._files.write(f"{self.folder}/inbox/_OPEN")
-            with copy.publish() as path:
-                rows_per_file = math.ceil(rows.count() / instalments)
-                rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        self._waiting = self._files.glob(f"{copy.current()}/part-*")
-        self.stream = read_inbox(spark, f"{self.folder}/inbox", table)
-
-    def deliveries(self) -> Iterator[int]:
-        """Deliver the next instalment at each step, and give its number."""
-        for number in range(self._instalments):
-            first, end = (n * len(self._waiting) // self._instalments for n in (number, number + 1))
-            for path in self._waiting[first:end]:
-                self._files.move(path, f"{self.folder}/inbox/{path.rsplit('/', 1)[1]}")
-            yield number
+        inbox, rows_per_file = f"{self.folder}/inbox", math.ceil(getattr(tables, table).count() / batches)
+        intake = _follow(tables, table).select(*columns).writeStream.trigger(availableNow=True)
+        intake = intake.options(checkpointLocation=f"{self.folder}/intake", maxRecordsPerFile=rows_per_file)
+        intake.start(inbox, "parquet").awaitTermination()
+        files = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
+        self.stream = read_inbox(spark, inbox, table, max(1, files // batches))
 
     def through(self, job: StreamJob) -> DataFrame:
-        """Run ``job`` after each delivery, as a scheduler would, and return its table at the end."""
-        for _ in self.deliveries():
-            job.catch_up()
+        """Let ``job`` catch up with the table, and return what it has stored."""
+        job.catch_up()
         return job.table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterator
@@ -21,6 +22,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def data_dir(size: str) -> str:
     """The folder of one size of the sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 
@@ -35,6 +38,12 @@ def stored_bytes(folder: str | Path) -> bytes:
     return b"".join(path.read_bytes() for path in paths)
 
 
+def manifest_bytes(snapshot: Path) -> bytes:
+    """A published vendor file as a program without this library gets it: the parts that the last manifest lists."""
+    manifest = json.loads(max(snapshot.glob("_manifests/[0-9]*.json")).read_text())
+    return b"".join((snapshot / part).read_bytes() for part in manifest["parts"])
+
+
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

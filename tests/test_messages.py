@@ -11,7 +11,6 @@ import pytest
 
 from duebell.plans import catalog, messages, messages_sql
 from duebell.settings import Gateway
-from duebell.sources.stored import StoredTable
 from duebell.streaming.requests import message_outbox_stream
 from tests.library import Library, marc
 from tests.support import run_sql, tuples
@@ -99,7 +98,7 @@ def test_the_outbox_holds_mail_with_the_callers_addresses(spark, tmp_path):
     # Made-up addresses.
     gateway = Gateway("to@x.example", "from@x.example", "copy@x.example")
     messages.call_number_messages(spark, library.tables(spark), gateway=gateway, outbox_dir=tmp_path)
-    ((text,),) = tuples(StoredTable(spark, tmp_path, "mail string").read())
+    ((text,),) = tuples(messages.gateway_outbox(spark, tmp_path).waiting().select("mail"))
     mail = message_from_string(text)
     assert mail.items() == [
         ("To", "to@x.example"),
@@ -118,6 +117,21 @@ def test_the_outbox_holds_mail_with_the_callers_addresses(spark, tmp_path):
     ]
 
 
+def test_confirmations_by_hand(spark):
+    library = Library()
+    # Made-up numbers.
+    patrons = library.patron(mobile="+1 (203)\t555-01.00", deleted=True), library.patron(mobile=None, home_ou=99)
+    for event_id, usr in enumerate([*patrons, 1, None]):
+        library.event("test_sms", "2024-01-05 09:07:03", event_id=event_id, usr=usr)
+    library.rows["trigger_event"] *= 2
+    headers = "gateway@sms.example", "", "notices@library.example", "Fri, 05 Jan 2024 09:07:03 -0000"
+    opening = "This is a test confirming your mobile number for"
+    assert tuples(messages.confirmation_messages(spark, library.tables(spark))) == [
+        (0, *headers, "EGTEST++120355501.00", "auto-generated", f"{opening} Elm Library is correct."),
+        (1, *headers, "EGTEST+", "auto-generated", f"{opening}  is correct."),
+    ]
+
+
 def test_hostile_xml_reads_no_file_and_exhausts_no_memory(spark, tmp_path):
     # Both records are made up to attack the parser.
     (tmp_path / "private.txt").write_text("private")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebell.operators.runs import NEVER
 from duebell.plans import holds, links, loans, monitoring
 from duebell.session import small_frame
-from duebell.sources.folders import VersionedFolder
+from duebell.sources.folders import RETIRED, Files, Ledger
 from duebell.sources.run_state import HISTORY_SCHEMA, RunHistory
 from duebell.sources.schemas import SchemaMismatch
 from duebell.sources.stored import StoredTable, newest_row
@@ -29,8 +29,9 @@ def test_a_write_that_stops_halfway_leaves_the_earlier_table(spark, tmp_path):
 def test_a_stop_before_the_old_version_is_retired_doubles_no_row(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, tmp_path, "id bigint")
     table.replace(spark.range(3))
+    write = Files.write
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(VersionedFolder, "retire", lambda *arguments: 1 / 0)
+        patch.setattr(Files, "write", lambda *arguments: 1 / 0 if RETIRED in arguments[1] else write(*arguments))
         table.replace(spark.range(2))
     assert tuples(table.read()) == [(0,), (1,)]
     table.drop()
@@ -40,7 +41,7 @@ def test_a_stop_before_the_old_version_is_retired_doubles_no_row(spark, tmp_path
 
 def test_upserts_survive_compaction_and_only_own_old_versions_are_deleted(spark, tmp_path):
     StoredTable(spark, tmp_path, PAIRS).append(small_frame(spark, [(1, "old"), (2, "kept")], PAIRS))
-    (foreign,) = tmp_path.iterdir()
+    (foreign,) = tmp_path.glob("_versions/*")
     table = StoredTable(spark, tmp_path, PAIRS, newest_row("key"))
     for value in ("new", None):
         table.append(small_frame(spark, [(1, value)], PAIRS))
@@ -48,10 +49,45 @@ def test_upserts_survive_compaction_and_only_own_old_versions_are_deleted(spark,
         table.compact()
         assert tuples(before) == tuples(table.read()) == [(1, value), (2, "kept")]
     table.folder.sweep()
-    assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.glob("_versions/*"))) == 2
     assert any(foreign.glob("part-*"))
 
 
+def test_the_live_version_is_found_without_listing_a_long_history(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, tmp_path, "id bigint")
+    for number in range(100):
+        table.put([(number,)], "row", table.folder.live())
+    looks, exists = [], Files.exists
+    monkeypatch.delattr(Files, "glob")
+    monkeypatch.setattr(Files, "exists", lambda files, path: looks.append(path) or exists(files, path))
+    assert tuples(StoredTable(spark, tmp_path, "id bigint").read()) == [(99,)]
+    assert len(looks) <= 15
+
+
+def test_a_writer_that_loses_a_race_builds_on_the_winners_state(spark, tmp_path):
+    ours, theirs = (Ledger(Files(spark, str(tmp_path)), str(tmp_path)) for _ in range(2))
+
+    def overtaken(state):
+        if not state:
+            theirs.update(lambda _: {"theirs": 1})
+        return state | {"ours": 2}
+
+    ours.update(overtaken)
+    assert theirs.read() == (2, {"theirs": 1, "ours": 2})
+
+
+def test_compaction_leaves_a_large_old_version_alone(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, "id bigint")
+    for number in range(12):
+        table.put([(number,)], f"batch{number}")
+        if number == 8:
+            table.compact()
+            (large,) = table.folder.live()
+    table.compact()
+    assert table.folder.live()[:-1] == [large] and table.last_label() == "batch11"
+    assert tuples(table.read()) == [(number,) for number in range(12)]
+
+
 def test_history_never_moves_back_and_can_be_reset(spark, tmp_path):
     history = RunHistory(spark, tmp_path)
     history.create()

@@ -1,5 +1,7 @@
 """Streams under late and repeated deliveries, restarts, and stops in mid-batch. All numbers are made up."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 from itertools import count
@@ -10,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from duebell import Tables
 from duebell.defaults import SNAPSHOT_CLOCK as CLOCK
 from duebell.sources.stored import StoredTable
-from duebell.streaming import boards, boards_sql, holds, requests, runner
+from duebell.streaming import boards, boards_sql, holds, holds_sql, requests, requests_sql, runner
 from duebell.streaming.runner import read_inbox
-from tests.library import BRANCH, NOW, ON_SHELF, Library, write_rows
-from tests.support import assert_same, at, run_sql, tuples
+from tests.awkward import awkward_library
+from tests.library import BRANCH, HOLD_HEADER, NOW, ON_SHELF, Library, write_rows
+from tests.support import assert_same, at, manifest_bytes, run_sql, tuples
 
 
 class Inbox:
@@ -49,7 +52,7 @@ def test_the_feed_withdraws_notices_on_late_news_and_by_time_alone(spark, tmp_pa
     def run(hour):
         feed = holds.HoldFeed(inbox.stream, tables, f"{tmp_path}/feed")
         published = [row[0] for row in tuples(feed.run(CLOCK.at_hour(hour)))]
-        feed.compact(CLOCK.at_hour(hour))
+        feed.versions.compact()
         return published, len(feed.deliveries.snapshots())
 
     ready = library.event("hold", "2024-01-15 08:00", hold_id=1, **state)
@@ -92,7 +95,25 @@ def test_a_stop_between_outbox_and_quarantine_doubles_no_message(spark, tmp_path
     with outbox.outbox.take() as sent:
         assert tuples(sent.select("event_id")) == [(known["event_id"],)]
     outbox.job.catch_up()
-    assert tuples(outbox.statuses().select("event_id", "status")) == [(unknown["event_id"], "rejected")]
+    assert outbox.outbox.waiting().isEmpty()
+    statuses = tuples(outbox.statuses().select("event_id", "status"))
+    assert statuses == [(known["event_id"], "queued"), (unknown["event_id"], "rejected")]
+
+
+def test_a_batch_of_requests_reads_none_of_the_librarys_tables(spark, tmp_path):
+    library, inbox = Library(), Inbox(spark, tmp_path, "trigger_event")
+    request = library.event("call_number", "2024-01-15 09:00", call_number=library.call_number())
+    tables = Tables.from_folder(spark, library.write(tmp_path / "tables"))
+    outbox = requests.MessageOutbox(inbox.stream, tables, f"{tmp_path}/job")
+    for table in (tmp_path / "tables").iterdir():
+        table.write_text("made unreadable for the test")
+    inbox.deliver(request)
+    outbox.job.catch_up()
+    assert tuples(outbox.statuses())[0][-1].endswith("Title: A Title")
+
+
+def bursts_of(job):
+    return tuples(requests.request_bursts(job.table.read()))
 
 
 def test_a_late_request_joins_two_bursts(spark, tmp_path, monkeypatch):
@@ -106,13 +127,31 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path, monkeypatch):
     first = request("09:00", 1)
     inbox.deliver(first, request("09:20", 2), request("09:30:00.000001", None), request("09:00", 1, "7"))
     job.catch_up()
-    assert [row[3:] for row in tuples(job.table.read())] == [(1, 1), (1, 1), (1, 0), (1, 1)]
+    assert [row[3:] for row in bursts_of(job)] == [(1, 1), (1, 1), (1, 0), (1, 1)]
     inbox.deliver(request("09:10", 1))
     stop_after_first_write(job.catch_up, monkeypatch)
     inbox.deliver(first)
     job.catch_up()
-    assert tuples(job.table.read())[0] == ("5550100", at("2024-01-15 09:00"), at("2024-01-15 09:20"), 3, 2)
-    assert job.table.read().count() == 3
+    assert bursts_of(job)[0] == ("5550100", at("2024-01-15 09:00"), at("2024-01-15 09:20"), 3, 2)
+    assert len(bursts_of(job)) == 3
+
+
+def test_bursts_join_across_days_and_distant_days_are_not_read(spark, tmp_path):
+    library, inbox = Library(), Inbox(spark, tmp_path, "trigger_event")
+    start = at("2023-03-01 23:55")
+    flood = [
+        library.event("call_number", f"{start + timedelta(minutes=10 * n):%F %T}", call_number=n % 7, sms_notify="7")
+        for n in range(300)
+    ]
+    job = requests.request_bursts_job(inbox.stream, f"{tmp_path}/job")
+    inbox.deliver(flood[0], *flood[2:], library.event("call_number", "2024-01-15 11:00", sms_notify="7"))
+    job.catch_up()
+    assert [row[3] for row in bursts_of(job)] == [1, 298, 1]
+    (distant,) = max(tmp_path.glob("job/slots/_versions/*/period=*")).glob("part-*")
+    distant.write_text("made unreadable for the test")
+    inbox.deliver(flood[1])
+    job.catch_up()
+    assert bursts_of(job) == [("7", start, flood[-1]["event_time"], 300, 7), ("7", NOW, NOW, 1, 0)]
 
 
 def test_a_batch_replayed_after_a_stop_is_not_added_twice(spark, tmp_path, monkeypatch):
@@ -157,4 +196,74 @@ def test_a_replay_comes_in_several_batches_and_resumes_after_a_stop(spark, folde
     replay = partial(boards.patron_fines_stream, spark, tmp_path, folder=tmp_path / "job")
     stop_after_first_write(replay, monkeypatch)
     assert_same(replay(), run_sql(folders["sample"], boards_sql.PATRON_FINES_SQL))
-    assert len(list((tmp_path / "job" / "table").iterdir())) == 3
+    assert len(list(tmp_path.glob("job/table/_versions/*"))) == 3
+
+
+def test_every_stream_equals_its_batch_answer_as_its_table_grows_from_one_file_to_four(spark, tmp_path):
+    library = awkward_library(seed=2)
+    growing = {name: library.rows.pop(name) for name in ("trigger_event", "run_log", "circulation")}
+    folder = library.write(tmp_path / "tables")
+    statements = {
+        requests.request_bursts_stream: requests_sql.REQUEST_BURSTS_SQL,
+        requests.message_outbox_stream: requests_sql.REQUEST_STATUSES_SQL,
+        holds.hold_notice_feed: holds_sql.HOLD_NOTICE_FEED_SQL,
+        holds.first_ready_notice_stream: holds_sql.FIRST_READY_NOTICES_SQL,
+        boards.hourly_event_counts_stream: boards_sql.HOURLY_EVENT_COUNTS_SQL,
+        boards.export_health_stream: boards_sql.EXPORT_HEALTH_SQL,
+        boards.patron_fines_stream: boards_sql.PATRON_FINES_SQL,
+    }
+
+    def compare(job):
+        expected = run_sql(folder, statements[job])
+        assert_same(job(spark.newSession(), folder, folder=tmp_path / job.__name__)[expected.column_names], expected)
+
+    for number in range(4):
+        for name, rows in growing.items():
+            (table := tmp_path / "tables" / f"{name}.parquet").mkdir(exist_ok=True)
+            write_rows(table / f"{number}.parquet", name, rows[number::4])
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(compare, statements))
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_every_file_that_the_feed_delivers_is_complete(spark, tmp_path, files):
+    library = Library()
+    state = ON_SHELF | {"usr": library.patron(barcode="P"), "pickup_lib": BRANCH}
+    copies = {hold: library.copy(f"Title {hold}", barcode="I") for hold in range(1, 7)}
+    changes = [
+        *((hold, "08:00", {}) for hold in (1, 2, 3)),
+        (2, "18:30", {"fulfillment_time": NOW}),
+        (3, "20:00", {"cancel_time": NOW}),
+        (4, "19:00", {}),
+        (5, "20:01", {}),
+        (6, "07:00", {}),
+    ]
+    for hold, time, change in changes:
+        library.event("hold", f"2024-01-15 {time}", hold_id=hold, current_copy=copies[hold], **state | change)
+    events = library.rows.pop("trigger_event")
+    folder = library.write(tmp_path)
+    (tmp_path / "trigger_event.parquet").mkdir()
+    for number in range(files):
+        write_rows(tmp_path / "trigger_event.parquet" / f"{number}.parquet", "trigger_event", events[number::files])
+    holds.hold_notice_feed(spark, folder, folder=tmp_path / "feed")
+    assert {path.name: manifest_bytes(path).decode() for path in tmp_path.glob("feed/Holds/*")} == {
+        f"consortium_hold_2024-01-15_{hour}00.txt": HOLD_HEADER
+        + "".join(f"Title {hold}|2024-01-14|I|P|BR|2024-01-21\n" for hold in ready)
+        for hour, ready in {18: [1, 2, 3, 6], 19: [1, 3, 4, 6], 20: [1, 4, 6]}.items()
+    }
+
+
+def test_an_earlier_clock_is_still_right_after_25_batches_have_been_compacted(spark, tmp_path):
+    library, inbox = Library(), Inbox(spark, tmp_path, "trigger_event")
+    state = ON_SHELF | {"usr": library.patron(barcode="P"), "pickup_lib": BRANCH}
+    state["current_copy"] = library.copy(barcode="I")
+    for hold in range(25):
+        ready = library.event("hold", "2024-01-15 08:00", hold_id=hold, **state)
+        inbox.deliver(ready, library.event("hold", "2024-01-15 19:00", hold_id=hold, **state, cancel_time=NOW))
+    events = read_inbox(spark, inbox.folder, "trigger_event", files_per_batch=1)
+    feed = holds.HoldFeed(events, library.tables(spark), f"{tmp_path}/feed")
+    for hour in (20, 18):
+        feed.run(CLOCK.at_hour(hour))
+    assert len(feed.versions.folder.live()) == 1 and feed.versions.read().count() == 50
+    delivered = [manifest_bytes(path).decode() for path in sorted(tmp_path.glob("feed/Holds/*"))]
+    assert delivered == [HOLD_HEADER + "A Title|2024-01-14|I|P|BR|2024-01-21\n" * 25, HOLD_HEADER]
