@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.functions.times import instant
-from duebell.operators.joins import lookup
+from duebell.operators.joins import likely_among, lookup
 from duebell.session import materialize
 
 # How many days ahead courtesy notices look, and how many days back overdue notices do.
@@ -55,7 +55,9 @@ def is_too_old(clock: Clock, max_days: int = OVERDUE_DAYS) -> Column:
 
 def has_notifiable_reason(reasons: Sequence[str] = NO_NOTICE_REASONS, keep_null: bool = False) -> Column:
     """Fines stopped for none of ``reasons``. Loans whose fines still run pass only with ``keep_null``."""
-    return F.coalesce(~F.col("stop_fines").isin(list(reasons)), F.lit(keep_null))
+    reason = F.col("stop_fines")
+    other = reason.isNotNull() & ~reason.isin(list(reasons))
+    return other | reason.isNull() if keep_null else other
 
 
 def open_loans(loans: DataFrame) -> DataFrame:
@@ -78,10 +80,14 @@ def open_loan_counts(loans: DataFrame, *keys: str) -> DataFrame:
     return open_loans(loans).groupBy(*keys).agg(F.count("*").alias("open_loans"))
 
 
-def with_times_renewed(rows: DataFrame, all_loans: DataFrame, name: str = "times_renewed") -> DataFrame:
-    """Add how many of ``all_loans`` directly renew each row's loan."""
-    renewals = all_loans.where("parent_circ IS NOT NULL").groupBy(F.col("parent_circ").alias("circ_id"))
-    counted = rows.join(renewals.agg(F.count("*").alias(name)), "circ_id", "left")
+def with_times_renewed(
+    rows: DataFrame, all_loans: DataFrame, name: str = "times_renewed", few: DataFrame | None = None
+) -> DataFrame:
+    """Add how many of ``all_loans`` directly renew each row's loan, which may be known to be one of a ``few``."""
+    renewals = all_loans.where("parent_circ IS NOT NULL").selectExpr("parent_circ AS circ_id")
+    if few is not None:
+        renewals = likely_among(renewals, few, "circ_id")
+    counted = rows.join(renewals.groupBy("circ_id").agg(F.count("*").alias(name)), "circ_id", "left")
     return counted.withColumn(name, F.expr(f"int(coalesce({name}, 0))"))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebell.operators.joins import distinct_keys, lookup
+from duebell.operators.joins import distinct_keys, likely_among, lookup
 from duebell.operators.patrons import BLOCKING_PENALTIES
 
 Rule = Callable[[DataFrame], DataFrame]
@@ -49,9 +49,10 @@ class LendingPolicy:
     blocking_penalties: Sequence[int] = BLOCKING_PENALTIES
 
     @classmethod
-    def stored(cls, policy_result: DataFrame) -> LendingPolicy:
+    def stored(cls, policy_result: DataFrame, blocking_penalties: Sequence[int] = BLOCKING_PENALTIES) -> LendingPolicy:
         """The policy as the library system's recorded answers show it."""
-        return cls(stored_rule(policy_result, "renew", "circ_lib"), stored_rule(policy_result, "permit", "pickup_lib"))
+        renew = stored_rule(policy_result, "renew", "circ_lib")
+        return cls(renew, stored_rule(policy_result, "permit", "pickup_lib"), blocking_penalties)
 
 
 def _ask(rule: Rule, rows: DataFrame, arguments: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -62,9 +63,14 @@ def _ask(rule: Rule, rows: DataFrame, arguments: Sequence[str]) -> tuple[DataFra
     return answers, keys
 
 
-def with_renew_verdict(loans: DataFrame, rule: Rule) -> DataFrame:
-    """Add ``answers``, ``refusals`` and ``policy_ok``, which needs a true answer and no false one."""
+def with_renew_verdict(loans: DataFrame, rule: Rule, few: DataFrame | None = None) -> DataFrame:
+    """Add ``answers``, ``refusals`` and ``policy_ok``, which needs a true answer and no false one.
+
+    If the loans are among a ``few``, naming those spares shuffling the answers about other copies.
+    """
     answers, keys = _ask(rule, loans, RENEW_ARGUMENTS)
+    if few is not None and "copy_id" in keys:
+        answers = likely_among(answers, few, "copy_id")
     verdicts = answers.groupBy(*keys).agg(
         F.expr("int(count(*)) AS answers"),
         F.expr("int(count_if(NOT success)) AS refusals"),
@@ -76,10 +82,10 @@ def with_renew_verdict(loans: DataFrame, rule: Rule) -> DataFrame:
 def with_permit_verdict(candidates: DataFrame, rule: Rule, copies: DataFrame | None = None) -> DataFrame:
     """Add ``permitted``: the first answer is true, whatever later ones say.
 
-    If the candidates are for only a few ``copies``, naming them spares grouping the answers about all others.
+    If the candidates are for only a few ``copies``, naming them spares shuffling the answers about all others.
     """
     answers, keys = _ask(rule, candidates, PERMIT_ARGUMENTS)
     if copies is not None and "copy_id" in keys:
-        answers = lookup(answers, copies, "copy_id", "left_semi")
+        answers = likely_among(answers, copies, "copy_id")
     granted = answers.groupBy(*keys).agg(F.expr("min_by(success, seq) AS permitted")).where("permitted")
     return lookup(candidates, granted, keys).withColumn("permitted", F.isnotnull("permitted"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebell.clock import Clock
 from duebell.operators.fines import excess_fines, fine_limits, unpaid_loans
 from duebell.operators.holds import active_holds, candidate_holds
-from duebell.operators.joins import distinct_keys, lookup
+from duebell.operators.joins import distinct_keys, likely_among, lookup
 from duebell.operators.patrons import penalized_patrons
 from duebell.operators.policy import LendingPolicy, with_permit_verdict, with_renew_verdict
 from duebell.sources.tables import Tables
@@ -23,21 +23,26 @@ GATES = {
 }
 
 
-def patron_standing(tables: Tables, clock: Clock, policy: LendingPolicy) -> DataFrame:
-    """``(usr, owed, penalized)`` for the patrons who owe anything or have a blocking penalty."""
+def patron_standing(tables: Tables, clock: Clock, policy: LendingPolicy, few: DataFrame | None = None) -> DataFrame:
+    """``(usr, owed, penalized)`` for those who owe anything or have a blocking penalty, among all or a ``few``."""
     debts = unpaid_loans(tables.loans).selectExpr("usr", "balance_owed", "false AS penalized")
     penalties = penalized_patrons(tables.patron, clock, policy.blocking_penalties)
-    return (
-        debts.unionByName(penalties.selectExpr("usr", "true AS penalized"), allowMissingColumns=True)
-        .groupBy("usr")
-        .agg(F.expr("sum(balance_owed) AS owed"), F.expr("bool_or(penalized) AS penalized"))
-    )
-
-
-def with_renewal_facts(loans: DataFrame, tables: Tables, clock: Clock, policy: LendingPolicy) -> DataFrame:
-    """Add ``policy_ok``, ``excess_fines`` and ``penalized``, none of them null, without losing a loan."""
-    loans = lookup(with_renew_verdict(loans, policy.renew), patron_standing(tables, clock, policy), "usr")
-    loans = lookup(loans, fine_limits(tables.org_unit), "circ_lib")
+    facts = debts.unionByName(penalties.selectExpr("usr", "true AS penalized"), allowMissingColumns=True)
+    if few is not None:
+        facts = likely_among(facts, few, "usr")
+    return facts.groupBy("usr").agg(F.expr("sum(balance_owed) AS owed"), F.expr("bool_or(penalized) AS penalized"))
+
+
+def with_renewal_facts(
+    loans: DataFrame, tables: Tables, clock: Clock, policy: LendingPolicy, few: DataFrame | None = None
+) -> DataFrame:
+    """Add ``policy_ok``, ``excess_fines`` and ``penalized``, none of them null, without losing a loan.
+
+    If the loans are among a ``few`` that are cheap to find, naming those keeps the fines, penalties and answers
+    of nearly everyone else out of the shuffles.
+    """
+    loans = lookup(with_renew_verdict(loans, policy.renew, few), patron_standing(tables, clock, policy, few), "usr")
+    loans = loans.join(fine_limits(tables.org_unit), "circ_lib", "left")
     facts = {"excess_fines": excess_fines(), "penalized": F.expr("penalized IS TRUE")}
     return loans.withColumns(facts).drop("owed", "fine_limit")
 

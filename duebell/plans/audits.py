@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.defaults import LIBRARY_NAMES, SNAPSHOT_CLOCK
+from duebell.extracts import HOLD
 from duebell.functions.text import DELIMITER, sanitize_field
 from duebell.functions.times import day_offset, instant, local_date
 from duebell.operators.catalog import existing_records, title_rows, with_call_number, with_item
-from duebell.operators.holds import hold_versions, is_ready, latest_versions, ready_holds
-from duebell.operators.joins import distinct_keys, lookup, with_flag
-from duebell.operators.loans import due_soon, has_notifiable_reason, is_due_soon, is_overdue, is_too_old, open_loans
+from duebell.operators.holds import hold_versions, latest_versions, ready_holds
+from duebell.operators.joins import likely_among, lookup, with_flag
+from duebell.operators.loans import due_soon, has_notifiable_reason, is_overdue, is_too_old, open_loans, overdue_window
 from duebell.operators.orgs import resolve_scope, with_org_unit
-from duebell.operators.patrons import of_subscribers, opted_in_patrons, with_subscriber_flag
+from duebell.operators.patrons import opted_in_patrons, with_subscriber_flag
+from duebell.plans.notices import describe_holds, with_courtesy_details, with_overdue_details
 from duebell.session import materialize
 from duebell.sources.tables import Source, Tables, open_tables
 
@@ -86,17 +88,17 @@ def overdue_exclusion_audit(
 
 
 def superseded_loan_notices(spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
-    """Subscribers' open loans that are due soon or overdue although their copy has been lent again since.
+    """The loans that draw a courtesy or overdue notice although their copy has been lent again since.
 
     Such a loan was never closed, and its notices ask for an item that the patron has renewed
     (``same_patron``) or no longer has. ``latest_loan`` is the copy's most recent loan.
     """
     tables = open_tables(spark, source)
-    noticed = open_loans(tables.loans).where(is_due_soon(clock) | (is_overdue(clock) & ~is_too_old(clock)))
-    noticed = of_subscribers(noticed, tables).select("circ_id", "usr", "copy_id", "xact_start", "due_date")
-    noticed = materialize(noticed, "noticed-loans")
-    lent = tables.loans.where(F.col("xact_start") <= instant(clock.now))
-    lent = lookup(lent, distinct_keys(noticed, "copy_id"), "copy_id", "left_semi")
+    due = with_courtesy_details(due_soon(tables.loans, clock), tables)
+    overdue = with_overdue_details(overdue_window(tables.loans, clock).where(has_notifiable_reason()), tables)
+    columns = "circ_id", "usr", "copy_id", "xact_start", "due_date"
+    noticed = materialize(due.select(*columns).union(overdue.select(*columns)), "noticed-loans")
+    lent = likely_among(tables.loans.where(F.col("xact_start") <= instant(clock.now)), noticed, "copy_id")
     latest = lent.groupBy("copy_id").agg(F.max(F.struct("xact_start", "circ_id", "usr")).alias("latest"))
     return (
         lookup(noticed, latest, "copy_id", "inner")
@@ -117,18 +119,21 @@ def superseded_loan_notices(spark: SparkSession, source: Source, *, clock: Clock
 def hold_feed_drift(spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """The holds whose notice from the event queue would differ from that from the hold table, at the table's time.
 
-    A lost version shows up here: ``missing_from_feed`` is ready only in the table, ``stale_in_feed`` only
-    in the queue, and ``details_differ`` in both but with another patron, library, copy or pickup period.
+    A lost version shows up here: ``missing_from_feed`` has a notice only by the table, ``stale_in_feed`` only
+    by the queue, and ``details_differ`` by both, but with a difference that the vendor's file would show.
     """
     tables = open_tables(spark, source)
-    notice = F.struct("usr", "pickup_lib", "current_copy", "shelf_time", "shelf_expire_time")
-    in_table = ready_holds(tables.holds, clock).select("hold_id", notice.alias("in_table"))
-    in_feed = latest_versions(hold_versions(tables.trigger_event), clock).select(
-        "hold_id", "event_time", F.when(is_ready(instant(clock.now)), notice).alias("in_feed")
-    )
+    latest = materialize(latest_versions(hold_versions(tables.trigger_event), clock), "latest-versions")
+    state = "hold_id", "usr", "pickup_lib", "current_copy", "shelf_time", "shelf_expire_time"
+    ready = ready_holds(tables.holds, clock).selectExpr(*state, "true AS by_table")
+    ready = ready.union(ready_holds(latest, clock).selectExpr(*state, "false"))
+    notice, by_table = F.struct("usr", F.struct(*HOLD.columns).alias("line")), F.col("by_table")
     return (
-        in_table.join(in_feed, "hold_id", "full")
-        .where("NOT in_table <=> in_feed")
+        describe_holds(ready, tables, clock.zone, "usr", "by_table")
+        .groupBy("hold_id")
+        .agg(F.max(F.when(by_table, notice)).alias("in_table"), F.max(F.when(~by_table, notice)).alias("in_feed"))
+        .where("NOT in_table.line <=> in_feed.line")
+        .join(latest.select("hold_id", "event_time"), "hold_id", "left")
         .selectExpr(
             "hold_id",
             """CASE WHEN in_feed IS NULL THEN 'missing_from_feed' WHEN in_table IS NULL THEN 'stale_in_feed'

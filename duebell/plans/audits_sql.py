@@ -11,6 +11,7 @@ from duebell.plans.common_sql import (
     sanitized,
     utc,
 )
+from duebell.plans.notices_sql import OVERDUE_NOTICES_SQL
 
 DROPPED_NOTICE_AUDIT_SQL = f"""{WITH_COMMON}, wanted(kind, source_id, usr, copy_id, library) AS (
     SELECT 'hold', id, usr, current_copy, pickup_lib FROM ready_hold
@@ -49,19 +50,24 @@ FROM open_loan WHERE due_date < {TODAY}"""
 SUPERSEDED_LOAN_NOTICES_SQL = f"""{WITH_COMMON}
 SELECT l.id AS circ_id, l.usr, l.target_copy AS copy_id, l.due_date < {TODAY} AS overdue, later.id AS latest_loan,
        {utc("later.xact_start")} AS lent_again_at, later.usr = l.usr AS same_patron
-FROM open_loan l JOIN subscriber s ON s.id = l.usr
-JOIN circulation later ON later.target_copy = l.target_copy AND later.xact_start > l.xact_start
-WHERE l.due_date > {OVERDUE_HORIZON} AND {day("l.due_date")} <= DATE '2024-01-18' AND later.xact_start <= {NOW}
+FROM circulation l JOIN circulation later ON later.target_copy = l.target_copy AND later.xact_start > l.xact_start
+WHERE l.id IN (SELECT id FROM courtesy UNION SELECT circ_id FROM ({OVERDUE_NOTICES_SQL})) AND later.xact_start <= {NOW}
 QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY later.xact_start DESC, later.id DESC) = 1"""
 
+_LINE = f"""[s.barcode, i.barcode, i.title, o.shortname,
+             CAST({day("h.shelf_time")} AS VARCHAR), CAST({day("h.shelf_expire_time")} AS VARCHAR)] AS line"""
+_NOTICED = f"""h JOIN subscriber s ON s.id = h.usr JOIN item i ON i.id = h.current_copy AND i.has_title_row
+    JOIN org_unit o ON o.id = h.pickup_lib WHERE {ready("h")}"""
+
 HOLD_FEED_DRIFT_SQL = f"""{WITH_COMMON}, latest AS {latest_versions(NOW)}, fed AS (
-    SELECT * FROM latest v WHERE {ready("v")}
+    SELECT hold_id, h.usr, {_LINE} FROM latest {_NOTICED}
+), kept AS (
+    SELECT h.id AS hold_id, h.usr, {_LINE} FROM hold_request {_NOTICED}
 ), drifted(hold_id, drift, usr) AS (
-    SELECT id, 'missing_from_feed', usr FROM ready_hold WHERE id NOT IN (SELECT hold_id FROM fed)
-    UNION ALL SELECT hold_id, 'stale_in_feed', usr FROM fed WHERE hold_id NOT IN (SELECT id FROM ready_hold)
-    UNION ALL SELECT h.id, 'details_differ', h.usr FROM ready_hold h JOIN fed v ON v.hold_id = h.id
-    WHERE (h.usr = v.usr AND h.pickup_lib = v.pickup_lib AND h.current_copy IS NOT DISTINCT FROM v.current_copy
-           AND h.shelf_time = v.shelf_time AND h.shelf_expire_time = v.shelf_expire_time) IS NOT TRUE
+    SELECT hold_id, 'missing_from_feed', usr FROM kept WHERE hold_id NOT IN (SELECT hold_id FROM fed)
+    UNION ALL SELECT hold_id, 'stale_in_feed', usr FROM fed WHERE hold_id NOT IN (SELECT hold_id FROM kept)
+    UNION ALL SELECT hold_id, 'details_differ', kept.usr FROM kept JOIN fed USING (hold_id)
+    WHERE kept.line IS DISTINCT FROM fed.line
 )
 SELECT drifted.*, {utc("event_time")} AS last_version_at FROM drifted LEFT JOIN latest USING (hold_id)"""
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebell.functions.times import local_month, seconds_between
-from duebell.operators.catalog import with_item, with_title
+from duebell.operators.catalog import shelf_marks, with_item, with_title
+from duebell.operators.joins import likely_among
 from duebell.operators.patrons import of_subscribers
 from duebell.session import materialize
 from duebell.sources.tables import Source, open_tables
@@ -56,23 +57,23 @@ def approx_contended_records(
 ) -> DataFrame:
     """The titles with at least ``share`` of all hold-to-copy pairings, found without counting every record.
 
-    Records are hashed onto a fixed number of ``counters``. A counter is never below the count of any of its
-    records, so only those on a high counter can qualify, and only they are counted one by one. Pairings
-    are totalled per copy before they meet the catalogue, so a copy that everyone wants is joined once.
+    The pass that joins pairings to the catalogue adds them to a fixed number of ``counters``, by a hash of the
+    record. A counter is never below the count of any of its records, so only the records on a high counter can
+    qualify, and a second pass counts just their pairings.
     """
     if share < SMALLEST_SHARE:
         raise ValueError(f"share must be at least {SMALLEST_SHARE}")
     tables = open_tables(spark, source)
-    per_copy = tables.hold_copy_map.groupBy(F.col("target_copy").alias("copy_id")).agg(F.count("*").alias("pairings"))
-    seen = Observation()
-    weighted = with_item(per_copy, tables).select("record_id", "pairings").observe(seen, F.sum("pairings").alias("all"))
-    weighted = materialize(weighted, "pairings").selectExpr("*", f"pmod(xxhash64(record_id), {counters:d}) AS counter")
-    enough = math.ceil(Decimal(str(share)) * (seen.get["all"] or 0))
-
-    def reaching_share(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.sum("pairings").alias("approx_pairings")).where(f"approx_pairings >= {enough}")
+    pairings = tables.hold_copy_map.selectExpr("target_copy AS copy_id")
+    counter, seen = F.expr(f"pmod(xxhash64(record_id), {counters:d}) AS counter"), Observation()
+    sketch = with_item(pairings, tables).groupBy(counter).count().observe(seen, F.sum("count").alias("all"))
+    sketch = materialize(sketch, "counters")
+    enough = F.col("count") >= math.ceil(Decimal(str(share)) * (seen.get["all"] or 0))
 
     # No more than 1 / share counters can each hold that share, which bounds the broadcast.
-    candidates = weighted.join(F.broadcast(reaching_share(weighted, "counter")), "counter", "left_semi")
-    contended = with_title(reaching_share(candidates, "record_id"), tables.record_entry)
-    return contended.select("record_id", "title", "approx_pairings")
+    marks = shelf_marks(tables.call_number).select("call_number", "record_id", counter)
+    marks = marks.join(F.broadcast(sketch.where(enough)), "counter", "left_semi")
+    copies = materialize(tables.item_copy.join(marks, "call_number").selectExpr("id AS copy_id", "record_id"), "copies")
+    counted = likely_among(pairings, copies, "copy_id").join(copies, "copy_id").groupBy("record_id").count()
+    contended = with_title(counted.where(enough), tables.record_entry)
+    return contended.selectExpr("record_id", "title", "count AS approx_pairings")

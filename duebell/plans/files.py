@@ -19,7 +19,7 @@ from duebell.operators.catalog import with_call_number, with_item, with_title
 from duebell.operators.joins import lookup
 from duebell.operators.loans import COURTESY_DAYS, open_loans
 from duebell.operators.orgs import resolve_scope
-from duebell.session import fresh_folder
+from duebell.session import fresh_folder, materialize
 from duebell.sources.archive import SnapshotStore
 from duebell.sources.delimited import Layout, read_delimited, read_numbered_lines
 from duebell.sources.schemas import SCHEMAS
@@ -117,6 +117,8 @@ def delimited_export_lines(
     """Write the inventory of all copies in barcode order as a vendor file, and return its stored lines."""
     tables = open_tables(spark, source)
     copies = with_title(with_call_number(tables.item_copy, tables.call_number), tables.record_entry)
+    # A sort first samples its input, which would otherwise run the last join twice.
+    copies = materialize(copies.select("id", "barcode", "label", "title", "location"), "inventory")
     rows = copies.orderBy("barcode", "id").selectExpr(
         "barcode AS item_barcode", "label AS call_number", "title", "location"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,13 @@ from duebell.operators.catalog import existing_records, with_item, with_title
 from duebell.operators.holds import ready_holds
 from duebell.operators.loans import (
     COURTESY_DAYS,
+    NO_NOTICE_REASONS,
     OVERDUE_DAYS,
     due_soon,
     has_notifiable_reason,
     overdue_window,
     with_times_renewed,
 )
-from duebell.operators.narrowing import narrowed_to
 from duebell.operators.orgs import Scope, in_org_scope, with_org_unit
 from duebell.operators.patrons import MOBILE_SETTING, of_subscribers, setting_values, subscribers
 from duebell.operators.policy import LendingPolicy
@@ -51,7 +53,6 @@ def notice_prefs(spark: SparkSession, source: Source, *, scope: Scope | None = N
 
 def describe_holds(ready: DataFrame, tables: Tables, zone: str, *kept: str) -> DataFrame:
     """Turn ready holds into notices, dropping those without a subscriber, item, title row or library."""
-    tables = narrowed_to(tables, ready, "current_copy")
     holds = with_item(of_subscribers(ready, tables, "patron_barcode"), tables, column="current_copy")
     holds = with_org_unit(with_title(holds, tables.record_entry, "inner"), "pickup_lib", tables.org_unit, "inner")
     return holds.select(
@@ -75,6 +76,16 @@ def hold_notices(
     return describe_holds(in_org_scope(ready_holds(tables.holds, clock), "pickup_lib", scope), tables, clock.zone)
 
 
+def with_courtesy_details(due: DataFrame, tables: Tables) -> DataFrame:
+    """Add the barcodes to due loans, dropping those without a subscriber, copy or call number."""
+    return with_item(of_subscribers(due, tables, "patron_barcode"), tables)
+
+
+def with_overdue_details(overdue: DataFrame, tables: Tables) -> DataFrame:
+    """The same for overdue loans, which also get their title and need a catalogue entry with a title row."""
+    return with_title(with_courtesy_details(overdue, tables), existing_records(tables.record_entry), "inner")
+
+
 def courtesy_loans(
     tables: Tables, clock: Clock, policy: LendingPolicy, days: int = COURTESY_DAYS, scope: Scope | None = None
 ) -> DataFrame:
@@ -83,12 +94,11 @@ def courtesy_loans(
     They are a sliver of all loans and are needed twice, to choose the copies whose holds matter and to
     receive those holds' counts, so they are stored rather than derived again.
     """
-    loans = in_org_scope(due_soon(tables.loans, clock, days), "circ_lib", scope)
-    tables = narrowed_to(tables, loans)
-    loans = with_item(of_subscribers(loans, tables, "patron_barcode"), tables)
-    ids = ["circ_id", "usr", "copy_id", "record_id", "patron_barcode", "item_barcode"]
-    facts = ["due_date", "renewal_remaining", "policy_ok", "excess_fines", "penalized"]
-    return materialize(with_renewal_facts(loans, tables, clock, policy).select(*ids, *facts), "courtesy-loans")
+    due = in_org_scope(due_soon(tables.loans, clock, days), "circ_lib", scope)
+    loans = with_renewal_facts(with_courtesy_details(due, tables), tables, clock, policy, few=due)
+    ids = ["circ_id", "usr", "copy_id", "circ_lib", "record_id", "patron_barcode", "item_barcode"]
+    facts = ["due_date", "renewal_remaining", "answers", "policy_ok", "excess_fines", "penalized"]
+    return materialize(loans.select(*ids, *facts), "courtesy-loans")
 
 
 def courtesy_notices(
@@ -131,19 +141,19 @@ def overdue_notices(
     clock: Clock = SNAPSHOT_CLOCK,
     scope: Scope | None = None,
     max_days: int = OVERDUE_DAYS,
+    no_notice_reasons: Sequence[str] = NO_NOTICE_REASONS,
     keep_null_reason: bool = False,
 ) -> DataFrame:
     """Subscribers' loans that are overdue by less than ``max_days`` days and not lost or claimed returned.
 
-    Loans without any stop reason are left out unless ``keep_null_reason``. ``times_renewed`` counts direct
-    renewals, and ``max_renewal`` is the number remaining. A scope selects by lending library.
+    ``no_notice_reasons`` are the stop reasons that mean so. Loans without any stop reason are left out unless
+    ``keep_null_reason``. ``times_renewed`` counts direct renewals, and ``max_renewal`` is the number remaining.
+    A scope selects by lending library.
     """
     tables = open_tables(spark, source)
-    loans = overdue_window(tables.loans, clock, max_days).where(has_notifiable_reason(keep_null=keep_null_reason))
-    loans = in_org_scope(loans, "circ_lib", scope)
-    tables = narrowed_to(tables, loans)
-    loans = with_item(of_subscribers(loans, tables, "patron_barcode"), tables)
-    loans = with_title(with_times_renewed(loans, tables.loans), existing_records(tables.record_entry), "inner")
+    notifiable = has_notifiable_reason(no_notice_reasons, keep_null_reason)
+    overdue = in_org_scope(overdue_window(tables.loans, clock, max_days).where(notifiable), "circ_lib", scope)
+    loans = with_times_renewed(with_overdue_details(overdue, tables), tables.loans, few=overdue)
     return loans.select(
         "circ_id",
         "patron_barcode",

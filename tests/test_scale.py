@@ -11,11 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from duebell import Tables
+from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.operators import graphs
-from duebell.operators.joins import lookup
+from duebell.operators.joins import likely_among, lookup
 from duebell.operators.ordering import exact_median, with_preceding, with_running_total
+from duebell.operators.policy import LendingPolicy
 from duebell.plans import holds, holds_sql, monitoring, monitoring_sql, notices, notices_sql, renewals, renewals_sql
-from duebell.session import materialize, scratch_tables, shared_folder, small_frame
+from duebell.session import SHARED_MOUNT, materialize, scratch_tables, shared_folder, small_frame
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.snapshots import save_bucketed
 from tests.support import MANY_PARTITIONS, assert_same, configured, run_sql, tuples
@@ -105,6 +107,25 @@ def test_extracts_push_filters_down_and_read_no_xml_or_python(spark, folders, ca
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", hold_plan + overdue_plan + reasons_plan)
 
 
+def test_a_bloom_filter_passes_every_wanted_key_and_hardly_another(spark):
+    wanted = spark.range(0, 1_000_000, 10).selectExpr("int(id) AS id")
+    passed = likely_among(spark.range(1_000_000), wanted, "id")
+    assert passed.where("id % 10 = 0").count() == 100_000 and passed.count() < 100_100
+
+
+def test_courtesy_facts_are_filtered_before_their_shuffle_and_catalogue_joins_are_plain(spark, folders, monkeypatch):
+    tables = Tables.from_folder(spark, folders["sample"])
+    monkeypatch.setattr(notices, "materialize", lambda rows, label: rows)
+    with configured(spark, AS_IF_HUGE):
+        loans = notices.courtesy_loans(tables, SNAPSHOT_CLOCK, LendingPolicy.stored(tables.policy_result))
+        plan = loans._jdf.queryExecution().executedPlan().toString()
+    for column in ("balance_owed", "penalties", "success"):
+        before_scan = re.split(rf"FileScan parquet \[[^\]]*{column}#", plan)[0]
+        assert re.search("BroadcastHashJoin.*LeftSemi", before_scan.rsplit("Exchange", 1)[1]), column
+    for key in ("copy_id", "call_number"):
+        assert re.search(rf"Join \[{key}#\d+L\], \[{key}#\d+L\], Inner", plan)
+
+
 def test_top_titles_are_cut_to_ten_before_each_librarys_rows_meet(spark, folders, capsys):
     plan = plan_of(renewals.top_renewal_blocking_titles(spark, folders["sample"]), capsys)
     assert re.search(r"row_number\(\), 10, Partial", plan)
@@ -141,11 +162,18 @@ def test_scratch_tables_go_with_their_block_and_others_stay(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_a_cluster_must_name_a_folder_that_its_machines_share(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+
+    def folder_with(conf):
+        return shared_folder(SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc))
+
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"
+        folder_with({})
+    for local in ("/scratch", "file:///scratch"):
+        with pytest.raises(ValueError, match="local to each machine"):
+            folder_with({"spark.checkpoint.dir": local})
+    assert folder_with({"spark.checkpoint.dir": "/shared/", SHARED_MOUNT: "true"}) == "/shared"
 
 
 def test_bucketed_tables_give_the_same_notices_and_are_not_shuffled(spark, folders, tmp_path, capsys):
@@ -155,7 +183,7 @@ def test_bucketed_tables_give_the_same_notices_and_are_not_shuffled(spark, folde
     with configured(spark, AS_IF_HUGE):
         assert "Exchange" not in plan_of(notices.notice_prefs(spark, tables), capsys)
         hold_notices = notices.hold_notices(spark, tables)
-        assert plan_of(hold_notices, capsys).count("Bucketed: true") == 3
+        assert plan_of(hold_notices, capsys).count("Bucketed: true") == 5
         assert_same(hold_notices, run_sql(folder, notices_sql.HOLD_NOTICES_SQL))
     assert_same(notices.courtesy_notices(spark, tables), run_sql(folder, notices_sql.COURTESY_NOTICES_SQL))
     assert_same(notices.overdue_notices(spark, tables), run_sql(folder, notices_sql.OVERDUE_NOTICES_SQL))
