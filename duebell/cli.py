@@ -18,6 +18,8 @@ from duebell.exporter import Exporter, ExportFailed
 from duebell.extracts import EXTRACTS
 from duebell.session import build_session, scratch_tables
 from duebell.settings import ExportSettings
+from duebell.sources.database import Database
+from duebell.sources.snapshots import latest_snapshot, snapshot_relations
 from duebell.sources.tables import Tables
 
 
@@ -42,6 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all jobs and what they return")
 
+    snapshot = commands.add_parser("snapshot", help="copy the library system's relations into tables for the jobs")
+    origin = snapshot.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--database", help="TOML file with the connection settings")
+    origin.add_argument("--relations", help="folder of <relation>.parquet")
+    snapshot.add_argument("--tables", required=True, help="folder in which the snapshot replaces the previous one")
+
     export = commands.add_parser("export", parents=[common], help="archive and deliver a file for the vendor")
     export.add_argument("kind", choices=[*EXTRACTS, "day"], help="one extract, or the whole day's schedule")
     export.add_argument("--config", required=True, help="TOML file with the site's settings")
@@ -55,10 +63,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _tables(folder: str) -> Tables:
+    """The latest snapshot that was stored in a folder, or else the folder's own tables."""
+    spark = build_session()
+    try:
+        return latest_snapshot(spark, folder)
+    except FileNotFoundError:
+        return Tables.from_folder(spark, folder)
+
+
 def _export(options: argparse.Namespace) -> int:
     settings = ExportSettings.from_toml(options.config)
     clock = Clock.at(options.at, options.zone) if options.at else Clock(datetime.now(UTC), options.zone)
-    exporter = Exporter(Tables.from_folder(build_session(), options.tables), settings)
+    exporter = Exporter(_tables(options.tables), settings)
     try:
         with scratch_tables():
             if options.kind == "day":
@@ -78,6 +95,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("duebell").setLevel(logging.INFO)
     if options.command == "export":
         return _export(options)
+    if options.command == "snapshot":
+        snapshot_relations(build_session(), options.relations or Database.from_toml(options.database), options.tables)
+        return 0
 
     jobs = find_jobs()
     if options.command == "list":
@@ -95,7 +115,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     elif options.at or (options.zone != "UTC" and not settings):
         parser.error(f"{options.job} takes {'a zone only with --at' if 'clock' in accepted else 'no time of run'}")
     with scratch_tables():
-        result = job(build_session(), options.tables, **settings)
+        result = job(build_session(), _tables(options.tables), **settings)
         if options.out:
             result.write.parquet(options.out)
         else:

@@ -19,10 +19,10 @@ from duebell.operators.orgs import Scope, resolve_scope
 from duebell.operators.policy import LendingPolicy
 from duebell.operators.runs import alerting_runs, status_mails
 from duebell.settings import ExportSettings
-from duebell.sources.archive import SnapshotStore
+from duebell.sources.archive import Archive, SnapshotStore
 from duebell.sources.delimited import Layout
+from duebell.sources.outbox import Outbox
 from duebell.sources.run_state import RunHistory, RunLog
-from duebell.sources.stored import StoredTable
 from duebell.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ class Exporter:
     """Runs one site's exports over one state of the tables.
 
     ``courier`` hands a snapshot to the vendor, by default by writing a copy below the delivery folder.
-    ``policy`` replaces the library system's recorded answers in courtesy notices.
+    ``policy`` replaces the library system's recorded answers, and the site's penalty codes, in courtesy notices.
     """
 
     def __init__(
@@ -66,7 +66,7 @@ class Exporter:
         self.settings = settings
         self.courier = courier or self.deliver_to_folder
         self.policy = policy
-        self.archive = SnapshotStore(spark, settings.archive_dir)
+        self.archive = Archive(spark, settings.archive_dir)
         self.history = RunHistory(spark, f"{settings.state_dir}/history")
         self.log = RunLog(spark, f"{settings.state_dir}/run_log")
         self._deliveries: dict[Extract, SnapshotStore] = {}
@@ -79,9 +79,9 @@ class Exporter:
         return resolve_scope(self.tables.org_unit, self.settings.library_names, self.settings.include_descendants)
 
     @cached_property
-    def alert_outbox(self) -> StoredTable:
+    def alert_outbox(self) -> Outbox:
         """The status mails that runs have queued."""
-        return StoredTable(self.tables.spark, f"{self.settings.state_dir}/alerts", ALERT_SCHEMA)
+        return Outbox(self.tables.spark, f"{self.settings.state_dir}/alerts", ALERT_SCHEMA, ["run_id"])
 
     def deliveries(self, extract: Extract) -> SnapshotStore:
         """The vendor's folder for one kind of file."""
@@ -118,7 +118,10 @@ class Exporter:
 
     def run_day(self, clock: Clock, dry_run: bool = False) -> list[Snapshot]:
         """Run the whole schedule of the clock's day in order, stopping at the first failure."""
-        runs = day_schedule(clock)
+        return self.run_all(day_schedule(clock), dry_run)
+
+    def run_all(self, runs: Sequence[tuple[Extract, Clock]], dry_run: bool = False) -> list[Snapshot]:
+        """Run several exports in order, sharing their work and stopping at the first failure."""
         self.expect(runs)
         return [self.run(extract.kind, at, dry_run) for extract, at in runs]
 
@@ -127,7 +130,8 @@ class Exporter:
         self._expected, self._extractor = runs, None
 
     def _archive(self, extract: Extract, clock: Clock) -> Snapshot:
-        self._extractor = self._extractor or Extractor(self.tables, self.scope, self.policy, self._expected)
+        if self._extractor is None:
+            self._extractor = Extractor(self.tables, self.scope, self.settings.rules, self.policy, self._expected)
         rows = self._extractor.rows(extract, clock).selectExpr(extract.id_column, *extract.columns)
         name = extract.file_name(self.settings.prefix, clock, self.settings.compress)
         layout = extract.layout(self.settings.compress, self.settings.cut_dates)
@@ -160,7 +164,7 @@ class Exporter:
         if not dry_run and (settings.alerts.error_emails if error else settings.alerts.success_emails):
             try:
                 alerts = alerting_runs(self.log.read(logged), clock.zone)
-                self.alert_outbox.append(status_mails(alerts, settings.alerts.sender))
+                self.alert_outbox.offer(status_mails(alerts, settings.alerts.sender))
             except Exception:
                 # The caller must learn the run's own outcome; the mail can still be made from the log.
                 logger.exception("could not queue the status mail for %s", logged)

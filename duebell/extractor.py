@@ -16,6 +16,7 @@ from duebell.operators.patrons import with_stored_subscribers
 from duebell.operators.policy import LendingPolicy
 from duebell.plans import notices
 from duebell.session import checkpoint
+from duebell.settings import NoticeRules
 from duebell.sources.tables import Tables
 
 
@@ -37,11 +38,17 @@ class Extractor:
     """
 
     def __init__(
-        self, tables: Tables, scope: Scope, policy: LendingPolicy | None, expected: Sequence[tuple[Extract, Clock]]
+        self,
+        tables: Tables,
+        scope: Scope,
+        rules: NoticeRules,
+        policy: LendingPolicy | None,
+        expected: Sequence[tuple[Extract, Clock]],
     ) -> None:
         several_kinds = len({extract for extract, _ in expected}) > 1
         self._tables = with_stored_subscribers(tables) if several_kinds else tables
         self._scope = scope
+        self._rules = rules
         self._policy = policy
         self._hold_runs = [clock for extract, clock in expected if extract is HOLD]
 
@@ -51,13 +58,29 @@ class Extractor:
         if extract is NOTICE_PREFS:
             return self._subscribers
         if extract is COURTESY:
-            return in_file_order(extract, notices.courtesy_notices(spark, tables, clock=clock, policy=self._policy))
+            return in_file_order(extract, self._courtesy(clock))
         if extract is OVERDUE:
-            return in_file_order(extract, notices.overdue_notices(spark, tables, clock=clock, scope=self._scope))
+            return in_file_order(extract, self._overdue(clock))
         if clock in self._hold_runs and clock.zone == self._hold_runs[0].zone:
             return self._shelved_holds.where(on_shelf(instant(clock.now)))
         return in_file_order(extract, notices.hold_notices(spark, tables, clock=clock))
 
+    def _courtesy(self, clock: Clock) -> DataFrame:
+        tables, rules = self._tables, self._rules
+        policy = self._policy or LendingPolicy.stored(tables.policy_result, rules.blocking_penalties)
+        return notices.courtesy_notices(tables.spark, tables, clock=clock, days=rules.courtesy_days, policy=policy)
+
+    def _overdue(self, clock: Clock) -> DataFrame:
+        return notices.overdue_notices(
+            self._tables.spark,
+            self._tables,
+            clock=clock,
+            scope=self._scope,
+            max_days=self._rules.overdue_days,
+            no_notice_reasons=self._rules.no_notice_reasons,
+            keep_null_reason=self._rules.keep_null_reason,
+        )
+
     @cached_property
     def _subscribers(self) -> DataFrame:
         return in_file_order(NOTICE_PREFS, notices.notice_prefs(self._tables.spark, self._tables, scope=self._scope))

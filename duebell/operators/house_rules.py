@@ -1,8 +1,7 @@
-"""A lending policy that is worked out from the tables alone, without asking the library's database.
+"""A simple lending policy of our own, for trying out. The library system's rules are in ``rule_matrix``.
 
-It applies the checks that the tables can show: the patron's standing, the copy, and each library's limits,
-which it inherits from the nearest ancestor where it sets none. Rules that depend on patron groups or
-item types need data that the tables lack, so its verdicts can differ from the library system's own.
+It checks the patron's standing, the copy, and each library's penalty thresholds, which a library inherits from the
+nearest ancestor where it sets none. It knows neither patron groups nor item types.
 """
 
 from __future__ import annotations

@@ -5,23 +5,44 @@ Without ``settings``, a job works in a new folder below ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.defaults import SNAPSHOT_CLOCK, STAFF_ADDRESS
 from duebell.exporter import Exporter, ExportFailed, Snapshot
-from duebell.extracts import COURTESY, EXTRACTS, HOLD, NOTICE_PREFS, OVERDUE
+from duebell.extracts import COURTESY, EXTRACTS, HOLD, NOTICE_PREFS, OVERDUE, Extract
 from duebell.operators.holds import ready_holds
 from duebell.operators.joins import lookup
 from duebell.operators.orgs import library_systems
 from duebell.plans.notices import describe_holds
 from duebell.session import fresh_folder, materialize, small_frame
-from duebell.settings import AlertSettings, ExportSettings
+from duebell.settings import AlertSettings, ExportSettings, NoticeRules
 from duebell.sources.archive import SnapshotStore, count_lines
+from duebell.sources.snapshots import Relations, snapshot_relations
 from duebell.sources.tables import Source, open_tables
 
 UNASSIGNED = "unassigned"
+MAIN_COLUMNS = (
+    "patron_barcode",
+    "patron_phone_number",
+    "item_barcode",
+    "title",
+    "pickup_location",
+    "fines_owed",
+    "hold_count",
+    "renewal_remaining",
+)
+SAMPLE_SITE_LIBRARIES = "SOUTH, WEST"
+SAMPLE_SITE_RULES = NoticeRules(
+    courtesy_days=7,
+    overdue_days=60,
+    blocking_penalties=(1, 5, 20),
+    no_notice_reasons=("LOST", "CLAIMSRETURNED", "CLAIMSNEVERCHECKEDOUT"),
+    keep_null_reason=True,
+)
 
 
 def _exporter(spark: SparkSession, source: Source, settings: ExportSettings | None, **overrides) -> Exporter:
@@ -57,6 +78,51 @@ def overdue_notices_export(
     return _exporter(spark, source, settings).run(OVERDUE.kind, clock).rows
 
 
+def site_daily_notices(
+    spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK, settings: ExportSettings | None = None
+) -> DataFrame:
+    """Export courtesy and overdue notices under a site's own rules, and return the loans in both files.
+
+    The default is a sample site with a week's warning, a 60-day overdue window and its own codes and reasons.
+    """
+    exporter = _exporter(spark, source, settings, library_names=SAMPLE_SITE_LIBRARIES, rules=SAMPLE_SITE_RULES)
+    courtesy, overdue = (snapshot.rows for snapshot in exporter.run_all([(COURTESY, clock), (OVERDUE, clock)]))
+
+    def listed(rows: DataFrame, extract: Extract, day: str, *own: str) -> DataFrame:
+        kind = f"'{extract.extract_type}' AS extract_type"
+        return rows.selectExpr("circ_id", kind, "patron_barcode", "item_barcode", "title", f"{day} AS due_day", *own)
+
+    return listed(courtesy, COURTESY, "duedate", "fines_owed", "hold_count", "renewal_remaining").unionByName(
+        listed(overdue, OVERDUE, "overdue_date", "times_renewed", "max_renewal"), allowMissingColumns=True
+    )
+
+
+def export_from_relations(
+    spark: SparkSession,
+    relations: Relations,
+    *,
+    clock: Clock = SNAPSHOT_CLOCK,
+    settings: ExportSettings | None = None,
+    snapshot_dir: str | None = None,
+) -> DataFrame:
+    """Snapshot the library system's normalized relations, run all four exports on that, and return their rows.
+
+    ``relations`` is a database or a folder of stored relations. One that differs from its declared schema fails the
+    job before anything is written. ``source_id`` is the patron's, hold's or loan's id; a column that an export
+    lacks is null.
+    """
+    exporter = _exporter(spark, snapshot_relations(spark, relations, snapshot_dir), settings)
+    exported = [
+        snapshot.rows.select(
+            F.lit(snapshot.extract.extract_type).alias("extract_type"),
+            F.col(snapshot.extract.id_column).alias("source_id"),
+            *(F.col(name) if name in snapshot.extract.columns else F.lit(None).alias(name) for name in MAIN_COLUMNS),
+        )
+        for snapshot in exporter.run_all([(extract, clock) for extract in EXTRACTS.values()])
+    ]
+    return reduce(DataFrame.union, exported)
+
+
 def export_day_schedule(
     spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK, settings: ExportSettings | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs of ``exports`` return, in DuckDB SQL."""
 
-from duebell.plans.common_sql import WITH_COMMON, ready
+from duebell.plans.common_sql import TODAY, WITH_COMMON, day, ready
 from duebell.plans.notices_sql import HOLD_NOTICES_SQL, NOTICE_PREFS_SQL, OVERDUE_NOTICES_SQL
 
 _SUBSCRIBERS_IN_SCOPE = "(SELECT count(*) FROM subscriber WHERE home_ou IN (SELECT id FROM scope))"
@@ -50,3 +50,26 @@ SELECT h.id AS hold_id, system_id,
        coalesce(CAST(system_id AS VARCHAR), 'unassigned') || '_hold_2024-01-15_1100.txt' AS file_name,
        shortname AS pickup_location, patron_barcode
 FROM described_hold h LEFT JOIN member ON member.id = h.pickup_lib WHERE {ready("h")}"""
+
+SITE_DAILY_NOTICES_SQL = f"""{WITH_COMMON}, described AS (
+    SELECT l.*, s.barcode AS patron_barcode, i.barcode AS item_barcode, title, has_title_row, has_marc,
+           {day("due_date")} AS due_day,
+           policy_ok AND excess = 0 AND l.usr NOT IN (SELECT usr FROM standing WHERE code IN (1, 5, 20)) AS passes
+    FROM checked_loan l JOIN subscriber s ON s.id = l.usr JOIN item i ON i.id = l.target_copy
+), this_week AS (
+    SELECT *, if(bool_or(passes AND renewal_remaining > 0) OVER (PARTITION BY target_copy), holds, 0) AS blocking
+    FROM described WHERE due_day BETWEEN DATE '2024-01-15' AND DATE '2024-01-22'
+)
+SELECT id AS circ_id, 'courtesy_notice' AS extract_type, patron_barcode, item_barcode, title, due_day,
+       CAST(excess AS DECIMAL(12, 2)) AS fines_owed, CAST(blocking AS INTEGER) AS hold_count,
+       if(NOT passes OR blocking > 0 OR w.renewal_remaining < 0, 0, w.renewal_remaining) AS renewal_remaining,
+       NULL AS times_renewed, NULL AS max_renewal
+FROM this_week w
+UNION ALL
+SELECT id, 'overdue_notice', patron_barcode, item_barcode, title, due_day, NULL, NULL, NULL,
+       (SELECT CAST(count(*) AS INTEGER) FROM circulation c WHERE c.parent_circ = d.id), renewal_remaining
+FROM described d
+WHERE due_date > TIMESTAMPTZ '2023-11-16 00:00:00+00' AND due_date < {TODAY} AND has_title_row AND has_marc
+  AND coalesce(stop_fines NOT IN ('LOST', 'CLAIMSRETURNED', 'CLAIMSNEVERCHECKEDOUT'), true)
+  AND circ_lib IN (SELECT below.id FROM below JOIN org_unit top ON top.id = below.root
+                   WHERE upper(top.shortname) IN ('SOUTH', 'WEST'))"""

@@ -10,16 +10,30 @@ from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.defaults import SNAPSHOT_CLOCK
+from duebell.functions.times import local_date
 from duebell.operators.catalog import with_copy
 from duebell.operators.fines import with_fines
 from duebell.operators.holds import active_holds, candidate_holds
 from duebell.operators.house_rules import HouseRules
-from duebell.operators.joins import lookup
+from duebell.operators.joins import distinct_keys, likely_among, lookup
 from duebell.operators.loans import open_loan_counts, open_loans
 from duebell.operators.patrons import BLOCKING_PENALTIES, standing_penalties
-from duebell.operators.policy import PERMIT_ARGUMENTS, RENEW_ARGUMENTS, Rule, with_permit_verdict, with_renew_verdict
+from duebell.operators.policy import (
+    PERMIT_ARGUMENTS,
+    RENEW_ARGUMENTS,
+    LendingPolicy,
+    Rule,
+    with_permit_verdict,
+    with_renew_verdict,
+)
+from duebell.operators.rule_matrix import RuleMatrix
+from duebell.plans.notices import courtesy_loans
+from duebell.session import fresh_folder, materialize
+from duebell.settings import NoticeRules
+from duebell.sources.stored import StoredTable
 from duebell.sources.tables import Source, Tables, open_tables
 
+CALLER = ("copy_id", "usr")
 TRIAL_LIMITS = ("0.00", "5.00", "10.00", "25.00", "50.00", "100.00")
 
 
@@ -66,7 +80,30 @@ def custom_hold_permit_rule(
     )
 
 
-def native_policy_evaluation(
+def _all_calls(tables: Tables, clock: Clock) -> tuple[DataFrame, DataFrame]:
+    """Every open loan, and every active hold with each copy that could fill it."""
+    holds = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map)
+    return open_loans(tables.loans).select("circ_id", *RENEW_ARGUMENTS), holds.select("hold_id", *PERMIT_ARGUMENTS)
+
+
+def _both_tests(loans: DataFrame, holds: DataFrame, *verdict: str) -> DataFrame:
+    loans = loans.selectExpr("'renew' AS test_name", "circ_id AS source_id", "circ_lib AS lib", *CALLER, *verdict)
+    return loans.union(holds.selectExpr("'permit'", "hold_id", "pickup_lib", *CALLER, *verdict))
+
+
+def native_policy_evaluation(spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """The verdict of the library system's rule matrices on every open loan, and on every active hold for each copy.
+
+    ``source_id`` is the loan's or hold's id and ``rule_id`` the most specific rule that holds. ``refusal`` is
+    ``no_rule``, ``not_allowed``, ``too_many_items`` or ``owes_too_much``, and null on ``success``.
+    """
+    tables = open_tables(spark, source)
+    matrix, (loans, holds) = RuleMatrix(tables, clock), _all_calls(tables, clock)
+    verdict = "rule_id", "success", "refusal"
+    return _both_tests(matrix.with_verdict(loans, "renew"), matrix.with_verdict(holds, "permit"), *verdict)
+
+
+def house_rules_what_if(
     spark: SparkSession,
     source: Source,
     *,
@@ -74,20 +111,61 @@ def native_policy_evaluation(
     not_renewable: Sequence[str] = (),
     not_holdable: Sequence[str] = (),
 ) -> DataFrame:
-    """Check every open loan, and every active hold with each of its copies, against ``HouseRules``.
+    """What the simple ``HouseRules`` would say to every open loan and active hold, beside the recorded verdict.
 
-    ``source_id`` is the loan's or hold's id, and ``refusals`` lists all reasons against it.
+    ``source_id`` is the loan's or hold's id, and ``refusals`` lists all reasons against it. ``recorded_success``
+    is the verdict that notices now take from the library system's answers.
     """
     tables = open_tables(spark, source)
     rules = HouseRules(tables, clock, not_renewable=not_renewable, not_holdable=not_holdable)
-    loans = rules.with_renew_refusals(open_loans(tables.loans).select("circ_id", *RENEW_ARGUMENTS))
-    holds = rules.with_permit_refusals(candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map))
-    verdict = ["copy_id", "usr", "size(refusals) = 0 AS success", "array_join(refusals, ',') AS refusals"]
-    return loans.selectExpr("'renew' AS test_name", "circ_id AS source_id", "circ_lib AS lib", *verdict).union(
-        holds.selectExpr("'permit'", "hold_id", "pickup_lib", *verdict)
+    recorded, (loans, holds) = LendingPolicy.stored(tables.policy_result), _all_calls(tables, clock)
+    loans = with_renew_verdict(rules.with_renew_refusals(loans), recorded.renew)
+    return _both_tests(
+        loans.withColumnRenamed("policy_ok", "permitted"),
+        with_permit_verdict(rules.with_permit_refusals(holds), recorded.permit),
+        "size(refusals) = 0 AS success",
+        "array_join(refusals, ',') AS refusals",
+        "permitted AS recorded_success",
     )
 
 
+def unanswered_policy_calls(
+    spark: SparkSession,
+    source: Source,
+    *,
+    clock: Clock = SNAPSHOT_CLOCK,
+    rules: NoticeRules = NoticeRules(),
+    work_list_dir: str | None = None,
+) -> DataFrame:
+    """Every policy call that the courtesy export needs, and whether the library system has ``answered`` it.
+
+    Without an answer a notice would say that no renewal is left. Each listed loan needs a renew call. One that may
+    still be renewed, because no answer or other check refuses it, also needs a permit call for each hold that could
+    take its copy. ``loans`` counts the loans that need a call, and ``first_due`` is their earliest due day.
+    The unanswered calls are stored as a work list, which replaces the previous one.
+    """
+    tables = open_tables(spark, source)
+    policy = LendingPolicy.stored(tables.policy_result, rules.blocking_penalties)
+    loans = courtesy_loans(tables, clock, policy, rules.courtesy_days)
+    need = F.count("*").alias("loans"), F.min(local_date("due_date", clock.zone)).alias("first_due")
+    renewals = loans.groupBy(*CALLER, F.col("circ_lib").alias("lib")).agg(*need, F.expr("max(answers) > 0 AS answered"))
+
+    hopeful = loans.where("(policy_ok OR answers = 0) AND excess_fines = 0 AND NOT penalized AND renewal_remaining > 0")
+    copies = distinct_keys(hopeful, "copy_id")
+    holds = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map, copies)
+    permits = distinct_keys(holds, *PERMIT_ARGUMENTS).withColumnRenamed("pickup_lib", "lib")
+    answers = likely_among(tables.policy_result.where("test_name = 'permit'"), copies, "copy_id")
+    answers = distinct_keys(answers, *CALLER, "lib").withColumn("answered", F.lit(True))
+    permits = lookup(lookup(permits, hopeful.groupBy("copy_id").agg(*need), "copy_id"), answers, [*CALLER, "lib"])
+
+    calls = permits.fillna({"answered": False}).selectExpr("'permit' AS test_name", "*")
+    calls = calls.unionByName(renewals.selectExpr("'renew' AS test_name", "*"), allowMissingColumns=True)
+    calls = materialize(calls, "needed-calls")
+    unanswered = calls.where("NOT answered").drop("answered")
+    StoredTable(spark, work_list_dir or fresh_folder(spark, "work-list"), unanswered.schema).replace(unanswered)
+    return calls
+
+
 def fine_limit_what_if(
     spark: SparkSession, source: Source, *, limits: Sequence[str | int | Decimal] = TRIAL_LIMITS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs of ``policies`` return, in DuckDB SQL."""
 
-from duebell.plans.common_sql import TODAY, WITH_COMMON
+from duebell.plans.common_sql import TODAY, WITH_COMMON, day
 
 CUSTOM_RENEWAL_POLICY_SQL = f"""{WITH_COMMON}
 SELECT l.id AS circ_id, CASE WHEN c.id IS NULL THEN 0 WHEN p.id IS NULL THEN 1 ELSE 2 END AS answers,
@@ -13,9 +13,48 @@ SELECT h.copy_id, count(*) AS candidate_holds,
        count(c.id) FILTER (h.pickup_lib = h.request_lib OR h.requestor != h.usr) AS permitted_holds
 FROM candidate h LEFT JOIN item_copy c ON c.id = h.copy_id GROUP BY h.copy_id"""
 
-NATIVE_POLICY_EVALUATION_SQL = f"""{WITH_COMMON}, asked(test_name, source_id, lib, copy_id, usr, requestor) AS (
-    SELECT 'renew', id, circ_lib, target_copy, usr, usr FROM open_loan
-    UNION ALL SELECT 'permit', id, pickup_lib, copy_id, usr, requestor FROM candidate
+NATIVE_POLICY_EVALUATION_SQL = f"""{WITH_COMMON}, asked(test_name, source_id, lib, copy_id, usr, items) AS (
+    SELECT 'renew', id, circ_lib, target_copy, usr, count(*) OVER (PARTITION BY usr) FROM open_loan
+    UNION ALL
+    SELECT 'permit', id, pickup_lib, copy_id, usr, (SELECT count(*) FROM active_hold h WHERE h.usr = c.usr)
+    FROM candidate c
+), member(usr, grp, seen) AS (
+    SELECT usr, grp, [grp] FROM patron_profile
+    UNION ALL
+    SELECT usr, above.id, list_append(seen, above.id)
+    FROM member JOIN patron_group g ON g.id = grp JOIN patron_group above ON above.id = g.parent
+    WHERE NOT list_contains(seen, above.id)
+), deciding AS (
+    SELECT a.test_name, source_id, a.copy_id, r.id AS rule_id, allowed, max_items, max_owed
+    FROM asked a JOIN climb ON climb.id = a.lib
+    JOIN policy_rule r ON r.org_unit = climb.root AND r.test_name = a.test_name AND allowed IS NOT NULL
+    LEFT JOIN member m ON m.usr = a.usr AND m.grp = r.grp LEFT JOIN copy_profile c ON c.copy_id = a.copy_id
+    WHERE (r.grp IS NULL OR m.usr IS NOT NULL) AND (r.item_type IS NULL OR r.item_type = c.item_type)
+    QUALIFY row_number() OVER (PARTITION BY a.test_name, source_id, a.copy_id
+                               ORDER BY distance, len(m.seen) NULLS LAST, r.item_type NULLS LAST, r.id) = 1
+), judged AS (
+    SELECT *, CASE WHEN rule_id IS NULL THEN 'no_rule' WHEN NOT allowed THEN 'not_allowed'
+                   WHEN items > max_items THEN 'too_many_items'
+                   WHEN coalesce(owed, 0) > max_owed THEN 'owes_too_much' END AS refusal
+    FROM asked LEFT JOIN deciding USING (test_name, source_id, copy_id) LEFT JOIN debt USING (usr)
+)
+SELECT test_name, source_id, lib, copy_id, usr, rule_id, refusal IS NULL AS success, refusal FROM judged"""
+
+UNANSWERED_POLICY_CALLS_SQL = f"""{WITH_COMMON},
+needed(test_name, copy_id, usr, lib, request_lib, requestor, id, due) AS (
+    SELECT 'permit', h.copy_id, h.usr, h.pickup_lib, h.request_lib, h.requestor, l.id, l.due_date
+    FROM listed_loan l JOIN candidate h ON h.copy_id = l.target_copy
+    WHERE renewal_remaining > 0 AND excess = 0 AND NOT penalized
+      AND (policy_ok OR l.id NOT IN (SELECT id FROM renew_answer))
+    UNION ALL SELECT 'renew', target_copy, usr, circ_lib, NULL, NULL, id, due_date FROM listed_loan
+)
+SELECT test_name, copy_id, usr, lib, request_lib, requestor, count(DISTINCT id) AS loans,
+       min({day("due")}) AS first_due, count(seq) > 0 AS answered
+FROM needed LEFT JOIN policy_result USING (test_name, copy_id, usr, lib) GROUP BY ALL"""
+
+HOUSE_RULES_WHAT_IF_SQL = f"""{WITH_COMMON}, asked(test_name, source_id, lib, copy_id, usr, requestor, recorded) AS (
+    SELECT 'renew', id, circ_lib, target_copy, usr, usr, policy_ok FROM checked_loan
+    UNION ALL SELECT 'permit', id, pickup_lib, copy_id, usr, requestor, permitted FROM candidate
 ), live AS (
     SELECT * FROM patron WHERE NOT deleted
 ), measure(usr, penalty, amount) AS (
@@ -46,7 +85,8 @@ NATIVE_POLICY_EVALUATION_SQL = f"""{WITH_COMMON}, asked(test_name, source_id, li
     ) AS refusals
     FROM asked a LEFT JOIN exceeded USING (usr, lib) LEFT JOIN live p ON p.id = a.usr
 )
-SELECT test_name, source_id, lib, copy_id, usr, refusals = '' AS success, refusals FROM answered"""
+SELECT test_name, source_id, lib, copy_id, usr, refusals = '' AS success, refusals, recorded AS recorded_success
+FROM answered"""
 
 FINE_LIMIT_WHAT_IF_SQL = f"""{WITH_COMMON}, tried AS (
     SELECT l.circ_lib, usr, owed, coalesce(owed > fine_limit, false) AS at_present,

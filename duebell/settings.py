@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import re
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from duebell import defaults
+from duebell.operators.loans import COURTESY_DAYS, NO_NOTICE_REASONS, OVERDUE_DAYS
+from duebell.operators.patrons import BLOCKING_PENALTIES
 
 # When a successful hold export sends a status mail.
 ALERT_STRATEGIES = ("errors_only", "always", "threshold", "daily_summary")
@@ -29,6 +32,27 @@ class AlertSettings:
             raise ValueError(f"email_strategy must be one of {', '.join(ALERT_STRATEGIES)}")
 
 
+@dataclass(frozen=True)
+class NoticeRules:
+    """Which loans get a site's daily notices, and which penalty codes block their renewal.
+
+    Courtesy notices look ``courtesy_days`` ahead and overdue notices ``overdue_days`` back. An overdue loan gets none
+    if its fines stopped for one of ``no_notice_reasons``, nor, without ``keep_null_reason``, if they still run.
+    """
+
+    courtesy_days: int = COURTESY_DAYS
+    overdue_days: int = OVERDUE_DAYS
+    blocking_penalties: Sequence[int] = BLOCKING_PENALTIES
+    no_notice_reasons: Sequence[str] = NO_NOTICE_REASONS
+    keep_null_reason: bool = False
+
+    def __post_init__(self) -> None:
+        if min(self.courtesy_days, self.overdue_days) < 0:
+            raise ValueError("courtesy_days and overdue_days cannot be negative")
+        if isinstance(self.no_notice_reasons, str):
+            raise ValueError("no_notice_reasons must be a list")
+
+
 @dataclass(frozen=True)
 class ExportSettings:
     """One site's libraries, folders and switches. Bad settings are refused before any job starts.
@@ -47,6 +71,7 @@ class ExportSettings:
     compress: bool = False
     cut_dates: bool = True
     alerts: AlertSettings = field(default_factory=AlertSettings)
+    rules: NoticeRules = field(default_factory=NoticeRules)
 
     def __post_init__(self) -> None:
         required = ("library_names", "prefix", "archive_dir", "delivery_dir", "state_dir")
@@ -64,10 +89,11 @@ class ExportSettings:
 
     @classmethod
     def from_toml(cls, path: str | os.PathLike) -> ExportSettings:
-        """Settings from a TOML file with these field names and an optional ``[alerts]`` table."""
+        """Settings from a TOML file with these field names and optional ``[alerts]`` and ``[rules]`` tables."""
         with open(path, "rb") as file:
             values = tomllib.load(file)
-        return cls(**{**values, "alerts": AlertSettings(**values.get("alerts", {}))})
+        alerts, rules = AlertSettings(**values.pop("alerts", {})), NoticeRules(**values.pop("rules", {}))
+        return cls(**values, alerts=alerts, rules=rules)
 
 
 @dataclass(frozen=True)

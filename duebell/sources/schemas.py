@@ -36,6 +36,12 @@ SCHEMAS = {
         dry_run boolean, started_at timestamp, finished_at timestamp, row_count bigint, error string,
         file_name string, email_strategy string, email_threshold int, summary_hour int,
         success_emails string, error_emails string""",
+    "patron_group": "id bigint, parent bigint, name string",
+    "policy_rule": """
+        id bigint, test_name string, org_unit bigint, grp bigint, item_type string, allowed boolean,
+        max_items int, max_owed decimal(12,2)""",
+    "patron_profile": "usr bigint, grp bigint",
+    "copy_profile": "copy_id bigint, item_type string",
 }
 
 

@@ -207,6 +207,27 @@ def _add_runs(library: Library, draw: _Generator) -> None:
         )
 
 
+def _add_rule_matrices(library: Library, draw: _Generator, units: list, patrons: list, copies: list) -> None:
+    for group, parent in {1: None, 2: 1, 3: 2, 4: 1, 5: 6, 6: 5, 7: 99}.items():
+        library.add("patron_group", id=group, parent=parent, name=f"group {group}")
+    types = None, "", "book", "Book", "dvd"
+    for usr in draw.sample(sorted(set(patrons)), len(set(patrons)) * 4 // 5):
+        library.add("patron_profile", usr=usr, grp=draw.randrange(1, 9))
+    for copy in draw.sample(sorted(set(copies)), len(set(copies)) * 4 // 5):
+        library.add("copy_profile", copy_id=copy, item_type=draw.choice(types))
+    for _ in range(200):
+        library.add(
+            "policy_rule",
+            test_name=draw.one("renew", "renew", "permit", "permit", "RENEW"),
+            org_unit=draw.choice(units),
+            grp=draw.maybe(draw.randrange(1, 9), 0.7),
+            item_type=draw.maybe(draw.choice(types), 0.7),
+            allowed=draw.one(True, True, True, False, None),
+            max_items=draw.one(None, None, 0, 5, 10),
+            max_owed=draw.choice(AMOUNTS),
+        )
+
+
 def awkward_library(seed: int) -> Library:
     """A library of awkward rows, the same for the same seed."""
     library, draw = Library(), _Generator(seed)
@@ -219,4 +240,5 @@ def awkward_library(seed: int) -> Library:
         library.rows[name] += draw.sample(library.rows[name], 60)
     for rows in library.rows.values():
         draw.shuffle(rows)
+    _add_rule_matrices(library, draw, units, patrons, copies)
     return library

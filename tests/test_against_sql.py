@@ -49,6 +49,7 @@ STATEMENTS = {
     exports.hold_notices_export: exports_sql.HOLD_NOTICES_EXPORT_SQL,
     exports.courtesy_notices_export: notices_sql.COURTESY_NOTICES_SQL,
     exports.overdue_notices_export: exports_sql.OVERDUE_NOTICES_EXPORT_SQL,
+    exports.site_daily_notices: exports_sql.SITE_DAILY_NOTICES_SQL,
     exports.export_day_schedule: exports_sql.EXPORT_DAY_SCHEDULE_SQL,
     exports.export_dry_run: exports_sql.EXPORT_DRY_RUN_SQL,
     exports.export_restart_after_failure: exports_sql.EXPORT_RESTART_AFTER_FAILURE_SQL,
@@ -88,6 +89,8 @@ STATEMENTS = {
     policies.custom_renewal_policy: policies_sql.CUSTOM_RENEWAL_POLICY_SQL,
     policies.custom_hold_permit_rule: policies_sql.CUSTOM_HOLD_PERMIT_RULE_SQL,
     policies.native_policy_evaluation: policies_sql.NATIVE_POLICY_EVALUATION_SQL,
+    policies.house_rules_what_if: policies_sql.HOUSE_RULES_WHAT_IF_SQL,
+    policies.unanswered_policy_calls: policies_sql.UNANSWERED_POLICY_CALLS_SQL,
     policies.fine_limit_what_if: policies_sql.FINE_LIMIT_WHAT_IF_SQL,
     policies.penalty_code_what_if: policies_sql.PENALTY_CODE_WHAT_IF_SQL,
     links.snapshot_link_validation: links_sql.SNAPSHOT_LINK_VALIDATION_SQL,
@@ -127,6 +130,7 @@ STEPPED_JOBS = [
     monitoring.export_volume_anomalies,
     patrons.patron_contact_groups,
     renewals.renewal_chains,
+    policies.unanswered_policy_calls,
     links.snapshot_link_validation,
     loans.courtesy_backfill,
     hold_streams.hold_notice_feed,

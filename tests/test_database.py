@@ -5,15 +5,17 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from duebell import Tables
-from duebell.plans import notices, notices_sql
+from duebell import Tables, cli
+from duebell.plans import exports, notices, notices_sql
 from duebell.session import small_frame
+from duebell.settings import ExportSettings
 from duebell.sources.database import Database
-from duebell.sources.relations import FOLDED_TABLES, fold_relations
-from duebell.sources.schemas import SchemaMismatch, check_schema
-from duebell.sources.snapshots import latest_snapshot, load_snapshot, write_snapshot
-from tests.support import assert_same, at, run_sql, tuples
+from duebell.sources.schemas import SchemaMismatch
+from duebell.sources.snapshots import latest_snapshot, load_snapshot
+from tests.library import Library
+from tests.support import assert_same, at, manifest_bytes, run_sql, tuples
 
 
 @pytest.fixture
@@ -45,10 +47,18 @@ def test_connection_settings_stay_out_of_logs():
     assert "sesame" not in repr(Database("jdbc:x://host/db?password=sesame", {"password": "sesame"}))
 
 
-def test_normalized_relations_give_the_same_courtesy_notices(spark, folders, tmp_path):
-    tables = Tables.from_folder(spark, folders["awkward"])
+def test_outlying_and_clustered_ids_leave_no_task_with_most_rows(spark, database):
+    ids = [-(2**63), *range(400), *range(10**12, 10**12 + 4000, 10), 2**63 - 1]
+    small_frame(spark, [(key,) for key in ids], "ID bigint").write.jdbc(database.url, "loans")
+    rows = database.read(spark, "loans", "id bigint")
+    assert tuples(rows) == [(key,) for key in ids]
+    shares = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert len(shares) == 4 and max(shares) <= 300
+
+
+def normalized(tables):
     # A returned loan matters to a notice only by its balance, so here each is a bill without a loan.
-    relations = {
+    return {
         "actor.org_unit": tables.org_unit,
         "permission.grp_penalty_threshold": tables.org_unit.selectExpr("id AS org_unit", "inline(thresholds)"),
         "actor.usr": tables.patron.selectExpr("*", "if(barcode IS NULL, NULL, -id) AS card"),
@@ -69,11 +79,15 @@ def test_normalized_relations_give_the_same_courtesy_notices(spark, folders, tmp
         "policy_result": tables.policy_result,
     }
 
-    def read(relation, schema):
-        check_schema(relation, relations[relation].schema, schema)
-        return relations[relation].select(small_frame(spark, [], schema).columns)
 
-    snapshot = write_snapshot(fold_relations(spark, read), [*FOLDED_TABLES, "policy_result"], tmp_path)
+def test_stored_relations_give_the_same_courtesy_notices(spark, folders, tmp_path, monkeypatch):
+    tables = Tables.from_folder(spark, folders["awkward"])
+    for name, rows in normalized(tables).items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert cli.main(["snapshot", "--relations", str(tmp_path), "--tables", f"{tmp_path}/tables"]) == 0
+    assert cli.main(["run", "notice_prefs", "--tables", f"{tmp_path}/tables"]) == 0
+    snapshot = latest_snapshot(spark, tmp_path / "tables")
     expected = run_sql(folders["awkward"], notices_sql.COURTESY_NOTICES_SQL)
     assert_same(notices.courtesy_notices(spark, snapshot), expected)
     assert tuples(snapshot.item_copy) == tuples(tables.item_copy)
@@ -81,6 +95,32 @@ def test_normalized_relations_give_the_same_courtesy_notices(spark, folders, tmp
     assert tuples(snapshot.record_entry) == tuples(in_either_relation)
 
 
+def test_from_the_database_to_all_four_deliveries(spark, database, tmp_path):
+    library = Library()
+    usr = library.patron(barcode="P")
+    hold, due = library.ready_hold(usr=usr), library.loan(usr=usr)
+    late = library.loan(usr=usr, due_date=at("2024-01-01 12:00"), stop_fines="MAXFINES")
+    library.debt(usr, "12.50")
+    for name, rows in normalized(library.tables(spark)).items():
+        # Derby has no zoned timestamps and no nested types, and folds unquoted names to upper case.
+        flat = [(c, kind) for c, kind in rows.dtypes if "<" not in kind]
+        columns = [(F.unix_micros(c) if kind == "timestamp" else F.col(c)).alias(c.upper()) for c, kind in flat]
+        rows.select(columns).write.jdbc(database.url, name)
+    settings = ExportSettings.under(tmp_path)
+    with pytest.raises(SchemaMismatch, match="should be timestamp"):
+        exports.export_from_relations(spark, Database(database.url), settings=settings, snapshot_dir=tmp_path)
+    assert not list(tmp_path.iterdir())
+
+    rows = exports.export_from_relations(spark, database, settings=settings)
+    assert tuples(rows.select("extract_type", "source_id", "patron_barcode", "fines_owed")) == [
+        ("courtesy_notice", due, "P", Decimal("2.50")),
+        ("hold_notice", hold, "P", None),
+        ("notice_prefs", usr, "P", None),
+        ("overdue_notice", late, "P", None),
+    ]
+    assert [manifest_bytes(path).count(b"\n") for path in tmp_path.glob("delivery/*/*")] == [2] * 4
+
+
 def test_tables_can_come_from_the_catalog(spark, folders):
     stored = Tables.from_folder(spark, folders["sample"])
     for name in ("patron", "usr_setting"):

@@ -11,12 +11,11 @@ from duebell.exporter import Exporter, ExportFailed
 from duebell.extracts import EXTRACTS, HOLD
 from duebell.operators.runs import NEVER
 from duebell.plans import exports, monitoring
-from duebell.settings import AlertSettings, ExportSettings
+from duebell.settings import AlertSettings, ExportSettings, NoticeRules
 from duebell.sources.archive import SnapshotStore
-from tests.library import NORTH, NOW, SYSTEM, WEST, Library
-from tests.support import MANY_PARTITIONS, at, configured, stored_bytes, tuples
+from tests.library import HOLD_HEADER, NORTH, NOW, SYSTEM, WEST, Library
+from tests.support import MANY_PARTITIONS, at, configured, manifest_bytes, stored_bytes, tuples
 
-HOLD_HEADER = "TITLE|HOLD AVAILABLE DATE|ITEM BARCODE|PATRON BARCODE|PICKUP LOCATION|HOLD PICKUP DATE\n"
 UNUSED = "Field not in use. See RENEWAL_REMAINING."
 FILES = {
     "notice_prefs": (
@@ -56,8 +55,7 @@ def test_the_archived_and_delivered_bytes(tables, tmp_path, kind):
     exporter = Exporter(tables, ExportSettings.under(tmp_path))
     snapshot = exporter.run(kind, CLOCK)
     place, content = FILES[kind]
-    (delivered,) = (tmp_path / "delivery" / place).iterdir()
-    assert stored_bytes(snapshot.path) == stored_bytes(delivered) == content.encode()
+    assert stored_bytes(snapshot.path) == manifest_bytes(tmp_path / "delivery" / place) == content.encode()
     assert tuples(exporter.history.read()) == [(EXTRACTS[kind].extract_type, "10,2,3", NOW)]
     logged = exporter.log.read().select("started_at", "row_count", "error", "file_name")
     assert tuples(logged) == [(NOW, content.count("\n") - 1, None, Path(place).name)]
@@ -68,7 +66,7 @@ def test_folders_may_be_on_any_hadoop_file_system(spark, tables, tmp_path):
     exporter = Exporter(tables, ExportSettings.under("viewfs://library/exports"))
     for offset in (-1, 0):
         exporter.run("notice_prefs", CLOCK.at_hour(11, offset))
-    (archived,) = tmp_path.glob("archive/*/*")
+    (archived,) = tmp_path.glob("archive/*/_versions/*")
     assert stored_bytes(archived) == FILES["notice_prefs"][1].encode()
     assert tuples(exporter.history.read()) == [("notice_prefs", "10,2,3", NOW)]
 
@@ -88,6 +86,39 @@ def test_many_parts_give_the_same_bytes_as_one(spark, folders, tmp_path):
     assert stored_bytes(split.path) == stored_bytes(whole.path)
 
 
+def test_after_a_rerun_by_another_process_no_reader_sees_a_line_twice(spark, folders, tables, tmp_path):
+    settings = ExportSettings.under(tmp_path)
+    first = Exporter(tables, settings).run("hold", CLOCK)
+    with configured(spark, MANY_PARTITIONS):
+        rerun = Exporter(Tables.from_folder(spark, folders["awkward"]), settings).run("hold", CLOCK)
+    delivered = tmp_path / "delivery" / "Holds" / rerun.file_name
+    assert manifest_bytes(delivered) == stored_bytes(rerun.path)
+    assert stored_bytes(first.path) == FILES["hold"][1].encode()
+    assert spark.read.text(SnapshotStore(spark, delivered.parent).parts(rerun.file_name)).count() == rerun.row_count + 1
+    for recursive in (False, True):
+        assert spark.read.text(str(delivered), recursiveFileLookup=recursive).isEmpty()
+
+
+def test_a_sites_own_rules_decide_its_daily_notices(spark, tmp_path):
+    library = Library()
+    next_week = library.loan(due_date=at("2024-01-22 23:59"))
+    newly_blocked, newly_free = (library.loan(usr=library.patron(penalties=[{"standing_penalty": n}])) for n in (20, 2))
+    still_fined = library.loan(due_date=at("2023-11-16 00:01"))
+    library.loan(due_date=at("2024-01-23 00:00"))
+    library.loan(due_date=at("2023-11-16 00:00"))
+    library.loan(due_date=at("2024-01-01 00:00"), stop_fines="CLAIMSNEVERCHECKEDOUT")
+    library.loan(due_date=at("2024-01-01 00:00"), circ_lib=WEST)
+    settings = ExportSettings.under(tmp_path, rules=exports.SAMPLE_SITE_RULES)
+    rows = exports.site_daily_notices(spark, library.tables(spark), settings=settings)
+    assert tuples(rows.select("circ_id", "renewal_remaining", "max_renewal")) == [
+        (next_week, 2, None),
+        (newly_blocked, 0, None),
+        (newly_free, 2, None),
+        (still_fined, None, 2),
+    ]
+    assert [manifest_bytes(path).count(b"\n") for path in sorted(tmp_path.glob("delivery/*/*"))] == [2, 4]
+
+
 def test_pruning_deletes_only_what_the_same_run_wrote(tables, tmp_path):
     settings = ExportSettings.under(tmp_path)
     earlier = Exporter(tables, settings).run("hold", CLOCK.at_hour(8))
@@ -99,9 +130,9 @@ def test_pruning_deletes_only_what_the_same_run_wrote(tables, tmp_path):
     kept = [f"consortium_hold_2024-01-15_{hour}00.txt" for hour in (10, 11, 12)]
     assert list(exporter.archive.snapshots()) == [*kept, "consortium_hold_notice_prefs_2024-01-15.txt"]
     assert not (tmp_path / "archive" / "consortium_hold_2024-01-15_0900.txt").exists()
-    assert len(list((tmp_path / "archive" / kept[-1]).iterdir())) == 1
+    assert len(list((tmp_path / "archive" / kept[-1] / "_versions").iterdir())) == 1
     assert stored_bytes(earlier.path) == FILES["hold"][1].encode()
-    assert [path.parents[1].name for path in (tmp_path / "archive").rglob("_RETIRED")] == [earlier.file_name]
+    assert [path.parents[2].name for path in (tmp_path / "archive").rglob("_RETIRED")] == [earlier.file_name]
     assert len(exporter.deliveries(HOLD).snapshots()) == 5
 
 
@@ -129,7 +160,7 @@ def test_a_failed_delivery_is_logged_and_alerted_and_a_new_process_can_restart_i
     restarted = Exporter(tables, settings)
     restarted.run("hold", CLOCK)
     assert len(restarted.archive.snapshots()) == len(restarted.deliveries(HOLD).snapshots()) == 1
-    mails = tuples(restarted.alert_outbox.read().select("status", "recipients", "body"))
+    mails = tuples(restarted.alert_outbox.waiting().select("status", "recipients", "body"))
     assert [mail[:2] for mail in mails] == [("error", "it@x.example"), ("success", "desk@x.example")]
     assert "no route to &lt;vendor&gt;" in mails[0][2]
     reports = monitoring.run_status_reports(spark, Tables(spark, lambda name: restarted.log.read()))
@@ -140,7 +171,7 @@ def test_a_dry_run_writes_only_its_archive_file_and_log_row(tables, tmp_path):
     settings = ExportSettings.under(tmp_path, alerts=AlertSettings("desk@x.example", "it@x.example"))
     Exporter(tables, settings).run("notice_prefs", CLOCK, dry_run=True)
     written = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*"))
-    assert written == ["archive/consortium_notice_prefs_2024-01-15.txt", "state/run_log"]
+    assert written == ["archive/_kept", "archive/consortium_notice_prefs_2024-01-15.txt", "state/run_log"]
 
 
 def test_unknown_libraries_fail_the_run_before_any_file_is_written(tables, tmp_path):
@@ -156,6 +187,8 @@ def test_bad_settings_are_refused():
         ExportSettings.under("root", prefix="../site")
     with pytest.raises(ValueError, match="email_strategy"):
         AlertSettings(email_strategy="sometimes")
+    with pytest.raises(ValueError, match="negative"):
+        NoticeRules(courtesy_days=-1)
 
 
 def test_each_system_gets_its_own_ordered_file(spark, tmp_path):

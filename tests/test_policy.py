@@ -1,5 +1,7 @@
 """Lending rules in their different forms."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from duebell import Tables
 from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.operators.house_rules import HouseRules
 from duebell.operators.policy import RENEW_ARGUMENTS, table_function_rule, table_rule
+from duebell.operators.rule_matrix import RuleMatrix
 from duebell.plans import policies, renewals
 from duebell.plans.notices import courtesy_notices
 from duebell.session import materialize, small_frame
-from tests.library import BRANCH, WEST, Library
+from duebell.sources.stored import StoredTable
+from tests.library import BRANCH, NORTH, SYSTEM, WEST, Library
 from tests.support import tuples
 
 
@@ -75,3 +79,66 @@ def test_blocking_codes_are_a_setting(spark):
     library = Library()
     usr = library.patron(penalties=[{"standing_penalty": code, "stop_date": None} for code in (20, 4, 2, 4)])
     assert tuples(renewals.blocking_penalties(spark, library.tables(spark), codes=[4, 20])) == [(usr, "4,20", None, 0)]
+
+
+def test_the_most_specific_matrix_rule_decides(spark):
+    library = Library()
+    for group, parent in {1: None, 2: 1, 3: 2}.items():
+        library.add("patron_group", id=group, parent=parent, name="group")
+    rules = [
+        (1, NORTH, 3, "dvd", {"allowed": True}),
+        (2, SYSTEM, None, None, {"allowed": True, "max_items": 1, "max_owed": Decimal("5.00")}),
+        (3, SYSTEM, None, "dvd", {"allowed": False}),
+        (4, SYSTEM, 1, None, {"allowed": False}),
+        (5, SYSTEM, 2, None, {"allowed": True}),
+        (6, SYSTEM, 2, None, {"allowed": False}),
+        (7, BRANCH, None, None, {"allowed": None}),
+    ]
+    for rule, unit, group, item_type, outcome in rules:
+        library.add("policy_rule", id=rule, test_name="renew", org_unit=unit, grp=group, item_type=item_type, **outcome)
+    library.add("policy_rule", id=8, test_name="permit", org_unit=BRANCH, allowed=True, max_items=1)
+
+    def loan(group=None, item_type=None, owed="0.00", **row):
+        usr, copy = row.pop("usr", None) or library.patron(), library.copy()
+        library.add("copy_profile", copy_id=copy, item_type=item_type)
+        if group:
+            library.add("patron_profile", usr=usr, grp=group)
+        return library.loan(usr=usr, target_copy=copy, balance_owed=Decimal(owed), **row)
+
+    busy = library.patron()
+    expected = [
+        (loan(owed="5.00"), 2, None),
+        (loan(owed="5.01"), 2, "owes_too_much"),
+        (loan(usr=busy), 2, "too_many_items"),
+        (loan(usr=busy, item_type="dvd"), 3, "not_allowed"),
+        (loan(group=1, item_type="dvd"), 4, "not_allowed"),
+        (loan(group=3, item_type="dvd"), 5, None),
+        (loan(group=3, item_type="dvd", circ_lib=NORTH), 1, None),
+        (loan(group=3, item_type="DVD", circ_lib=NORTH), None, "no_rule"),
+        (library.hold(mapped_to=[library.copy()]), 8, None),
+    ]
+    tables = library.tables(spark)
+    verdicts = policies.native_policy_evaluation(spark, tables)
+    assert tuples(verdicts.select("source_id", "rule_id", "refusal")) == expected
+    notices = courtesy_notices(spark, tables, policy=RuleMatrix(tables, SNAPSHOT_CLOCK).policy())
+    assert tuples(notices.select("circ_id", "renewal_remaining")) == [(n, 0 if no else 2) for n, _, no in expected[:-1]]
+
+
+def test_the_work_list_has_the_calls_that_a_notice_waits_for(spark, tmp_path):
+    library = Library()
+    silent, refused = library.copy(), library.copy()
+    library.loan(target_copy=silent, renew=())
+    library.loan(target_copy=silent)
+    library.loan(target_copy=refused, renew=(None,))
+    library.hold(mapped_to=[silent, refused], permit=())
+    library.hold(mapped_to=[silent], permit=(None,))
+    calls = policies.unanswered_policy_calls(spark, library.tables(spark), work_list_dir=tmp_path)
+    assert tuples(calls.select("test_name", "copy_id", "loans", "answered")) == [
+        ("permit", silent, 2, False),
+        ("permit", silent, 2, True),
+        ("renew", silent, 1, False),
+        ("renew", silent, 1, True),
+        ("renew", refused, 1, True),
+    ]
+    work_list = StoredTable(spark, tmp_path, "test_name string, copy_id bigint")
+    assert tuples(work_list.read()) == [("permit", silent), ("renew", silent)]
