@@ -71,7 +71,12 @@ def exact_duplicate_groups(
     groups = materialize(merge_runs(entries, seen.get["last_run"] or 0, levels_per_exchange), "digest-groups")
     verify_texts(likely_among(texts, groups.where("size > 1"), "text_hash").withColumns(digests))
     return lookup(rows, groups, IDENTITY).selectExpr(
-        "doc_id", "text_hash", "digest", "rank.doc_id AS keep_id", "size AS group_size", "doc_id <=> rank.doc_id AS kept"
+        "doc_id",
+        "text_hash",
+        "digest",
+        "rank.doc_id AS keep_id",
+        "size AS group_size",
+        "doc_id <=> rank.doc_id AS kept",
     )
 
 

@@ -47,7 +47,8 @@ def _source() -> Column:
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = chain(*((F.lit(name), F.lit(float(weight))) for name, weight in weights.items() if name is not None))
-        weight = F.coalesce(F.try_element_at(F.create_map(*named).cast("map<string,double>"), "source.name"), F.lit(0.0))
+        by_name = F.create_map(*named).cast("map<string,double>")
+        weight = F.coalesce(F.try_element_at(by_name, "source.name"), F.lit(0.0))
         return sources.withColumn("weight", F.when(F.col("source.unnamed"), weights.get(None, 0.0)).otherwise(weight))
     ranked = with_row_number(sources.withColumn("corpus", F.lit(0)), ["corpus"], ["source"], "rank")
     weight = F.lit(list(map(float, weights)))[((F.col("rank") - 1) % len(weights)).cast("int")]
@@ -93,9 +94,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     placed = ranged.join(carries, ["source", "range"]).withColumn("position", position)
     budget = "bigint(round(target))"
     taken = f"{budget} DIV source_size * size + least(greatest({budget} % source_size - position, 0), size)"
-    return placed.selectExpr(
-        "doc_id", "text_hash", "source.name AS source", "size", "source_size", "target", f"if(size = 0, 0, {taken}) AS taken"
-    )
+    facts = "doc_id", "text_hash", "source.name AS source", "size", "source_size", "target"
+    return placed.selectExpr(*facts, f"if(size = 0, 0, {taken}) AS taken")
 
 
 def _first_words(text: Column, count: Column) -> Column:
@@ -111,7 +111,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     if there is such a column, set to match. Documents without words are left out.
     """
     plan = plan_mix(docs, recipe).where("taken > 0")
-    plan = plan.groupBy(F.struct("doc_id", "text_hash", "source").alias("key"), "size").agg(F.sum("taken").alias("taken"))
+    plan = plan.groupBy(F.expr("struct(doc_id, text_hash, source) AS key"), "size").agg(F.sum("taken").alias("taken"))
     key = F.struct(doc_id(), text_hash(), F.col("source").cast("string").alias("source"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(plan, "key")
     # Repeated rows share a key, and the first of them stands for all that is taken of them.
@@ -122,4 +122,4 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     cut = F.col("row").withField("text", shortened)
     if kind := dict(docs.dtypes).get("n_chars"):
         cut = cut.withField("n_chars", F.length(shortened).cast(kind))
-    return copies.select(F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row")).alias("row")).select("row.*")
+    return copies.withColumn("row", F.when(F.expr("words < size"), cut).otherwise(F.col("row"))).select("row.*")

@@ -143,7 +143,8 @@ class TokenStore:
         that share an id are ordered by a hash of their texts. The folder must not hold a store yet.
         """
         order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-        texts = docs.select(doc_id(), valid_text().alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+        texts = docs.select(doc_id(), valid_text().alias("text"))
+        texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         write = partial(_write_shard, vocabulary=vocabulary, end_id=end_id, folder_uri=self._records_uri)
         map_batches(texts, write, INDEX).write.parquet(f"{self.folder}/index")
 

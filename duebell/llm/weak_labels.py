@@ -12,7 +12,7 @@ VOTES = (BAD, ABSTAIN, GOOD)
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``priors[class]`` and ``chances[rule, vote, class]``, with the classes bad and good and the votes of ``VOTES``."""
+    """``priors[class]`` and ``chances[rule, vote, class]``, for the classes bad and good and each of ``VOTES``."""
 
     priors: np.ndarray
     chances: np.ndarray

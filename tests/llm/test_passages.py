@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -44,7 +45,7 @@ def test_suffixes_are_ordered_to_the_depth_with_their_common_prefixes(text, dept
     prefixes = [text[start : start + depth] for start in order]
     padded = [prefix.ljust(depth, b"\0") for prefix in prefixes]
     assert sorted(order) == list(range(len(text))) and padded == sorted(padded)
-    assert list(common_prefixes(data, order, depth)[1:]) == [len(commonprefix(two)) for two in zip(prefixes, prefixes[1:])]
+    assert list(common_prefixes(data, order, depth)[1:]) == [len(commonprefix(two)) for two in pairwise(prefixes)]
 
 
 @pytest.mark.parametrize("max_anchor_runs", [4096, 3])

@@ -22,7 +22,8 @@ def store(spark, folder, texts, labels):
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # "grobble" is a made-up insult.
     labelled = [(1000 + n, prose(1000 + n, 40) + " grobble" * (n % 5 == 0)) for n in range(500)]
-    planted = [(50, prose(50, 60) + " grobble"), (51, prose(51, 60)), (52, prose(51, 60)), (53, prose(1, 899)), (54, prose(1, 900))]
+    planted = [(50, prose(50, 60) + " grobble"), (51, prose(51, 60)), (52, prose(51, 60))]
+    planted += [(53, prose(1, 899)), (54, prose(1, 900))]
     store(spark, tmp_path, odd_rows(500) + labelled + planted, [(1000 + n, int(n % 5 == 0)) for n in range(500)])
     docs = read_table(spark, tmp_path, "documents")
     ids, columns = [Counter(row[0] for row in tuples(docs))], docs.dtypes

@@ -23,7 +23,8 @@ def test_accuracies_are_recovered_from_votes_alone():
 
 
 def test_measures_equal_their_statement(spark, tmp_path):
-    texts = [*ODD_TEXTS, "a a a a", "a b c x a b c", "x\n \nx\n \nx \nx\r\nx", "#*$%&|<>!", prose(1, 30_000), prose(2, 30) * 2]
+    texts = [*ODD_TEXTS, "a a a a", "a b c x a b c", "x\n \nx\n \nx \nx\r\nx", "#*$%&|<>!"]
+    texts += [prose(1, 30_000), prose(2, 30) * 2]
     docs = documents(spark, list(enumerate(texts, start=-100))).select("doc_id", "text")
     docs = docs.union(read_table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -33,8 +34,9 @@ def test_measures_equal_their_statement(spark, tmp_path):
 
 def test_verdicts_agree_with_labels_that_were_never_read(spark):
     folder = data_dir("sf0.1")
-    judged = queries.quality_verdicts(spark, folder).join(read_table(spark, folder, "labels").toDF("doc_id", "good", "_"), "doc_id")
-    shares = {(failed, good): kept for failed, good, kept in judged.groupBy("base_failed", "good").agg(F.expr("avg(int(kept))")).collect()}
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality AS good")
+    judged = queries.quality_verdicts(spark, folder).join(labels, "doc_id").groupBy("base_failed", "good")
+    shares = {(failed, good): kept for failed, good, kept in judged.agg(F.expr("avg(int(kept))")).collect()}
     assert shares[False, 1] > 0.98 and shares[False, 0] < 0.1 and shares[True, 0] == shares[True, 1] == 0
 
 

@@ -36,7 +36,8 @@ def model(spark):
 
 
 def test_the_learner_equals_the_published_update_done_one_coordinate_at_a_time():
-    learner, examples, labels = Ftrl(0.5, 1.0, 0.2, 0.1, epochs=1), [[0, 1], [0, 2], [0, 1, 3], [0]] * 5, [1, 0, 1, 0] * 5
+    learner = Ftrl(0.5, 1.0, 0.2, 0.1, epochs=1)
+    examples, labels = [[0, 1], [0, 2], [0, 1, 3], [0]] * 5, [1, 0, 1, 0] * 5
     z, n = [0.0] * 4, [0.0] * 4
     for index in np.random.default_rng(0).permutation(20):
         rate = {i: 1 / ((1.0 + math.sqrt(n[i])) / 0.5 + 0.1) for i in examples[index]}
@@ -79,9 +80,10 @@ def test_without_enough_to_learn_from_nothing_is_dropped(spark, rows, labels):
 
 def test_held_out_accuracy_on_the_sample(spark):
     folder = data_dir("sf0.1")
-    held_out = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    held_out = held_out.join(read_table(spark, folder, "labels"), "doc_id")
     flagged = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.02
+    assert flagged[1] > 0.88 and flagged[0] < 0.01
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
