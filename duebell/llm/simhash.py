@@ -104,7 +104,8 @@ def hamming_links(
     table = (
         lookup(entries, materialize(crowded, "crowded-buckets"), "bucket")
         .groupBy("bucket", F.expr("pmod(xxhash64(fingerprint), coalesce(chunks, 1)) AS chunk"))
-        .agg(F.collect_list("fingerprint").alias("fetched"))
+        # Sorted, because matches are dealt out by a hash of it, which a recomputed task must arrive at again.
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("fetched"))
     )
 
     # Nearness is mutual, so an entry probes only the entries that do not come before it.
