@@ -1,5 +1,5 @@
 """Preparing text for language-model training: filtering, deduplication, mixing, tokenizing and packing.
 
-Operators take a DataFrame with ``doc_id bigint`` and ``text string`` and read no column that they do not
+Document operators take a DataFrame with ``doc_id bigint`` and ``text string`` and read no column that they do not
 name, so further columns may have any name. Nothing else in the library imports this subpackage.
 """

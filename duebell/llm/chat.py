@@ -115,6 +115,7 @@ def format_chats(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFr
     """The rendered parts of every conversation in a log, with one shuffle. Parts join up in order of ``part``.
 
     A conversation without a final message has no part. See ``fold_messages`` for nulls, ties and repeats.
+    Texts of any length are rendered whole, other columns are ignored, and an empty log gives no rows.
     """
     return render_parts(fold_messages(log, turns_per_part))
 

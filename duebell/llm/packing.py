@@ -99,6 +99,7 @@ def pack_documents(
     ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers; offsets in a sequence are gapless from 0.
     Null and empty texts are one piece with just the end id. Null ids are carried along, and a repeated row is
     packed once more. Partitions are sorted first, so a retried task repeats its packing exactly.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(doc_id(), valid_text().alias("text")).sortWithinPartitions("doc_id", "text")
     bins, schema = BestFit(sequence_length, open_bins), to_arrow_schema(StructType.fromDDL(PIECES))

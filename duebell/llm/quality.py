@@ -118,6 +118,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
 
     A text without words, null included, has quality 0 and takes no part in the estimate. Null ids are carried
     along, and repeated rows each count and get the same answer.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     measures = materialize(measure_documents(docs), "quality-measures")
     model = fit_rules(measures.where("n_words > 0"), rules)

@@ -134,6 +134,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the
     smallest id that links lead to, and ``kept`` marks that document. Texts without words, null ones included,
     form a group like any other. A null id comes after all others, and repeated rows get the same answer.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")

@@ -66,6 +66,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, frequent: PreTokenTabl
 
     Null and empty texts have 0 of both. Null and repeated ids are carried along. Pass ``frequent`` to reuse a
     table that ``frequent_lengths`` made for the same vocabulary, and the corpus is read only once.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent or frequent_lengths(docs, vocabulary))
 

@@ -141,6 +141,7 @@ class TokenStore:
 
         Null and empty texts give just the end id. Null ids come last, a repeated row is stored again, and rows
         that share an id are ordered by a hash of their texts. The folder must not hold a store yet.
+        Texts of any length are stored whole, other columns are ignored, and an empty table gives an empty store.
         """
         order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
         texts = docs.select(doc_id(), valid_text().alias("text"))

@@ -165,6 +165,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """``(doc_id, score, predicted)`` for every row, from its whole text; ``predicted`` is 1 from ``threshold`` on.
 
     Null and empty texts get the score of the intercept. Null and repeated ids are carried along.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select(doc_id(), model.column(docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
