@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebell.llm.blocks import Batches, binary_array, blocks, flat_bytes, map_batches, mix, ranges, starts_of
+from duebell.llm.blocks import Batches, blocks, flat_bytes, map_batches, mix, ranges
 from duebell.llm.corpus import doc_id, text_bytes
 from duebell.llm.suffix_array import common_prefixes, suffix_array
 from duebell.operators.joins import lookup
@@ -33,7 +33,7 @@ from duebell.session import materialize
 MIN_LENGTH = 200
 MAX_RUN_WINDOWS = 256
 MAX_ANCHOR_RUNS = 4096
-SCAN_BYTES = 1 << 16
+WINDOWS_PER_SCAN = 1 << 16
 SHARD_BYTES = 1 << 18
 
 RUNS = "key bigint, tag int, start int, windows int, anchor bigint, recurs boolean"
@@ -57,40 +57,28 @@ def _anchor_changes(data: np.ndarray, windows: np.ndarray, length: int) -> tuple
 
 
 def _anchor_runs(batches: Batches, length: int) -> Batches:
-    """Each text's runs. A run ``recurs`` if it has its anchor in several places, and so may repeat itself."""
-    for block in blocks(batches, SCAN_BYTES):
+    for block in blocks(batches):
         data, offsets = flat_bytes(block["text"])
         windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
-        if not len(windows):
-            continue
-        changes, anchors = _anchor_changes(data, windows, length)
-        rows = np.searchsorted(offsets, windows[changes], "right") - 1
-        firsts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])]))
-        sizes, recurs = np.diff(changes[firsts], append=len(windows)), np.diff(firsts, append=len(changes)) > 1
-        # Periodic text has endless runs, which are cut into equal pieces that later merge.
-        pieces = -(-sizes // MAX_RUN_WINDOWS)
-        run, skipped = np.repeat(np.arange(len(firsts)), pieces), ranges(0, pieces) * MAX_RUN_WINDOWS
-        row = rows[firsts[run]]
-        yield pa.record_batch({
-            "key": block["key"].take(row),
-            "tag": block["tag"].take(row),
-            "start": (windows[changes[firsts[run]]] - offsets[row] + skipped).astype(np.int32),
-            "windows": np.minimum(sizes[run] - skipped, MAX_RUN_WINDOWS).astype(np.int32),
-            "anchor": anchors[firsts[run]],
-            "recurs": recurs[run],
-        })
+        if scans := [windows[first : first + WINDOWS_PER_SCAN] for first in range(0, len(windows), WINDOWS_PER_SCAN)]:
+            yield pa.concat_batches([pa.record_batch(_runs(block, data, offsets, scan, length)) for scan in scans])
 
 
 def _cut_segments(batches: Batches, length: int) -> Batches:
-    for block in blocks(batches, SHARD_BYTES):
+    for block in blocks(batches):
         data, offsets = flat_bytes(block["text"])
-        runs = block["runs"].flatten()
+        runs, content = block["runs"].flatten(), data.tobytes()
         row = np.repeat(np.arange(len(block)), block["runs"].value_lengths().to_numpy())
-        sizes = runs.field("windows").to_numpy() + length - 1
-        content = data[ranges(offsets[row] + runs.field("start").to_numpy(), sizes)]
-        columns = {name: block[name].take(row) for name in ("key", "tag")}
-        columns |= {name: runs.field(name) for name in ("start", "anchor", "crowded")}
-        yield pa.record_batch(columns | {"text": binary_array(content, starts_of(sizes)).cast(pa.binary())})
+        starts = offsets[row] + runs.field("start").to_numpy()
+        ends = starts + runs.field("windows").to_numpy() + length - 1
+        yield pa.record_batch({
+            "key": block["key"].take(row),
+            "tag": block["tag"].take(row),
+            "start": runs.field("start"),
+            "anchor": runs.field("anchor"),
+            "crowded": runs.field("crowded"),
+            "text": [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
+        })
 
 
 def _shards(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -187,6 +175,7 @@ def remove_repeated_passages(
     the same document or another; no occurrence is spared. Cuts can fall inside a character, so ``kept`` is
     binary. Null texts are empty. Null ids are carried along, and repeated rows are copies of each other.
     ``max_anchor_runs`` bounds a shard's size and does not affect the result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_length < 1:
         raise ValueError("a passage has at least one byte")
