@@ -62,11 +62,13 @@ def holds_by_copy_map(hold_copy_map: DataFrame) -> DataFrame:
 def candidate_holds(holds: DataFrame, hold_copy_map: DataFrame, copies: DataFrame | None = None) -> DataFrame:
     """Each pair of one of ``holds`` and a copy once, with the routes that give it and the hold's details.
 
-    The pairs are narrowed to ``copies``, if given, and made distinct while they are still just two ids.
+    The pairs are narrowed to ``copies``, or else to the holds, and made distinct while they are still just two ids.
     """
     targeted = holds_by_current_copy(holds).selectExpr("*", "false AS mapped")
     pairs = targeted.union(holds_by_copy_map(hold_copy_map).selectExpr("*", "true"))
-    if copies is not None:
+    if copies is None:
+        pairs = likely_among(pairs, holds, "hold_id")
+    else:
         pairs = lookup(likely_among(pairs, copies, "copy_id"), copies, "copy_id", "left_semi")
     routes = F.expr("bool_or(NOT mapped) AS by_current_copy"), F.expr("bool_or(mapped) AS by_copy_map")
     pairs = pairs.groupBy("hold_id", "copy_id").agg(*routes)

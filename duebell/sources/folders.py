@@ -109,21 +109,21 @@ class Ledger:
 
     def __init__(self, files: Files, folder: str) -> None:
         self._files, self._folder = files, folder
-        self._number, self._state = 0, {}
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"
 
     def read(self) -> tuple[int, dict]:
         """The number of changes so far, and the state after them."""
-        step = 1
-        while self._files.exists(self._path(self._number + step)):
-            step *= 2
-        if step > 1:
-            unsure = range(self._number + step // 2 + 1, self._number + step)
-            last = unsure.start - 1 + bisect_left(unsure, True, key=lambda n: not self._files.exists(self._path(n)))
-            self._number, self._state = last, json.loads(self._files.read(self._path(last)))
-        return self._number, self._state
+
+        def missing(number: int) -> bool:
+            return not self._files.exists(self._path(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
+        return last, json.loads(self._files.read(self._path(last))) if last else {}
 
     def update(self, change: Callable[[dict], dict] = dict) -> int:
         """Store what ``change`` makes of the state, and return the number of that change."""
@@ -246,5 +246,4 @@ class VersionedFolder:
                 self.files.remove_own(f"{self.path}/{MANIFESTS}", with_content=True)
                 self.files.remove_own(f"{self.path}/{VERSIONS}", with_content=False)
                 self.files.remove_own(self.path, with_content=False)
-                self._manifests = Ledger(self.files, f"{self.path}/{MANIFESTS}")
                 self._made_folder, self._commits = False, 0
