@@ -105,3 +105,30 @@ def test_status_reports(spark):
         (3, "dry_run", "00:00:00"),
         (4, "failed", "00:00:00"),
     ]
+
+
+def test_slots_are_missed_from_a_sites_first_run_until_before_now(spark):
+    library = Library()
+    library.run("2024-01-14 19:59")
+    library.run("2024-01-15 08:00", error="")
+    library.run("2024-01-15 08:30", finished_at=None)
+    library.run("2024-01-15 09:00", dry_run=True)
+    library.run("2024-01-15 10:59", finished_at=at("2024-01-15 11:30"))
+    missed = monitoring.missed_export_runs(spark, library.tables(spark)).select("slot", "attempts")
+    assert tuples(missed) == [(at("2024-01-14 20:00"), 0), (at("2024-01-15 08:00"), 2), (at("2024-01-15 09:00"), 0)]
+
+
+def test_an_outage_lasts_until_the_next_real_success(spark):
+    library = Library()
+    for day, row in enumerate([{"error": ""}, {"dry_run": True}, {"finished_at": None}, {}, {"error": "x"}], start=10):
+        library.run(f"2024-01-{day} 08:00", run_id=day, **row)
+    outages = monitoring.export_outages(spark, library.tables(spark)).select("first_run_id", "bad_runs", "recovered_at")
+    assert tuples(outages) == [(10, 2, at("2024-01-13 08:00")), (14, 1, None)]
+
+
+def test_a_count_is_odd_beyond_three_times_the_median_of_the_five_before(spark):
+    library = Library()
+    for hour, row_count in enumerate([30, 0, 30, 900, 30, 90, 91, 30, 29], start=10):
+        library.run(f"2024-01-14 {hour}:00", run_id=hour, row_count=row_count)
+    anomalies = monitoring.export_volume_anomalies(spark, library.tables(spark))
+    assert [row[3:] for row in tuples(anomalies)] == [(91, 30, "high"), (29, 90, "low")]
