@@ -12,6 +12,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,3 +105,14 @@ def pack_documents(
     texts = docs.select(doc_id(), valid_text().alias("text")).sortWithinPartitions("doc_id", "text")
     bins, schema = BestFit(sequence_length, open_bins), to_arrow_schema(StructType.fromDDL(PIECES))
     return map_batches(texts, partial(_pack, vocabulary=vocabulary, end_id=end_id, bins=bins, schema=schema), PIECES)
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """``(sequence_id, length, ids, doc_ids, offsets)``: each sequence's ids, and where each of its pieces begins.
+
+    The offsets let a trainer keep attention from crossing documents. A group has at most one piece per token.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
+    ids = "aggregate(pieces.ids, X'', (joined, piece) -> concat(joined, piece)) AS ids"
+    return sequences.selectExpr("sequence_id", "length", ids, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
