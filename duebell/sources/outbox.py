@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from duebell.operators.joins import likely_among
 from duebell.session import materialize, scratch_tables
 from duebell.sources.folders import Ledger
-from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable
+from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable, newest_row
 
 
 class Outbox:
     """Queues each message, known by its ``key``, once, and keeps it until a hand-off is confirmed.
 
-    Runs and hand-offs are numbered from 1 in the folder, so they may come from separate processes. A hand-off
-    may overlap with runs, but not with another hand-off, and runs that overlap must offer different messages.
+    Runs and hand-offs are numbered from 1 in the folder, so they may come from separate processes. Runs may
+    overlap with each other and with a hand-off, but only one hand-off may be under way.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self.key = list(key)
-        self.queue = StoredTable(spark, f"{path}/queue", f"{schema}, queued_run int")
+        self.queue = StoredTable(spark, f"{path}/queue", f"{schema}, queued_run int", newest_row(*key))
         self.taken = StoredTable(spark, f"{path}/taken", f"{schema}, queued_run int, taken_by int")
         self._runs = Ledger(self.queue.folder.files, f"{path}/_runs")
         self._hand_offs = Ledger(self.queue.folder.files, f"{path}/_hand_offs")

@@ -69,3 +69,11 @@ def test_the_hand_off_drill(spark):
         ("status", 2, "it@x.example", 4, None),
         ("test_sms", 1, "gateway@sms.example", 1, 1),
     ]
+
+
+def test_runs_that_overlap_queue_a_message_once(spark, tmp_path, monkeypatch):
+    ours, theirs = (Outbox(spark, tmp_path, "id bigint", ["id"]) for _ in range(2))
+    append = ours.queue.append
+    monkeypatch.setattr(ours.queue, "append", lambda rows: theirs.offer(spark.range(2)) or append(rows))
+    ours.offer(spark.range(1, 3))
+    assert tuples(ours.waiting().select("id")) == [(0,), (1,), (2,)]
