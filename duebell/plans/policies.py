@@ -119,10 +119,10 @@ def house_rules_what_if(
     tables = open_tables(spark, source)
     rules = HouseRules(tables, clock, not_renewable=not_renewable, not_holdable=not_holdable)
     recorded, (loans, holds) = LendingPolicy.stored(tables.policy_result), _all_calls(tables, clock)
-    loans = with_renew_verdict(rules.with_renew_refusals(loans), recorded.renew)
+    loans = with_renew_verdict(loans, recorded.renew).selectExpr(*loans.columns, "policy_ok AS permitted")
     return _both_tests(
-        loans.withColumnRenamed("policy_ok", "permitted"),
-        with_permit_verdict(rules.with_permit_refusals(holds), recorded.permit),
+        rules.with_renew_refusals(loans),
+        rules.with_permit_refusals(with_permit_verdict(holds, recorded.permit)),
         "size(refusals) = 0 AS success",
         "array_join(refusals, ',') AS refusals",
         "permitted AS recorded_success",

@@ -10,13 +10,13 @@ import gzip
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from duebell.functions.text import DELIMITER, delimited_field
 from duebell.functions.times import local_date
-from duebell.session import materialize, small_frame
+from duebell.session import materialize
 from duebell.sources.folders import Files
 from duebell.sources.schemas import SchemaMismatch
 
@@ -104,8 +104,8 @@ def read_delimited(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stored file as ``(line_no, line)``, counted from 0 for the header by where each line is stored.
 
-    Tasks number the lines of their own file splits. Only one count per split is fetched and put in
-    order, so the lines themselves are never sorted.
+    Tasks number the lines of their own file splits. Only one count per split is put in order, so
+    the lines themselves are never sorted.
     """
     lines = spark.read.text(folder, lineSep="\n").selectExpr(
         "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS serial", "value AS line"
@@ -113,10 +113,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     # Stored, because a second scan might cut the files into other splits.
     lines = materialize(lines, "numbered-lines")
     part_number = F.coalesce(F.regexp_extract("file_name", r"^part-([0-9]+)", 1).try_cast("bigint"), F.lit(-1))
-    splits = lines.groupBy("file_name", "file_block_start").agg(F.min("serial"), F.count("*"))
-    shifts, next_line = [], 0
-    for _, file_name, start, first_serial, count in sorted(splits.select(part_number, "*").collect()):
-        shifts.append((file_name, start, next_line - first_serial))
-        next_line += count
-    by_split = small_frame(spark, shifts, "file_name string, file_block_start bigint, shift bigint")
-    return lines.join(by_split, ["file_name", "file_block_start"]).selectExpr("serial + shift AS line_no", "line")
+    split = ["file_name", "file_block_start"]
+    splits = lines.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
+    lines_before = F.sum("lines").over(Window.orderBy(part_number, *split)) - F.col("lines")
+    shifts = splits.select(*split, (lines_before - F.col("first_serial")).alias("shift"))
+    return lines.join(shifts, split).selectExpr("serial + shift AS line_no", "line")
