@@ -5,12 +5,13 @@ grams in it, so equal windows have equal anchors, and neighbouring windows mostl
 
 1. Each document is described by its *runs* of windows with one anchor. An anchor that occurs once in the corpus
    lies in no repeated window, which rules out most text by hashes alone.
-2. The bytes of the other runs are cut out as *segments*. Equal segments are merged, with their number of copies.
-3. Segments are dealt to shards by anchor. A suffix array of each shard, with the common prefixes of
-   neighbouring suffixes, shows which of their windows are unique after all.
+2. The bytes of the other runs are cut out as *segments* and dealt to shards by anchor. Equal segments are merged,
+   with their number of copies.
+3. A suffix array of each shard, with the common prefixes of neighbouring suffixes, shows which of their windows
+   are unique after all. An anchor that is too common for one shard has its windows spread and counted instead.
 4. Every other window of those runs is repeated, and the bytes that it covers are removed.
 
-Hashes only decide where bytes are compared, so a collision costs time and never changes a verdict.
+Anchors only decide where bytes are compared, so a collision costs time and never changes a verdict.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ WINDOWS_PER_SCAN = 1 << 16
 SHARD_BYTES = 1 << 18
 
 RUNS = "key bigint, tag int, start int, windows int, anchor bigint, recurs boolean"
-SEGMENTS = "key bigint, tag int, start int, anchor bigint, crowded boolean, text binary"
+SEGMENTS = "key bigint, tag int, start int, anchor bigint, text binary"
 EDGES = "key bigint, tag int, edge int"
 RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
 
@@ -56,6 +57,26 @@ def _anchor_changes(data: np.ndarray, windows: np.ndarray, length: int) -> tuple
     return changes, hashes[places[changes]].view(np.int64)
 
 
+def _runs(block: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, windows: np.ndarray, length: int) -> dict:
+    """The runs of some windows of a block. One ``recurs`` if it has its anchor twice, and so may repeat itself."""
+    changes, anchors = _anchor_changes(data[windows[0] : windows[-1] + length], windows - windows[0], length)
+    rows = np.searchsorted(offsets, windows[changes], "right") - 1
+    firsts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])]))
+    sizes, recurs = np.diff(changes[firsts], append=len(windows)), np.diff(firsts, append=len(changes)) > 1
+    # Periodic text has endless runs, which are cut into equal pieces that later merge.
+    pieces = -(-sizes // MAX_RUN_WINDOWS)
+    run, skipped = np.repeat(np.arange(len(firsts)), pieces), ranges(0, pieces) * MAX_RUN_WINDOWS
+    row = rows[firsts[run]]
+    return {
+        "key": block["key"].take(row),
+        "tag": block["tag"].take(row),
+        "start": (windows[changes[firsts[run]]] - offsets[row] + skipped).astype(np.int32),
+        "windows": np.minimum(sizes[run] - skipped, MAX_RUN_WINDOWS).astype(np.int32),
+        "anchor": anchors[firsts[run]],
+        "recurs": recurs[run],
+    }
+
+
 def _anchor_runs(batches: Batches, length: int) -> Batches:
     for block in blocks(batches):
         data, offsets = flat_bytes(block["text"])
@@ -76,7 +97,6 @@ def _cut_segments(batches: Batches, length: int) -> Batches:
             "tag": block["tag"].take(row),
             "start": runs.field("start"),
             "anchor": runs.field("anchor"),
-            "crowded": runs.field("crowded"),
             "text": [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
         })
 
@@ -183,7 +203,7 @@ def remove_repeated_passages(
     def step(rows: DataFrame, function, schema: str) -> DataFrame:
         return map_batches(rows, partial(function, length=min_length), schema)
 
-    # Key and tag are never null and name a text even if ids are null or repeated. They also hold the id, so both
+    # Key and tag are never null and name a text even if ids are null or repeated. They also hold the id, so all
     # later uses of the texts need the same columns and share one shuffle.
     texts = docs.select(doc_id(), text_bytes().alias("text")).selectExpr(
         "coalesce(doc_id, xxhash64(text)) AS key", "if(doc_id IS NULL, 0, hash(text) | 1) AS tag", "text"
@@ -195,12 +215,13 @@ def remove_repeated_passages(
     candidates = candidates.agg(F.expr("collect_set(struct(start, windows, anchor, crowded)) AS runs"))
     candidates = materialize(candidates, "candidate-runs")
 
-    segments = step(texts.join(candidates, ["key", "tag"]), _cut_segments, SEGMENTS)
-    segments = _merge_equal(segments.withColumn("copies", F.lit(1)), "anchor", "crowded", "text")
-    segments = materialize(segments, "segments")
-    sharded = segments.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
-    edges = step(sharded, _unique_by_suffix_array, EDGES)
-    edges = edges.unionByName(_unique_by_counting(segments.where("crowded"), min_length))
+    def segments(which: str) -> DataFrame:
+        chosen = candidates.selectExpr("key", "tag", f"filter(runs, run -> {which}) AS runs").where("size(runs) > 0")
+        return step(texts.join(chosen, ["key", "tag"]), _cut_segments, SEGMENTS).withColumn("copies", F.lit(1))
+
+    sharded = _merge_equal(segments("NOT run.crowded").repartition("anchor"), "anchor", "text")
+    edges = step(sharded.sortWithinPartitions("anchor"), _unique_by_suffix_array, EDGES)
+    edges = edges.unionByName(_unique_by_counting(_merge_equal(segments("run.crowded"), "text"), min_length))
     edges = edges.unionByName(
         candidates.selectExpr("key", "tag", "inline(runs)").selectExpr(
             "key", "tag", "explode(array(start, start + windows)) AS edge"
