@@ -19,7 +19,7 @@ def _smaller_than_successor(data: np.ndarray) -> np.ndarray:
 
 def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """Radix sort from the front: each pass orders the groups that are still tied by their next few bytes."""
-    words = eight_byte_words(data, depth)
+    words = eight_byte_words(data, depth).astype(np.uint64)
     tied, group, compared = np.arange(len(suffixes)), np.zeros(len(suffixes), np.uint64), 0
     while len(tied) and compared < depth:
         step = (64 - int(group[-1]).bit_length()) // 8
@@ -67,13 +67,20 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
+def _leading_zero_bytes(words: np.ndarray) -> np.ndarray:
+    backwards = words.byteswap()
+    return np.bitwise_count(~backwards & (backwards - np.uint64(1))).astype(np.int64) >> 3
+
+
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before it."""
-    words = eight_byte_words(data, depth)
-    shared, pending = np.zeros(len(order), np.int64), np.arange(1, len(order))
+    words = eight_byte_words(data, depth).astype(np.uint64)
+    shared, pending, left, right = np.full(len(order), depth), np.arange(1, len(order)), order[:-1], order[1:]
     for compared in range(0, depth, 8):
-        difference = (words[order[pending - 1] + compared] ^ words[order[pending] + compared]).byteswap()
-        shared[pending] += np.bitwise_count(~difference & (difference - np.uint64(1))) // 8
-        pending = pending[difference == 0]
+        difference = words[compared:].take(left) ^ words[compared:].take(right)
+        shared[pending] = compared + _leading_zero_bytes(difference)
+        equal = np.flatnonzero(difference == 0)
+        pending, left, right = pending[equal], left[equal], right[equal]
+    shared[:1] = 0
     shared[1:] = np.minimum(shared[1:], len(data) - np.maximum(order[:-1], order[1:]))
     return np.minimum(shared, depth)
