@@ -50,6 +50,11 @@ def as_log(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
 
 
+def _part_number(turns_per_part: int) -> Column:
+    """The part that a turn is in. Null turns make the last."""
+    return F.expr(f"coalesce(turn DIV {turns_per_part:d}, {(1 << 63) - 1})")
+
+
 def _in_order(value: str, *order: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, value)))[value]
 
@@ -63,7 +68,7 @@ def fold_messages(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     """
     events = log.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",
-        F.expr(f"coalesce(turn DIV {turns_per_part}, {(1 << 63) - 1}) AS part"),
+        _part_number(turns_per_part).alias("part"),
         "turn",
         "seq",
         "kind",
@@ -135,16 +140,19 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, lambda at: unescape(F.substr(formatted, at.start + 1, at.length))), "")
 
 
-def join_parts(parts: DataFrame, log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """``(conv_id, parts)``: the rows of each conversation of ``log`` as one array, in order of ``part``.
+def format_whole_chats(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """``(conv_id, parts)``: the rendered parts of each conversation as one array, in order.
 
     This is for results that need a conversation as a single value, which limits it to 2 GB. Only conversations
     with several parts are shuffled again.
     """
-    key, part = F.struct("conv_id").alias("key"), F.struct(F.expr(f"turn DIV {turns_per_part}"))
-    several = log.groupBy(key).agg((F.min(part) != F.max(part)).alias("several")).where("several").select("key")
-    several = materialize(several, "long-conversations")
-    rows = parts.select(key, F.struct("part", *parts.drop("conv_id", "part").columns).alias("row"))
-    whole = lookup(rows, several, "key", "left_anti").select("key", F.array("row").alias("parts"))
-    joined = lookup(rows, several, "key", "left_semi").groupBy("key").agg(F.sort_array(F.collect_list("row")))
-    return whole.union(joined).select("key.conv_id", "parts")
+    events = log.select(F.struct("conv_id").alias("key"), "conv_id", "turn", "seq", "kind", "role", "text")
+    number = _part_number(turns_per_part)
+    several = events.groupBy("key").agg((F.min(number) < F.max(number)).alias("several")).where("several")
+    several = materialize(several.select("key"), "long-conversations")
+    short = format_chats(lookup(events, several, "key", "left_anti"), turns_per_part)
+    long = format_chats(lookup(events, several, "key", "left_semi"), turns_per_part)
+    part = F.struct("part", "formatted", "loss_spans")
+    return short.select("conv_id", F.array(part).alias("parts")).union(
+        long.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)))
+    )

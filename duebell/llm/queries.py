@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.llm.chat import as_log, format_chats, join_parts, read_loss_text, read_turns
+from duebell.llm.chat import as_log, format_whole_chats, read_loss_text, read_turns
 from duebell.llm.corpus import read_table
 from duebell.llm.exact_dedup import exact_duplicate_groups
 from duebell.llm.mixing import Recipe, plan_mix
@@ -82,23 +82,19 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_report(turns: DataFrame) -> DataFrame:
     """Format transcripts, and give sizes and digests of the turns and the loss mask as read back from the output."""
-    log = as_log(turns)
-    parts = format_chats(log).withColumn("turns", read_turns(F.col("formatted")))
-    parts = parts.select(
+    read_back = format_whole_chats(as_log(turns)).select(
         "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS transcript"),
-        read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss_text"),
-        F.length("formatted").alias("n_chars"),
+        F.flatten(F.transform("parts.formatted", read_turns)).alias("turns"),
+        F.array_join(F.zip_with("parts.formatted", "parts.loss_spans", read_loss_text), "").alias("loss_text"),
+        F.expr("aggregate(parts.formatted, 0L, (total, part) -> total + length(part)) AS formatted_chars"),
     )
-    return join_parts(parts, log).selectExpr(
+    return read_back.selectExpr(
         "conv_id",
-        "aggregate(parts.n_turns, 0L, (total, n) -> total + n) AS n_turns",
-        "sha2(array_join(parts.transcript, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(parts.loss_text, ''))) AS loss_chars",
-        "sha2(array_join(parts.loss_text, ''), 256) AS loss_sha256",
-        "aggregate(parts.n_chars, 0L, (total, n) -> total + n) AS formatted_chars",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "bigint(length(loss_text)) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "formatted_chars",
     )
 
 
