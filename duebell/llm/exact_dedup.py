@@ -43,7 +43,7 @@ def merge_runs(entries: DataFrame, last_run: int, levels_per_exchange: int = LEV
 
 def verify_texts(texts: DataFrame) -> None:
     """Fail if rows with the same identity differ in ``text``, so that no distinct text is ever dropped."""
-    if texts.groupBy(*IDENTITY).agg((F.min("text") != F.max("text")).alias("differ")).where("differ").count():
+    if texts.select(*IDENTITY, "text").distinct().groupBy(*IDENTITY).count().where("count > 1").count():
         raise DigestCollision("different texts share their length and digests")
 
 
