@@ -78,11 +78,12 @@ def _runs(block: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, windows:
 
 
 def _anchor_runs(batches: Batches, length: int) -> Batches:
-    for block in blocks(batches):
+    """Only a text that is a block of its own takes several scans, so equal texts always get the same runs."""
+    for block in blocks(batches, WINDOWS_PER_SCAN):
         data, offsets = flat_bytes(block["text"])
         windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
-        if scans := [windows[first : first + WINDOWS_PER_SCAN] for first in range(0, len(windows), WINDOWS_PER_SCAN)]:
-            yield pa.concat_batches([pa.record_batch(_runs(block, data, offsets, scan, length)) for scan in scans])
+        for first in range(0, len(windows), WINDOWS_PER_SCAN):
+            yield pa.record_batch(_runs(block, data, offsets, windows[first : first + WINDOWS_PER_SCAN], length))
 
 
 def _cut_segments(batches: Batches, length: int) -> Batches:

@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 
 from duebell.llm import queries
 from duebell.llm.corpus import read_table
-from duebell.llm.passages import remove_repeated_passages
+from duebell.llm.passages import WINDOWS_PER_SCAN, remove_repeated_passages
 from duebell.llm.suffix_array import common_prefixes, suffix_array
+from duebell.session import small_frame
 from tests.llm.corpora import documents, dying_once, in_order, odd_rows, prose
 from tests.support import data_dir, tuples
 
@@ -75,6 +76,12 @@ def test_texts_of_two_letters_and_lost_tasks(spark, length):
     assert removed(dying_once(documents(spark, rows)), length) == in_order(by_counting_windows(rows, length))
 
 
+def test_a_repeated_row_vanishes_even_if_one_copy_lies_where_a_scan_is_full(spark):
+    twin, filler = (1, "t" * 210), (2, "f" * (WINDOWS_PER_SCAN + 199 - 5))
+    docs = small_frame(spark, [filler, twin, twin], "doc_id bigint, text string").coalesce(1)
+    assert [row[3] for row in removed(docs)] == [b""] * 3
+
+
 def test_an_empty_table(spark):
     assert removed(documents(spark, [])) == []
 
