@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
+DOCUMENT_KEY = "doc_id bigint, text_hash bigint"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,9 +35,21 @@ def text_hash() -> Column:
     return F.xxhash64(text_bytes()).alias("text_hash")
 
 
+def row_key(columns: str, *values: Column | str) -> Column:
+    """Some values as one ``key`` that is never null, with the fields that ``columns`` declares.
+
+    Keys made alike have the very same type, so a join on them leaves its rows partitioned for the next step.
+    """
+    return F.struct(*values).cast(f"struct<{columns}>").alias("key")
+
+
+def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    """``(key, row)`` with one whole row of ``docs`` for each key, packed so that no column name can clash."""
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return docs.select(key, F.struct("*").alias("row")).withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``(doc_id, text_hash)`` of ``chosen``."""
-    packed = docs.select(F.struct(doc_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
-    matching = packed.join(chosen.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return matching.withColumn("copy", copy).where("copy = 1").select("row.*")
+    rows = one_row_per_key(docs, row_key(DOCUMENT_KEY, doc_id(), text_hash()))
+    return rows.join(chosen.select(row_key(DOCUMENT_KEY, "doc_id", "text_hash")), "key", "left_semi").select("row.*")

@@ -14,7 +14,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebell.llm.corpus import WORD, doc_id, text_hash, valid_text
+from duebell.llm.corpus import DOCUMENT_KEY, WORD, doc_id, one_row_per_key, row_key, text_hash, valid_text
 from duebell.operators.joins import lookup
 from duebell.operators.ordering import with_row_number
 from duebell.session import materialize
@@ -111,12 +111,11 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     The one document at which a source's budget ends has its last copy cut to the words taken, and ``n_chars``,
     if there is such a column, set to match. Documents without words are left out.
     """
-    plan = plan_mix(docs, recipe).where("taken > 0")
-    plan = plan.groupBy(F.expr("struct(doc_id, text_hash, source) AS key"), "size").agg(F.sum("taken").alias("taken"))
-    key = F.struct(doc_id(), text_hash(), F.col("source").cast("string").alias("source"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(plan, "key")
-    # Repeated rows share a key, and the first of them stands for all that is taken of them.
-    rows = rows.withColumn("twin", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("twin = 1")
+    key = f"{DOCUMENT_KEY}, source string"
+    # Repeated rows share a key, and one of them stands for all that is taken of them.
+    plan = plan_mix(docs, recipe).where("taken > 0").groupBy(row_key(key, "doc_id", "text_hash", "source"), "size")
+    rows = one_row_per_key(docs, row_key(key, doc_id(), text_hash(), "source"))
+    rows = rows.join(plan.agg(F.sum("taken").alias("taken")), "key")
     copies = rows.selectExpr("row", "size", "explode(sequence(taken, 1, -size)) AS words")
 
     shortened = _first_words(F.col("row.text").cast("string"), F.col("words").cast("int"))

@@ -1,5 +1,6 @@
 """The pipeline, stage by stage and as a whole."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ import corpus_pipeline
 from duebell.llm.corpus import read_table
 from duebell.session import materialize, small_frame
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import tuples
+from tests.support import configured, tuples
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -39,6 +40,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == mixed
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.without_copies, corpus_pipeline.mixed])
+def test_joining_decisions_back_shuffles_the_texts_once(spark, stage, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stage(spark, documents(spark, [(1, "one two", None, "a", 7)], SCHEMA), "").explain()
+    above_the_texts = re.split(r"FileScan parquet \[doc_id#\d+L,text#", capsys.readouterr().out)[0]
+    assert above_the_texts.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("texts, pieces", [([], 0), ([(1, "one two"), (2, "one two")], 2)])
 def test_the_whole_run_on_next_to_nothing(spark, tmp_path, texts, pieces):
     store(spark, tmp_path, texts, [])
