@@ -58,27 +58,31 @@ def map_texts(spark: SparkSession, text: Column, function: Callable[[pa.Array],
 
     @F.arrow_udf(result)
     def by_block(texts: pa.Array) -> pa.Array:
-        parts = [texts[start:stop] for start, stop in _cuts(texts, BLOCK_BYTES)] or [texts]
+        parts = [texts[rows] for rows in _cuts(texts, BLOCK_BYTES)] or [texts]
         return pa.concat_arrays([function(part) for part in parts])
 
     # Otherwise a filter on the result is pushed below the call and every text is processed twice.
     return by_block.asNondeterministic()(text)
 
 
-def _cuts(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
-    before = starts_of(pc.binary_length(texts).to_numpy() + ROW_BYTES)
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(before, before[start] + max_bytes, "right")) - 1)
-        yield start, stop
+def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive items whose sizes add up to at most ``limit``; a larger item is a stretch of its own."""
+    before, start = starts_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(before, before[start] + limit, "right")) - 1)
+        yield slice(start, stop)
         start = stop
 
 
+def _cuts(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+    return stretches(pc.binary_length(texts).to_numpy() + ROW_BYTES, max_bytes)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Batches:
     """The same rows in slices with at most ``max_bytes`` of ``text``; a longer text is a slice of its own."""
     for batch in batches:
-        for start, stop in _cuts(batch["text"], max_bytes):
-            yield batch[start:stop]
+        for rows in _cuts(batch["text"], max_bytes):
+            yield batch[rows]
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

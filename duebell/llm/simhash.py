@@ -3,20 +3,24 @@
 Fingerprints that differ in few bits differ in very few within one of their segments. So each segment gets a
 table, every key probes the small Hamming ball around it, and what it fetches is verified on all 64 bits. The
 search is exact. It runs on distinct fingerprints, so a group of copies costs as much as one document.
+
+A table is cut into *shards* by the leading bits of its keys. Fingerprints travel only to the few shards that their
+balls reach into, and the balls are enumerated there, so no single probe or candidate is ever shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebell.llm.blocks import Batches, map_batches, map_texts
+from duebell.llm.blocks import Batches, map_batches, map_texts, ranges, stretches
 from duebell.llm.components import cluster, stars
 from duebell.llm.corpus import doc_id, keep_documents, text_bytes, text_hash
 from duebell.operators.joins import lookup
@@ -27,13 +31,14 @@ SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHINGLES_AT_ONCE = 1 << 15
-# A table entry holds about this many fingerprints at most; a fuller bucket is split into several.
-CHUNK_SIZE = 512
-# Up to this many comparisons, a match is tested before it is shuffled.
-QUICK_COMPARISONS = 4096
+# A shard is planned for at most half this many fingerprints; a crowded one is split into chunks of about this size.
+CHUNK_SIZE = 1 << 15
+PAIRS_AT_ONCE = 1 << 18
 # From this many fingerprints on, the larger balls of two segments cost less than the fuller buckets of three.
 TWO_SEGMENTS_FROM = 1 << 28
 
+Ball = tuple[int, int, list[int]]
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
@@ -60,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select(doc_id(), text_hash(), fingerprint.alias("fingerprint"))
 
 
-def segment_balls(segments: int, max_distance: int) -> list[tuple[int, int, list[int]]]:
+def segment_balls(segments: int, max_distance: int) -> list[Ball]:
     """Each searched segment's lowest bit, its width, and the bit masks of its Hamming ball.
 
     Two fingerprints outside each other's ball in every segment differ in over ``max_distance`` bits.
@@ -75,55 +80,92 @@ def segment_balls(segments: int, max_distance: int) -> list[tuple[int, int, list
     return balls
 
 
-def _verify(batches: Batches, max_distance: int) -> Batches:
-    """Links that connect what is within the distance in each pair of chunks, at most one per fingerprint."""
+def _near_pairs(probing: np.ndarray, stored: np.ndarray, ball: Ball, max_distance: int) -> Iterator[np.ndarray]:
+    """Look up the ball around each probing key among the stored ones, and give the matches within the distance."""
+    low, width, masks = ball
+
+    def by_key(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = values >> low & (1 << width) - 1
+        order = np.argsort(keys)
+        return values[order], keys[order]
+
+    (probing, centres), (stored, keys) = by_key(probing), by_key(stored)
+    for mask in masks:
+        firsts = np.searchsorted(keys, centres ^ mask)
+        matches = np.searchsorted(keys, centres ^ mask, "right") - firsts
+        for some in stretches(matches, PAIRS_AT_ONCE):
+            a, b = np.repeat(probing[some], matches[some]), stored[ranges(firsts[some], matches[some])]
+            near = (a != b) & (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance)
+            yield np.stack([a[near], b[near]])
+
+
+def _spanning_links(pairs: Iterator[np.ndarray]) -> pa.RecordBatch:
+    """Links that connect the same fingerprints as ``pairs``, at most one for each."""
+    held, added = [np.empty((2, 0), np.int64)], 0
+    for some in pairs:
+        held.append(some)
+        if (added := added + some.shape[1]) > PAIRS_AT_ONCE:
+            held, added = [np.stack(stars(*np.hstack(held)))], 0
+    nodes, centres = stars(*np.hstack(held))
+    return pa.record_batch([nodes[nodes != centres], centres[nodes != centres]], ["a", "b"])
+
+
+def _search(batches: Batches, routes: dict[tuple[int, int], Ball], max_distance: int) -> Batches:
     for batch in batches:
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for probing, fetched in zip(batch["probing"], batch["fetched"]):
-            left, right = probing.values.to_numpy(), fetched.values.to_numpy()
-            rows, columns = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
-            near = left[rows], right[columns]
-            near = stars(*near) if len(rows) > len(left) + len(right) else near
-            a.append(near[0])
-            b.append(near[1])
-        nodes, centres = stars(np.concatenate(a), np.concatenate(b))
-        yield pa.record_batch([nodes[nodes != centres], centres[nodes != centres]], ["a", "b"])
+        for segment, flipped, probing, stored in zip(*batch.columns):
+            ball = routes[segment.as_py(), flipped.as_py()]
+            yield _spanning_links(_near_pairs(probing.values.to_numpy(), stored.values.to_numpy(), ball, max_distance))
+
+
+def _routes(balls: list[Ball], shard_bits: int) -> dict[tuple[int, int], Ball]:
+    """The balls divided among shards: for a segment and a change of its leading bits, the masks that make it."""
+    routes: dict[tuple[int, int], Ball] = {}
+    for segment, (low, width, masks) in enumerate(balls):
+        for mask in masks:
+            routes.setdefault((segment, mask >> width - shard_bits), (low, width, []))[2].append(mask)
+    return routes
 
 
 def hamming_links(
-    distinct: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = 3, chunk_size: int = CHUNK_SIZE
+    distinct: DataFrame, max_distance: int = MAX_DISTANCE, segments: int | None = None, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
-    """Links ``(a, b)`` with the same components as all pairs of a distinct ``fingerprint`` within the distance."""
-    balls = segment_balls(segments, max_distance)
-    buckets = (
-        F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << width) - 1) + (segment << 32)
-        for segment, (low, width, _) in enumerate(balls)
-    )
-    entries = distinct.select(F.explode(F.array(*buckets)).alias("bucket"), "fingerprint")
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_size).alias("chunks")).where("chunks > 1")
+    """Links ``(a, b)`` with the same components as all pairs of a distinct ``fingerprint`` within the distance.
+
+    ``segments``, by default chosen by the number of fingerprints, and ``chunk_size`` affect only the cost.
+    """
+    total = distinct.count()
+    balls = segment_balls(segments or (3 if total < TWO_SEGMENTS_FROM else 2), max_distance)
+    shard_bits = min((2 * total // chunk_size).bit_length(), *(width for _, width, _ in balls))
+    leading = (F.shiftrightunsigned("fingerprint", low + width - shard_bits) for low, width, _ in balls)
+    homes = (bits.bitwiseAND((1 << shard_bits) - 1) + (segment << 32) for segment, bits in enumerate(leading))
+    entries = distinct.select(F.explode(F.array(*homes)).alias("shard"), "fingerprint")
+    shards = materialize(entries.groupBy("shard").agg(F.ceil(F.count("*") / chunk_size).alias("chunks")), "shards")
     table = (
-        lookup(entries, materialize(crowded, "crowded-buckets"), "bucket")
-        .groupBy("bucket", F.expr("pmod(xxhash64(fingerprint), coalesce(chunks, 1)) AS chunk"))
-        # Sorted, because matches are dealt out by a hash of it, which a recomputed task must arrive at again.
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("fetched"))
+        lookup(entries, shards.where("chunks > 1"), "shard")
+        .groupBy("shard", F.expr("pmod(xxhash64(fingerprint), coalesce(chunks, 1)) AS chunk"))
+        .agg(F.collect_list("fingerprint").alias("stored"))
     )
 
-    # Nearness is mutual, so an entry probes only the entries that do not come before it.
-    masks = ", ".join(f"array({', '.join(f'{mask}L' for mask in ball)})" for _, _, ball in balls)
-    probes = (
-        table.toDF("home", "home_chunk", "probing")
-        .selectExpr("*", f"explode(array({masks})[int(shiftright(home, 32))]) AS mask")
-        .where("(home ^ mask) >= home")
-        .selectExpr("home ^ mask AS bucket", "if(mask = 0, home_chunk, 0) AS first_chunk", "probing")
+    # Visits are planned on keys alone. Nearness is mutual, so a chunk visits only those that do not come before it.
+    routes = _routes(balls, shard_bits)
+    flips = (", ".join(f"{flipped}L" for of, flipped in routes if of == segment) for segment in range(len(balls)))
+    flips = f"array({', '.join(f'array({some})' for some in flips)})"
+    visits = (
+        shards.selectExpr("shard AS home", "explode(sequence(0L, chunks - 1)) AS home_chunk")
+        .withColumn("segment", F.shiftright("home", 32).cast("int"))
+        .selectExpr("*", f"explode({flips}[segment]) AS flipped")
+        .selectExpr("*", "home ^ flipped AS shard")
+        .where("shard >= home")
+        .join(shards, "shard")
     )
-    any_near = f"exists(probing, a -> exists(fetched, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance}))"
-    matches = (
-        lookup(probes, table, "bucket", "inner")
-        .where(f"chunk >= first_chunk AND (size(probing) * size(fetched) > {QUICK_COMPARISONS} OR {any_near})")
-        .select("probing", "fetched")
-        .repartition(F.xxhash64("probing", "fetched"))
+    # Joined by chunk and never by broadcast, so that the work on a crowded shard is spread over tasks.
+    arrivals = (
+        visits.join(table.toDF("home", "home_chunk", "probing"), ["home", "home_chunk"])
+        .selectExpr("*", "explode(sequence(if(flipped = 0, home_chunk, 0L), chunks - 1)) AS chunk")
+        .join(table.hint("merge"), ["shard", "chunk"])
+        .select("segment", "flipped", "probing", "stored")
     )
-    return map_batches(matches, partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+    return map_batches(arrivals, partial(_search, routes=routes, max_distance=max_distance), "a bigint, b bigint")
 
 
 def near_duplicate_groups(
@@ -138,12 +180,9 @@ def near_duplicate_groups(
     """
     marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    seen = Observation()
-    distinct = marked.groupBy("fingerprint").agg(F.min(rank).alias("first"))
-    distinct = materialize(distinct.observe(seen, F.count("*").alias("fingerprints")), "distinct-fingerprints")
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct-fingerprints")
 
-    segments = 3 if seen.get["fingerprints"] < TWO_SEGMENTS_FROM else 2
-    components = cluster(hamming_links(distinct, max_distance, segments)).toDF("fingerprint", "component")
+    components = cluster(hamming_links(distinct, max_distance)).toDF("fingerprint", "component")
     linked = distinct.join(components, "fingerprint", "left")
     linked = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     keepers = lookup(linked, linked.groupBy("component").agg(F.min("first").alias("keeper")), "component")

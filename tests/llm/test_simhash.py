@@ -88,3 +88,11 @@ def test_split_buckets_and_divided_graphs_lose_no_link(spark, segments, links_pe
     expected = {tuple(sorted(group)) for group in groups_by_all_pairs(values, 4).values() if len(group) > 1}
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert {tuple(nodes) for _, nodes in tuples(members)} == expected
+
+
+def test_a_bucket_of_near_copies_yields_a_few_links_each_instead_of_all_pairs(spark):
+    # Over a million pairs are within the distance, and all of them share the first segment.
+    values = [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(30, 56), n)]
+    links = hamming_links(small_frame(spark, [(value,) for value in values], "fingerprint bigint"))
+    assert links.count() <= 3 * len(values)
+    assert tuples(cluster(links).groupBy("component").count()) == [(0, len(values))]
