@@ -2,56 +2,88 @@
 
 The lengths of frequent pre-tokens are broadcast in a hash table of fixed size. A pre-token that it lacks goes to
 the worker's own cache, and only then to the tokenizer. No pre-token is ever shuffled.
+
+Frequencies come from all documents. Each task keeps a bounded tally of its commonest pre-tokens, and the tallies
+are stored and merged in a tree of tasks that each read a few of them.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from duebell.llm.blocks import Batches, blocks, map_batches, map_texts
 from duebell.llm.corpus import doc_id, text_bytes, valid_text
-from duebell.llm.pretokens import ABSENT, PROBES, PreTokenTable, pack_keys
+from duebell.llm.pretokens import ABSENT, KEY_WORDS, PROBES, PreTokenTable, pack_keys
 from duebell.llm.vocabulary import Vocabulary, worker_encoder
+from duebell.session import materialize
 
 TABLE_ENTRIES = 1 << 17
-SAMPLE_DOCUMENTS = 4096
+TALLIES_PER_MERGE = 32
+TALLY = "pretoken binary, count bigint"
+
+
+def _commonest(counts: Iterable[pa.RecordBatch], entries: int) -> Batches:
+    """The ``entries`` highest totals of a stream of counts. Rare pre-tokens are forgotten when too many are held."""
+
+    def top(held: list[pa.RecordBatch], keep: int) -> list[pa.RecordBatch]:
+        totals = pa.Table.from_batches(held).group_by("pretoken", use_threads=False).aggregate([("count", "sum")])
+        highest = pc.array_sort_indices(totals["count_sum"], "descending")[:keep]
+        return totals.take(highest).rename_columns({"count_sum": "count"}).cast(held[0].schema).to_batches()
+
+    held, rows = [], 0
+    for batch in counts:
+        held.append(batch)
+        if (rows := rows + len(batch)) > 4 * entries:
+            held, rows = top(held, 2 * entries), 2 * entries
+    if held:
+        yield from top(held, entries)
+
+
+def _tally(batches: Batches, vocabulary: Vocabulary, entries: int) -> Batches:
+    """The commonest pre-tokens of a partition among those short enough for the table."""
 
+    def count(block: pa.RecordBatch) -> pa.RecordBatch:
+        pretokens = worker_encoder(vocabulary).split(block["text"])
+        distinct = pretokens.distinct.cast(pa.binary())
+        counted = pa.record_batch({"pretoken": distinct, "count": np.bincount(pretokens.sequence)})
+        return counted.filter(pc.less(pc.binary_length(distinct), 8 * KEY_WORDS))
 
-def _most_frequent(batches: Batches, vocabulary: Vocabulary, entries: int) -> Batches:
-    encoder = worker_encoder(vocabulary)
+    return _commonest(map(count, blocks(batches)), entries)
 
-    def top(counts: list[pa.Table], keep: int) -> pa.Table:
-        totals = pa.concat_tables(counts).group_by("pretoken", use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns({"count_sum": "count"}).sort_by([("count", "descending")])[:keep]
 
-    counts: list[pa.Table] = []
-    for block in blocks(batches):
-        pretokens = encoder.split(block["text"])
-        counted = pa.table({"pretoken": pretokens.distinct, "count": np.bincount(pretokens.sequence)})
-        counts.append(counted.filter(pack_keys(pretokens.distinct)[:, -1] != 0))
-        if sum(map(len, counts)) > 8 * entries:
-            counts = [top(counts, 2 * entries)]
-    if counts:
-        frequent = top(counts, entries)["pretoken"].combine_chunks()
-        yield pa.record_batch({"pretoken": frequent.cast(pa.binary()), "n_tokens": encoder.locate(frequent)[1]})
+def _measure_commonest(tallies: Batches, vocabulary: Vocabulary, entries: int) -> Batches:
+    for batch in _commonest(tallies, entries):
+        _, lengths = worker_encoder(vocabulary).locate(batch["pretoken"])
+        yield pa.record_batch({"pretoken": batch["pretoken"], "n_tokens": lengths})
 
 
 def frequent_lengths(
-    docs: DataFrame, vocabulary: Vocabulary, entries: int = TABLE_ENTRIES, sample_documents: int = SAMPLE_DOCUMENTS
+    docs: DataFrame, vocabulary: Vocabulary, entries: int = TABLE_ENTRIES, tallies_per_merge: int = TALLIES_PER_MERGE
 ) -> PreTokenTable:
-    """The token counts of the ``entries`` pre-tokens that are most frequent in about ``sample_documents`` texts.
+    """The token counts of the ``entries`` pre-tokens that lead the tallies of all whole texts.
 
-    The sample only decides which tier answers for a pre-token, and cannot change a count.
+    Bounded tallies may misjudge a pre-token near the cut. That only decides which tier answers for it.
     """
-    share = min(1.0, sample_documents / max(docs.count(), 1))
-    sample = docs.sample(share, seed=0).select(valid_text().alias("text")).repartition(1)
-    find = partial(_most_frequent, vocabulary=vocabulary, entries=entries)
-    frequent = map_batches(sample, find, "pretoken binary, n_tokens bigint").toArrow()
+    if entries < 1 or tallies_per_merge < 2:
+        raise ValueError("the table needs an entry, and a merge two tallies")
+    texts = docs.select(valid_text().alias("text"))
+    tallies = map_batches(texts, partial(_tally, vocabulary=vocabulary, entries=entries), TALLY)
+    while True:
+        seen = Observation()
+        tallies = materialize(tallies.observe(seen, F.count("*").alias("rows")), "pretoken-tallies")
+        if (merges := math.ceil(seen.get["rows"] / (tallies_per_merge * entries))) <= 1:
+            break
+        tallies = map_batches(tallies.coalesce(merges), partial(_commonest, entries=entries), TALLY)
+    measure = partial(_measure_commonest, vocabulary=vocabulary, entries=entries)
+    frequent = map_batches(tallies.coalesce(1), measure, "pretoken binary, n_tokens bigint").toArrow()
     keys, lengths = pack_keys(frequent["pretoken"].combine_chunks()), frequent["n_tokens"].to_numpy()
     table = PreTokenTable(entries.bit_length())
     # Of keys that ask for one slot at once only the first is stored, so the others try again.
