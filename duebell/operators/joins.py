@@ -16,6 +16,8 @@ from pyspark.sql.types import IntegralType
 # A Bloom filter has at most 2 ** 20 words of 64 bits, however many keys go into it.
 FILTER_WORD_BITS = 20
 FILTER_BITS_PER_KEY = 3
+# With this many keys in it, a filter lets nearly half of all other rows pass.
+FILTER_FULL = 1 << 25
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -55,9 +57,18 @@ def likely_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     The wanted keys are broadcast as a Bloom filter of fixed size. Under 1% of the other rows pass at three
     million keys; with far more the filter only prunes less.
     """
+    return _join_filter(rows, wanted, keys, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Exactly the ``rows`` that ``likely_among`` leaves out."""
+    return _join_filter(rows, wanted, keys, "left_anti")
+
+
+def _join_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
     hashed = f"xxhash64({', '.join(keys)})"
     word = f"shiftrightunsigned({hashed}, {64 - FILTER_WORD_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(FILTER_BITS_PER_KEY))
     bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duebell import Tables
 from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.operators import graphs
-from duebell.operators.joins import likely_among, lookup
+from duebell.operators.joins import likely_among, lookup, surely_not_among
 from duebell.operators.ordering import exact_median, with_preceding, with_running_total
 from duebell.operators.policy import LendingPolicy
 from duebell.plans import holds, holds_sql, monitoring, monitoring_sql, notices, notices_sql, renewals, renewals_sql
@@ -111,6 +111,8 @@ def test_a_bloom_filter_passes_every_wanted_key_and_hardly_another(spark):
     wanted = spark.range(0, 1_000_000, 10).selectExpr("int(id) AS id")
     passed = likely_among(spark.range(1_000_000), wanted, "id")
     assert passed.where("id % 10 = 0").count() == 100_000 and passed.count() < 100_100
+    both = passed.union(surely_not_among(spark.range(1_000_000), wanted, "id"))
+    assert both.count() == both.distinct().count() == 1_000_000
 
 
 def test_courtesy_facts_are_filtered_before_their_shuffle_and_catalogue_joins_are_plain(spark, folders, monkeypatch):
