@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebell.operators.joins import FILTER_FULL, likely_among, surely_not_among
+from duebell.session import materialize
+
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = "doc_id bigint, text_hash bigint"
@@ -49,7 +52,22 @@ def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key, F.struct("*").alias("row")).withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``(doc_id, text_hash)`` of ``chosen``."""
-    rows = one_row_per_key(docs, row_key(DOCUMENT_KEY, doc_id(), text_hash()))
-    return rows.join(chosen.select(row_key(DOCUMENT_KEY, "doc_id", "text_hash")), "key", "left_semi").select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame, max_filter_keys: int = FILTER_FULL) -> DataFrame:
+    """One whole row of ``docs`` for each document that ``verdicts``, ``(doc_id, text_hash, kept)`` per row, keeps.
+
+    Only documents that go or are repeated need a join. A Bloom filter of them lets the others pass unshuffled,
+    unless they are more than ``max_filter_keys``, which affects only the cost.
+    """
+    affected = verdicts.groupBy("doc_id", "text_hash", "kept").count().where("NOT kept OR count > 1")
+    affected = materialize(affected.drop("count"), "affected-documents")
+    dropped = affected.where("NOT kept").select(row_key(DOCUMENT_KEY, "doc_id", "text_hash"))
+
+    def joined(some: DataFrame) -> DataFrame:
+        distinct = one_row_per_key(some, row_key(DOCUMENT_KEY, doc_id(), text_hash()))
+        return distinct.join(dropped, "key", "left_anti").select("row.*")
+
+    if affected.count() > max_filter_keys:
+        return joined(docs)
+    rows = docs.select(doc_id(), text_hash(), F.struct("*").alias("row"))
+    untouched = surely_not_among(rows, affected, "doc_id", "text_hash").select("row.*")
+    return untouched.union(joined(likely_among(rows, affected, "doc_id", "text_hash").select("row.*")))

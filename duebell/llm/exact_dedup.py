@@ -83,4 +83,4 @@ def exact_duplicate_groups(
 
 def drop_exact_duplicates(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
     """Exactly one row for each distinct text, with all its columns."""
-    return keep_documents(docs, exact_duplicate_groups(docs, keep).where("kept"))
+    return keep_documents(docs, exact_duplicate_groups(docs, keep))

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebell.llm.corpus import DOCUMENT_KEY, WORD, doc_id, one_row_per_key, row_key, text_hash, valid_text
-from duebell.operators.joins import lookup
+from duebell.operators.joins import likely_among, lookup
 from duebell.operators.ordering import with_row_number
 from duebell.session import materialize
 
+BUDGET = "bigint(round(target))"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -44,6 +46,11 @@ def _source() -> Column:
     return F.struct(F.isnull("source").alias("unnamed"), F.col("source").cast("string").alias("name")).alias("source")
 
 
+def _with_key(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the hash-random ``key`` that orders a source's documents."""
+    return documents.withColumn("key", F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash"))
+
+
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = chain(*((F.lit(name), F.lit(float(weight))) for name, weight in weights.items() if name is not None))
@@ -82,7 +89,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.expr("ceil(sqrt(count(*))) AS ranges"))
     sources = _with_targets(materialize(_with_weights(sources, recipe.weights), "sources"), recipe)
 
-    ranged = lookup(sized, sources, "source").withColumn("key", F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash"))
+    ranged = _with_key(lookup(sized, sources, "source"), recipe)
     ranged = ranged.withColumn("range", F.expr("shiftright(shiftright(key, 32) * ranges, 32)"))
 
     def before(group: Sequence[str], *order: str) -> Column:
@@ -93,8 +100,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     carries = carries.select("source", "range", before(["source"], "range").alias("carry"))
     position = F.col("carry") + before(["source", "range"], "key", "doc_id", "text_hash", "size")
     placed = ranged.join(carries, ["source", "range"]).withColumn("position", position)
-    budget = "bigint(round(target))"
-    taken = f"{budget} DIV source_size * size + least(greatest({budget} % source_size - position, 0), size)"
+    taken = f"{BUDGET} DIV source_size * size + least(greatest({BUDGET} % source_size - position, 0), size)"
     facts = "doc_id", "text_hash", "source.name AS source", "size", "source_size", "target"
     return placed.selectExpr(*facts, f"if(size = 0, 0, {taken}) AS taken")
 
@@ -105,17 +111,13 @@ def _first_words(text: Column, count: Column) -> Column:
     return F.left(text, F.length(text) - F.length(rest))
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: each row once for every time that it is taken.
-
-    The one document at which a source's budget ends has its last copy cut to the words taken, and ``n_chars``,
-    if there is such a column, set to match. Documents without words are left out.
-    """
+def _copies_as_planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The whole copies and the shortened one that make up what ``plan`` takes of each of ``docs``."""
     key = f"{DOCUMENT_KEY}, source string"
     # Repeated rows share a key, and one of them stands for all that is taken of them.
-    plan = plan_mix(docs, recipe).where("taken > 0").groupBy(row_key(key, "doc_id", "text_hash", "source"), "size")
+    shares = plan.where("taken > 0").groupBy(row_key(key, "doc_id", "text_hash", "source.name"), "size")
     rows = one_row_per_key(docs, row_key(key, doc_id(), text_hash(), "source"))
-    rows = rows.join(plan.agg(F.sum("taken").alias("taken")), "key")
+    rows = rows.join(shares.agg(F.sum("taken").alias("taken")), "key")
     copies = rows.selectExpr("row", "size", "explode(sequence(taken, 1, -size)) AS words")
 
     shortened = _first_words(F.col("row.text").cast("string"), F.col("words").cast("int"))
@@ -123,3 +125,27 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     if kind := dict(docs.dtypes).get("n_chars"):
         cut = cut.withField("n_chars", F.length(shortened).cast(kind))
     return copies.withColumn("row", F.when(F.expr("words < size"), cut).otherwise(F.col("row"))).select("row.*")
+
+
+def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The mix itself, with the columns of ``docs``: each row once for every time that it is taken.
+
+    The one document at which a source's budget ends has its last copy cut to the words taken, and ``n_chars``,
+    if there is such a column, set to match. Documents without words are left out.
+
+    A source's plan comes down to its whole epochs and the key at which the last one is cut. So texts are joined to
+    one row per source, and only those at a cut to their own plan.
+    """
+    plan = plan_mix(docs, recipe).where("size > 0")
+    plan = plan.select("doc_id", "text_hash", _source(), "size", "taken", F.expr(f"{BUDGET} DIV source_size AS epochs"))
+    plan = _with_key(materialize(plan, "mix-plan"), recipe)
+    cuts = plan.where("taken < (epochs + 1) * size").groupBy("source", "epochs").agg(F.min("key").alias("cut"))
+    cuts = materialize(cuts, "cuts")
+
+    rows = docs.where(valid_text().rlike(WORD)).select(doc_id(), text_hash(), _source(), F.struct("*").alias("row"))
+    rows = _with_key(rows, recipe)
+    whole = lookup(rows, cuts, "source", "inner").where("key != cut")
+    whole = whole.selectExpr("row", "explode(array_repeat(0, int(epochs) + int(key < cut)))").select("row.*")
+    at_cut = lookup(plan.drop("epochs"), cuts, "source", "inner").where("key = cut").drop("key")
+    candidates = likely_among(rows, cuts.selectExpr("cut AS key"), "key").select("row.*")
+    return whole.union(_copies_as_planned(candidates, at_cut))

@@ -195,4 +195,4 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group of near duplicates, the one with the smallest id, with all its columns."""
-    return keep_documents(docs, near_duplicate_groups(docs, shingle_words, max_distance).where("kept"))
+    return keep_documents(docs, near_duplicate_groups(docs, shingle_words, max_distance))

@@ -60,6 +60,17 @@ def test_the_mix_has_the_planned_words_and_the_columns_of_its_input(spark):
     assert all(abs(totals[source] - target) <= 0.5 for source, target in targets_by_hand(ROWS).items())
 
 
+@pytest.mark.parametrize("recipe", [Recipe([1], total=0.003), Recipe([3, 0, 1], total=1.7, max_epochs=4, seed=5)])
+def test_every_document_is_mixed_as_planned_even_if_the_cut_falls_among_repeated_rows(spark, recipe):
+    docs = documents(spark, ROWS + [(902, "seven words that are said very often", "echo", 36)] * 4000, SCHEMA)
+    planned, mixed = Counter(), Counter()
+    for row in plan_mix(docs, recipe).collect():
+        planned[row.doc_id, row.source] += row.taken
+    for doc_id, text, source, *_ in mix_documents(docs, recipe).collect():
+        mixed[doc_id, source] += words(text)
+    assert planned[902, "echo"] % (7 * 4000) > 7 and mixed == planned
+
+
 def test_named_weights_a_seed_and_a_total_out_of_reach(spark):
     docs = documents(spark, [(n, "one two", ["a", None, "left out"][n % 3], 7) for n in range(300)], SCHEMA)
     first, second = (plan_mix(docs, Recipe({"a": 3, None: 1}, total=0.2, seed=seed)) for seed in (1, 2))

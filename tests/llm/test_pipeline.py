@@ -40,12 +40,28 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == mixed
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.without_copies, corpus_pipeline.mixed])
-def test_joining_decisions_back_shuffles_the_texts_once(spark, stage, capsys):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        stage(spark, documents(spark, [(1, "one two", None, "a", 7)], SCHEMA), "").explain()
-    above_the_texts = re.split(r"FileScan parquet \[doc_id#\d+L,text#", capsys.readouterr().out)[0]
-    assert above_the_texts.count("Exchange") == 1
+def shuffles_above_texts(plan):
+    """For each scan of the texts in a printed plan, how many shuffles its rows can pass through."""
+    path, counts = {}, []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        path = {above: name for above, name in path.items() if above < depth} | {depth: node}
+        if re.match(r"FileScan parquet \[doc_id#\d+L,text#", node):
+            counts.append(sum(name.startswith("Exchange") for name in path.values()))
+    return counts
+
+
+@pytest.mark.parametrize(
+    "stage, broadcast_limit, shuffles",
+    [(corpus_pipeline.without_copies, "-1", 0), (corpus_pipeline.mixed, "-1", 1), (corpus_pipeline.mixed, "1MB", 0)],
+)
+def test_joining_decisions_back_shuffles_the_texts_once_at_most(spark, stage, broadcast_limit, shuffles, capsys):
+    docs = documents(spark, [(1, "one two", None, "a", 7)], SCHEMA)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        stage(spark, docs, "").explain()
+    # The second scan is for the few rows that pass a Bloom filter.
+    assert shuffles_above_texts(capsys.readouterr().out) == [shuffles, 1]
 
 
 @pytest.mark.parametrize("texts, pieces", [([], 0), ([(1, "one two"), (2, "one two")], 2)])
