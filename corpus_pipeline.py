@@ -54,6 +54,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the last one's result."""
     docs = read_table(spark, sf_dir, "documents")
+    # The stages leave most texts where they are, so a corpus in fewer files than there are cores is spread out first.
+    if len(docs.inputFiles()) < (cores := spark.sparkContext.defaultParallelism):
+        docs = materialize(docs.repartition(cores), "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
