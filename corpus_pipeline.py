@@ -1,44 +1,69 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all
-that the stage before it kept. Its result is stored in the shared folder, so a lost executor repeats no earlier stage.
+that the stage before it kept. Its result is stored in a shared folder, so a lost executor repeats no earlier stage.
+
+In every stage, texts of any length are read whole, a null text counts as empty, and an empty table gives no rows.
+All but packing return the columns that they are given, whatever their names, with their nulls.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebell.llm.corpus import read_table
 from duebell.llm.exact_dedup import drop_exact_duplicates
 from duebell.llm.mixing import mix_documents
-from duebell.llm.queries import RECIPE, packing_report, toxicity_model
+from duebell.llm.packing import assemble_sequences, pack_documents
+from duebell.llm.queries import PACKING_VOCABULARY, RECIPE, packing_report, toxicity_model
 from duebell.llm.simhash import drop_near_duplicates
+from duebell.llm.stages import Stage, file_stamp, run_stages
 from duebell.llm.toxicity import drop_toxic
-from duebell.session import materialize
+from duebell.llm.vocabulary import Vocabulary
+from duebell.session import build_session, fresh_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that a model learned from the corpus's labels does not reject; all rows if it learned nothing."""
+    """The rows that a model learned from the corpus's labels does not reject; all rows if it learned nothing.
+
+    Only the text decides, so repeated rows stay or go together. A score equal to the threshold rejects.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per distinct text, the one with the largest id. Null and empty texts are the same text."""
+    """One row per distinct text, the one with the largest id. Null and empty texts are the same text.
+
+    A null id stays only if its text has no other, and of rows that share the id too, any one stays.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per group of SimHash near duplicates, the one with the smallest id."""
+    """One row per group of SimHash near duplicates, the one with the smallest id.
+
+    Null ids come last, a hash of the text decides between equal ids, and texts without words are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as its source's budget takes it, with one copy per source cut short to meet it exactly."""
+    """Each row as often as its source's budget takes it, with one copy per source cut short to meet it exactly.
+
+    Null is a source of its own, repeated rows are separate documents, and texts without words are left out.
+    """
     return mix_documents(docs, RECIPE)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in a training sequence; a row taken twice is packed twice."""
+    """The place of every piece of every row in a training sequence; a row taken twice is packed twice.
+
+    An empty text is one piece with just the end id, and null ids are carried along.
+    """
     return packing_report(docs)
 
 
@@ -51,12 +76,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
+def _spread(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return docs.repartition(spark.sparkContext.defaultParallelism)
+
+
+def _assembled(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pack_documents(docs, Vocabulary.load(PACKING_VOCABULARY)))
+
+
+def _apply(spark: SparkSession, stages: Sequence[Stage], sf_dir: str, work_dir: str | None) -> DataFrame:
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     # The stages leave most texts where they are, so a corpus in fewer files than there are cores is spread out first.
-    if len(docs.inputFiles()) < (cores := spark.sparkContext.defaultParallelism):
-        docs = materialize(docs.repartition(cores), "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    if len(docs.inputFiles()) < spark.sparkContext.defaultParallelism:
+        stages = [("documents", _spread), *stages]
+    return run_stages(stages, docs, sf_dir, work_dir or fresh_folder(spark, "pipeline"), file_stamp(docs, labels))
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents and return the last one's result.
+
+    Given the ``work_dir`` of an earlier run over the same files, only the stages that it did not finish are run.
+    Changed input files are noticed, but changed code or settings need a new ``work_dir``.
+    """
+    return _apply(spark, STAGES, sf_dir, work_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Like ``run``, but ending in the sequences themselves: ``(sequence_id, length, ids, doc_ids, offsets)``."""
+    return _apply(spark, [*STAGES[:-1], ("sequences", _assembled)], sf_dir, work_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences, and log where each stage's result is stored."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="shared folder for the results; name it again to go on after a stop")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("duebell").setLevel(logging.INFO)
+    training_sequences(build_session(), options.corpus, options.work_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,10 +3,14 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from duebell.llm.corpus import read_table
+from duebell.llm.queries import PACKING_VOCABULARY
+from duebell.llm.vocabulary import Vocabulary
 from duebell.session import materialize, small_frame
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import configured, tuples
@@ -68,3 +72,16 @@ def test_joining_decisions_back_shuffles_the_texts_once_at_most(spark, stage, br
 def test_the_whole_run_on_next_to_nothing(spark, tmp_path, texts, pieces):
     store(spark, tmp_path, texts, [])
     assert corpus_pipeline.run(spark, tmp_path).count() == pieces
+
+
+def test_the_command_stores_the_ids_of_the_mix_and_a_rerun_writes_nothing(spark, tmp_path, monkeypatch):
+    store(spark, tmp_path, [(1, "one two"), (2, "one two")], [])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/work"])
+    written = set(tmp_path.rglob("*"))
+    sequences = corpus_pipeline.training_sequences(spark, tmp_path, f"{tmp_path}/work").collect()
+    assert set(tmp_path.rglob("*")) == written
+    pieces = [piece.tolist() for row in sequences for piece in np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])]
+    tokenizer = Tokenizer.from_buffer(Vocabulary.load(PACKING_VOCABULARY).content)
+    one, two = tokenizer.encode("one two", add_special_tokens=False).ids
+    assert sorted(pieces) == [[one, 0], [one, two, 0]]
