@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebell.llm.blocks import map_texts
@@ -88,20 +88,22 @@ def _measure(text: bytes) -> list[int]:
     return [len(words), stutters, _repeated_words(words), len(lines), len(lines) - len(set(lines)), *by_class]
 
 
+def _measures(spark: SparkSession) -> Column:
+    def of_block(texts: pa.Array) -> pa.Array:
+        values = np.array([_measure(text) for text in texts.to_pylist()], np.int64).reshape(-1, len(MEASURES))
+        return pa.StructArray.from_arrays(list(values.T), MEASURES)
+
+    result = ", ".join(f"{name} bigint" for name in MEASURES)
+    return map_texts(spark, text_bytes(), of_block, result).alias("measures")
+
+
 def measure_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``MEASURES`` of every whole text; all are 0 for a null or empty one.
 
     ``n_stutters`` counts words equal to the word before, ``n_repeat_words`` words within a three-word window that
     occurs twice or more, ``n_lines`` lines with a word, and ``n_dup_lines`` those equal to an earlier line.
     """
-
-    def of_block(texts: pa.Array) -> pa.Array:
-        values = np.array([_measure(text) for text in texts.to_pylist()], np.int64).reshape(-1, len(MEASURES))
-        return pa.StructArray.from_arrays(list(values.T), MEASURES)
-
-    result = ", ".join(f"{name} bigint" for name in MEASURES)
-    measured = docs.select(doc_id(), map_texts(docs.sparkSession, text_bytes(), of_block, result).alias("measures"))
-    return measured.select("doc_id", "measures.*")
+    return docs.select(doc_id(), _measures(docs.sparkSession)).select("doc_id", "measures.*")
 
 
 def fit_rules(measures: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
@@ -113,6 +115,14 @@ def fit_rules(measures: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
     return fit_label_model(seen[:, :-1], seen[:, -1], np.array([rule.belief() for rule in rules]))
 
 
+def _posterior(model: LabelModel, rules: Sequence[Rule]) -> Column:
+    """The probability that a row of measures is that of a good document."""
+    odds = F.lit(model.prior_odds)
+    for rule, evidence in zip(rules, model.evidence, strict=True):
+        odds += F.lit(evidence.tolist())[rule.vote() - BAD]
+    return F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0)
+
+
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, the ``MEASURES``, the posterior ``quality`` and whether it reaches ``threshold``, as ``passed``.
 
@@ -121,9 +131,18 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     measures = materialize(measure_documents(docs), "quality-measures")
-    model = fit_rules(measures.where("n_words > 0"), rules)
-    odds = F.lit(model.prior_odds)
-    for rule, evidence in zip(rules, model.evidence):
-        odds += F.lit(evidence.tolist())[rule.vote() - BAD]
-    quality = F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0)
+    quality = _posterior(fit_rules(measures.where("n_words > 0"), rules), rules)
     return measures.withColumn("quality", quality).withColumn("passed", F.col("quality") >= threshold)
+
+
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5, model: LabelModel | None = None
+) -> DataFrame:
+    """The rows that ``judge_quality`` passes, with all their columns. No text is shuffled.
+
+    The corpus is measured once to fit the rules and once to filter it. Pass a ``model`` that ``fit_rules`` made for
+    the same rules, such as that of an earlier crawl, and it is read only once.
+    """
+    model = model or fit_rules(measure_documents(docs).where("n_words > 0"), rules)
+    measured = docs.select(F.struct("*").alias("row"), _measures(docs.sparkSession)).select("row", "measures.*")
+    return measured.where(_posterior(model, rules) >= threshold).select("row.*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from duebell.llm import queries
 from duebell.llm.corpus import read_table
-from duebell.llm.quality import Rule, judge_quality
+from duebell.llm.quality import Rule, drop_low_quality, fit_rules, judge_quality, measure_documents
 from duebell.llm.queries_sql import QUALITY_MEASURES_SQL
 from duebell.llm.weak_labels import fit_label_model
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, run_sql
@@ -50,3 +50,19 @@ def test_every_row_gets_a_probability(spark, rows):
     judged = tuples(judge_quality(documents(spark, rows)).select("n_words", "quality", "passed"))
     assert len(judged) == len(rows) and all(0 <= quality <= 1 for _, quality, _ in judged)
     assert {row for row in judged if not row[0]} <= {(0, 0.0, False)}
+
+
+@pytest.mark.parametrize("rows", [[*odd_rows(), (99, "$$$ BUY!!! " * 200)], []], ids=["odd", "empty"])
+def test_the_filter_keeps_the_passed_rows_whole_without_a_shuffle(spark, rows, capsys):
+    docs = documents(spark, rows)
+    kept = drop_low_quality(docs)
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert kept.schema == docs.schema and set(tuples(kept)) <= set(tuples(docs))
+    assert tuples(kept.select("doc_id")) == tuples(judge_quality(docs).where("passed").select("doc_id"))
+
+
+def test_rules_fitted_on_one_corpus_filter_another(spark):
+    model = fit_rules(measure_documents(read_table(spark, data_dir("sf0.01"), "documents")))
+    docs = documents(spark, [(1, prose(1, 200)), (2, "$$$ BUY!!! " * 200), (3, None)])
+    assert tuples(drop_low_quality(docs, model=model).select("doc_id")) == [(1,)]
