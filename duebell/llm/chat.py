@@ -59,12 +59,13 @@ def _in_order(value: str, *order: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, value)))[value]
 
 
-def fold_messages(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def fold_messages(log: DataFrame, turns_per_part: int = TURNS_PER_PART, redelivered: bool = False) -> DataFrame:
     """The final messages ``(conv_id, part, turn, number, role, text)``; ``number`` counts those of a turn.
 
     Null texts and roles are empty, and a null ``conv_id`` is a conversation like any other. A null turn or ``seq``
-    comes last. Ties are ordered by kind as listed, role and text. Repeated rows count again, events of unknown kinds
-    are ignored, and events before a turn's first ``message`` make a message of their own.
+    comes last. Ties are ordered by kind as listed, role and text. Events of unknown kinds are ignored, and events
+    before a turn's first ``message`` make a message of their own. Repeated rows count again, unless ``redelivered``
+    says that the log comes from a queue that may deliver an event twice.
     """
     events = log.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",
@@ -73,10 +74,12 @@ def fold_messages(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
         "seq",
         "kind",
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    ).repartition("conv_id", "part")
+    if redelivered:
+        events = events.distinct()
     sequence = F.asc_nulls_last("seq"), F.array_position(F.lit(list(KINDS)), F.col("kind")), "role", "text"
     so_far = Window.partitionBy("conv_id", "part", "turn").orderBy(*sequence).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = events.repartition("conv_id", "part").withColumns({
+    numbered = events.withColumns({
         "event": F.count("*").over(so_far),
         "number": F.count_if(F.col("kind") == "message").over(so_far),
         "draft": F.count_if(F.col("kind") != "delta").over(so_far),
@@ -116,13 +119,13 @@ def render_parts(messages: DataFrame) -> DataFrame:
     )
 
 
-def format_chats(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_chats(log: DataFrame, turns_per_part: int = TURNS_PER_PART, redelivered: bool = False) -> DataFrame:
     """The rendered parts of every conversation in a log, with one shuffle. Parts join up in order of ``part``.
 
     A conversation without a final message has no part. See ``fold_messages`` for nulls, ties and repeats.
     Texts of any length are rendered whole, other columns are ignored, and an empty log gives no rows.
     """
-    return render_parts(fold_messages(log, turns_per_part))
+    return render_parts(fold_messages(log, turns_per_part, redelivered))
 
 
 def read_turns(formatted: Column) -> Column:

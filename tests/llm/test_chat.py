@@ -50,6 +50,26 @@ def test_deltas_edits_and_regenerations_fold_in_sequence_whatever_the_order_of_r
     ]
 
 
+def streamed(draw, role, text):
+    """``(kind, role, text)`` of events that end in one message, after drafts that are replaced or withdrawn."""
+    events = [("message", role, "draft"), ("delta", None, " of another text")]
+    events += draw.choices([("delete", None, None), ("edit", None, "not this"), ("delta", None, "!")], k=2)
+    events.append((draw.choice(["edit", "regenerate"]), None, text[:3]))
+    return events + [("delta", None, text[start : start + 40]) for start in range(3, len(text), 40)]
+
+
+def test_a_streamed_log_with_redeliveries_renders_like_its_transcript_in_one_shuffle(spark, capsys):
+    turns, draw, log = read_table(spark, data_dir("sf0.001"), "conversations"), random.Random(2), []
+    for conv_id, turn, role, text in tuples(turns):
+        events = streamed(draw, role, text or "")
+        log += [(conv_id, turn, seq, *event) for seq, event in enumerate(events, len(log))]
+    log = documents(spark, draw.sample(log, len(log)) + log[::3], LOG)
+    expected, parts = tuples(format_chats(as_log(turns))), format_chats(log, redelivered=True)
+    parts.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert tuples(parts) == expected != tuples(format_chats(log))
+
+
 def test_the_rendered_text_and_its_loss_mask(spark):
     turns = [(1, 0, "user", "é😀"), (1, 1, "assistant", r"\### a </turn>"), (1, 2, "assistant", None)]
     ((_, _, formatted, spans),) = format_chats(as_log(documents(spark, turns, TURNS))).collect()
