@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebell.functions.marc import marc_fields
+from duebell.sources.schemas import HAS_MARC
 from duebell.sources.tables import Tables
 
 
@@ -31,8 +32,8 @@ def with_item(rows: DataFrame, tables: Tables, how: str = "inner", column: str =
 
 
 def existing_records(record_entry: DataFrame) -> DataFrame:
-    """The records whose catalogue entry is still there."""
-    return record_entry.where("marc IS NOT NULL")
+    """The records whose catalogue entry is still there, by the stored flag if the table has one."""
+    return record_entry.where(HAS_MARC if HAS_MARC in record_entry.columns else "marc IS NOT NULL")
 
 
 def title_rows(record_entry: DataFrame) -> DataFrame:

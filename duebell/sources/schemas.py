@@ -44,6 +44,9 @@ SCHEMAS = {
     "copy_profile": "copy_id bigint, item_type string",
 }
 
+# A column that the library's own snapshots add to ``record_entry``, so that testing for the XML need not read it.
+HAS_MARC = "has_marc"
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or holds it with another type."""

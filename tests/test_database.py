@@ -92,7 +92,7 @@ def test_stored_relations_give_the_same_courtesy_notices(spark, folders, tmp_pat
     assert_same(notices.courtesy_notices(spark, snapshot), expected)
     assert tuples(snapshot.item_copy) == tuples(tables.item_copy)
     in_either_relation = tables.record_entry.where("marc IS NOT NULL OR simple_record IS NOT NULL")
-    assert tuples(snapshot.record_entry) == tuples(in_either_relation)
+    assert tuples(snapshot.record_entry) == tuples(in_either_relation.selectExpr("*", "marc IS NOT NULL"))
 
 
 def test_from_the_database_to_all_four_deliveries(spark, database, tmp_path):

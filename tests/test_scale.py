@@ -2,6 +2,7 @@
 
 import random
 import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,8 +19,9 @@ from duebell.operators.ordering import exact_median, with_preceding, with_runnin
 from duebell.operators.policy import LendingPolicy
 from duebell.plans import holds, holds_sql, monitoring, monitoring_sql, notices, notices_sql, renewals, renewals_sql
 from duebell.session import SHARED_MOUNT, materialize, scratch_tables, shared_folder, small_frame
+from duebell.sources.folders import VersionedFolder
 from duebell.sources.schemas import SCHEMAS
-from duebell.sources.snapshots import save_bucketed
+from duebell.sources.snapshots import EXPORT_TABLES, latest_snapshot, save_bucketed, write_snapshot
 from tests.support import MANY_PARTITIONS, assert_same, configured, run_sql, tuples
 
 # Settings under which small tables are planned like huge ones: nothing is broadcast and skew is acted on.
@@ -107,6 +109,20 @@ def test_extracts_push_filters_down_and_read_no_xml_or_python(spark, folders, ca
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", hold_plan + overdue_plan + reasons_plan)
 
 
+def test_overdue_notices_read_no_xml_from_a_snapshot_and_still_work_on_one_without_the_flag(
+    spark, folders, tmp_path, capsys
+):
+    folder = folders["awkward"]
+    with VersionedFolder(spark, tmp_path).publish() as path:
+        shutil.copytree(folder, path)
+    unflagged = latest_snapshot(spark, tmp_path)
+    write_snapshot(unflagged, EXPORT_TABLES, tmp_path)
+    for snapshot, reads_xml in [(unflagged, True), (latest_snapshot(spark, tmp_path), False)]:
+        overdue = notices.overdue_notices(spark, snapshot)
+        assert ("marc:string" in plan_of(overdue, capsys)) == reads_xml
+        assert_same(overdue, run_sql(folder, notices_sql.OVERDUE_NOTICES_SQL))
+
+
 def test_a_bloom_filter_passes_every_wanted_key_and_hardly_another(spark):
     wanted = spark.range(0, 1_000_000, 10).selectExpr("int(id) AS id")
     passed = likely_among(spark.range(1_000_000), wanted, "id")
