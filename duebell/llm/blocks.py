@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import re
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duebell.session import fresh_folder
 from duebell.sources.folders import Files
@@ -24,6 +28,7 @@ ROW_BYTES = 16
 
 Batches = Iterator[pa.RecordBatch]
 
+_WHITE_SPACE = re.compile(rb"\s")
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -52,6 +57,17 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` with such a function. The caller must bound the size of a group."""
+    ship_library(rows.sparkSession)
+    return rows.groupBy(*key).applyInArrow(lambda group: function(group), schema)
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """A Spark schema's types in Arrow."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def map_texts(spark: SparkSession, text: Column, function: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """The column of type ``result`` that ``function`` gives for each block of a non-null ``text``."""
     ship_library(spark)
@@ -99,6 +115,32 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def pack(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The numbers between neighbouring ``cuts`` as byte strings."""
+    return binary_array(numbers.view(np.uint8), cuts * numbers.itemsize).cast(pa.binary())
+
+
+def unpack(packed: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and cuts that ``pack`` was given, if ``kind`` names their type."""
+    data, offsets = flat_bytes(packed.combine_chunks())
+    return data.view(kind), offsets // np.dtype(kind).itemsize
+
+
+def word_stretches(text: bytes, max_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """A text in stretches of about ``max_bytes`` that split no word."""
+    start = 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + max_bytes)
+        end = gap.end() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
+def split_words(text: bytes) -> Iterator[bytes]:
+    """The words of ``text.split()``, without holding those of a long text all at once."""
+    return chain.from_iterable(map(bytes.split, word_stretches(text)))
+
+
 def eight_byte_words(data: np.ndarray, padding: int) -> np.ndarray:
     """The big-endian number that starts at each byte, and at ``padding`` zero bytes after the last."""
     padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
@@ -110,6 +152,13 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    begins = np.ones(len(values), bool)
+    begins[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(begins)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of many ranges, end to end."""
     before = starts_of(lengths)
