@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duebell.llm.chat import as_log, format_whole_chats, read_loss_text, read_turns
 from duebell.llm.corpus import read_table
 from duebell.llm.exact_dedup import exact_duplicate_groups
+from duebell.llm.jaccard import jaccard_groups
 from duebell.llm.mixing import Recipe, plan_mix
 from duebell.llm.packing import pack_documents
 from duebell.llm.passages import remove_repeated_passages
@@ -123,3 +124,8 @@ def token_records(spark: SparkSession, folder: str, out: str | None = None) -> D
     store = TokenStore(spark, out or fresh_folder(spark, "token-records"))
     store.write(read_table(spark, folder, "documents"), Vocabulary.load(RECORD_VOCABULARY))
     return store.read().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its links at a Jaccard similarity of 0.9 on three-word shingles, and the group they make."""
+    return jaccard_groups(read_table(spark, folder, "documents"), shingle_words=3, min_percent=90)

@@ -1,5 +1,7 @@
 """What some functions of ``queries`` return, in DuckDB SQL over ``documents`` and ``conversations``."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 EXACT_DUPLICATES_SQL = """
@@ -41,3 +43,26 @@ WITH turn AS (
 SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(loss_text) AS loss_chars,
        sha256(loss_text) AS loss_sha256
 FROM joined"""
+
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents
+), split AS (
+    SELECT doc_id, {_WORDS} AS words FROM lowered
+), sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[place : place + 2], ' ')
+                                  FOR place IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0]) AS shingles
+    FROM split
+), entry AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), link AS (
+    SELECT a.doc_id, b.doc_id AS partner FROM entry a JOIN entry b USING (shingle) WHERE a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT reach.doc_id, partner FROM reach JOIN link ON link.doc_id = reached
+)
+SELECT doc_id, len(shingles) AS n_shingles,
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM link WHERE link.doc_id = sets.doc_id) AS n_links
+FROM sets"""
