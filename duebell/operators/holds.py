@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.functions.times import instant
-from duebell.operators.joins import likely_among, lookup
+from duebell.operators.joins import likely_among, lookup, narrow
 
 # What a version says about its hold.
 VERSION_STATE = (
@@ -30,10 +30,14 @@ def on_shelf(moment: Column, until: Column | None = None) -> Column:
     return (F.col("shelf_time") <= (moment if until is None else until)) & (F.col("shelf_expire_time") > moment)
 
 
+def awaits_pickup() -> Column:
+    """A copy is set aside, and the hold is neither picked up nor cancelled."""
+    return F.expr("capture_time IS NOT NULL AND fulfillment_time IS NULL AND cancel_time IS NULL")
+
+
 def is_ready(moment: Column, until: Column | None = None) -> Column:
-    """A copy is set aside and on the shelf, and the hold is neither picked up nor cancelled."""
-    awaits_pickup = F.expr("capture_time IS NOT NULL AND fulfillment_time IS NULL AND cancel_time IS NULL")
-    return awaits_pickup & on_shelf(moment, until)
+    """The hold awaits pickup, and its copy is on the shelf."""
+    return awaits_pickup() & on_shelf(moment, until)
 
 
 def ready_holds(holds: DataFrame, clock: Clock) -> DataFrame:
@@ -69,7 +73,7 @@ def candidate_holds(holds: DataFrame, hold_copy_map: DataFrame, copies: DataFram
     if copies is None:
         pairs = likely_among(pairs, holds, "hold_id")
     else:
-        pairs = lookup(likely_among(pairs, copies, "copy_id"), copies, "copy_id", "left_semi")
+        pairs = lookup(narrow(pairs, copies, "copy_id"), copies, "copy_id", "left_semi")
     routes = F.expr("bool_or(NOT mapped) AS by_current_copy"), F.expr("bool_or(mapped) AS by_copy_map")
     pairs = pairs.groupBy("hold_id", "copy_id").agg(*routes)
     return lookup(pairs, holds.select("hold_id", *REQUEST_DETAILS), "hold_id", "inner")

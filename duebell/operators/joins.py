@@ -1,23 +1,34 @@
 """Joins that hold up when one key has a large share of the rows.
 
-No table gets a broadcast hint. Spark broadcasts a side only if its size is under the session's
-threshold, and otherwise shuffles both.
+Only Bloom filters, whose size is fixed, get a broadcast hint. Spark broadcasts a table only if its size is under the
+session's threshold, and otherwise shuffles both sides.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-# A Bloom filter has at most 2 ** 20 words of 64 bits, however many keys go into it.
+from duebell.session import materialize
+
+# A Bloom filter has at most 2 ** 20 words of 64 bits, however many keys go into it, unless the session sets a size.
 FILTER_WORD_BITS = 20
+FILTER_SIZE_SETTING = "spark.duebell.filterWordBits"
 FILTER_BITS_PER_KEY = 3
 # With this many keys in it, a filter lets nearly half of all other rows pass.
 FILTER_FULL = 1 << 25
+# A partitioned filter plans this many keys for each word, at which about 4% of other rows pass.
+KEYS_PER_WORD = 8
+MAX_FILTERS = 64
+# Up to this many keys are written into a scan's own condition.
+MAX_LISTED_KEYS = 128
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -65,10 +76,42 @@ def surely_not_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFram
     return _join_filter(rows, wanted, keys, "left_anti")
 
 
+def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like ``likely_among`` for an integer ``key``, but it still prunes when one filter would be full.
+
+    The wanted keys are cut into up to ``MAX_FILTERS`` ranges that each get a filter, and a task loads only the one that
+    it applies. Each range is a scan with its bounds pushed down, so a table in order of the key is read once in all.
+    """
+    capacity, keys = KEYS_PER_WORD << _word_bits(rows), distinct_keys(wanted, key)
+    # Distinct keys take at least a byte each, so Spark's estimate spares a small table the count.
+    if wanted.select(key)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= capacity:
+        return likely_among(rows, wanted, key)
+    filters = min(math.ceil(wanted.agg(F.approx_count_distinct(key)).first()[0] / capacity), MAX_FILTERS)
+    if filters < 2:
+        return likely_among(rows, wanted, key)
+    keys, column = materialize(keys.orderBy(key), "wanted-keys"), F.col(key)
+    cuts = sorted(set(keys.agg(F.percentile_approx(key, [n / filters for n in range(1, filters)])).first()[0]))
+    ranges = [column < cuts[0], *((column >= low) & (column < high) for low, high in pairwise(cuts)), column >= cuts[-1]]
+    return reduce(DataFrame.union, (likely_among(rows.where(part), keys.where(part), key) for part in ranges))
+
+
+def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``narrow`` for a table stored in order of its ``key``, of which a handful of keys need only their own pages."""
+    few = distinct_keys(wanted, key).dropna().take(MAX_LISTED_KEYS + 1)
+    if len(few) > MAX_LISTED_KEYS:
+        return narrow(rows, wanted, key)
+    # Parquet would test a long IN list only by its lowest and highest value.
+    return rows.where(" OR ".join(f"{key} = {value}L" for (value,) in few) or "false")
+
+
+def _word_bits(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(FILTER_SIZE_SETTING, str(FILTER_WORD_BITS)))
+
+
 def _join_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
     hashed = f"xxhash64({', '.join(keys)})"
-    word = f"shiftrightunsigned({hashed}, {64 - FILTER_WORD_BITS})"
+    word = f"shiftrightunsigned({hashed}, {64 - _word_bits(rows)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(FILTER_BITS_PER_KEY))
     bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from duebell.sources.folders import Files
 
+TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 # Results never depend on these; they only make the jobs faster, quieter or tidier.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -27,6 +28,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    TIMESTAMP_TYPE: "TIMESTAMP_MICROS",
 }
 SHARED_MOUNT = "spark.duebell.sharedMount"
 
@@ -75,6 +77,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Store ``rows`` at a new path such that readers can skip files, row groups and pages by time."""
+    with microsecond_timestamps(rows.sparkSession):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+
+
+@contextmanager
+def microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet timestamps with statistics in this block. Spark's default type has none, and no write option."""
+    before = spark.conf.get(TIMESTAMP_TYPE)
+    spark.conf.set(TIMESTAMP_TYPE, SESSION_DEFAULTS[TIMESTAMP_TYPE])
+    try:
+        yield
+    finally:
+        spark.conf.set(TIMESTAMP_TYPE, before)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
@@ -82,7 +101,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     can decide on a broadcast before it shuffles the other side of a join.
     """
     path = fresh_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     if (scratch := _scratch.get()) is not None:
         scratch.append((Files(rows.sparkSession, path), path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from duebell.session import small_frame
+from duebell.session import small_frame, write_parquet
 from duebell.sources.folders import Version, VersionedFolder
 
 
@@ -37,7 +37,7 @@ class DailyTable:
         # Rebalancing gives each day few files, and splits a day that is too large for one task.
         rows = rows.select(*StructType.fromDDL(self._schema).names).hint("rebalance", self._day_column)
         with self.folder.publish(f"{first}_{last}", replacing=[]) as path:
-            rows.write.partitionBy(self._day_column).parquet(path)
+            write_parquet(rows, path, [self._day_column])
         self.folder.retire([version for version, days in self._days_by_version().items() if not days])
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebell.session import arrow_table, small_frame
+from duebell.session import arrow_table, small_frame, write_parquet
 from duebell.sources.folders import VERSIONS, Version, VersionedFolder
 
 VERSIONS_BEFORE_COMPACTION = 24
@@ -33,7 +33,7 @@ class StoredTable:
 
     An upsert thus writes only the rows that changed. ``merge`` sees a further column ``version`` that
     sorts by age. Without it, the table is the plain union of what was appended. Any number of
-    jobs may append at once, but only one at a time may replace the whole table.
+    jobs may append at once, but only one at a time may replace the whole table. Each file is in the order ``sort_by``.
     """
 
     def __init__(
@@ -43,9 +43,10 @@ class StoredTable:
         schema: str | StructType,
         merge: Merge | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self._partition_by = partition_by
+        self._partition_by, self._sort_by = partition_by, sort_by
         self.folder = VersionedFolder(spark, path)
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = schema.names
@@ -68,11 +69,12 @@ class StoredTable:
     def replace(self, rows: DataFrame, label: str = "full", versions: Sequence[Version] | None = None) -> None:
         """Store ``rows`` in place of the whole table, or of the given versions."""
         rows = rows.select(*self._columns)
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         with self.folder.publish(label, versions) as path:
-            if self._partition_by:
-                rows.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by).parquet(path)
-            else:
-                rows.write.parquet(path)
+            write_parquet(rows, path, self._partition_by)
 
     def append(self, rows: DataFrame, label: str = "rows") -> None:
         """Add ``rows``, which must already be merged among themselves."""

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.clock import Clock, from_micros
+from duebell.clock import Clock
 from duebell.defaults import FILE_PREFIX, SNAPSHOT_CLOCK
 from duebell.extractor import in_file_order
 from duebell.extracts import HOLD
-from duebell.functions.times import instant, local_date
-from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, latest_versions, version_struct
-from duebell.operators.joins import likely_among
+from duebell.functions.times import local_date
+from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, version_struct
 from duebell.operators.patrons import of_subscribers, with_stored_subscribers
 from duebell.plans.notices import describe_holds
 from duebell.sources.archive import SnapshotStore
+from duebell.sources.hold_log import HoldLog
 from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable
 from duebell.sources.tables import Source, Tables, open_tables
 from duebell.streaming.runner import Replay, StreamJob
@@ -29,14 +29,14 @@ class HoldFeed:
     """Publishes the full hold snapshot from a stream of events.
 
     A hold also expires without any event, so notices cannot be derived row by row. The stream only stores
-    versions, and keeps them all; every run then works out the snapshot of its own clock, even an earlier one.
+    versions, in a ``HoldLog``; every run then works out the snapshot of its own clock, even an earlier one.
     """
 
     def __init__(self, events: DataFrame, tables: Tables, folder: str, prefix: str = FILE_PREFIX) -> None:
         versions = hold_versions(events)
-        self.tables = with_stored_subscribers(tables)
+        self.tables = tables
         self.prefix = prefix
-        self.versions = StoredTable(tables.spark, f"{folder}/versions", versions.schema)
+        self.versions = HoldLog(tables.spark, f"{folder}/versions")
         self.deliveries = SnapshotStore(tables.spark, f"{folder}/{HOLD.folder}")
         self.job = StreamJob(versions, "append", folder, self.versions, self._store)
 
@@ -51,27 +51,13 @@ class HoldFeed:
         """
         (zone,) = {clock.zone for clock in clocks}
         self.job.catch_up()
-        notices = in_file_order(HOLD, describe_holds(self._ready(clocks), self.tables, zone, "run"))
+        ready = self.versions.ready_at([clock.now for clock in clocks])
+        notices = in_file_order(HOLD, describe_holds(ready, self.tables, zone, "run"))
         for run, clock in enumerate(clocks):
             rows = notices.where(F.col("run") == run)
             self.deliveries.publish(HOLD.file_name(self.prefix, clock), rows, HOLD.layout())
         return rows.select(HOLD.id_column, *HOLD.columns)
 
-    def _ready(self, clocks: Sequence[Clock]) -> DataFrame:
-        """For each ``run``, the holds whose latest version by its clock is ready.
-
-        Holds that were closed long ago are not shuffled, and their files are skipped: first by pickup period, to find
-        the versions that could be ready, and then by time, as only these and later versions of their holds matter.
-        """
-        times = [instant(clock.now) for clock in clocks]
-        first, last = (instant(extreme(clock.now for clock in clocks)) for extreme in (min, max))
-        stored = self.versions.read().where(F.col("event_time") <= last)
-        shelved = stored.where(is_ready(first, until=last))
-        since = shelved.agg(F.min(F.unix_micros("event_time"))).first()[0]
-        recent = likely_among(stored.where(F.col("event_time") >= instant(from_micros(since or 0))), shelved, "hold_id")
-        by_run = recent.select("*", F.posexplode(F.array(*times)).alias("run", "now")).where("event_time <= now")
-        return latest_versions(by_run, per=("run", "now")).where(is_ready(F.col("now")))
-
 
 def hold_notice_feed(
     spark: SparkSession, source: Source, *, runs: Sequence[Clock] = EVENING_RUNS, folder: str | None = None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -88,3 +89,28 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _plan_nodes(node) -> Iterator:
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        yield from _plan_nodes(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return
+    yield node
+    for child in range(node.children().size()):
+        yield from _plan_nodes(node.children().apply(child))
+
+
+def work_on(rows: DataFrame, column: str) -> Counter:
+    """Compute a frame, and count the ``files`` and the ``scanned`` and ``shuffled`` rows that held a column."""
+    rows.toArrow()
+    measures = {
+        "FileSourceScanExec": {"files": "numFiles", "scanned": "numOutputRows"},
+        "ShuffleExchangeExec": {"shuffled": "shuffleRecordsWritten"},
+    }
+    work = Counter()
+    for node in _plan_nodes(rows._jdf.queryExecution().executedPlan()):
+        if column in list(node.schema().fieldNames()):
+            for name, metric in measures.get(node.getClass().getSimpleName(), {}).items():
+                work[name] += node.metrics().apply(metric).value()
+    return work
