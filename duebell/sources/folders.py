@@ -43,6 +43,14 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def below(self, path: str) -> dict[str, tuple[int, int]]:
+        """The size and time of change of every file at or below a path, if there is any."""
+        found = {}
+        for status in self._system.listStatus(self._path(path)) if self.exists(path) else ():
+            name = status.getPath().toString()
+            found |= self.below(name) if status.isDirectory() else {name: (status.getLen(), status.getModificationTime())}
+        return found
+
     def _local(self, path: str) -> Path:
         return Path(self._system.makeQualified(self._path(path)).toUri().getPath())
 
@@ -186,12 +194,16 @@ class VersionedFolder:
         name = self._manifests.read()[1].get("last")
         return name and self._version(name)
 
-    def current(self) -> str:
-        """The path of the newest live version."""
+    def newest(self) -> Version:
+        """The newest live version."""
         live = self.live()
         if not live:
             raise FileNotFoundError(f"nothing is published in {self.path}")
-        return live[-1].path
+        return live[-1]
+
+    def current(self) -> str:
+        """The path of the newest live version."""
+        return self.newest().path
 
     def parts(self) -> list[str]:
         """The files that the last manifest lists, in order."""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebell.sources.folders import Files
 from duebell.sources.schemas import SCHEMAS, check_schema
 
 
@@ -64,6 +67,17 @@ class Tables:
         """Where a table's Parquet files are, if it comes from a snapshot folder."""
         return self._folder and f"{self._folder}/{name}.parquet"
 
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The same tables, but with the given frames in place of those of their names."""
+        return Tables(self.spark, lambda name: frames[name] if name in frames else getattr(self, name))
+
+    def stamp(self, *names: str) -> str:
+        """A mark that stays the same only as long as the named tables are known to, from a listing of their files."""
+        if not self._folder:
+            return uuid.uuid4().hex
+        listings = [sorted(Files(self.spark, self._folder).below(self.path(name)).items()) for name in names]
+        return hashlib.sha256(repr(listings).encode()).hexdigest()[:32]
+
     def check(self, *names: str) -> None:
         """Fail unless the named tables are stored with their declared columns and types."""
         for name in names:
