@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebell.operators.joins import distinct_keys, likely_among, lookup
+from duebell.operators.joins import distinct_keys, lookup, narrow
 from duebell.operators.patrons import BLOCKING_PENALTIES
 
 Rule = Callable[[DataFrame], DataFrame]
@@ -70,7 +70,7 @@ def with_renew_verdict(loans: DataFrame, rule: Rule, few: DataFrame | None = Non
     """
     answers, keys = _ask(rule, loans, RENEW_ARGUMENTS)
     if few is not None and "copy_id" in keys:
-        answers = likely_among(answers, few, "copy_id")
+        answers = narrow(answers, few, "copy_id")
     verdicts = answers.groupBy(*keys).agg(
         F.expr("int(count(*)) AS answers"),
         F.expr("int(count_if(NOT success)) AS refusals"),
@@ -86,6 +86,6 @@ def with_permit_verdict(candidates: DataFrame, rule: Rule, copies: DataFrame | N
     """
     answers, keys = _ask(rule, candidates, PERMIT_ARGUMENTS)
     if copies is not None and "copy_id" in keys:
-        answers = likely_among(answers, copies, "copy_id")
+        answers = narrow(answers, copies, "copy_id")
     granted = answers.groupBy(*keys).agg(F.expr("min_by(success, seq) AS permitted")).where("permitted")
     return lookup(candidates, granted, keys).withColumn("permitted", F.isnotnull("permitted"))

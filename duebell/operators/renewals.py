@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebell.clock import Clock
 from duebell.operators.fines import excess_fines, fine_limits, unpaid_loans
 from duebell.operators.holds import active_holds, candidate_holds
-from duebell.operators.joins import distinct_keys, likely_among, lookup
+from duebell.operators.joins import distinct_keys, lookup, narrow
 from duebell.operators.patrons import penalized_patrons
 from duebell.operators.policy import LendingPolicy, with_permit_verdict, with_renew_verdict
 from duebell.sources.tables import Tables
@@ -29,7 +29,7 @@ def patron_standing(tables: Tables, clock: Clock, policy: LendingPolicy, few: Da
     penalties = penalized_patrons(tables.patron, clock, policy.blocking_penalties)
     facts = debts.unionByName(penalties.selectExpr("usr", "true AS penalized"), allowMissingColumns=True)
     if few is not None:
-        facts = likely_among(facts, few, "usr")
+        facts = narrow(facts, few, "usr")
     return facts.groupBy("usr").agg(F.expr("sum(balance_owed) AS owed"), F.expr("bool_or(penalized) AS penalized"))
 
 
