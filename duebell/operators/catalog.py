@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebell.functions.marc import marc_fields
+from duebell.operators.joins import narrow
 from duebell.sources.schemas import HAS_MARC
 from duebell.sources.tables import Tables
 
@@ -46,21 +47,25 @@ def with_title(rows: DataFrame, record_entry: DataFrame, how: str = "left") -> D
     return rows.join(title_rows(record_entry), "record_id", how)
 
 
-def parsed_records(record_entry: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Records by ``record_id``, all or ``only`` some, with ``parsed``: the status, title and author of their XML.
+def parsed_records(record_entry: DataFrame) -> DataFrame:
+    """All records by ``record_id``, with ``parsed``: the status, title and author of their XML.
 
     Parsing costs far more than reading, so a catalogue kept in fewer files than there are cores is
     spread out first. A larger one is parsed where it is read.
     """
     records = record_entry.withColumnRenamed("id", "record_id")
-    if only is not None:
-        records = records.join(only, "record_id", "left_semi")
     cores = records.sparkSession.sparkContext.defaultParallelism
     if len(record_entry.inputFiles()) < cores:
         records = records.repartition(cores, F.xxhash64("record_id"))
     return records.withColumn("parsed", marc_fields("marc")).drop("marc")
 
 
+def likely_titles(record_entry: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(record_id, status, title, author)`` of the ``wanted`` records and a few others, parsed where they are read."""
+    records = narrow(record_entry.withColumnRenamed("id", "record_id"), wanted, "record_id")
+    return records.select("record_id", marc_fields("marc").alias("parsed")).select("record_id", "parsed.*")
+
+
 def commonest_locations(item_copy: DataFrame) -> DataFrame:
     """Per ``call_number``, the ``location`` with the most copies, the first by code point on a tie."""
     return (

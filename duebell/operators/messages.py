@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from duebell.functions.contacts import strip_phone
 from duebell.functions.times import mail_date
-from duebell.operators.catalog import commonest_locations, parsed_records, shelf_marks
-from duebell.operators.joins import distinct_keys, lookup
+from duebell.operators.catalog import commonest_locations, likely_titles, shelf_marks
+from duebell.operators.joins import distinct_keys, lookup, narrow
 from duebell.operators.orgs import with_org_unit
 from duebell.operators.patrons import MOBILE_SETTING, setting_values
 from duebell.session import materialize
@@ -67,25 +67,26 @@ def render_confirmations(requests: DataFrame, texts: DataFrame, gateway: Gateway
     return _messages(known, gateway, CONFIRMATION_KEYWORD, "mobile", F.col("confirmation"))
 
 
-def shelf_directions(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
+def shelf_directions(tables: Tables, requests: DataFrame | None = None, titles: DataFrame | None = None) -> DataFrame:
     """``(call_number, directions)``: the text that tells where each call number stands, or each requested one.
 
-    Only the records of these call numbers are parsed, each once.
+    ``titles`` has the ``title`` and ``author`` of each ``record_id``; without it, the records in question are parsed.
+    With ``requests``, every table is narrowed to them before it is shuffled, and XML is never shuffled at all.
     """
-    asked, locations, only = shelf_marks(tables.call_number), commonest_locations(tables.item_copy), None
+    asked, copies = shelf_marks(tables.call_number), tables.item_copy
     if requests is not None:
-        asked = materialize(distinct_keys(requests, "call_number").join(asked, "call_number"), "requested-call-numbers")
-        # Spark moves this filter below the count if it can broadcast it; otherwise copies are counted first.
-        locations = locations.join(asked.select("call_number"), "call_number", "left_semi")
-        only = distinct_keys(asked, "record_id")
-    records = parsed_records(tables.record_entry, only)
-    described = lookup(asked.join(locations, "call_number", "left"), records, "record_id")
+        asked = narrow(asked, requests, "call_number").join(distinct_keys(requests, "call_number"), "call_number")
+        asked = materialize(asked, "requested-call-numbers")
+        copies = narrow(copies, asked, "call_number")
+        titles = titles if titles is None else narrow(titles, asked, "record_id")
+    titles = likely_titles(tables.record_entry, asked) if titles is None else titles
+    described = lookup(asked.join(commonest_locations(copies), "call_number", "left"), titles, "record_id")
     lines = (
         "concat('Call Number: ', label)",
         "concat('Location: ', coalesce(location, ''))",
         "concat('Library: ', coalesce(library_name, ''))",
-        "concat('Title: ', nullif(parsed.title, ''))",
-        "concat('Author: ', nullif(parsed.author, ''))",
+        "concat('Title: ', nullif(title, ''))",
+        "concat('Author: ', nullif(author, ''))",
     )
     directions = F.concat_ws("\n", *map(F.expr, lines)).alias("directions")
     return with_org_unit(described, "owning_lib", tables.org_unit).select("call_number", directions)
