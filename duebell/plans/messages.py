@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ from duebell.operators.messages import (
 from duebell.plans.monitoring import run_status_mails
 from duebell.session import fresh_folder, materialize
 from duebell.settings import Gateway
+from duebell.sources.catalog_texts import CatalogTexts
 from duebell.sources.outbox import Outbox
 from duebell.sources.tables import Source, Tables, open_tables
 
-MAIL_SCHEMA = "kind string, source_id bigint, to_address string, subject string, body string"
+MAIL_SCHEMA = "kind string, source_id bigint, to_address string, subject string, body string, due_at timestamp"
+MAIL_KEY = ("source_id", "kind")
 DRILL_CUTOFFS = (SNAPSHOT_CLOCK.midnight(-5), SNAPSHOT_CLOCK.midnight(-2))
 
 
@@ -35,20 +38,24 @@ def gateway_outbox(spark: SparkSession, folder: str) -> Outbox:
     return Outbox(spark, folder, f"{MESSAGE_SCHEMA}, mail string", ["event_id"])
 
 
+def mail_outbox(spark: SparkSession, folder: str) -> Outbox:
+    """An outbox for ``all_mail``, in which equal ids of different kinds are different messages."""
+    return Outbox(spark, folder, MAIL_SCHEMA, MAIL_KEY)
+
+
 def _queue(messages: DataFrame, outbox_dir: str | None) -> DataFrame:
-    """Queue the messages that no earlier run has, and return all that the outbox has ever held."""
+    """Queue those of the messages that no earlier run has, and return all of them, whatever else the outbox holds."""
     outbox = gateway_outbox(messages.sparkSession, outbox_dir or fresh_folder(messages.sparkSession, "outbox"))
-    outbox.offer(messages.withColumn("mail", mail_text()))
-    return outbox.history().select(messages.columns)
+    return outbox.offer(messages.withColumn("mail", mail_text())).drop("mail")
 
 
 def _confirmations(tables: Tables, gateway: Gateway) -> DataFrame:
     return render_confirmations(message_requests(tables.trigger_event, "test_sms"), confirmation_texts(tables), gateway)
 
 
-def _call_numbers(tables: Tables, gateway: Gateway) -> DataFrame:
-    requests = message_requests(tables.trigger_event, "call_number")
-    return render_call_numbers(requests, shelf_directions(tables, requests), gateway)
+def _call_numbers(tables: Tables, gateway: Gateway, titles: DataFrame | None = None) -> DataFrame:
+    directions = shelf_directions(tables, tables.trigger_event.where("kind = 'call_number'"), titles)
+    return render_call_numbers(message_requests(tables.trigger_event, "call_number"), directions, gateway)
 
 
 def confirmation_messages(
@@ -59,13 +66,24 @@ def confirmation_messages(
 
 
 def call_number_messages(
-    spark: SparkSession, source: Source, *, gateway: Gateway = Gateway(), outbox_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    gateway: Gateway = Gateway(),
+    outbox_dir: str | None = None,
+    texts_dir: str | None = None,
 ) -> DataFrame:
-    """The message that tells where an item is shelved, with its title and author, for every request."""
-    return _queue(_call_numbers(open_tables(spark, source), gateway), outbox_dir)
+    """The message that tells where an item is shelved, with its title and author, for every request.
+
+    Given the ``texts_dir`` of ``CatalogTexts``, it takes titles and authors from there and reads no XML.
+    """
+    stored = texts_dir and CatalogTexts(spark, texts_dir)
+    if stored and not stored.last_run():
+        raise FileNotFoundError(f"no catalogue texts are stored in {texts_dir}")
+    return _queue(_call_numbers(open_tables(spark, source), gateway, stored.read() if stored else None), outbox_dir)
 
 
-def _all_mail(tables: Tables, gateway: Gateway) -> DataFrame:
+def all_mail(tables: Tables, gateway: Gateway = Gateway()) -> DataFrame:
     """Gateway messages and status mails, each with the time ``due_at`` from which a run can know of it."""
     events = tables.trigger_event.where("kind IN ('test_sms', 'call_number')")
     events = events.selectExpr("event_id", "kind", "received_at AS due_at").distinct()
@@ -100,12 +118,8 @@ def outbox_handoff(
     the last, ``transport`` gets what waits, and the second hand-off stops before it confirms. Returns every message
     with the run that queued it and the hand-off that took it.
     """
-    mail = materialize(_all_mail(open_tables(spark, source), gateway), "mail")
-    folder = outbox_dir or fresh_folder(spark, "outbox")
-
-    def outbox() -> Outbox:
-        return Outbox(spark, folder, MAIL_SCHEMA, ["source_id", "kind"])
-
+    mail = materialize(all_mail(open_tables(spark, source), gateway), "mail")
+    outbox = partial(mail_outbox, spark, outbox_dir or fresh_folder(spark, "outbox"))
     early, later = (F.col("due_at") < instant(cutoff) for cutoff in cutoffs)
     for offered, confirms in ((early, True), (later, False), (F.lit(False), True)):
         outbox().offer(mail.where(offered))

@@ -86,9 +86,7 @@ def alert_outbox(spark: SparkSession, folder: str) -> Outbox:
 def run_alerts(spark: SparkSession, source: Source, *, zone: str = "UTC", outbox_dir: str | None = None) -> DataFrame:
     """Which runs send a status mail, and to whom. Each alert is queued once in an outbox; nothing is sent."""
     alerts = alerting_runs(open_tables(spark, source).run_log, zone).select("run_id", "status", "recipients")
-    outbox = alert_outbox(spark, outbox_dir or fresh_folder(spark, "alerts"))
-    outbox.offer(alerts.distinct())
-    return outbox.history().select(alerts.columns)
+    return alert_outbox(spark, outbox_dir or fresh_folder(spark, "alerts")).offer(alerts.distinct())
 
 
 def run_status_mails(

@@ -1,30 +1,43 @@
-"""Messages that wait for a transport, and the record of those that it has taken."""
+"""Messages that wait for a transport, and a receipt for each that it has taken."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duebell.operators.joins import likely_among
-from duebell.session import materialize, scratch_tables
+from duebell.session import materialize
 from duebell.sources.folders import Ledger
 from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable, newest_row
 
+logger = logging.getLogger(__name__)
+
+# Sends whole messages, and yields the keys of those that were accepted, as often as it has some to report.
+Transport = Callable[[DataFrame], Iterable[DataFrame]]
+
+
+class HandOffBroken(RuntimeError):
+    """A transport broke off. What it had accepted has its receipts, and the rest still waits."""
+
 
 class Outbox:
-    """Queues each message, known by its ``key``, once, and keeps it until a hand-off is confirmed.
+    """Queues each message, known by its ``key``, once, and offers it to hand-offs until it has a receipt.
 
     Runs and hand-offs are numbered from 1 in the folder, so they may come from separate processes. Runs may
     overlap with each other and with a hand-off, but only one hand-off may be under way.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        self.key = list(key)
-        self.queue = StoredTable(spark, f"{path}/queue", f"{schema}, queued_run int", newest_row(*key))
-        self.taken = StoredTable(spark, f"{path}/taken", f"{schema}, queued_run int, taken_by int")
+        self.key, self._columns = list(key), StructType.fromDDL(schema).names
+        queued = f"{schema}, queued_run int, earlier_hand_offs int"
+        self.queue = StoredTable(spark, f"{path}/queue", queued, newest_row(*key))
+        self.taken = StoredTable(spark, f"{path}/taken", f"{queued}, taken_by int")
+        self.log = StoredTable(spark, f"{path}/log", "hand_off int, receipts bigint, error string")
         self._runs = Ledger(self.queue.folder.files, f"{path}/_runs")
         self._hand_offs = Ledger(self.queue.folder.files, f"{path}/_hand_offs")
 
@@ -34,31 +47,76 @@ class Outbox:
             return messages
         return messages.join(likely_among(table.read().select(self.key), messages, *self.key), self.key, "left_anti")
 
-    def offer(self, messages: DataFrame) -> None:
-        """Queue those of ``messages``, which must differ in their keys, that neither wait nor have been taken."""
-        with scratch_tables():
-            if self.queue.folder.last_written():
-                # The queue is looked at first: a hand-off in between records its messages before it removes them.
-                messages = self._not_in(self.queue, materialize(messages, "offered"))
-                messages = self._not_in(self.taken, messages)
-            self.queue.append(messages.withColumn("queued_run", F.lit(self._runs.update())))
+    def never_queued(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key belongs to no message that waits or has been taken."""
+        # The queue is looked at first: a hand-off in between records its messages before it removes them.
+        return self._not_in(self.taken, self._not_in(self.queue, rows))
+
+    def offer(self, messages: DataFrame) -> DataFrame:
+        """Queue those of ``messages``, which must differ in their keys, that never were, and return all of them."""
+        offered = materialize(messages.select(self._columns), "offered")
+        self.add(self.never_queued(offered))
+        return offered
+
+    def add(self, messages: DataFrame) -> None:
+        """Queue messages that are expected to be new, without a search. One that is not still goes out only once."""
+        numbers = {"queued_run": F.lit(self._runs.update()), "earlier_hand_offs": F.lit(self._hand_offs.read()[0])}
+        self.queue.append(messages.withColumns(numbers))
         self.queue.compact(VERSIONS_BEFORE_COMPACTION)
 
     def waiting(self) -> DataFrame:
-        """The messages that no hand-off has taken."""
-        return self._not_in(self.taken, self.queue.read())
+        """The messages without a receipt."""
+        return self._not_in(self.taken, self.queue.read()).drop("earlier_hand_offs")
 
     @contextmanager
     def take(self) -> Iterator[DataFrame]:
-        """Yield all waiting messages to a transport. They count as taken if the block ends without an error."""
+        """Yield all waiting messages, which all get a receipt if the block ends without an error, or else none."""
         number, versions = self._hand_offs.update(), self.queue.folder.live()
         messages = self._not_in(self.taken, self.queue.read(versions))
-        yield messages
-        self.taken.append(messages.withColumn("taken_by", F.lit(number)))
+        yield messages.drop("earlier_hand_offs")
+        self._store_receipts(messages, number)
         self.queue.folder.retire(versions)
         self.taken.compact(VERSIONS_BEFORE_COMPACTION)
 
+    def hand_off(self, transport: Transport) -> int:
+        """Offer a transport exactly the messages without a receipt, and return how many it accepted.
+
+        Each report is stored before the transport goes on, so a breakdown loses no receipt. A message that it refuses
+        or does not get to stays for the next hand-off. Keys that it repeats or was never offered are ignored.
+        """
+        number, versions = self._hand_offs.update(), self.queue.folder.live()
+        offered, receipts, error = self._not_in(self.taken, self.queue.read(versions)), 0, None
+        try:
+            for keys in transport(offered.drop("earlier_hand_offs")):
+                # Stored first, because computing the keys may be what sends the messages.
+                accepted = offered.join(materialize(keys.select(self.key), "accepted"), self.key, "left_semi")
+                receipts += self._store_receipts(self._not_in(self.taken, accepted) if receipts else accepted, number)
+        except Exception as breakdown:
+            error = f"{type(breakdown).__name__}: {breakdown}"
+            logger.error("hand-off %d broke off after %d messages: %s", number, receipts, error)
+            raise HandOffBroken(f"hand-off {number} broke off after {receipts} messages: {breakdown}") from breakdown
+        finally:
+            self.log.put([(number, receipts, error)], f"hand_off{number}")
+        if versions:
+            self.queue.replace(self._not_in(self.taken, self.queue.read(versions)), "unsent", versions)
+        for table in (self.taken, self.log):
+            table.compact(VERSIONS_BEFORE_COMPACTION)
+        return receipts
+
+    def _store_receipts(self, messages: DataFrame, hand_off: int) -> int:
+        stored = Observation()
+        self.taken.append(messages.withColumn("taken_by", F.lit(hand_off)).observe(stored, F.count("*").alias("rows")))
+        return stored.get["rows"]
+
+    def _all(self) -> DataFrame:
+        waiting = self._not_in(self.taken, self.queue.read()).withColumn("taken_by", F.lit(None).cast("int"))
+        return waiting.unionByName(self.taken.read()) if self.taken.exists() else waiting
+
     def history(self) -> DataFrame:
         """Every message ever queued, with its ``queued_run`` and, unless it waits, the hand-off it was ``taken_by``."""
-        waiting = self.waiting().withColumn("taken_by", F.lit(None).cast("int"))
-        return waiting.unionByName(self.taken.read()) if self.taken.exists() else waiting
+        return self._all().drop("earlier_hand_offs")
+
+    def receipts(self) -> DataFrame:
+        """Every message with the hand-off that it was ``sent_in``, if any, and in how many it was among the ``offers``."""
+        offers = F.coalesce("taken_by", F.lit(self._hand_offs.read()[0])) - F.coalesce("earlier_hand_offs", F.lit(0))
+        return self._all().select(*self._columns, F.col("taken_by").alias("sent_in"), offers.alias("offers"))

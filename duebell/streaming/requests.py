@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from duebell.functions.contacts import normalize_phone
 from duebell.functions.times import SECOND, floor_div, micros_between
-from duebell.operators.joins import distinct_keys, likely_among, lookup
-from duebell.operators.messages import (
-    MESSAGE_SCHEMA,
-    REQUEST_COLUMNS,
-    confirmation_texts,
-    mail_text,
-    message_requests,
-    render_call_numbers,
-    render_confirmations,
-    shelf_directions,
-)
+from duebell.operators.joins import distinct_keys, lookup
+from duebell.operators.messages import REQUEST_COLUMNS, message_requests
 from duebell.session import materialize, scratch_tables
 from duebell.settings import Gateway
+from duebell.sources.message_texts import RENDERED_SCHEMA, MessageTexts
 from duebell.sources.outbox import Outbox
 from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable, newest_row
 from duebell.sources.tables import Source, Tables, open_tables
@@ -41,36 +33,27 @@ BURST_SCHEMA = """
 class MessageOutbox:
     """Puts each test or call number request exactly once in ``outbox``, or without a target in ``quarantine``.
 
-    All texts are made and stored once for the given tables, so a batch only looks up those that it needs.
+    The texts are made once for the given tables, so a batch only looks up those that it needs, and a restart on the
+    same files makes none. To follow newer snapshots instead, use ``signups.MessageFeed``.
     """
 
     def __init__(self, events: DataFrame, tables: Tables, folder: str, gateway: Gateway = Gateway()) -> None:
         requests = message_requests(events, "test_sms", "call_number")
         self.gateway = gateway
-        self._kinds = {
-            "test_sms": (render_confirmations, materialize(confirmation_texts(tables), "confirmations"), "usr"),
-            "call_number": (render_call_numbers, materialize(shelf_directions(tables), "directions"), "call_number"),
-        }
-        schema = f"{MESSAGE_SCHEMA}, kind string, mail string"
-        self.outbox = Outbox(tables.spark, f"{folder}/outbox", schema, ["event_id"])
+        self.texts = MessageTexts(tables.spark, f"{folder}/texts")
+        self.texts.update(tables)
+        self.outbox = Outbox(tables.spark, f"{folder}/outbox", RENDERED_SCHEMA, ["event_id"])
         self.quarantine = StoredTable(tables.spark, f"{folder}/quarantine", requests.schema)
         self.job = StreamJob(requests, "append", folder, self.quarantine, self._store)
 
-    def _render(self, requests: DataFrame, kind: str) -> DataFrame:
-        render, texts, target = self._kinds[kind]
-        requests = requests.where(F.col("kind") == kind)
-        return render(requests, likely_among(texts, requests, target), self.gateway).withColumn("kind", F.lit(kind))
-
     @scratch_tables()
     def _store(self, requests: DataFrame, batch: str) -> None:
-        requests, queue = materialize(requests, "requests"), self.outbox.queue
-        if queue.last_label() != batch:
-            for table in (queue, self.quarantine):
-                table.compact(VERSIONS_BEFORE_COMPACTION)
-            messages = self._render(requests, "test_sms").union(self._render(requests, "call_number"))
-            # The stream lets each request through once, so the outbox need not be searched for it.
-            queue.append(messages.withColumns({"mail": mail_text(), "queued_run": F.lit(None).cast("int")}), batch)
-        self.quarantine.append(requests.join(queue.read_last(), "event_id", "left_anti"), batch)
+        requests = materialize(requests, "requests")
+        messages = materialize(self.texts.render(requests, self.gateway), "messages")
+        # The stream lets each request through once, so the outbox need not be searched for it.
+        self.outbox.add(messages)
+        self.quarantine.append(requests.join(messages, "event_id", "left_anti"), batch)
+        self.quarantine.compact(VERSIONS_BEFORE_COMPACTION)
 
     def statuses(self) -> DataFrame:
         """Every request so far: ``queued`` with its subject and body, even if taken since, or ``rejected``."""

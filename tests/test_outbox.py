@@ -1,12 +1,15 @@
 """Outboxes across runs and hand-offs. All numbers and addresses are made up."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from duebell.plans import messages, monitoring
 from duebell.sources.folders import VersionedFolder
-from duebell.sources.outbox import Outbox
+from duebell.sources.outbox import HandOffBroken, Outbox
+from duebell.sources.senders import one_by_one
 from tests.library import Library
-from tests.support import at, tuples
+from tests.support import at, data_dir, tuples
 
 
 def ask_for_confirmation(library, time="2024-01-15 09:00", **row):
@@ -36,8 +39,8 @@ def test_a_rerun_queues_nothing_twice_and_withdraws_nothing_unsent(spark, tmp_pa
     with open_outbox(spark, tmp_path).take() as sent:
         assert [row[0] for row in tuples(sent)] == [first]
     second = cause(library)
-    for source in (library, Library(), library):
-        assert [row[0] for row in tuples(job(spark, source.tables(spark), outbox_dir=tmp_path))] == [first, second]
+    for source, own in ((library, [first, second]), (Library(), []), (library, [first, second])):
+        assert [row[0] for row in tuples(job(spark, source.tables(spark), outbox_dir=tmp_path))] == own
         assert [row[0] for row in tuples(open_outbox(spark, tmp_path).waiting())] == [second]
 
 
@@ -74,6 +77,70 @@ def test_the_hand_off_drill(spark):
 def test_runs_that_overlap_queue_a_message_once(spark, tmp_path, monkeypatch):
     ours, theirs = (Outbox(spark, tmp_path, "id bigint", ["id"]) for _ in range(2))
     append = ours.queue.append
-    monkeypatch.setattr(ours.queue, "append", lambda rows: theirs.offer(spark.range(2)) or append(rows))
+    monkeypatch.setattr(ours.queue, "append", lambda rows: (theirs.offer(spark.range(2)), append(rows)))
     ours.offer(spark.range(1, 3))
     assert tuples(ours.waiting().select("id")) == [(0,), (1,), (2,)]
+
+
+def test_jobs_that_share_an_outbox_return_only_their_own_messages(spark, tmp_path):
+    jobs = messages.confirmation_messages, messages.call_number_messages
+    shared = [tuples(job(spark, data_dir("sf0.01"), outbox_dir=tmp_path)) for job in jobs]
+    assert shared == [tuples(job(spark, data_dir("sf0.01"))) for job in jobs]
+    assert messages.gateway_outbox(spark, tmp_path).waiting().count() == sum(map(len, shared))
+
+
+def test_only_messages_without_a_receipt_are_offered_again(spark, tmp_path, caplog):
+    offered = []
+
+    def outbox():
+        return Outbox(spark, tmp_path, "id bigint", ["id"])
+
+    def reporting(*reports, error=None):
+        def transport(waiting):
+            offered.append([row[0] for row in tuples(waiting)])
+            yield from (spark.range(1).selectExpr(f"explode(array{ids}) AS id") for ids in reports)
+            if error:
+                raise error
+
+        return transport
+
+    outbox().offer(spark.range(5))
+    with pytest.raises(HandOffBroken, match="after 3 messages: line down"):
+        outbox().hand_off(reporting((0, 1, 1), (1, 2, 99), error=OSError("line down")))
+    outbox().offer(spark.range(6))
+    assert [outbox().hand_off(reporting((0, 4))), outbox().hand_off(reporting((4, 5)))] == [1, 1]
+    assert offered == [[0, 1, 2, 3, 4], [3, 4, 5], [3, 5]]
+    assert tuples(outbox().receipts()) == [(0, 1, 1), (1, 1, 1), (2, 1, 1), (3, None, 3), (4, 2, 2), (5, 3, 2)]
+    assert tuples(outbox().log.read()) == [(1, 3, "OSError: line down"), (2, 1, None), (3, 1, None)]
+    assert outbox().queue.read().count() == 1 and "hand-off 1 broke off" in caplog.text
+
+
+def test_a_sender_that_fails_halfway_sends_nothing_twice(spark, tmp_path):
+    sent, mended = tmp_path / "sent", tmp_path / "mended"
+
+    @contextmanager
+    def connect():
+        def send(message):
+            if message["id"] == 30 and not mended.exists():
+                raise TimeoutError("no answer")
+            if accepted := message["id"] != 7:
+                with sent.open("a") as file:
+                    file.write(f"{message['body']}\n")
+            return accepted
+
+        yield send
+
+    outbox = Outbox(spark, tmp_path / "outbox", "id bigint, body string", ["id"])
+    outbox.offer(spark.range(60).selectExpr("id", "string(id) AS body"))
+    transport = one_by_one(connect, outbox.key, connections=2, per_connection=20)
+    with pytest.raises(HandOffBroken, match="TimeoutError: no answer"):
+        outbox.hand_off(transport)
+    assert 0 < len(sent.read_text().split()) == 60 - outbox.waiting().count() < 59
+    mended.touch()
+    outbox.hand_off(transport)
+    assert sorted(map(int, sent.read_text().split())) == [n for n in range(60) if n != 7]
+    assert tuples(outbox.waiting().select("id")) == [(7,)]
+
+
+def test_a_hand_off_from_an_empty_outbox_opens_no_connection(spark, tmp_path):
+    assert Outbox(spark, tmp_path, "id bigint", ["id"]).hand_off(one_by_one(lambda: 1 / 0, ["id"])) == 0
