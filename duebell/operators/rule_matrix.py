@@ -3,7 +3,7 @@
 A rule holds at its library and below, for its patron group and those below or for any patron, and for its item type
 or for any copy. Of the rules that hold for a call, the most specific decides: that of the nearest library, then of
 the nearest group, then one that names the item type, then the one with the lowest id. A rule that does not say whether
-it allows is passed over.
+it allows is passed over, and an unknown library or group is below no other.
 """
 
 from __future__ import annotations
@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 from duebell.clock import Clock
 from duebell.operators.fines import unpaid_loans
 from duebell.operators.holds import active_holds
-from duebell.operators.joins import distinct_keys, likely_among, lookup
+from duebell.operators.joins import distinct_keys, lookup, narrow
 from duebell.operators.loans import open_loans
 from duebell.operators.orgs import ancestor_paths, descendants
 from duebell.operators.patrons import BLOCKING_PENALTIES
-from duebell.operators.policy import PERMIT_ARGUMENTS, RENEW_ARGUMENTS, LendingPolicy
+from duebell.operators.policy import LendingPolicy, Rule
 from duebell.session import materialize
 from duebell.sources.tables import Tables
 
 # The library whose rules each test follows.
 DECIDING_LIBRARY = {"renew": "circ_lib", "permit": "pickup_lib"}
-REFUSAL = """CASE WHEN rule IS NULL THEN 'no_rule'
-                  WHEN NOT rule.allowed THEN 'not_allowed'
-                  WHEN items > rule.max_items THEN 'too_many_items'
-                  WHEN owed > rule.max_owed THEN 'owes_too_much' END"""
+REASON = """CASE WHEN NOT known THEN 'missing'
+                 WHEN rule IS NULL THEN 'no_rule'
+                 WHEN NOT rule.allowed THEN 'refused'
+                 WHEN if(test_name = 'renew', open_loans, active_holds) > rule.max_items THEN 'items'
+                 WHEN coalesce(owed, 0) > rule.max_owed THEN 'owed'
+                 ELSE 'ok' END"""
 
 
 class RuleMatrix:
@@ -50,45 +52,52 @@ class RuleMatrix:
     def _group_paths(self) -> DataFrame:
         return ancestor_paths(self.tables.patron_group.selectExpr("id", "parent AS parent_ou")).toDF("own_grp", "path")
 
-    def _deciding_rules(self, contexts: DataFrame, test_name: str) -> DataFrame:
-        """``(context, rule)``. A context is a library, group and item type, so many calls share one."""
-        contexts = contexts.selectExpr("context", "context.lib", "context.grp AS own_grp")
+    def _deciding_rules(self, contexts: DataFrame) -> DataFrame:
+        """``(context, rule)``. A context is a test, library, group and item type, so many calls share one."""
+        contexts = contexts.selectExpr("context", "context.test_name", "context.lib", "context.grp AS own_grp")
         return (
             contexts.join(self._group_paths, "own_grp", "left")
-            .join(self._rules_by_library.where(F.col("test_name") == test_name), "lib")
-            .withColumn("group_steps", F.expr("array_position(coalesce(path, array(own_grp)), grp)"))
+            .join(self._rules_by_library, ["lib", "test_name"])
+            .withColumn("group_steps", F.expr("array_position(path, grp)"))
             .where("(grp IS NULL OR group_steps > 0) AND (item_type IS NULL OR item_type = context.item_type)")
             .withColumn("generality", F.expr("struct(distance, isnull(grp), group_steps, isnull(item_type), id)"))
             .groupBy("context")
             .agg(F.expr("min_by(struct(id, allowed, max_items, max_owed), generality) AS rule"))
         )
 
-    def _measures(self, calls: DataFrame, test_name: str) -> DataFrame:
-        """``(usr, items, owed)``: the callers' open loans or active holds, and their positive balances."""
+    def _measures(self, calls: DataFrame) -> DataFrame:
+        """``(usr, open_loans, active_holds, owed)`` of the callers, where only positive balances are owed."""
         tables = self.tables
-        counted = open_loans(tables.loans) if test_name == "renew" else active_holds(tables.holds, self.clock)
-        facts = unpaid_loans(tables.loans).selectExpr("usr", "0 AS items", "balance_owed AS owed")
-        facts = likely_among(facts.union(counted.selectExpr("usr", "1", "0")), calls, "usr")
-        return facts.groupBy("usr").agg(F.sum("items").alias("items"), F.sum("owed").alias("owed"))
+        facts = open_loans(tables.loans).selectExpr("usr", "1 AS open_loans", "0 AS active_holds", "0 AS owed")
+        facts = facts.union(active_holds(tables.holds, self.clock).selectExpr("usr", "0", "1", "0"))
+        facts = facts.union(unpaid_loans(tables.loans).selectExpr("usr", "0", "0", "balance_owed"))
+        return narrow(facts, calls, "usr").groupBy("usr").agg(*(F.sum(name).alias(name) for name in facts.columns[1:]))
 
-    def with_verdict(self, calls: DataFrame, test_name: str) -> DataFrame:
-        """Add the deciding ``rule_id``, the ``refusal`` if there is one, and ``success`` to the calls of a test.
+    def with_verdict(self, calls: DataFrame) -> DataFrame:
+        """Add the deciding ``rule_id``, the ``reason`` and ``success`` to calls ``(test_name, copy_id, usr, lib)``.
 
-        A patron without a group and a copy without a type meet only the rules for any. No rule means refusal.
+        A patron without a group and a copy without a type meet only the rules for any. A call fails if its patron or
+        copy is ``missing``, it meets ``no_rule``, it is ``refused``, or the patron is above the rule's limit of
+        ``items`` or of what is ``owed``; the first of these is its reason. Otherwise that is ``ok``.
         """
-        profiled = calls.join(self.tables.patron_profile, "usr", "left")
-        profiled = profiled.join(self.tables.copy_profile, "copy_id", "left")
-        context = f"struct({DECIDING_LIBRARY[test_name]} AS lib, grp, item_type) AS context"
-        profiled = materialize(profiled.selectExpr(*calls.columns, context), "policy-calls")
-        ruled = lookup(profiled, self._deciding_rules(distinct_keys(profiled, "context"), test_name), "context")
-        measured = lookup(ruled, self._measures(profiled, test_name), "usr")
-        judged = measured.selectExpr(*calls.columns, "rule.id AS rule_id", f"{REFUSAL} AS refusal")
-        return judged.withColumn("success", F.isnull("refusal"))
+        tables = self.tables
+        patrons = tables.patron.selectExpr("id AS usr", "true AS has_patron").join(tables.patron_profile, "usr", "full")
+        copies = tables.item_copy.selectExpr("id AS copy_id", "true AS has_copy")
+        profiled = lookup(lookup(calls, patrons, "usr"), copies.join(tables.copy_profile, "copy_id", "full"), "copy_id")
+        facts = "struct(test_name, lib, grp, item_type) AS context", "(has_patron AND has_copy) IS TRUE AS known"
+        profiled = materialize(profiled.selectExpr(*calls.columns, *facts), "policy-calls")
+        ruled = lookup(profiled, self._deciding_rules(distinct_keys(profiled, "context")), "context")
+        measured = lookup(ruled, self._measures(profiled), "usr")
+        judged = measured.selectExpr(*calls.columns, "rule.id AS rule_id", f"{REASON} AS reason")
+        return judged.withColumn("success", F.col("reason") == "ok")
+
+    def _rule(self, test_name: str) -> Rule:
+        def rule(calls: DataFrame) -> DataFrame:
+            asked = calls.selectExpr("*", f"'{test_name}' AS test_name", f"{DECIDING_LIBRARY[test_name]} AS lib")
+            return self.with_verdict(asked).selectExpr(*calls.columns, "1 AS seq", "success")
+
+        return rule
 
     def policy(self, blocking_penalties: Sequence[int] = BLOCKING_PENALTIES) -> LendingPolicy:
         """These rules in the form that notices take, with one answer per call."""
-        return LendingPolicy(
-            lambda calls: self.with_verdict(calls, "renew").select(*RENEW_ARGUMENTS, "success"),
-            lambda calls: self.with_verdict(calls, "permit").selectExpr(*PERMIT_ARGUMENTS, "1 AS seq", "success"),
-            blocking_penalties,
-        )
+        return LendingPolicy(self._rule("renew"), self._rule("permit"), blocking_penalties)

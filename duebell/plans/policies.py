@@ -94,13 +94,12 @@ def _both_tests(loans: DataFrame, holds: DataFrame, *verdict: str) -> DataFrame:
 def native_policy_evaluation(spark: SparkSession, source: Source, *, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """The verdict of the library system's rule matrices on every open loan, and on every active hold for each copy.
 
-    ``source_id`` is the loan's or hold's id and ``rule_id`` the most specific rule that holds. ``refusal`` is
-    ``no_rule``, ``not_allowed``, ``too_many_items`` or ``owes_too_much``, and null on ``success``.
+    ``source_id`` is the loan's or hold's id and ``rule_id`` the most specific rule that holds.
+    ``RuleMatrix.with_verdict`` lists each possible ``reason``.
     """
     tables = open_tables(spark, source)
-    matrix, (loans, holds) = RuleMatrix(tables, clock), _all_calls(tables, clock)
-    verdict = "rule_id", "success", "refusal"
-    return _both_tests(matrix.with_verdict(loans, "renew"), matrix.with_verdict(holds, "permit"), *verdict)
+    judged = RuleMatrix(tables, clock).with_verdict(_both_tests(*_all_calls(tables, clock)))
+    return judged.select("test_name", "source_id", "copy_id", "rule_id", "reason", "success")
 
 
 def house_rules_what_if(

@@ -19,7 +19,7 @@ NATIVE_POLICY_EVALUATION_SQL = f"""{WITH_COMMON}, asked(test_name, source_id, li
     SELECT 'permit', id, pickup_lib, copy_id, usr, (SELECT count(*) FROM active_hold h WHERE h.usr = c.usr)
     FROM candidate c
 ), member(usr, grp, seen) AS (
-    SELECT usr, grp, [grp] FROM patron_profile
+    SELECT usr, grp, [grp] FROM patron_profile WHERE grp IN (SELECT id FROM patron_group)
     UNION ALL
     SELECT usr, above.id, list_append(seen, above.id)
     FROM member JOIN patron_group g ON g.id = grp JOIN patron_group above ON above.id = g.parent
@@ -33,12 +33,13 @@ NATIVE_POLICY_EVALUATION_SQL = f"""{WITH_COMMON}, asked(test_name, source_id, li
     QUALIFY row_number() OVER (PARTITION BY a.test_name, source_id, a.copy_id
                                ORDER BY distance, len(m.seen) NULLS LAST, r.item_type NULLS LAST, r.id) = 1
 ), judged AS (
-    SELECT *, CASE WHEN rule_id IS NULL THEN 'no_rule' WHEN NOT allowed THEN 'not_allowed'
-                   WHEN items > max_items THEN 'too_many_items'
-                   WHEN coalesce(owed, 0) > max_owed THEN 'owes_too_much' END AS refusal
+    SELECT *, CASE WHEN usr NOT IN (SELECT id FROM patron) OR copy_id NOT IN (SELECT id FROM item_copy) THEN 'missing'
+                   WHEN rule_id IS NULL THEN 'no_rule' WHEN NOT allowed THEN 'refused'
+                   WHEN items > max_items THEN 'items' WHEN coalesce(owed, 0) > max_owed THEN 'owed'
+                   ELSE 'ok' END AS reason
     FROM asked LEFT JOIN deciding USING (test_name, source_id, copy_id) LEFT JOIN debt USING (usr)
 )
-SELECT test_name, source_id, lib, copy_id, usr, rule_id, refusal IS NULL AS success, refusal FROM judged"""
+SELECT test_name, source_id, copy_id, rule_id, reason, reason = 'ok' AS success FROM judged"""
 
 UNANSWERED_POLICY_CALLS_SQL = f"""{WITH_COMMON},
 needed(test_name, copy_id, usr, lib, request_lib, requestor, id, due) AS (

@@ -93,6 +93,7 @@ def test_the_most_specific_matrix_rule_decides(spark):
         (5, SYSTEM, 2, None, {"allowed": True}),
         (6, SYSTEM, 2, None, {"allowed": False}),
         (7, BRANCH, None, None, {"allowed": None}),
+        (9, BRANCH, 99, None, {"allowed": False}),
     ]
     for rule, unit, group, item_type, outcome in rules:
         library.add("policy_rule", id=rule, test_name="renew", org_unit=unit, grp=group, item_type=item_type, **outcome)
@@ -107,21 +108,27 @@ def test_the_most_specific_matrix_rule_decides(spark):
 
     busy = library.patron()
     expected = [
-        (loan(owed="5.00"), 2, None),
-        (loan(owed="5.01"), 2, "owes_too_much"),
-        (loan(usr=busy), 2, "too_many_items"),
-        (loan(usr=busy, item_type="dvd"), 3, "not_allowed"),
-        (loan(group=1, item_type="dvd"), 4, "not_allowed"),
-        (loan(group=3, item_type="dvd"), 5, None),
-        (loan(group=3, item_type="dvd", circ_lib=NORTH), 1, None),
+        (loan(owed="5.00"), 2, "ok"),
+        (loan(owed="5.01"), 2, "owed"),
+        (loan(usr=busy), 2, "items"),
+        (loan(usr=busy, item_type="dvd"), 3, "refused"),
+        (loan(group=1, item_type="dvd"), 4, "refused"),
+        (loan(group=3, item_type="dvd"), 5, "ok"),
+        (loan(group=3, item_type="dvd", circ_lib=NORTH), 1, "ok"),
         (loan(group=3, item_type="DVD", circ_lib=NORTH), None, "no_rule"),
-        (library.hold(mapped_to=[library.copy()]), 8, None),
+        (loan(group=99), 2, "ok"),
+        (loan(circ_lib=99), None, "no_rule"),
+    ]
+    unlisted = [
+        (loan(usr=99, group=3), 5, "missing"),
+        (library.loan(target_copy=99), 2, "missing"),
+        (library.hold(mapped_to=[library.copy()]), 8, "ok"),
     ]
     tables = library.tables(spark)
     verdicts = policies.native_policy_evaluation(spark, tables)
-    assert tuples(verdicts.select("source_id", "rule_id", "refusal")) == expected
+    assert tuples(verdicts.select("source_id", "rule_id", "reason")) == expected + unlisted
     notices = courtesy_notices(spark, tables, policy=RuleMatrix(tables, SNAPSHOT_CLOCK).policy())
-    assert tuples(notices.select("circ_id", "renewal_remaining")) == [(n, 0 if no else 2) for n, _, no in expected[:-1]]
+    assert tuples(notices.select("circ_id", "renewal_remaining")) == [(n, 2 * (why == "ok")) for n, _, why in expected]
 
 
 def test_the_work_list_has_the_calls_that_a_notice_waits_for(spark, tmp_path):
