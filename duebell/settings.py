@@ -14,6 +14,8 @@ from duebell.operators.patrons import BLOCKING_PENALTIES
 
 # When a successful hold export sends a status mail.
 ALERT_STRATEGIES = ("errors_only", "always", "threshold", "daily_summary")
+POLICY_SOURCES = ("recorded", "rules", "replies")
+REPLY_FORMATS = ("parquet", "csv", "json")
 
 
 @dataclass(frozen=True)
@@ -53,11 +55,33 @@ class NoticeRules:
             raise ValueError("no_notice_reasons must be a list")
 
 
+@dataclass(frozen=True)
+class PolicySettings:
+    """Where a site's courtesy notices learn whether a loan may be renewed and a hold may take a copy.
+
+    The ``source`` is the snapshot's ``recorded`` answers, its ``rules``, or the library system's ``replies`` to work
+    lists. Those arrive as files in ``reply_dir`` and count for ``valid_hours``.
+    """
+
+    source: str = "recorded"
+    reply_dir: str = ""
+    reply_format: str = "parquet"
+    valid_hours: float = 24
+
+    def __post_init__(self) -> None:
+        if self.source not in POLICY_SOURCES:
+            raise ValueError(f"the policy's source must be one of {', '.join(POLICY_SOURCES)}")
+        if self.reply_format not in REPLY_FORMATS:
+            raise ValueError(f"reply_format must be one of {', '.join(REPLY_FORMATS)}")
+        if self.source == "replies" and not (self.reply_dir and self.valid_hours > 0):
+            raise ValueError("replies need a reply_dir and a positive number of valid_hours")
+
+
 @dataclass(frozen=True)
 class ExportSettings:
     """One site's libraries, folders and switches. Bad settings are refused before any job starts.
 
-    ``state_dir`` holds the run history, the run log and the alert outbox. ``cleanup`` takes expired
+    ``state_dir`` holds the run history and log, alerts and policy answers. ``cleanup`` takes expired
     snapshots out of the archive. ``cut_dates`` cuts every text that starts like a timestamp to its date.
     """
 
@@ -72,6 +96,7 @@ class ExportSettings:
     cut_dates: bool = True
     alerts: AlertSettings = field(default_factory=AlertSettings)
     rules: NoticeRules = field(default_factory=NoticeRules)
+    policy: PolicySettings = field(default_factory=PolicySettings)
 
     def __post_init__(self) -> None:
         required = ("library_names", "prefix", "archive_dir", "delivery_dir", "state_dir")
@@ -89,11 +114,11 @@ class ExportSettings:
 
     @classmethod
     def from_toml(cls, path: str | os.PathLike) -> ExportSettings:
-        """Settings from a TOML file with these field names and optional ``[alerts]`` and ``[rules]`` tables."""
+        """Settings from a TOML file with these field names and optional ``[alerts]``, ``[rules]`` and ``[policy]``."""
         with open(path, "rb") as file:
             values = tomllib.load(file)
-        alerts, rules = AlertSettings(**values.pop("alerts", {})), NoticeRules(**values.pop("rules", {}))
-        return cls(**values, alerts=alerts, rules=rules)
+        sections = {"alerts": AlertSettings, "rules": NoticeRules, "policy": PolicySettings}
+        return cls(**values | {name: section(**values.get(name, {})) for name, section in sections.items()})
 
 
 @dataclass(frozen=True)
