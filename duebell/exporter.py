@@ -1,4 +1,4 @@
-"""The life of an export: resolve the scope, extract, archive, deliver, record, prune, report."""
+"""The life of an export: resolve the scope, extract, archive, deliver a checked copy, record, prune, report."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import logging
 import secrets
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from functools import cached_property
 
@@ -20,8 +20,8 @@ from duebell.operators.policy import LendingPolicy
 from duebell.operators.runs import alerting_runs, status_mails
 from duebell.settings import ExportSettings
 from duebell.sources.archive import Archive, SnapshotStore
-from duebell.sources.delimited import Layout
 from duebell.sources.outbox import Outbox
+from duebell.sources.parcels import VERIFIED, DeliveryRejected, FileTransport, Parcel
 from duebell.sources.run_state import RunHistory, RunLog
 from duebell.sources.tables import Tables
 
@@ -36,22 +36,60 @@ class ExportFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """An extract archived at ``path``. ``rows`` has the file's columns, unsanitized and in order, behind the id."""
+    """An archived extract. ``rows`` has the file's columns, unsanitized and in order, behind the id, if it is new."""
 
     extract: Extract
     clock: Clock
     file_name: str
-    path: str
-    layout: Layout
-    rows: DataFrame
-    row_count: int
+    parcel: Parcel
+    rows: DataFrame | None = None
+
+    @property
+    def path(self) -> str:
+        """The folder of the archived files."""
+        return self.parcel.folder
+
+    @property
+    def row_count(self) -> int:
+        """The number of data lines."""
+        return self.parcel.lines
+
+
+@dataclass
+class Attempt:
+    """One logged try at a run. ``finding`` is that of the delivery's check, ``history`` the run's entry afterwards."""
+
+    extract: Extract
+    clock: Clock
+    number: int = 1
+    dry_run: bool = False
+    run_id: int = field(default_factory=lambda: secrets.randbits(63))
+    scope_key: str | None = None
+    snapshot: Snapshot | None = None
+    finding: str | None = None
+    failure: Exception | None = None
+    history: DataFrame | None = None
+
+    def result(self) -> Snapshot:
+        """The snapshot, or ``ExportFailed``."""
+        if self.failure:
+            run = f"the {self.extract.kind} export of {self.clock.local:%Y-%m-%d %H:%M}"
+            raise ExportFailed(f"{run} failed: {self.failure}") from self.failure
+        return self.snapshot
+
+
+def _extract(kind: str) -> Extract:
+    if kind not in EXTRACTS:
+        raise ValueError(f"kind must be one of {', '.join(EXTRACTS)}")
+    return EXTRACTS[kind]
 
 
 class Exporter:
     """Runs one site's exports over one state of the tables.
 
-    ``courier`` hands a snapshot to the vendor, by default by writing a copy below the delivery folder.
-    ``policy`` replaces the library system's recorded answers, and the site's penalty codes, in courtesy notices.
+    Each file is written once, to the archive. ``transport`` brings a copy below the delivery folder, where it is
+    published only if it equals the archive. A ``courier`` replaces that whole delivery, and must check it itself.
+    ``policy`` replaces the one that the settings name, and the site's penalty codes, in courtesy notices.
     """
 
     def __init__(
@@ -60,12 +98,14 @@ class Exporter:
         settings: ExportSettings,
         courier: Callable[[Snapshot], None] | None = None,
         policy: LendingPolicy | None = None,
+        transport: FileTransport = Parcel.copy_to,
     ) -> None:
         spark = tables.spark
         self.tables = tables
         self.settings = settings
         self.courier = courier or self.deliver_to_folder
         self.policy = policy
+        self.transport = transport
         self.archive = Archive(spark, settings.archive_dir)
         self.history = RunHistory(spark, f"{settings.state_dir}/history")
         self.log = RunLog(spark, f"{settings.state_dir}/run_log")
@@ -92,7 +132,7 @@ class Exporter:
 
     def deliver_to_folder(self, snapshot: Snapshot) -> None:
         """The default courier."""
-        self.deliveries(snapshot.extract).publish(snapshot.file_name, snapshot.rows, snapshot.layout)
+        self.deliveries(snapshot.extract).receive(snapshot.file_name, snapshot.parcel, self.transport)
 
     def run(self, kind: str, clock: Clock, dry_run: bool = False) -> Snapshot:
         """Run one export with ``clock`` as now.
@@ -100,21 +140,25 @@ class Exporter:
         No file is written if the scope matches no library. The history advances and the archive is pruned
         only after delivery. A dry run stops at the archive.
         """
-        if kind not in EXTRACTS:
-            raise ValueError(f"kind must be one of {', '.join(EXTRACTS)}")
-        extract, began, snapshot = EXTRACTS[kind], time.monotonic(), None
-        try:
-            snapshot = self._archive(extract, clock)
-            if not dry_run:
-                self.courier(snapshot)
-                self.history.record(extract.extract_type, self.scope.key, clock.now)
-                if self.settings.cleanup:
-                    self.archive.prune(extract, self.settings.prefix)
-        except Exception as error:
-            self._report(extract, clock, dry_run, began, snapshot, f"{type(error).__name__}: {error}")
-            raise ExportFailed(f"the {extract.kind} export of {clock.local:%Y-%m-%d %H:%M} failed: {error}") from error
-        self._report(extract, clock, dry_run, began, snapshot, None)
-        return snapshot
+        return self._try(Attempt(_extract(kind), clock, dry_run=dry_run), self._archive).result()
+
+    def resend(self, kind: str, clock: Clock) -> Snapshot:
+        """Deliver the file that the run at ``clock`` left in the archive, without extracting it again."""
+        return self._try(Attempt(_extract(kind), clock), self._archived).result()
+
+    def run_each(self, runs: Sequence[tuple[Extract, Clock]], max_attempts: int = 3) -> list[Attempt]:
+        """Run several exports, of which none holds back another, and return all attempts in order.
+
+        A file that was archived but not delivered is sent again once the others have had their turn.
+        """
+        self.expect(runs)
+        attempts = [Attempt(extract, clock) for extract, clock in runs]
+        for attempt in attempts:
+            self._try(attempt, self._archive if attempt.number == 1 else self._archived)
+            attempt.history = self.history.entry(attempt.extract.extract_type, attempt.scope_key)
+            if attempt.failure and attempt.snapshot and attempt.number < max_attempts:
+                attempts.append(Attempt(attempt.extract, attempt.clock, attempt.number + 1))
+        return attempts
 
     def run_day(self, clock: Clock, dry_run: bool = False) -> list[Snapshot]:
         """Run the whole schedule of the clock's day in order, stopping at the first failure."""
@@ -129,22 +173,42 @@ class Exporter:
         """Announce the runs to come, so that they share their work."""
         self._expected, self._extractor = runs, None
 
+    def _try(self, attempt: Attempt, snapshot_of: Callable[[Extract, Clock], Snapshot]) -> Attempt:
+        extract, began = attempt.extract, time.monotonic()
+        try:
+            attempt.scope_key = self.scope.key
+            attempt.snapshot = snapshot_of(extract, attempt.clock)
+            if not attempt.dry_run:
+                self.courier(attempt.snapshot)
+                attempt.finding = VERIFIED
+                self.history.record(extract.extract_type, attempt.scope_key, attempt.clock.now)
+                if self.settings.cleanup:
+                    self.archive.prune(extract, self.settings.prefix)
+        except DeliveryRejected as rejection:
+            attempt.finding, attempt.failure = rejection.finding, rejection
+        except Exception as error:
+            attempt.failure = error
+        self._report(attempt, timedelta(seconds=time.monotonic() - began))
+        return attempt
+
     def _archive(self, extract: Extract, clock: Clock) -> Snapshot:
         if self._extractor is None:
-            self._extractor = Extractor(self.tables, self.scope, self.settings.rules, self.policy, self._expected)
+            self._extractor = Extractor(self.tables, self.scope, self.settings, self.policy, self._expected)
         rows = self._extractor.rows(extract, clock).selectExpr(extract.id_column, *extract.columns)
         name = extract.file_name(self.settings.prefix, clock, self.settings.compress)
         layout = extract.layout(self.settings.compress, self.settings.cut_dates)
-        row_count = self.archive.publish(name, rows, layout)
-        return Snapshot(extract, clock, name, self.archive.folder(name).current(), layout, rows, row_count)
+        return Snapshot(extract, clock, name, self.archive.publish(name, rows, layout), rows)
 
-    def _report(
-        self, extract: Extract, clock: Clock, dry_run: bool, began: float, snapshot: Snapshot | None, error: str | None
-    ) -> None:
-        """Log a run, and queue its status mail if the site has given addresses for its outcome."""
-        settings, elapsed = self.settings, timedelta(seconds=time.monotonic() - began)
+    def _archived(self, extract: Extract, clock: Clock) -> Snapshot:
+        name = extract.file_name(self.settings.prefix, clock, self.settings.compress)
+        return Snapshot(extract, clock, name, self.archive.parcel(name))
+
+    def _report(self, attempt: Attempt, elapsed: timedelta) -> None:
+        """Log an attempt, and queue its status mail if the site has given addresses for its outcome."""
+        settings, extract, clock, snapshot = self.settings, attempt.extract, attempt.clock, attempt.snapshot
+        dry_run, error = attempt.dry_run, attempt.failure and f"{type(attempt.failure).__name__}: {attempt.failure}"
         entry = {
-            "run_id": secrets.randbits(63),
+            "run_id": attempt.run_id,
             "prefix": settings.prefix,
             "extract_type": extract.extract_type,
             "librarynames": settings.library_names,
@@ -156,6 +220,8 @@ class Exporter:
             "outcome": "failed" if error else "dry_run" if dry_run else "success",
             "error": error,
             "file_name": snapshot and snapshot.file_name,
+            "attempt": attempt.number,
+            "finding": attempt.finding,
             **asdict(settings.alerts),
         }
         logged = self.log.append(entry)

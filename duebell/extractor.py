@@ -15,13 +15,14 @@ from duebell.operators.orgs import Scope
 from duebell.operators.patrons import with_stored_subscribers
 from duebell.operators.policy import LendingPolicy
 from duebell.plans import notices
+from duebell.policy_desk import lending_policy
 from duebell.session import checkpoint
-from duebell.settings import NoticeRules
+from duebell.settings import ExportSettings
 from duebell.sources.tables import Tables
 
 
 def in_file_order(extract: Extract, rows: DataFrame) -> DataFrame:
-    """Sort an extract once and keep it so, for the archive, the delivery and the caller to share."""
+    """Sort an extract once and keep it so, for the archive and the caller to share."""
     # A sort first samples its input, which would otherwise run the extract's last stage twice.
     rows.persist()
     try:
@@ -41,14 +42,14 @@ class Extractor:
         self,
         tables: Tables,
         scope: Scope,
-        rules: NoticeRules,
+        settings: ExportSettings,
         policy: LendingPolicy | None,
         expected: Sequence[tuple[Extract, Clock]],
     ) -> None:
         several_kinds = len({extract for extract, _ in expected}) > 1
         self._tables = with_stored_subscribers(tables) if several_kinds else tables
         self._scope = scope
-        self._rules = rules
+        self._settings, self._rules = settings, settings.rules
         self._policy = policy
         self._hold_runs = [clock for extract, clock in expected if extract is HOLD]
 
@@ -67,7 +68,7 @@ class Extractor:
 
     def _courtesy(self, clock: Clock) -> DataFrame:
         tables, rules = self._tables, self._rules
-        policy = self._policy or LendingPolicy.stored(tables.policy_result, rules.blocking_penalties)
+        policy = self._policy or lending_policy(tables, self._settings, clock)
         return notices.courtesy_notices(tables.spark, tables, clock=clock, days=rules.courtesy_days, policy=policy)
 
     def _overdue(self, clock: Clock) -> DataFrame:

@@ -21,7 +21,7 @@ from duebell.plans.notices import describe_holds
 from duebell.session import fresh_folder, materialize, small_frame
 from duebell.settings import AlertSettings, ExportSettings, NoticeRules
 from duebell.sources.archive import SnapshotStore, count_lines
-from duebell.sources.snapshots import Relations, snapshot_relations
+from duebell.sources.snapshots import TABLES_FOR_POLICY, Relations, snapshot_relations
 from duebell.sources.tables import Source, open_tables
 
 UNASSIGNED = "unassigned"
@@ -104,14 +104,17 @@ def export_from_relations(
     clock: Clock = SNAPSHOT_CLOCK,
     settings: ExportSettings | None = None,
     snapshot_dir: str | None = None,
+    max_attempts: int | None = None,
 ) -> DataFrame:
     """Snapshot the library system's normalized relations, run all four exports on that, and return their rows.
 
     ``relations`` is a database or a folder of stored relations. One that differs from its declared schema fails the
     job before anything is written. ``source_id`` is the patron's, hold's or loan's id; a column that an export
-    lacks is null.
+    lacks is null. The snapshot has the recorded answers or the rule tables only if the site's policy needs them, and
+    with ``max_attempts`` it is copied until it agrees with the source.
     """
-    exporter = _exporter(spark, snapshot_relations(spark, relations, snapshot_dir), settings)
+    names = TABLES_FOR_POLICY[settings.policy.source if settings else "recorded"]
+    exporter = _exporter(spark, snapshot_relations(spark, relations, snapshot_dir, names, max_attempts), settings)
     exported = [
         snapshot.rows.select(
             F.lit(snapshot.extract.extract_type).alias("extract_type"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from duebell.extracts import Extract
 from duebell.session import small_frame
 from duebell.sources.delimited import Layout, write_delimited
 from duebell.sources.folders import Files, Ledger, VersionedFolder
+from duebell.sources.parcels import FileTransport, Parcel
 
 CONCURRENT_COMMITS = 16
 
@@ -40,15 +42,45 @@ class SnapshotStore:
 
     def parts(self, name: str) -> list[str]:
         """The files that, joined in this order, are a snapshot byte for byte."""
-        return self.folder(name).parts()
+        folder = self.folder(name)
+        return [f"{folder.path}/{part}" for part in folder.manifest().get("parts", [])]
 
-    def publish(self, name: str, rows: DataFrame, layout: Layout) -> int:
-        """Store ``rows``, in the order they have, under a name, and return the number of data lines."""
+    def parcel(self, name: str) -> Parcel:
+        """A snapshot's files, with the sizes and checksums that they had when it was published."""
         folder = self.folder(name)
-        with folder.publish(list_parts=True) as path:
-            lines = write_delimited(rows, layout, path)
+        if "sha256" not in (manifest := folder.manifest()):
+            raise FileNotFoundError(f"no checked files are published in {folder.path}")
+        names = [part.rsplit("/", 1)[1] for part in manifest["parts"]]
+        sizes, checksums = (dict(zip(names, manifest[fact], strict=True)) for fact in ("sizes", "sha256"))
+        return Parcel(self.spark, f"{folder.path}/{manifest['last']}", sizes, checksums, manifest["lines"])
+
+    def _publish(self, name: str, write: Callable[[str], Parcel]) -> Parcel:
+        """Publish what ``write`` puts in a new folder, and list it in the manifest. If that fails, nothing stays."""
+        folder, facts = self.folder(name), {}
+        with folder.publish(facts=facts) as path:
+            try:
+                parcel = write(path)
+            except Exception:
+                folder.files.remove_own(path, with_content=True)
+                raise
+            facts["parts"] = [f"{path}/{part}".removeprefix(f"{folder.path}/") for part in parcel.sizes]
+            facts |= {"sizes": [*parcel.sizes.values()], "sha256": [*parcel.checksums.values()], "lines": parcel.lines}
         folder.sweep()
-        return lines
+        return parcel
+
+    def publish(self, name: str, rows: DataFrame, layout: Layout) -> Parcel:
+        """Store ``rows``, in the order they have, under a name."""
+        return self._publish(name, lambda path: Parcel.measure(self.spark, path, write_delimited(rows, layout, path)))
+
+    def receive(self, name: str, parcel: Parcel, transport: FileTransport = Parcel.copy_to) -> None:
+        """Have ``transport`` bring a copy of another store's snapshot, and publish it only if every byte is right."""
+
+        def checked_copy(path: str) -> Parcel:
+            transport(parcel, path)
+            parcel.check_copy(path)
+            return parcel
+
+        self._publish(name, checked_copy)
 
     def publish_split(self, rows: DataFrame, layout: Layout, always: Iterable[str] = ()) -> None:
         """Store each row in the snapshot that its ``file_name`` names, with one write for all of them.
@@ -59,16 +91,14 @@ class SnapshotStore:
         layout.writer(rows.select("file_name", layout.line(rows))).partitionBy("file_name").save(staged)
         written = {path.rsplit("/file_name=", 1)[1]: path for path in self._files.glob(f"{staged}/file_name=*")}
 
-        def commit(name: str) -> None:
-            folder = self.folder(name)
-            with folder.publish(list_parts=True) as path:
-                if name in written:
-                    self._files.move(written[name], path)
-                layout.write_header(self._files, path)
-            folder.sweep()
+        def move_in(name: str, path: str) -> Parcel:
+            if name in written:
+                self._files.move(written[name], path)
+            layout.write_header(self._files, path)
+            return Parcel.measure(self.spark, path)
 
         with ThreadPoolExecutor(CONCURRENT_COMMITS) as pool:
-            list(pool.map(commit, {*written, *always}))
+            list(pool.map(lambda name: self._publish(name, partial(move_in, name)), {*written, *always}))
         self._files.remove_own(staged, with_content=True)
 
 
@@ -82,7 +112,7 @@ class Archive(SnapshotStore):
     def _names(self) -> list[str]:
         return sorted(self._kept.read()[1])
 
-    def publish(self, name: str, rows: DataFrame, layout: Layout) -> int:
+    def publish(self, name: str, rows: DataFrame, layout: Layout) -> Parcel:
         """Store a snapshot. It is listed first, so that no stop can leave one that never expires."""
         self._kept.update(lambda names: names | {name: True})
         return super().publish(name, rows, layout)

@@ -22,6 +22,8 @@ from duebell.sources.schemas import SchemaMismatch
 
 # Types whose text form can hold no pipe, quote or line break.
 PLAIN_TYPES = {"boolean", "byte", "short", "integer", "long", "float", "double", "decimal", "date"}
+# A part is copied and checked as one value, so it must stay small however few tasks write.
+LINES_PER_PART = 250_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,8 @@ class Layout:
 
     def writer(self, lines: DataFrame) -> DataFrameWriter:
         """A writer of UTF-8 text with a line feed after every line."""
-        return lines.write.format("text").options(lineSep="\n", compression="gzip" if self.compress else "none")
+        writer = lines.write.format("text").options(lineSep="\n", maxRecordsPerFile=LINES_PER_PART)
+        return writer.option("compression", "gzip" if self.compress else "none")
 
     def write_header(self, files: Files, folder: str) -> None:
         """Store the header, which an empty file gets too."""

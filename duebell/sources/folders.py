@@ -11,7 +11,6 @@ Nothing is ever deleted except retired versions that the same object wrote. Thos
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
@@ -58,10 +57,11 @@ class Files:
         """Whether there is a file or folder."""
         return self._system.exists(self._path(path))
 
-    def read(self, path: str) -> bytes:
-        """The content of a small file."""
+    def read(self, path: str, start: int = 0) -> bytes:
+        """The content of a small file, or the end of any file from ``start`` on."""
         stream = self._system.open(self._path(path))
         try:
+            stream.seek(start)
             return bytes(stream.readAllBytes())
         finally:
             stream.close()
@@ -163,12 +163,6 @@ class Version:
         return f"{self.folder}/{self.name}"
 
 
-def _in_part_order(paths: Sequence[str]) -> list[str]:
-    """File names in order, with numbers compared by value."""
-    names = (path.rsplit("/", 1)[1] for path in paths)
-    return sorted(names, key=lambda name: re.sub(r"[0-9]+", lambda number: number[0].zfill(12), name))
-
-
 class VersionedFolder:
     """A folder whose live versions make up its content."""
 
@@ -205,27 +199,23 @@ class VersionedFolder:
         """The path of the newest live version."""
         return self.newest().path
 
-    def parts(self) -> list[str]:
-        """The files that the last manifest lists, in order."""
-        return [f"{self.path}/{name}" for name in self._manifests.read()[1].get("parts", [])]
+    def manifest(self) -> dict:
+        """The last manifest."""
+        return self._manifests.read()[1]
 
     @contextmanager
     def publish(
-        self, label: str = "full", replacing: Sequence[Version] | None = None, list_parts: bool = False
+        self, label: str = "full", replacing: Sequence[Version] | None = None, facts: dict | None = None
     ) -> Iterator[str]:
         """Yield a new path to write to, and make it live if the block ends without an error.
 
-        It replaces the versions in ``replacing``, by default all. ``list_parts`` names its files in the manifest.
+        It replaces the versions in ``replacing``, by default all. What ``facts`` holds by then goes into the manifest.
         """
         commits = self._manifests.read()[0]
         self._made_folder |= not commits and not self.files.exists(self.path)
         version = Version(commits + 1, uuid.uuid4().hex[:12], label, self.path)
         yield version.path
-        facts = {"last": version.name}
-        if list_parts:
-            names = _in_part_order(self.files.glob(f"{version.path}/[!._]*"))
-            facts["parts"] = [f"{version.name}/{name}" for name in names]
-        self._commit([version], replacing, facts)
+        self._commit([version], replacing, {"last": version.name, **(facts or {})})
         self._written.add(version)
 
     def retire(self, versions: Sequence[Version]) -> None:

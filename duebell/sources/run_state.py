@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,13 @@ class RunHistory:
         if all(version.label < label for version in previous):
             self._table.put([(extract_type, scope_key, run_time)], label, previous)
 
+    def entry(self, extract_type: str, scope_key: str | None) -> DataFrame:
+        """The row of one key as it stands now, if there is one."""
+        return self.read().where((F.col("extract_type") == extract_type) & (F.col("org_units") == scope_key))
+
     def last_run(self, extract_type: str, scope_key: str) -> datetime:
         """The stored time of one key, or ``NEVER``."""
-        entry = self.read().where((F.col("extract_type") == extract_type) & (F.col("org_units") == scope_key))
-        found = entry.where("last_run IS NOT NULL").select(F.unix_micros("last_run")).first()
+        found = self.entry(extract_type, scope_key).select(F.unix_micros("last_run")).dropna().first()
         return from_micros(found[0]) if found else NEVER
 
 
@@ -84,3 +87,9 @@ class RunLog:
     def read(self, file: str | None = None) -> DataFrame:
         """All logged runs, or the one in ``file``."""
         return self.spark.read.json(file or self.path, SCHEMAS["run_log"], mode="FAILFAST")
+
+    def deliveries(self, run_ids: Sequence[int]) -> DataFrame:
+        """``(run_id, extract_type, attempt, outcome)``: what the check of each of these runs' deliveries found."""
+        files = [f"{self.path}/run-{run_id}.json" for run_id in run_ids]
+        logged = self.spark.read.json(files, "run_id bigint, extract_type string, attempt int, finding string")
+        return logged.withColumnRenamed("finding", "outcome")
