@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from duebell import models, plans, streaming
 from duebell.clock import Clock
 from duebell.exporter import Exporter, ExportFailed
-from duebell.extracts import EXTRACTS
+from duebell.extracts import EXTRACTS, day_schedule
+from duebell.policy_desk import PolicyDesk
 from duebell.session import build_session, scratch_tables
 from duebell.settings import ExportSettings
+from duebell.sources.catalog_texts import CatalogTexts
 from duebell.sources.database import Database
-from duebell.sources.snapshots import latest_snapshot, snapshot_relations
+from duebell.sources.snapshots import TABLES_FOR_POLICY, latest_snapshot, snapshot_relations
 from duebell.sources.tables import Tables
 
 
@@ -40,6 +42,10 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--tables", required=True, help="folder of the Parquet snapshot")
     common.add_argument("--zone", default="UTC", help="the library's time zone")
 
+    site = argparse.ArgumentParser(add_help=False, parents=[common])
+    site.add_argument("--config", required=True, help="TOML file with the site's settings")
+    site.add_argument("--at", help="ISO time that counts as now (default: the present)")
+
     parser = argparse.ArgumentParser(prog="duebell", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all jobs and what they return")
@@ -49,12 +55,21 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--database", help="TOML file with the connection settings")
     origin.add_argument("--relations", help="folder of <relation>.parquet")
     snapshot.add_argument("--tables", required=True, help="folder in which the snapshot replaces the previous one")
+    snapshot.add_argument("--policy", choices=TABLES_FOR_POLICY, default="recorded", help="the site's source of policy")
+    snapshot.add_argument("--attempts", type=int, help="compare the copy with the source, and copy at most this often")
+
+    catalog = commands.add_parser("catalog", parents=[common], help="bring the stored titles and authors up to date")
+    catalog.add_argument("--texts", required=True, help="folder in which they are kept")
+
+    answers = commands.add_parser("answers", parents=[site], help="take in policy replies and store the work list")
+    answers.add_argument("--from-rules", action="store_true", help="first answer it from the snapshot's rule tables")
 
-    export = commands.add_parser("export", parents=[common], help="archive and deliver a file for the vendor")
-    export.add_argument("kind", choices=[*EXTRACTS, "day"], help="one extract, or the whole day's schedule")
-    export.add_argument("--config", required=True, help="TOML file with the site's settings")
-    export.add_argument("--at", help="ISO time that counts as now (default: the present)")
-    export.add_argument("--dry-run", action="store_true", help="write the archive file and nothing else")
+    export = commands.add_parser("export", parents=[site], help="archive a file and deliver a checked copy of it")
+    export.add_argument("kind", choices=[*EXTRACTS, "all", "day"], help="one extract, all four, or the day's schedule")
+    mode = export.add_mutually_exclusive_group()
+    mode.add_argument("--dry-run", action="store_true", help="write the archive file and nothing else")
+    mode.add_argument("--resend", action="store_true", help="deliver the archived file of --at without extracting")
+    mode.add_argument("--attempts", type=int, help="go on after a failure, and send each file at most this often")
 
     run = commands.add_parser("run", parents=[common], help="run one job and show or store its result")
     run.add_argument("job", help="a name from the list")
@@ -72,32 +87,62 @@ def _tables(folder: str) -> Tables:
         return Tables.from_folder(spark, folder)
 
 
-def _export(options: argparse.Namespace) -> int:
+def _site(options: argparse.Namespace) -> tuple[Tables, ExportSettings, Clock]:
     settings = ExportSettings.from_toml(options.config)
     clock = Clock.at(options.at, options.zone) if options.at else Clock(datetime.now(UTC), options.zone)
-    exporter = Exporter(_tables(options.tables), settings)
+    return _tables(options.tables), settings, clock
+
+
+def _snapshot(options: argparse.Namespace) -> int:
+    relations = options.relations or Database.from_toml(options.database)
+    snapshot_relations(build_session(), relations, options.tables, TABLES_FOR_POLICY[options.policy], options.attempts)
+    return 0
+
+
+def _catalog(options: argparse.Namespace) -> int:
+    tables = _tables(options.tables)
+    texts = CatalogTexts(tables.spark, options.texts)
+    texts.changes(texts.refresh(tables.record_entry)).groupBy("action").count().show()
+    return 0
+
+
+def _answers(options: argparse.Namespace) -> int:
+    desk = PolicyDesk(*_site(options))
+    work_list = desk.refresh(desk.reply_from_rules)[1] if options.from_rules else desk.work_list()
+    print(f"{work_list.count()} calls wait for an answer")
+    return 0
+
+
+def _export(options: argparse.Namespace) -> int:
+    tables, settings, clock = _site(options)
+    exporter, extracts = Exporter(tables, settings), (e for e in EXTRACTS.values() if options.kind in (e.kind, "all"))
+    runs = day_schedule(clock) if options.kind == "day" else [(extract, clock) for extract in extracts]
+    if options.attempts:
+        last_attempts = {(made.extract, made.clock): made for made in exporter.run_each(runs, options.attempts)}
+        return int(any(attempt.failure for attempt in last_attempts.values()))
     try:
-        with scratch_tables():
-            if options.kind == "day":
-                exporter.run_day(clock, options.dry_run)
-            else:
-                exporter.run(options.kind, clock, options.dry_run)
+        if options.resend:
+            for extract, at in runs:
+                exporter.resend(extract.kind, at)
+        else:
+            exporter.run_all(runs, options.dry_run)
     except ExportFailed:
         return 1
     return 0
 
 
+COMMANDS = {"snapshot": _snapshot, "catalog": _catalog, "answers": _answers, "export": _export}
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command and return its exit code, which is 1 after a failed export."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duebell").setLevel(logging.INFO)
-    if options.command == "export":
-        return _export(options)
-    if options.command == "snapshot":
-        snapshot_relations(build_session(), options.relations or Database.from_toml(options.database), options.tables)
-        return 0
+    if options.command in COMMANDS:
+        with scratch_tables():
+            return COMMANDS[options.command](options)
 
     jobs = find_jobs()
     if options.command == "list":
