@@ -21,11 +21,11 @@ class Ftrl:
     gradients. It learns at the rate ``alpha / (beta + sqrt(n))``, and its weight is exactly 0 while ``|z| <= l1``.
     """
 
-    alpha: float = 8.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.25
     l2: float = 0.0
-    epochs: int = 2
+    epochs: int = 4
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The proximal step: the weights that these accumulators stand for."""

@@ -1,16 +1,19 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
-Shards of a bounded sample learn side by side with FTRL-proximal. Its L1 term leaves each a few hundred
-weights out of millions of features. Spark averages them per feature, and the result is broadcast, so scoring a
-corpus shuffles nothing.
+Spark counts every feature over all examples of a bounded sample, and keeps those that go with the label more than
+chance would. That leaves an example a few dozen of its thousands of features, so one FTRL-proximal learner can see
+them all, and the model does not depend on how the work was divided. The L1 term leaves a few hundred weights, which are
+broadcast, so scoring a corpus shuffles nothing.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,56 +21,73 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.llm.blocks import blocks, map_texts, mix, ship_library
+from duebell.llm.blocks import (
+    Batches,
+    blocks,
+    map_batches,
+    map_groups,
+    map_texts,
+    mix,
+    pack,
+    run_starts,
+    split_words,
+    unpack,
+)
 from duebell.llm.corpus import doc_id, valid_text
 from duebell.llm.ftrl import Ftrl, logistic
 from duebell.session import materialize
 
+logger = logging.getLogger(__name__)
+
 THRESHOLD = 0.3
 # Distances between the two words of a pair: bigrams, and skip-grams that leave out one or two words.
 PAIR_DISTANCES = (1, 2, 3)
 # Every text has this feature, whose weight is the intercept. All others are odd.
 INTERCEPT = 0
 SIEVE_BITS = 22
+WORDS_AT_ONCE = 1 << 18
+# Before any label, one text in twenty is taken to be toxic, with the weight of this many examples.
+PRIOR_SHARE, PRIOR_TEXTS = 0.05, 10
+# A feature gets a coordinate if it is in this many examples and passes a likelihood-ratio test at the 0.1% level.
+MIN_EXAMPLES, MIN_EVIDENCE = 3, 10.83
 PRIOR_EXAMPLES = 2
 STRONG_LOG_ODDS = 4
-WEIGHTS = "feature bigint, weight double"
+MAX_BROADCAST_FEATURES = 1 << 23
 
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 32-bit hash of every word and pair of words, in lower case and without ASCII punctuation."""
-    lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
-    by_text = [np.fromiter(map(zlib.crc32, text.translate(_PUNCTUATION_TO_SPACE).split()), "u8") for text in lowered]
+def _feature(left: np.ndarray, right: np.ndarray | np.uint64) -> np.ndarray:
+    return (mix(left, right) >> np.uint64(32)).astype("u4") | 1
+
+
+def hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the 32-bit hash of every word and pair of words, in lower case and without ASCII punctuation.
+
+    They come in portions of bounded size.
+    """
+    plain = (text.translate(_PUNCTUATION_TO_SPACE) for text in pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist())
+    by_text = [np.fromiter(map(zlib.crc32, split_words(text)), "u8") for text in plain]
     words = np.concatenate([np.empty(0, "u8"), *by_text])
-    word_rows = np.repeat(np.arange(len(texts), dtype="u4"), [len(text) for text in by_text])
-    rows, hashes = [word_rows], [mix(words, np.uint64(0))]
-    for distance in PAIR_DISTANCES:
-        same_text = word_rows[distance:] == word_rows[:-distance]
-        rows.append(word_rows[distance:][same_text])
-        hashes.append(mix(words[:-distance], words[distance:] + np.uint64(distance << 32))[same_text])
-    features = [(part >> np.uint64(32)).astype("u4") | 1 for part in hashes]
-    rows.append(np.arange(len(texts), dtype="u4"))
-    features.append(np.full(len(texts), INTERCEPT, "u4"))
-    return np.concatenate(rows), np.concatenate(features)
-
-
-def _distinct(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows = np.repeat(np.arange(len(texts), dtype="u4"), [len(text) for text in by_text])
+    yield np.arange(len(texts), dtype="u4"), np.full(len(texts), INTERCEPT, "u4")
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        yield rows[start : start + WORDS_AT_ONCE], _feature(words[start : start + WORDS_AT_ONCE], np.uint64(0))
+        for distance in PAIR_DISTANCES:
+            second = slice(start + distance, start + distance + WORDS_AT_ONCE)
+            first = slice(start, start + len(words[second]))
+            same_text = rows[first] == rows[second]
+            yield rows[first][same_text], _feature(words[first], words[second] + np.uint64(distance << 32))[same_text]
+
+
+def _distinct(portions: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Each feature once per row, by row."""
-    pairs = np.sort(rows.astype("i8") << 32 | features)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    pairs = np.concatenate([rows.astype("i8") << 32 | features for rows, features in portions])
+    pairs.sort()
+    pairs = pairs[run_starts(pairs)]
     return pairs >> 32, pairs.astype("u4")
 
 
-def _places(known: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which ``features`` are among the sorted ``known`` ones, and their places there."""
-    places = np.searchsorted(known, features)
-    found = places < len(known)
-    found[found] = known[places[found]] == features[found]
-    return found, places[found].astype("i4")
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hashes of the features that have a weight, in ascending order, and those weights."""
@@ -82,13 +102,22 @@ class ToxicityModel:
         sieve[self.features >> (32 - SIEVE_BITS)] = True
         return sieve
 
+    def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that have any of the model's features, in order, and those features' places, each once per row."""
+
+        def sifted(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            likely = np.flatnonzero(self._sieve[features >> (32 - SIEVE_BITS)])
+            return rows[likely], features[likely]
+
+        rows, features = _distinct(sifted(*portion) for portion in hashed_features(texts))
+        places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
+        found = self.features[places] == features
+        return rows[found], places[found]
+
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic. A feature counts once, wherever and however often it occurs."""
-        rows, features = hashed_features(texts)
-        likely = np.flatnonzero(self._sieve[features >> (32 - SIEVE_BITS)])
-        rows, features = _distinct(rows[likely], features[likely])
-        found, places = _places(self.features, features)
-        return pa.array(logistic(np.bincount(rows[found], self.weights[places], len(texts))))
+        rows, places = self.matches(texts)
+        return pa.array(logistic(np.bincount(rows, self.weights[places], len(texts))))
 
     def column(self, spark: SparkSession) -> Column:
         """The score of a frame's ``text``."""
@@ -96,69 +125,92 @@ class ToxicityModel:
         return map_texts(spark, valid_text(), lambda texts: shared.value.scores(texts), "double")
 
 
-def _feature_values(examples: list[np.ndarray], labels: list[int], coordinates: int) -> np.ndarray:
-    """How far each feature alone moves the log odds, as in Wang and Manning (2012), scaled to about 1 at most.
+def _count_features(batches: Batches, shards: int) -> Batches:
+    """For each block and ``shard`` of the features: the distinct ``keys`` (a feature and a label) and their counts."""
+    for block in blocks(batches):
+        rows, features = _distinct(hashed_features(block["text"]))
+        # Features are odd, so their lowest bit can hold the label.
+        keys = np.sort((features - 1 + block["label"].to_numpy().astype("u4")[rows])[features != INTERCEPT])
+        starts = run_starts(keys)
+        keys, counts = keys[starts], np.diff(starts, append=len(keys)).astype("u2")
+        shard = (keys | 1).astype("i8") * shards >> 32
+        cuts = np.append(run_starts(shard), len(keys))
+        yield pa.record_batch({"shard": shard[cuts[:-1]], "keys": pack(keys, cuts), "counts": pack(counts, cuts)})
+
+
+def _telling_features(shard: pa.Table, toxic_share: float) -> pa.Table:
+    """The features of one shard that earn a coordinate, each with its value.
 
-    With these as their values, rare telling words are learned from few examples and common ones stay quiet.
+    That is how far the feature alone moves the log odds, as in Wang and Manning (2012), scaled to about 1 at most. So
+    rare telling words are learned from few examples, and common ones stay quiet.
     """
-    toxic_share = (sum(labels) + 0.5) / (len(labels) + 1)
-    priors = np.array([[1 - toxic_share], [toxic_share]])
-    counts = np.repeat(PRIOR_EXAMPLES * priors, coordinates, axis=1)
-    for active, label in zip(examples, labels):
-        counts[label, active] += 1
-    clean, toxic = np.log(counts / priors)
-    return np.abs(toxic - clean) / STRONG_LOG_ODDS
-
-
-def _learn_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
-    """The weights that one shard learns and that are not 0, times its number of examples."""
-    shard = shard.sort_by([("text", "ascending"), ("label", "ascending")])
-    examples = []
-    for block in blocks(shard.to_batches()):
-        rows, features = _distinct(*hashed_features(block["text"]))
-        examples += np.split(features, np.flatnonzero(np.diff(rows)) + 1)
-    # A feature of a single example could only memorise it, so it gets no coordinate.
-    everything = np.concatenate(examples)
-    everything.sort()
-    recurring = everything[1:][everything[1:] == everything[:-1]]
-    known = recurring[np.diff(recurring, prepend=-1) != 0]
-    examples = [_places(known, features)[1] for features in examples]
-    labels = shard["label"].to_pylist()
-    values = np.where(known == INTERCEPT, 1.0, _feature_values(examples, labels, len(known)))
-    weights = learner.weights(*learner.accumulate(examples, labels, values)) * values
-    return pa.table({"feature": known.astype("i8"), "weight": weights * len(shard)}).filter(weights != 0)
+    (keys, _), (counts, _) = unpack(shard["keys"], "u4"), unpack(shard["counts"], "u2")
+    features, which = np.unique(keys | 1, return_inverse=True)
+    seen = np.bincount(2 * which + (keys & 1), counts, 2 * len(features)).reshape(-1, 2)
+    recurring, shares = seen.sum(axis=1) >= MIN_EXAMPLES, np.array([1 - toxic_share, toxic_share])
+    features, seen = features[recurring], seen[recurring]
+    evidence = 2 * (seen * np.log(seen.clip(min=1) / (seen.sum(axis=1, keepdims=True) * shares))).sum(axis=1)
+    clean, toxic = np.log(seen / shares + PRIOR_EXAMPLES).T
+    values = pa.table({"feature": features.astype("i8"), "value": np.abs(toxic - clean) / STRONG_LOG_ODDS})
+    return values.filter(evidence >= MIN_EVIDENCE)
+
+
+def _coordinates(examples: DataFrame, toxic_share: float, shards: int) -> ToxicityModel:
+    """The intercept and the telling features, with their values in place of weights."""
+    counted = map_batches(examples, partial(_count_features, shards=shards), "shard bigint, keys binary, counts binary")
+    screen = partial(_telling_features, toxic_share=toxic_share)
+    telling = materialize(map_groups(counted, ["shard"], screen, "feature bigint, value double"), "telling-features")
+    if (count := telling.count()) > MAX_BROADCAST_FEATURES:
+        raise ValueError(f"{count} features are too many to broadcast; lower max_examples")
+    features, values = (column.to_numpy() for column in telling.toArrow().sort_by("feature").columns)
+    return ToxicityModel(np.append(INTERCEPT, features).astype("u4"), np.append(1.0, values))
+
+
+def _learn(examples: DataFrame, coordinates: ToxicityModel, learner: Ftrl) -> np.ndarray:
+    """The weight of each coordinate. Tasks reduce the examples to their coordinates, and one learns from them all."""
+    shared = examples.sparkSession.sparkContext.broadcast(coordinates)
+
+    def reduce_examples(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            rows, places = shared.value.matches(block["text"])
+            active = pack(places.astype("i4"), np.append(run_starts(rows), len(rows)))
+            yield pa.record_batch({"active": active, "label": block["label"]})
+
+    def learn(reduced: pa.Table) -> pa.Table:
+        reduced, values = reduced.sort_by([("active", "ascending"), ("label", "ascending")]), shared.value.weights
+        active, cuts = unpack(reduced["active"], "i4")
+        sums = learner.accumulate(np.split(active, cuts[1:-1]), reduced["label"].to_pylist(), values)
+        return pa.table({"place": np.arange(len(values)), "weight": learner.weights(*sums) * values})
+
+    reduced = map_batches(examples, reduce_examples, "active binary, label int")
+    return map_groups(reduced, [], learn, "place bigint, weight double").toArrow().sort_by("place")["weight"].to_numpy()
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    learner: Ftrl = Ftrl(),
-    max_examples: int = 40_000,
-    max_weights: int = 100_000,
-    shard_bytes: int = 12 << 20,
+    docs: DataFrame, labels: DataFrame, learner: Ftrl = Ftrl(), max_examples: int = 40_000, shard_bytes: int = 4 << 20
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels (doc_id, toxic)`` marks with 0 or 1.
 
-    At most ``max_examples`` labels are used, chosen by a hash of their id, and the model keeps at most
-    ``max_weights`` weights. Labels with a null id or value teach nothing, and equal texts with the same label
-    teach once. With too few examples to earn any weight, every text scores 0.5.
+    At most ``max_examples`` labels are used, chosen by a hash of their id. Labels with a null id or value teach
+    nothing, and equal texts with the same label teach once. Features are counted in one shard per ``shard_bytes`` of
+    text, which affects only the cost. If no feature goes with the label, a warning is logged and every text scores
+    ``PRIOR_SHARE``, which rejects none.
     """
     marked = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     sample = marked.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     examples = docs.select(doc_id(), "text").join(F.broadcast(sample), "doc_id")
     examples = examples.select(valid_text().alias("text"), "label").distinct()
     seen = Observation()
-    sizes = F.count("*").alias("examples"), F.sum(F.octet_length("text") + 1).alias("bytes")
+    sizes = map(F.expr, ("count(*) AS examples", "count_if(label = 1) AS toxic", "sum(octet_length(text)) AS bytes"))
     examples = materialize(examples.observe(seen, *sizes), "toxicity-examples")
-    if not seen.get["examples"]:
-        return ToxicityModel(np.empty(0, "u4"), np.empty(0))
 
-    ship_library(docs.sparkSession)
-    shard = F.pmod(F.xxhash64("text"), F.lit(math.ceil(seen.get["bytes"] / shard_bytes)))
-    learned = examples.groupBy(shard).applyInArrow(lambda rows: _learn_shard(rows, learner), WEIGHTS)
-    mean = learned.groupBy("feature").agg((F.sum("weight") / seen.get["examples"]).alias("weight"))
-    strongest = mean.orderBy(F.abs("weight").desc(), "feature").limit(max_weights).toArrow().sort_by("feature")
-    return ToxicityModel(strongest["feature"].to_numpy().astype("u4"), strongest["weight"].to_numpy())
+    toxic_share = (seen.get["toxic"] + PRIOR_SHARE * PRIOR_TEXTS) / (seen.get["examples"] + PRIOR_TEXTS)
+    coordinates = _coordinates(examples, toxic_share, (seen.get["bytes"] or 0) // shard_bytes + 1)
+    weights = _learn(examples, coordinates, learner)
+    if not weights[1:].any():
+        logger.warning("%d labelled texts taught nothing about toxicity, so no text is rejected", seen.get["examples"])
+        return ToxicityModel(coordinates.features[:1], np.array([math.log(PRIOR_SHARE / (1 - PRIOR_SHARE))]))
+    return ToxicityModel(coordinates.features[weights != 0], weights[weights != 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -172,7 +224,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged. A model that has learned no word rejects nothing."""
-    if np.all(model.features == INTERCEPT):
-        return docs
+    """The rows that ``score_toxicity`` does not predict to be toxic, unchanged."""
     return docs.where(model.column(docs.sparkSession) < threshold)

@@ -1,18 +1,21 @@
 """The FTRL learner and the toxicity model. The insults here are made-up words."""
 
 import math
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from duebell.llm import queries
+from duebell.llm import queries, toxicity
 from duebell.llm.corpus import read_table
 from duebell.llm.ftrl import Ftrl
 from duebell.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from duebell.session import small_frame
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, dying_once, odd_rows, prose
 from tests.support import data_dir, tuples
 
 LABELS = "doc_id bigint, toxic int"
@@ -49,6 +52,48 @@ def test_the_learner_equals_the_published_update_done_one_coordinate_at_a_time()
     assert np.allclose(learner.accumulate(list(map(np.array, examples)), labels, np.ones(4)), [z, n])
 
 
+def plain_features(text):
+    def hashed(left, right):
+        mixed = (left * 0x9E3779B97F4A7C15 + right) % 2**64
+        return (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 % 2**64 >> 32 | 1
+
+    words = [zlib.crc32(word) for word in re.findall(rb"[a-z0-9\x80-\xff]+", text.lower().encode())]
+    pairs = {hashed(a, b + (gap << 32)) for gap in (1, 2, 3) for a, b in zip(words, words[gap:])}
+    return {0, *pairs, *(hashed(word, 0) for word in words)}
+
+
+def test_every_score_equals_a_plain_sum_of_weights_although_tasks_are_lost(spark, model, monkeypatch):
+    weights, texts = dict(zip(model.features.tolist(), model.weights)), ["", *(example(n)[0] for n in range(200))]
+    expected = [1 / (1 + math.exp(-sum(weights.get(feature, 0) for feature in plain_features(text)))) for text in texts]
+    scores = tuples(score_toxicity(dying_once(documents(spark, list(enumerate(texts)))), model))
+    assert [score for _, score, _ in scores] == pytest.approx(expected)
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 7)
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected)
+
+
+def test_the_model_equals_one_learned_from_plain_counts(model):
+    examples = [(plain_features(text), label) for text, label in [*map(example, range(2400)), ("", 0)]]
+    toxic = (sum(label for _, label in examples) + 0.5) / (len(examples) + 10)
+    counts, values = Counter((feature, label) for features, label in examples for feature in features), {0: 1.0}
+    for feature in sorted({feature for feature, _ in counts} - {0}):
+        seen = [(counts[feature, 0], 1 - toxic), (counts[feature, 1], toxic)]
+        total = seen[0][0] + seen[1][0]
+        if total >= 3 and 2 * sum(n * math.log(n / total / share) for n, share in seen if n) >= 10.83:
+            values[feature] = abs(math.log((seen[1][0] / toxic + 2) / (seen[0][0] / (1 - toxic) + 2))) / 4
+    reduced = sorted((np.flatnonzero([f in has for f in values]).astype("i4").tobytes(), y) for has, y in examples)
+    active, scale = [np.frombuffer(places, "i4") for places, _ in reduced], np.array([*values.values()])
+    weights = Ftrl().weights(*Ftrl().accumulate(active, [label for _, label in reduced], scale)) * scale
+    expected = {feature: weight for feature, weight in zip(values, weights) if weight}
+    assert dict(zip(model.features.tolist(), model.weights)) == pytest.approx(expected) and len(expected) < len(values)
+
+
+def test_a_model_too_large_to_broadcast_is_an_error_and_never_cut(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_FEATURES", 1)
+    docs = documents(spark, [(n, *example(n)) for n in range(200)], "doc_id bigint, text string, toxic int")
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        train_toxicity(docs, docs)
+
+
 def test_words_bigrams_and_skip_grams_are_learned_with_few_weights(model):
     texts, labels = zip(*(example(n) for n in range(5000, 5600)))
     assert np.mean((model.scores(pa.array(texts)).to_numpy() >= 0.3) == labels) > 0.99
@@ -71,11 +116,11 @@ def test_odd_rows_are_scored_and_clean_ones_kept_unchanged(spark, model):
 
 
 @pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), ([(1, "a")], []), ([(1, "a"), (2, None)], [(1, 1), (2, 0)])])
-def test_without_enough_to_learn_from_nothing_is_dropped(spark, rows, labels):
+def test_without_enough_to_learn_from_nothing_is_dropped(spark, rows, labels, caplog):
     docs = documents(spark, rows)
     model = train_toxicity(docs, small_frame(spark, labels, LABELS))
-    assert [score for _, score, _ in tuples(score_toxicity(docs, model))] == [0.5] * len(rows)
-    assert drop_toxic(docs, model).count() == len(rows)
+    assert [row[1:] for row in tuples(score_toxicity(docs, model))] == [(pytest.approx(0.05), 0)] * len(rows)
+    assert drop_toxic(docs, model).count() == len(rows) and "taught nothing" in caplog.text
 
 
 def test_held_out_accuracy_on_the_sample(spark):
@@ -93,3 +138,11 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     honest, other = queries.toxicity_model(docs, folder), queries.toxicity_model(docs.repartition(5), tmp_path)
     assert np.array_equal(honest.weights, other.weights)
+
+
+def test_the_model_is_the_same_in_one_four_and_nine_shards(spark):
+    docs, labels = (read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
+    size = docs.join(labels, "doc_id").selectExpr("sum(octet_length(text))").first()[0]
+    one, *others = (train_toxicity(docs, labels, shard_bytes=size // shards + 1) for shards in (1, 4, 9))
+    assert all(np.array_equal(one.features, other.features) for other in others)
+    assert all(np.array_equal(one.weights, other.weights) for other in others) and len(one.weights) > 1
