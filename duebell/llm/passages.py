@@ -6,9 +6,10 @@ grams in it, so equal windows have equal anchors, and neighbouring windows mostl
 1. Each document is described by its *runs* of windows with one anchor. An anchor that occurs once in the corpus
    lies in no repeated window, which rules out most text by hashes alone.
 2. The bytes of the other runs are cut out as *segments* and dealt to shards by anchor. Equal segments are merged,
-   with their number of copies.
+   with their number of copies. If an anchor still has too many for one shard, they are cut again by the anchors of
+   longer grams, and in the end into single windows.
 3. A suffix array of each shard, with the common prefixes of neighbouring suffixes, shows which of their windows
-   are unique after all. An anchor that is too common for one shard has its windows spread and counted instead.
+   are unique after all.
 4. Every other window of those runs is repeated, and the bytes that it covers are removed.
 
 Anchors only decide where bytes are compared, so a collision costs time and never changes a verdict.
@@ -16,7 +17,7 @@ Anchors only decide where bytes are compared, so a collision costs time and neve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -28,26 +29,31 @@ from pyspark.sql import functions as F
 from duebell.llm.blocks import Batches, blocks, flat_bytes, map_batches, mix, ranges
 from duebell.llm.corpus import doc_id, text_bytes
 from duebell.llm.suffix_array import common_prefixes, suffix_array
-from duebell.operators.joins import lookup
+from duebell.operators.joins import likely_among, lookup
 from duebell.session import materialize
 
 MIN_LENGTH = 200
 MAX_RUN_WINDOWS = 256
-MAX_ANCHOR_RUNS = 4096
+MAX_ANCHOR_RUNS = 1024
 WINDOWS_PER_SCAN = 1 << 16
 SHARD_BYTES = 1 << 18
 
 RUNS = "key bigint, tag int, start int, windows int, anchor bigint, recurs boolean"
-SEGMENTS = "key bigint, tag int, start int, anchor bigint, text binary"
+SEGMENTS = "key bigint, tag int, start int, anchor bigint, text binary, copies bigint"
 EDGES = "key bigint, tag int, edge int"
 RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
 
 
-def _anchor_changes(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _gram_lengths(length: int) -> tuple[int, int, int]:
+    """The lengths of the grams that give a window its first anchor, and its next ones while that is crowded."""
+    return 1 << (length // 8).bit_length(), length - length // 6, length
+
+
+def _anchor_changes(data: np.ndarray, windows: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Among the windows that start at ``windows``, those whose lowest gram lies at a new place, and its hash."""
-    hashes, gram = data.astype(np.uint64), 1
-    while 8 * gram <= length:
-        hashes, gram = mix(hashes[:-gram], hashes[gram:]), 2 * gram
+    hashes, hashed = data.astype(np.uint64), 1
+    while step := min(hashed, gram - hashed):
+        hashes, hashed = mix(hashes[:-step], hashes[step:]), hashed + step
     lowest = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     covered, grams = 1, length - gram + 1
     while step := min(covered, grams - covered):
@@ -57,9 +63,9 @@ def _anchor_changes(data: np.ndarray, windows: np.ndarray, length: int) -> tuple
     return changes, hashes[places[changes]].view(np.int64)
 
 
-def _runs(block: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, windows: np.ndarray, length: int) -> dict:
-    """The runs of some windows of a block. One ``recurs`` if it has its anchor twice, and so may repeat itself."""
-    changes, anchors = _anchor_changes(data[windows[0] : windows[-1] + length], windows - windows[0], length)
+def _runs(data: np.ndarray, offsets: np.ndarray, windows: np.ndarray, length: int, gram: int) -> tuple:
+    """The rows and runs of some windows. A run ``recurs`` if it has its anchor twice, and so may repeat itself."""
+    changes, anchors = _anchor_changes(data[windows[0] : windows[-1] + length], windows - windows[0], length, gram)
     rows = np.searchsorted(offsets, windows[changes], "right") - 1
     firsts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])]))
     sizes, recurs = np.diff(changes[firsts], append=len(windows)), np.diff(firsts, append=len(changes)) > 1
@@ -67,9 +73,7 @@ def _runs(block: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, windows:
     pieces = -(-sizes // MAX_RUN_WINDOWS)
     run, skipped = np.repeat(np.arange(len(firsts)), pieces), ranges(0, pieces) * MAX_RUN_WINDOWS
     row = rows[firsts[run]]
-    return {
-        "key": block["key"].take(row),
-        "tag": block["tag"].take(row),
+    return row, {
         "start": (windows[changes[firsts[run]]] - offsets[row] + skipped).astype(np.int32),
         "windows": np.minimum(sizes[run] - skipped, MAX_RUN_WINDOWS).astype(np.int32),
         "anchor": anchors[firsts[run]],
@@ -77,29 +81,43 @@ def _runs(block: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, windows:
     }
 
 
-def _anchor_runs(batches: Batches, length: int) -> Batches:
+def _scan(batches: Batches, length: int, gram: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
     """Only a text that is a block of its own takes several scans, so equal texts always get the same runs."""
     for block in blocks(batches, WINDOWS_PER_SCAN):
         data, offsets = flat_bytes(block["text"])
         windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
         for first in range(0, len(windows), WINDOWS_PER_SCAN):
-            yield pa.record_batch(_runs(block, data, offsets, windows[first : first + WINDOWS_PER_SCAN], length))
+            yield block, *_runs(data, offsets, windows[first : first + WINDOWS_PER_SCAN], length, gram)
+
+
+def _anchor_runs(batches: Batches, length: int) -> Batches:
+    for block, row, runs in _scan(batches, length, _gram_lengths(length)[0]):
+        yield pa.record_batch({"key": block["key"].take(row), "tag": block["tag"].take(row), **runs})
+
+
+def _segments(block: pa.RecordBatch, row: np.ndarray, runs: dict, length: int) -> pa.RecordBatch:
+    """The bytes of some runs of a block's texts, which lie at ``start`` in their documents and have ``copies``."""
+    data, offsets = flat_bytes(block["text"])
+    starts, content = offsets[row] + runs["start"], data.tobytes()
+    ends = starts + runs["windows"] + length - 1
+    return pa.record_batch({
+        "key": block["key"].take(row),
+        "tag": block["tag"].take(row),
+        "start": block["start"].to_numpy()[row] + runs["start"],
+        "anchor": runs["anchor"],
+        "text": [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
+        "copies": block["copies"].take(row),
+    })
 
 
 def _cut_segments(batches: Batches, length: int) -> Batches:
     for block in blocks(batches):
-        data, offsets = flat_bytes(block["text"])
-        runs, content = block["runs"].flatten(), data.tobytes()
-        row = np.repeat(np.arange(len(block)), block["runs"].value_lengths().to_numpy())
-        starts = offsets[row] + runs.field("start").to_numpy()
-        ends = starts + runs.field("windows").to_numpy() + length - 1
-        yield pa.record_batch({
-            "key": block["key"].take(row),
-            "tag": block["tag"].take(row),
-            "start": runs.field("start"),
-            "anchor": runs.field("anchor"),
-            "text": [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
-        })
+        runs = {name: block["runs"].flatten().field(name).to_numpy() for name in ("start", "windows", "anchor")}
+        yield _segments(block, np.repeat(np.arange(len(block)), block["runs"].value_lengths().to_numpy()), runs, length)
+
+
+def _cut_again(batches: Batches, length: int, gram: int) -> Batches:
+    return (_segments(*scanned, length) for scanned in _scan(batches, length, gram))
 
 
 def _shards(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -134,23 +152,28 @@ def _unique_by_suffix_array(batches: Batches, length: int) -> Batches:
         yield pa.record_batch({"key": shard["key"].take(row), "tag": shard["tag"].take(row), "edge": edge})
 
 
-def _merge_equal(pieces: DataFrame, *content: str) -> DataFrame:
+def _merge_equal(segments: DataFrame) -> DataFrame:
     """One row per content with its number of copies. Its place matters, and is right, only if there is one copy."""
     place = (F.first(name).alias(name) for name in ("key", "tag", "start"))
-    return pieces.groupBy(*content).agg(F.sum("copies").alias("copies"), *place)
+    return segments.groupBy("anchor", "text").agg(F.sum("copies").alias("copies"), *place)
 
 
-def _unique_by_counting(segments: DataFrame, length: int) -> DataFrame:
-    """The same for anchors too common for one shard, whose windows are spread and counted by their SHA-256."""
-    windows = segments.selectExpr("*", f"explode(sequence(0, length(text) - {length})) AS skipped").selectExpr(
-        f"substring(unhex(sha2(substring(text, skipped + 1, {length}), 256)), 1, 16) AS digest",
-        "copies",
-        "key",
-        "tag",
-        "start + skipped AS start",
-    )
-    unique = _merge_equal(windows, "digest").where("copies = 1")
-    return unique.selectExpr("key", "tag", "explode(array(start, start + 1)) AS edge")
+def _thin_out(crowded: DataFrame, length: int, grams: Sequence[int], max_segments: int) -> DataFrame:
+    """The same windows in segments of which no anchor has more than ``max_segments``.
+
+    Equal windows share every anchor, so they are cut alike and still meet. The last of ``grams`` is a whole window.
+    """
+    if not grams:
+        return _merge_equal(crowded)
+    merged = materialize(_merge_equal(crowded), "crowded-segments")
+    too_full = merged.groupBy("anchor").count().where(F.col("count") > max_segments).select("anchor")
+    too_full = materialize(too_full, "crowded-anchors")
+    if too_full.isEmpty():
+        return merged
+    cut = partial(_cut_again, length=length, gram=grams[0])
+    finer = map_batches(lookup(merged, too_full, "anchor", "left_semi"), cut, SEGMENTS)
+    thin = lookup(merged, too_full, "anchor", "left_anti")
+    return thin.unionByName(_thin_out(finer, length, grams[1:], max_segments))
 
 
 def _covered_spans(edges: list[int], length: int) -> list[list[int]]:
@@ -216,13 +239,19 @@ def remove_repeated_passages(
     candidates = candidates.agg(F.expr("collect_set(struct(start, windows, anchor, crowded)) AS runs"))
     candidates = materialize(candidates, "candidate-runs")
 
-    def segments(which: str) -> DataFrame:
-        chosen = candidates.selectExpr("key", "tag", f"filter(runs, run -> {which}) AS runs").where("size(runs) > 0")
-        return step(texts.join(chosen, ["key", "tag"]), _cut_segments, SEGMENTS).withColumn("copies", F.lit(1))
+    def chosen(which: str) -> DataFrame:
+        return candidates.selectExpr("key", "tag", f"filter(runs, run -> {which}) AS runs").where("size(runs) > 0")
+
+    def segments(some_texts: DataFrame, runs: DataFrame) -> DataFrame:
+        whole = some_texts.join(runs, ["key", "tag"]).selectExpr("*", "0 AS start", "1L AS copies")
+        return step(whole, _cut_segments, SEGMENTS)
 
-    sharded = _merge_equal(segments("NOT run.crowded").repartition("anchor"), "anchor", "text")
-    edges = step(sharded.sortWithinPartitions("anchor"), _unique_by_suffix_array, EDGES)
-    edges = edges.unionByName(_unique_by_counting(_merge_equal(segments("run.crowded"), "text"), min_length))
+    dealt, crowded = segments(texts, chosen("NOT run.crowded")), materialize(chosen("run.crowded"), "crowded-runs")
+    if not crowded.isEmpty():
+        crowded = segments(likely_among(texts, crowded, "key"), crowded)
+        dealt = dealt.unionByName(_thin_out(crowded, min_length, _gram_lengths(min_length)[1:], max_anchor_runs))
+    sharded = _merge_equal(dealt.repartition("anchor")).sortWithinPartitions("anchor")
+    edges = step(sharded, _unique_by_suffix_array, EDGES)
     edges = edges.unionByName(
         candidates.selectExpr("key", "tag", "inline(runs)").selectExpr(
             "key", "tag", "explode(array(start, start + windows)) AS edge"

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duebell.llm import queries
+from duebell.llm import passages, queries
 from duebell.llm.corpus import read_table
 from duebell.llm.passages import WINDOWS_PER_SCAN, remove_repeated_passages
 from duebell.llm.suffix_array import common_prefixes, suffix_array
@@ -82,6 +82,19 @@ def test_a_repeated_row_vanishes_even_if_one_copy_lies_where_a_scan_is_full(spar
     assert [row[3] for row in removed(docs)] == [b""] * 3
 
 
+def test_thousands_of_equal_and_near_copies_all_go_through_bounded_suffix_arrays(spark, monkeypatch):
+    shared, dealt, map_batches = prose(0, 70), [], passages.map_batches
+    rows = [(n, prose(1, 70) if n % 2 else f"{prose(n, 8)}{shared}{prose(-n - 99_999, 8)}") for n in range(10_000)]
+
+    def noting_shards(segments, step, schema):
+        dealt.extend([segments] * (schema == passages.EDGES))
+        return map_batches(segments, step, schema)
+
+    monkeypatch.setattr(passages, "map_batches", noting_shards)
+    assert removed(documents(spark, rows)) == in_order(by_counting_windows(rows, 200))
+    assert dealt[0].groupBy("anchor").count().where(f"count > {passages.MAX_ANCHOR_RUNS}").isEmpty()
+
+
 def test_an_empty_table(spark):
     assert removed(documents(spark, [])) == []
 
