@@ -5,24 +5,24 @@ Each task tokenizes and packs its own partition as a stream, so nothing is shuff
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, count
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from duebell.llm.blocks import Batches, blocks, map_batches, starts_of
+from duebell.llm.blocks import Batches, arrow_schema, blocks, map_batches, starts_of
 from duebell.llm.corpus import doc_id, valid_text
 from duebell.llm.vocabulary import Vocabulary, worker_encoder
 
 SEQUENCE_LENGTH = 2048
 OPEN_BINS = 4096
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
+PIECES = """
+    doc_id bigint, piece int, start bigint, length bigint, ids binary, epoch int, sequence_id bigint, offset bigint"""
 PIECES_PER_BATCH = 512
 
 
@@ -35,13 +35,12 @@ class BestFit:
 
     Open bins are listed by their free space, and a bitset says which lists are not empty, so the best bin is one
     shift and one lowest-bit search away. When a new bin would be one too many, the fullest closes for good.
+    New bins are named by ``numbers``, by default from 0.
     """
 
-    def __init__(self, capacity: int, open_bins: int) -> None:
-        if capacity < 1 or open_bins < 1:
-            raise ValueError("packing needs at least one open bin with room for one token")
-        self.capacity, self.open_bins = capacity, open_bins
-        self.bins_used = self.bins_open = 0
+    def __init__(self, capacity: int, open_bins: int, numbers: Iterator[int] | None = None) -> None:
+        self.capacity, self.open_bins, self.bins_open = capacity, open_bins, 0
+        self._numbers = numbers or count()
         self._by_free: dict[int, list[int]] = {}
         self._frees = 0
 
@@ -57,8 +56,7 @@ class BestFit:
             free = size + _lowest_bit(fitting)
             chosen = self._take(free)
         else:
-            free, chosen = self.capacity, self.bins_used
-            self.bins_used += 1
+            free, chosen = self.capacity, next(self._numbers)
         if left := free - size:
             if self.bins_open == self.open_bins:
                 self._take(_lowest_bit(self._frees))
@@ -68,23 +66,39 @@ class BestFit:
         return chosen, self.capacity - free
 
 
-def _pieces(batches: Batches, vocabulary: Vocabulary, end_id: int, capacity: int) -> Iterator[tuple]:
+class _Piece(NamedTuple):
+    doc_id: int | None
+    piece: int
+    start: int
+    length: int
+    ids: bytes
+    epoch: int
+    partition: int
+
+
+def _pieces(batches: Batches, vocabulary: Vocabulary, end_id: int, capacity: int, epochs: int) -> Iterator[_Piece]:
+    previous, copy = object(), 0
     for block in blocks(batches):
         ids, lengths = worker_encoder(vocabulary).encode(block["text"], end_id)
+        partition = block["partition"][0].as_py()
         for document, first, length in zip(block["doc_id"].to_pylist(), starts_of(lengths).tolist(), lengths.tolist()):
+            previous, copy = document, copy + 1 if document == previous else 0
             for piece, start in enumerate(range(0, length, capacity)):
-                size = min(capacity, length - start)
-                yield document, piece, start, size, ids[first + start : first + start + size].tobytes()
+                own = ids[first + start : first + min(start + capacity, length)]
+                yield _Piece(document, piece, start, len(own), own.tobytes(), copy % epochs, partition)
+
+
+def _pack(arriving: Iterator[_Piece], capacity: int, open_bins: int, schema: pa.Schema) -> Batches:
+    by_epoch: dict[int, BestFit] = defaultdict(partial(BestFit, capacity, open_bins, count()))
 
+    def placed(piece: _Piece) -> tuple:
+        sequence, offset = by_epoch[piece.epoch].place(piece.length)
+        return *piece[:-1], (piece.partition << 32) + sequence, offset
 
-def _pack(batches: Batches, vocabulary: Vocabulary, end_id: int, bins: BestFit, schema: pa.Schema) -> Batches:
-    first_sequence = TaskContext.get().partitionId() << 32
     # Arrivals are offered longest first, in groups small enough that no bin closes before it has met the short ones.
-    for arrivals in batched(_pieces(batches, vocabulary, end_id, bins.capacity), bins.open_bins):
-        for pieces in batched(sorted(arrivals, key=lambda piece: -piece[3]), PIECES_PER_BATCH):
-            places = [bins.place(piece[3]) for piece in pieces]
-            rows = [(*piece, first_sequence + chosen, offset) for piece, (chosen, offset) in zip(pieces, places)]
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema)
+    for arrivals in batched(arriving, open_bins):
+        for pieces in batched(sorted(arrivals, key=lambda piece: -piece.length), PIECES_PER_BATCH):
+            yield pa.record_batch([list(column) for column in zip(*map(placed, pieces))], schema)
 
 
 def pack_documents(
@@ -93,18 +107,30 @@ def pack_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     end_id: int = 0,
     open_bins: int = OPEN_BINS,
+    epochs: int = 1,
 ) -> DataFrame:
-    """``(doc_id, piece, start, length, ids, sequence_id, offset)`` for each piece of every row.
+    """``(doc_id, piece, start, length, ids, epoch, sequence_id, offset)`` for each piece of every row.
 
     A document is its ids and ``end_id``. Only one longer than a sequence is cut, into full pieces and a rest.
     ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers; offsets in a sequence are gapless from 0.
     Null and empty texts are one piece with just the end id. Null ids are carried along, and a repeated row is
-    packed once more. Partitions are sorted first, so a retried task repeats its packing exactly.
+    packed once more. A partition's rows with one id are dealt in turn to ``epochs`` separate sets of sequences, so a
+    document that a mix takes up to that often never meets its own copy.
+
+    Of pieces of equal length, that with the smaller id and text is placed first, and of equally full sequences the one
+    last added to is chosen, so a retried task repeats its packing exactly.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
+    if min(sequence_length, open_bins, epochs) < 1:
+        raise ValueError("packing needs at least one epoch and one open bin with room for one token")
     texts = docs.select(doc_id(), valid_text().alias("text")).sortWithinPartitions("doc_id", "text")
-    bins, schema = BestFit(sequence_length, open_bins), to_arrow_schema(StructType.fromDDL(PIECES))
-    return map_batches(texts, partial(_pack, vocabulary=vocabulary, end_id=end_id, bins=bins, schema=schema), PIECES)
+    schema = arrow_schema(PIECES)
+
+    def pack(batches: Batches) -> Batches:
+        return _pack(_pieces(batches, vocabulary, end_id, sequence_length, epochs), sequence_length, open_bins, schema)
+
+    # A column, because the number of a task is shared by all partitions that a later coalesce gives it.
+    return map_batches(texts.withColumn("partition", F.spark_partition_id()), pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

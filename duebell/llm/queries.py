@@ -64,10 +64,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
+def packing_report(docs: DataFrame, epochs: int = 1) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(docs, Vocabulary.load(PACKING_VOCABULARY))
-    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
+    return pack_documents(docs, Vocabulary.load(PACKING_VOCABULARY), epochs=epochs).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "epoch"
+    )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
