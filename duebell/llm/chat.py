@@ -11,6 +11,8 @@ A message is rendered as ``### role:``, a line feed, its text, ``</turn>`` and a
 roles and texts are escaped, so no text can pose as another turn.
 
 Conversations are processed in *parts* of consecutive turns, so that an endless one is spread over many tasks.
+A part has a bounded number of messages, even if all have the same turn or none. Those are sorted by one task, as any
+of their events may depend on the one before, but they are never held at once.
 """
 
 from __future__ import annotations
@@ -98,25 +100,28 @@ def fold_messages(log: DataFrame, turns_per_part: int = TURNS_PER_PART, redelive
     return final.where("NOT deleted").drop("deleted")
 
 
-def render_parts(messages: DataFrame) -> DataFrame:
+def render_parts(messages: DataFrame, messages_per_part: int = TURNS_PER_PART) -> DataFrame:
     """``(conv_id, part, formatted, loss_spans)`` for folded messages.
 
+    A ``part`` is a range of ``turns`` and, where that has too many messages, a ``section`` of it.
     The spans, ``(start, length)`` in code points from 0, cover exactly the escaped texts of the assistant.
     """
     header = F.concat(F.lit(TURN_START), escape(F.col("role"), ROLE_ESCAPES), F.lit(ROLE_END))
     pieces = messages.withColumns({"header": header, "text": escape(F.col("text"))})
     pieces = pieces.withColumn("rendered", F.concat("header", "text", F.lit(TURN_END)))
     before = Window.partitionBy("conv_id", "part").orderBy("turn", "number").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum(F.length("rendered")).over(before), F.lit(0)) + F.length("header")
-    span = F.struct(start.cast("int").alias("start"), F.length("text").alias("length"))
-    return (
-        pieces.withColumn("span", F.when(F.col("role") == TRAINED_ROLE, span))
-        .groupBy("conv_id", "part")
-        .agg(
-            F.array_join(_in_order("rendered", "turn", "number"), "").alias("formatted"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        )
+    pieces = pieces.withColumns({
+        "offset": F.coalesce(F.sum(F.length("rendered")).over(before), F.lit(0)),
+        "section": F.floor(F.count("*").over(before) / messages_per_part),
+    })
+    span = F.expr("struct(offset + length(header) AS start, length(text) AS length)")
+    parts = pieces.groupBy("conv_id", "part", "section").agg(
+        F.array_join(_in_order("rendered", "offset"), "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span))).alias("spans"),
+        F.min("offset").alias("first"),
     )
+    spans = "transform(spans, span -> struct(int(span.start - first) AS start, span.length AS length)) AS loss_spans"
+    return parts.selectExpr("conv_id", "struct(part AS turns, section) AS part", "formatted", spans)
 
 
 def format_chats(log: DataFrame, turns_per_part: int = TURNS_PER_PART, redelivered: bool = False) -> DataFrame:
@@ -125,7 +130,7 @@ def format_chats(log: DataFrame, turns_per_part: int = TURNS_PER_PART, redeliver
     A conversation without a final message has no part. See ``fold_messages`` for nulls, ties and repeats.
     Texts of any length are rendered whole, other columns are ignored, and an empty log gives no rows.
     """
-    return render_parts(fold_messages(log, turns_per_part, redelivered))
+    return render_parts(fold_messages(log, turns_per_part, redelivered), turns_per_part)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -147,11 +152,12 @@ def format_whole_chats(log: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     """``(conv_id, parts)``: the rendered parts of each conversation as one array, in order.
 
     This is for results that need a conversation as a single value, which limits it to 2 GB. Only conversations
-    with several parts are shuffled again.
+    that may have several parts are shuffled again.
     """
     events = log.select(F.struct("conv_id").alias("key"), "conv_id", "turn", "seq", "kind", "role", "text")
     number = _part_number(turns_per_part)
-    several = events.groupBy("key").agg((F.min(number) < F.max(number)).alias("several")).where("several")
+    may_be_cut = (F.min(number) < F.max(number)) | (F.count("*") > turns_per_part)
+    several = events.groupBy("key").agg(may_be_cut.alias("several")).where("several")
     several = materialize(several.select("key"), "long-conversations")
     short = format_chats(lookup(events, several, "key", "left_anti"), turns_per_part)
     long = format_chats(lookup(events, several, "key", "left_semi"), turns_per_part)

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from duebell.llm import queries
 from duebell.llm.chat import as_log, fold_messages, format_chats
 from duebell.llm.corpus import read_table
 from duebell.llm.queries_sql import CHAT_DIGESTS_SQL
-from tests.llm.corpora import documents, prose, run_sql
+from tests.llm.corpora import documents, dying_once, in_order, prose, run_sql
 from tests.support import assert_same, data_dir, tuples
 
 LOG = "conv_id bigint, turn bigint, seq int, kind string, role string, text string"
@@ -106,3 +108,26 @@ def test_an_endless_conversation_is_rendered_in_parts_with_one_shuffle_and_no_py
     parts.explain()
     assert re.findall("Exchange|Python|Arrow|Pandas", capsys.readouterr().out) == ["Exchange"]
     assert tuples(parts.agg(F.count("*"), F.max(F.size("loss_spans")))) == [(40, 128)]
+
+
+def plain_report(rows):
+    def escaped(text):
+        return text.replace("\\", r"\b").replace("###", r"\h").replace("</turn>", r"\e")
+
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        turns = [turn[2:] for turn in sorted(turns)]
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        formatted = (f"### {escaped(role).replace('\n', r'\n')}:\n{escaped(text)}</turn>\n" for role, text in turns)
+        digests = [sha256(text.encode()).hexdigest() for text in (transcript, loss)]
+        yield conv_id, len(turns), digests[0], len(loss), digests[1], sum(map(len, formatted))
+
+
+def test_a_hundred_thousand_null_or_tied_turns_are_rendered_in_bounded_parts_although_tasks_are_lost(spark):
+    rows = [(-3 - n % 2, [None, 5][n % 2], ["user", "assistant"][n % 3 > 0], f"é### {n}") for n in range(200_000)]
+    turns = documents(spark, rows + hostile_turns(), TURNS)
+    assert tuples(queries.chat_report(dying_once(turns))) == in_order(plain_report(rows + hostile_turns()))
+    assert tuples(format_chats(as_log(turns)).agg(F.max(F.regexp_count("formatted", F.lit("</turn>"))))) == [(128,)]
