@@ -55,16 +55,18 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row as often as its source's budget takes it, with one copy per source cut short to meet it exactly.
 
     Null is a source of its own, repeated rows are separate documents, and texts without words are left out.
+    Rows that tie in the hash order are copies of each other, so it does not matter which of them is cut.
     """
     return mix_documents(docs, RECIPE)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in a training sequence; a row taken twice is packed twice.
+    """The place of every piece of every row in a training sequence, and which ``epoch`` of its document it is.
 
-    An empty text is one piece with just the end id, and null ids are carried along.
+    A row taken twice is packed twice, never into one sequence. An empty text is one piece with just the end id, null
+    ids are carried along, and of pieces of equal length the one with the smaller id is placed first.
     """
-    return packing_report(docs)
+    return packing_report(docs, RECIPE.max_epochs)
 
 
 STAGES = [
@@ -76,19 +78,12 @@ STAGES = [
 ]
 
 
-def _spread(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return docs.repartition(spark.sparkContext.defaultParallelism)
-
-
 def _assembled(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return assemble_sequences(pack_documents(docs, Vocabulary.load(PACKING_VOCABULARY)))
+    return assemble_sequences(pack_documents(docs, Vocabulary.load(PACKING_VOCABULARY), epochs=RECIPE.max_epochs))
 
 
 def _apply(spark: SparkSession, stages: Sequence[Stage], sf_dir: str, work_dir: str | None) -> DataFrame:
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    # The stages leave most texts where they are, so a corpus in fewer files than there are cores is spread out first.
-    if len(docs.inputFiles()) < spark.sparkContext.defaultParallelism:
-        stages = [("documents", _spread), *stages]
     return run_stages(stages, docs, sf_dir, work_dir or fresh_folder(spark, "pipeline"), file_stamp(docs, labels))
 
 
