@@ -35,7 +35,7 @@ TILE_RESULT = "node bigint, centre bigint, links bigint"
 
 
 def _prefix_entries(rows: DataFrame, percent: int) -> DataFrame:
-    """A row for each ``column`` of a prefix. If it is the first that a partner shares, that has at most size ``reach``."""
+    """Each ``column`` of a prefix, and the ``reach``: the largest size of a partner that shares no earlier one."""
     entries = rows.selectExpr("*", "posexplode(prefix) AS (place, column)")
     return entries.withColumn("reach", F.expr(f"(shared - place) * {100 + percent} DIV {percent} - size"))
 

@@ -81,7 +81,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     ``size`` is a document's number of words unless another count is given. ``taken`` is how much of it the mix
     takes, repeats counted; per source that adds up to the rounded ``target``, with at most one document taken in part.
     Null texts and sizes count 0, and null is a source of its own. Null ids are carried along. Repeated rows are
-    separate documents. If the caps add up to less than the total, each weighted source gives its cap.
+    separate documents. If the caps add up to less than the total, each weighted source gives its cap. Documents whose
+    hash keys tie are taken in order of id, text hash and size.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     size = F.regexp_count(valid_text(), F.lit(WORD)) if size is None else F.greatest(size, F.lit(0))

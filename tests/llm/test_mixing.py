@@ -4,10 +4,11 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+import xxhash
 
 from duebell.llm.mixing import Recipe, mix_documents, plan_mix
-from duebell.llm.queries import RECIPE
-from tests.llm.corpora import documents, dying_once, odd_rows, prose
+from duebell.llm.queries import RECIPE, source_mix
+from tests.llm.corpora import documents, dying_once, in_order, odd_rows, prose
 from tests.support import MANY_PARTITIONS, configured, tuples
 
 SCHEMA = "doc_id bigint, text string, source string, n_chars bigint"
@@ -50,6 +51,28 @@ def test_each_source_gives_exactly_its_target_and_reruns_agree(spark):
         assert tuples(plan_mix(dying_once(docs).repartition(7), RECIPE)) == tuples(plan)
 
 
+def hash_key(doc_id, text):
+    """Spark's hash of the seed, the id unless it is null, and the text's own hash, as a signed number."""
+    key = xxhash.xxh64_intdigest(bytes(4), 42)
+    if doc_id is not None:
+        key = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), key)
+    text_hash = xxhash.xxh64_intdigest((text or "").encode(), 42).to_bytes(8, "little")
+    return int.from_bytes(xxhash.xxh64_digest(text_hash, key), signed=True)
+
+
+def test_the_mix_equals_a_walk_through_each_source_in_hash_order(spark, tmp_path):
+    expected = []
+    for source, target in targets_by_hand(ROWS).items():
+        own = sorted((row[:2] for row in ROWS if row[2] == source), key=lambda row: hash_key(*row))
+        left, taken = int(target + Fraction(1, 2)), Counter()
+        for place, (_, text) in [*enumerate(own)] * 2:
+            taken[place] += min(left, words(text))
+            left -= min(left, words(text))
+        expected += [(doc_id, source, taken[place]) for place, (doc_id, _) in enumerate(own)]
+    documents(spark, ROWS, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(source_mix(spark, tmp_path).select("doc_id", "source", "taken")) == in_order(expected)
+
+
 def test_the_mix_has_the_planned_words_and_the_columns_of_its_input(spark):
     docs = documents(spark, ROWS, SCHEMA)
     mixed, totals = mix_documents(docs, RECIPE), Counter()

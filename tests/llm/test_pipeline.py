@@ -29,7 +29,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     labelled = [(1000 + n, prose(1000 + n, 40) + " grobble" * (n % 5 == 0)) for n in range(500)]
     planted = [(50, prose(50, 60) + " grobble"), (51, prose(51, 60)), (52, prose(51, 60))]
     planted += [(53, prose(1, 899)), (54, prose(1, 900))]
-    store(spark, tmp_path, odd_rows(500) + labelled + planted, [(1000 + n, int(n % 5 == 0)) for n in range(500)])
+    labels = [(20, 0), *((1000 + n, int(n % 5 == 0)) for n in range(500))]
+    store(spark, tmp_path, odd_rows(long_words=200_000) + labelled + planted, labels)
     docs = read_table(spark, tmp_path, "documents")
     ids, columns = [Counter(row[0] for row in tuples(docs))], docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
@@ -41,7 +42,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert harmless - distinct == {51: 1, 22: 1, -4: 1, None: 2}
     assert distinct - dissimilar == {54: 1, -2: 1}
     assert mixed.total() > dissimilar.total() and mixed <= dissimilar + dissimilar
-    assert packed == mixed
+    assert packed == mixed and packed[20]
+    assert docs.groupBy("sequence_id", "doc_id").count().where("doc_id > 22 AND count > 1").isEmpty()
 
 
 def shuffles_above_texts(plan):

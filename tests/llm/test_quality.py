@@ -1,15 +1,17 @@
 """Quality measures, the label model and the verdicts. The junk texts are made up."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from duebell.llm import queries
 from duebell.llm.corpus import read_table
-from duebell.llm.quality import Rule, drop_low_quality, fit_rules, judge_quality, measure_documents
+from duebell.llm.quality import RULES, Rule, drop_low_quality, fit_rules, judge_quality, measure_documents
 from duebell.llm.queries_sql import QUALITY_MEASURES_SQL
 from duebell.llm.weak_labels import fit_label_model
-from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, run_sql
+from tests.llm.corpora import ODD_TEXTS, documents, dying_once, odd_rows, prose, run_sql
 from tests.support import assert_same, data_dir, tuples
 
 
@@ -66,3 +68,29 @@ def test_rules_fitted_on_one_corpus_filter_another(spark):
     model = fit_rules(measure_documents(read_table(spark, data_dir("sf0.01"), "documents")))
     docs = documents(spark, [(1, prose(1, 200)), (2, "$$$ BUY!!! " * 200), (3, None)])
     assert tuples(drop_low_quality(docs, model=model).select("doc_id")) == [(1,)]
+
+
+def plain_posteriors(votes):
+    """Expectation-maximisation document by document; a vote is 0 against, 1 for abstaining and 2 in favour."""
+    beliefs, weight = [rule.belief().tolist() for rule in RULES], 1 + 0.02 * len(votes)
+    chances, sizes = beliefs, [1, 1]
+    for _ in range(200):
+        joint = [[sizes[c] * math.prod(rule[v][c] for rule, v in zip(chances, row)) for c in (0, 1)] for row in votes]
+        shares = [[part / sum(both) for part in both] for both in joint]
+        sizes = [weight + sum(both[c] for both in shares) for c in (0, 1)]
+        chances = [[[weight * vote[c] / sizes[c] for c in (0, 1)] for vote in rule] for rule in beliefs]
+        for row, both in zip(votes, shares):
+            for rule, vote in zip(chances, row):
+                rule[vote] = [rule[vote][c] + both[c] / sizes[c] for c in (0, 1)]
+    return [good for _, good in shares]
+
+
+def test_the_verdicts_equal_a_plain_estimate_although_tasks_are_lost(spark):
+    folder = data_dir("sf0.001")
+    judged = judge_quality(dying_once(read_table(spark, folder, "documents"))).where("n_words > 0")
+    votes = (f"CASE WHEN {rule.against} THEN 0 WHEN {rule.in_favour or False} THEN 2 ELSE 1 END" for rule in RULES)
+    ids, qualities, rows = zip(*tuples(run_sql(f"SELECT doc_id, quality, [{', '.join(votes)}] FROM m", m=judged)))
+    expected = dict(zip(ids, plain_posteriors(rows)))
+    assert list(qualities) == pytest.approx([*expected.values()], abs=1e-6)
+    for doc_id, failed, kept in tuples(queries.quality_verdicts(spark, folder).select("doc_id", "base_failed", "kept")):
+        assert kept == (not failed and expected[doc_id] >= 0.5)
