@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ from duebell.operators.patrons import with_stored_subscribers
 from duebell.operators.policy import LendingPolicy
 from duebell.plans import notices
 from duebell.policy_desk import lending_policy
-from duebell.session import checkpoint
+from duebell.session import checkpoint, side_by_side
 from duebell.settings import ExportSettings
 from duebell.sources.tables import Tables
 
@@ -34,8 +34,8 @@ def in_file_order(extract: Extract, rows: DataFrame) -> DataFrame:
 class Extractor:
     """Gives any run its rows; the ``expected`` runs get them more cheaply.
 
-    Runs of different kinds share the subscribers. For hold runs, the holds that are on the shelf at any of
-    them are joined and sorted once, and each run only filters those.
+    Runs of different kinds share the subscribers, and the first of each kind are worked out side by side. For hold
+    runs, the holds that are on the shelf at any of them are joined and sorted once, and each run only filters those.
     """
 
     def __init__(
@@ -52,9 +52,15 @@ class Extractor:
         self._settings, self._rules = settings, settings.rules
         self._policy = policy
         self._hold_runs = [clock for extract, clock in expected if extract is HOLD]
+        firsts = list(dict(reversed(expected)).items()) if several_kinds else []
+        self._prepared = dict(zip(firsts, side_by_side(tables.spark, (partial(self._rows, *run) for run in firsts))))
 
     def rows(self, extract: Extract, clock: Clock) -> DataFrame:
         """An extract in file order. Hold and courtesy notices go out for all libraries, whatever the scope."""
+        prepared = self._prepared.pop((extract, clock), None)
+        return prepared.result() if prepared else self._rows(extract, clock)
+
+    def _rows(self, extract: Extract, clock: Clock) -> DataFrame:
         spark, tables = self._tables.spark, self._tables
         if extract is NOTICE_PREFS:
             return self._subscribers

@@ -82,16 +82,17 @@ def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys are cut into up to ``MAX_FILTERS`` ranges that each get a filter, and a task loads only the one that
     it applies. Each range is a scan with its bounds pushed down, so a table in order of the key is read once in all.
     """
-    capacity, keys = KEYS_PER_WORD << _word_bits(rows), distinct_keys(wanted, key)
-    # Distinct keys take at least a byte each, so Spark's estimate spares a small table the count.
-    if wanted.select(key)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= capacity:
+    capacity = KEYS_PER_WORD << _word_bits(rows)
+    # Distinct rows take at least a byte a column, so Spark's estimate spares a small table the count.
+    if wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= capacity * len(wanted.columns):
         return likely_among(rows, wanted, key)
     filters = min(math.ceil(wanted.agg(F.approx_count_distinct(key)).first()[0] / capacity), MAX_FILTERS)
     if filters < 2:
         return likely_among(rows, wanted, key)
-    keys, column = materialize(keys.orderBy(key), "wanted-keys"), F.col(key)
+    keys, column = materialize(distinct_keys(wanted, key).orderBy(key), "wanted-keys"), F.col(key)
     cuts = sorted(set(keys.agg(F.percentile_approx(key, [n / filters for n in range(1, filters)])).first()[0]))
-    ranges = [column < cuts[0], *((column >= low) & (column < high) for low, high in pairwise(cuts)), column >= cuts[-1]]
+    inner = ((column >= low) & (column < high) for low, high in pairwise(cuts))
+    ranges = column < cuts[0], *inner, column >= cuts[-1]
     return reduce(DataFrame.union, (likely_among(rows.where(part), keys.where(part), key) for part in ranges))
 
 

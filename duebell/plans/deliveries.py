@@ -38,7 +38,8 @@ def delivery_report(exporter: Exporter, attempts: Sequence[Attempt]) -> DataFram
         F.expr("coalesce(sum(length(line)), 0) AS data_bytes"),
         F.expr("coalesce(sum(crc32(line)), 0) AS crc_sum"),
     )
-    histories = reduce(DataFrame.union, (a.history.select(F.lit(a.run_id).alias("run_id"), "last_run") for a in attempts))
+    entries = (attempt.history.selectExpr(f"{attempt.run_id}L AS run_id", "last_run") for attempt in attempts)
+    histories = reduce(DataFrame.union, entries)
     logged = exporter.log.deliveries([attempt.run_id for attempt in attempts])
     return logged.join(sums, "run_id", "left").join(histories, "run_id", "left").drop("run_id")
 

@@ -50,7 +50,7 @@ class PolicyDesk:
         return calls.where("NOT answered").drop("answered")
 
     def refresh(self, ask: Ask) -> tuple[DataFrame, DataFrame]:
-        """Ask for all that is stale or missing. Returns the work list before and after; the first is kept as ``asked``."""
+        """Ask for all that is stale or missing. Returns the work list before, which is kept as ``asked``, and after."""
         asked = self.work_list("asked")
         ask(asked)
         return asked, self.work_list()

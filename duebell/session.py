@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -120,6 +122,15 @@ def scratch_tables() -> Iterator[None]:
             files.remove_own(path, with_content=True)
 
 
+def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[Future[T]]:
+    """Run independent steps at the same time, as one's last tasks would leave most executors idle, and wait for all.
+
+    Each keeps the caller's job group and ``scratch_tables``. Its result or its error is in its future.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(copy_context().run), step) for step in steps]
+
+
 def arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
     """A few Python tuples as an Arrow table with a Spark schema's types."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))

@@ -64,7 +64,8 @@ class CatalogTexts:
                 changed = F.broadcast(changed)
             else:
                 records = narrow(records, changed, "record_id")
-            records, kept = records.join(changed, "record_id", "left_semi"), kept.join(changed, "record_id", "left_anti")
+            records = records.join(changed, "record_id", "left_semi")
+            kept = kept.join(changed, "record_id", "left_anti")
         parsed = records.select("record_id", "digest", marc_fields("marc").alias("parsed"))
         parsed = parsed.select("record_id", "digest", "parsed.*", F.lit(run).alias("parsed_run"))
         self._texts.folder.sweep()

@@ -47,18 +47,23 @@ class Files:
         found = {}
         for status in self._system.listStatus(self._path(path)) if self.exists(path) else ():
             name = status.getPath().toString()
-            found |= self.below(name) if status.isDirectory() else {name: (status.getLen(), status.getModificationTime())}
+            if status.isDirectory():
+                found |= self.below(name)
+            else:
+                found[name] = status.getLen(), status.getModificationTime()
         return found
 
     def _local(self, path: str) -> Path:
-        return Path(self._system.makeQualified(self._path(path)).toUri().getPath())
+        return Path(path if path.startswith("/") else self._system.makeQualified(self._path(path)).toUri().getPath())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder."""
-        return self._system.exists(self._path(path))
+        return self._local(path).exists() if self._is_local else self._system.exists(self._path(path))
 
     def read(self, path: str, start: int = 0) -> bytes:
         """The content of a small file, or the end of any file from ``start`` on."""
+        if self._is_local and not start:
+            return self._local(path).read_bytes()
         stream = self._system.open(self._path(path))
         try:
             stream.seek(start)

@@ -117,6 +117,6 @@ class Outbox:
         return self._all().drop("earlier_hand_offs")
 
     def receipts(self) -> DataFrame:
-        """Every message with the hand-off that it was ``sent_in``, if any, and in how many it was among the ``offers``."""
+        """Every message with the hand-off that it was ``sent_in``, if any, and its number of ``offers``."""
         offers = F.coalesce("taken_by", F.lit(self._hand_offs.read()[0])) - F.coalesce("earlier_hand_offs", F.lit(0))
         return self._all().select(*self._columns, F.col("taken_by").alias("sent_in"), offers.alias("offers"))

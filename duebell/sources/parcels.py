@@ -79,7 +79,8 @@ class Parcel:
 
     def copy_to(self, target: str) -> None:
         """Copy the files byte for byte into a new folder."""
-        arrived, by_last_byte, is_small = Files(self.spark, target), defaultdict(list), _is_small(self.spark, self.sizes)
+        arrived, is_small = Files(self.spark, target), _is_small(self.spark, self.sizes)
+        by_last_byte = defaultdict(list)
         for name, size in self.sizes.items():
             if is_small or not size:
                 arrived.write(f"{target}/{name}", self._files.read(f"{self.folder}/{name}"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from duebell.functions.times import local_date
 from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, version_struct
 from duebell.operators.patrons import of_subscribers, with_stored_subscribers
 from duebell.plans.notices import describe_holds
+from duebell.session import side_by_side
 from duebell.sources.archive import SnapshotStore
 from duebell.sources.hold_log import HoldLog
 from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable
@@ -53,10 +55,11 @@ class HoldFeed:
         self.job.catch_up()
         ready = self.versions.ready_at([clock.now for clock in clocks])
         notices = in_file_order(HOLD, describe_holds(ready, self.tables, zone, "run"))
-        for run, clock in enumerate(clocks):
-            rows = notices.where(F.col("run") == run)
-            self.deliveries.publish(HOLD.file_name(self.prefix, clock), rows, HOLD.layout())
-        return rows.select(HOLD.id_column, *HOLD.columns)
+        files = {HOLD.file_name(self.prefix, clock): notices.where(f"run = {run}") for run, clock in enumerate(clocks)}
+        writes = (partial(self.deliveries.publish, name, rows, HOLD.layout()) for name, rows in files.items())
+        for published in side_by_side(self.tables.spark, writes):
+            published.result()
+        return files[HOLD.file_name(self.prefix, clocks[-1])].select(HOLD.id_column, *HOLD.columns)
 
 
 def hold_notice_feed(

@@ -73,7 +73,7 @@ class MessageFeed:
             self.waiting.compact(VERSIONS_BEFORE_COMPACTION)
 
     def statuses(self) -> DataFrame:
-        """Every request so far: ``queued``, ``waiting`` or ``rejected``, with the snapshots that it met and that knew it."""
+        """Every request so far: ``queued``, ``waiting`` or ``rejected``, with the snapshots that it has met."""
 
         def having(status: str, rows: DataFrame, *more: str) -> DataFrame:
             return rows.select("event_id", F.lit(status).alias("status"), "arrival_snapshot", *more)

@@ -87,7 +87,8 @@ def test_messages_from_the_store_equal_those_from_the_xml_which_they_do_not_read
 
 
 def test_a_refresh_shuffles_no_xml(spark, tmp_path, monkeypatch):
-    records, written, write_parquet = Tables.from_folder(spark, data_dir("sf0.01")).record_entry, [], stored.write_parquet
+    records = Tables.from_folder(spark, data_dir("sf0.01")).record_entry
+    written, write_parquet = [], stored.write_parquet
     monkeypatch.setattr(stored, "write_parquet", lambda rows, *rest: written.append(rows) or write_parquet(rows, *rest))
     with configured(spark, NO_BROADCASTS):
         for part in (records.where("id % 2 = 0"), records):
