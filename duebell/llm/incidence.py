@@ -11,6 +11,7 @@ Srikant, 2007). Most rows have a prefix of columns that no other row has, and so
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from duebell.llm.blocks import (
     starts_of,
     unpack,
 )
-from duebell.session import materialize
+from duebell.session import fresh_folder, materialize
+from duebell.sources.folders import Files
 
 # The bytes of text that make one block and one band, and the most rows in a block.
 BLOCK_TEXT = 8 << 20
@@ -60,14 +62,20 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles)
 
 
-def _cells(sets: list[np.ndarray], block: int, bands: int) -> dict:
-    """A block's cells: per band its distinct ``columns``, their ``counts`` of entries, and those entries' ``rows``.
+def _columns(shingles: np.ndarray, bands: int) -> np.ndarray:
+    """Each shingle's band and 32 bits of its hash. Two that agree in both are one column, at a cost in time only."""
+    return ((shingles >> np.uint64(32)) * np.uint64(bands) >> np.uint64(32) << np.uint64(32)) | shingles.astype("u4")
 
-    A column is known by its band and 32 bits of its hash. Two that agree in these count as one, which can only add
-    candidates.
-    """
-    hashes = np.concatenate(sets)
-    columns = ((hashes >> np.uint64(32)) * np.uint64(bands) >> np.uint64(32) << np.uint64(32)) | hashes.astype("u4")
+
+def shared_shingles(text: bytes, is_shared: bytes, shingle_words: int, bands: int) -> np.ndarray:
+    """A text's set without the shingles that its row's ``is_shared`` marks as being in no other row."""
+    shingles = shingle_set(text, shingle_words)
+    return np.sort(shingles[np.argsort(_columns(shingles, bands))][np.frombuffer(is_shared, bool)])
+
+
+def _cells(sets: list[np.ndarray], block: int, bands: int) -> dict:
+    """A block's cells: per band its distinct ``columns``, their ``counts`` of entries, and those entries' ``rows``."""
+    columns = _columns(np.concatenate(sets), bands)
     order = np.argsort(columns)
     rows = np.repeat(np.arange(len(sets), dtype="u2"), list(map(len, sets)))[order]
     entries = np.append(run_starts(columns[order]), len(order))
@@ -107,47 +115,56 @@ def _block_prefixes(cells: pa.Table, rated: pa.Table, percent: int) -> pa.Table:
     (rows, _), (counts, _) = unpack(cells["rows"], "u2"), unpack(cells["counts"], "u2")
     (levels, _), (columns, cuts) = unpack(rated["levels"], "u1"), unpack(rated["shared"], "u4")
     columns = np.repeat(rated["band"].to_numpy(), np.diff(cuts)) << 32 | columns
-    sizes, is_shared = np.bincount(rows), levels > 0
-
-    # The entries in shared columns, by row and from rare to common. The sort is stable, so ties go by column.
-    rows, column = rows[np.repeat(is_shared, counts)], np.repeat(np.arange(len(columns)), counts[is_shared])
-    column = column[np.lexsort((levels[is_shared][column], rows))]
-    shared = np.bincount(rows, minlength=len(sizes))
+    counts, is_shared = counts[levels > 0], np.repeat(levels > 0, counts)
+    sizes = np.bincount(rows)
+    shared = np.bincount(rows[is_shared], minlength=len(sizes))
     lengths = shared + 1 + (-sizes * percent) // 100
-    live = np.flatnonzero((lengths > 0) & (sizes > 0))
-    prefixes = columns[column[ranges(starts_of(shared)[live], lengths[live])]]
+    is_live = (lengths > 0) & (sizes > 0)
+
+    # The entries in shared columns, by row and from rare to common. Both sorts are stable, so ties go by column.
+    by_rarity = np.lexsort((np.repeat(levels[levels > 0], counts), rows[is_shared]))
+    prefixes = np.repeat(columns, counts)[by_rarity[ranges(starts_of(shared)[:-1][is_live], lengths[is_live])]]
+    marks = is_shared[is_live[rows]][np.argsort(rows[is_live[rows]], kind="stable")]
     return pa.table({
-        "serial": cells["block"][0].as_py() + live,
-        "shared": shared[live],
-        "prefix": pa.ListArray.from_arrays(starts_of(lengths[live]).astype("i4"), prefixes),
+        "serial": cells["block"][0].as_py() + np.flatnonzero(is_live),
+        "shared": shared[is_live],
+        "prefix": pa.ListArray.from_arrays(starts_of(lengths[is_live]).astype("i4"), prefixes),
+        "is_shared": pack(marks, starts_of(sizes[is_live])),
     })
 
 
-class IncidenceMatrix:
-    """The matrix of ``texts (doc_id, text_hash, text)``, stored once in the shared folder."""
-
-    def __init__(self, texts: DataFrame, shingle_words: int, block_text: int = BLOCK_TEXT) -> None:
-        bands = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_text + 1
-        ddl = f"{ROW_COLUMNS}, {CELL_COLUMNS}"
-        cut = partial(
-            _cut_matrix, shingle_words=shingle_words, bands=bands, block_text=block_text, schema=arrow_schema(ddl)
-        )
-        # A partition's serials are consecutive, so a block is named by its first and a row by its distance from that.
-        numbered = texts.withColumn("serial", F.monotonically_increasing_id())
-        self._stored = materialize(map_batches(numbered, cut, ddl), "incidence")
-
-    def rows(self) -> DataFrame:
-        """``(serial, doc_id, text_hash, digest, size)``: each row's number, its document and its set."""
-        return self._stored.where("serial IS NOT NULL").select("serial", "doc_id", "text_hash", "digest", "size")
-
-    def prefixes(self, percent: int) -> DataFrame:
-        """``(serial, shared, prefix)`` for the rows that could have ``percent`` of their columns in another row.
-
-        Such a row has ``shared`` columns that others have too, and ``prefix`` lists the rarest of them in order.
-        """
-        cells = self._stored.where("block IS NOT NULL")
-        ddl = "block bigint, band bigint, levels binary, shared binary"
-        rated = map_groups(cells.select("block", "band", "columns", "counts"), ["band"], _rate_band, ddl)
-        both = cells.select("block", "band", "counts", "rows").groupBy("block").cogroup(rated.groupBy("block"))
-        ddl = "serial bigint, shared bigint, prefix array<bigint>"
-        return both.applyInArrow(lambda cells, rated: _block_prefixes(cells, rated, percent), ddl)
+def _prefixes(cells: DataFrame, percent: int) -> DataFrame:
+    ddl = "block bigint, band bigint, levels binary, shared binary"
+    rated = map_groups(cells.select("block", "band", "columns", "counts"), ["band"], _rate_band, ddl)
+    both = cells.select("block", "band", "counts", "rows").groupBy("block").cogroup(rated.groupBy("block"))
+    ddl = "serial bigint, shared bigint, prefix array<bigint>, is_shared binary"
+    return both.applyInArrow(lambda cells, rated: _block_prefixes(cells, rated, percent), ddl)
+
+
+class Incidence(NamedTuple):
+    """What is known of the matrix once its columns have been counted in so many ``bands``.
+
+    ``rows`` has ``(serial, doc_id, text_hash, digest, size)``: each row's number, its document and its set.
+    ``prefixes`` has ``(serial, shared, prefix, is_shared)`` for the rows that may have a partner. Such a row has
+    ``shared`` columns that others have too; ``prefix`` lists the rarest in order, and ``is_shared`` marks them all.
+    """
+
+    rows: DataFrame
+    prefixes: DataFrame
+    bands: int
+
+
+def count_columns(texts: DataFrame, shingle_words: int, percent: int, block_text: int = BLOCK_TEXT) -> Incidence:
+    """Count the columns of ``texts (doc_id, text_hash, text)``, for partners that share ``percent`` of a row."""
+    spark, ddl = texts.sparkSession, f"{ROW_COLUMNS}, {CELL_COLUMNS}"
+    bands = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_text + 1
+    cut = partial(_cut_matrix, shingle_words=shingle_words, bands=bands, block_text=block_text)
+    # A partition's serials are consecutive, so a block is named by its first and a row by its distance from that.
+    numbered, path = texts.withColumn("serial", F.monotonically_increasing_id()), fresh_folder(spark, "incidence")
+    map_batches(numbered, partial(cut, schema=arrow_schema(ddl)), ddl).write.parquet(path)
+    stored = spark.read.schema(ddl).parquet(path)
+    rows = materialize(stored.where("serial IS NOT NULL").select(arrow_schema(ROW_COLUMNS).names), "incidence-rows")
+    prefixes = materialize(_prefixes(stored.where("block IS NOT NULL"), percent), "prefixes")
+    # The cells are as large as the texts, and no longer needed.
+    Files(spark, path).remove_own(path, with_content=True)
+    return Incidence(rows, prefixes, bands)

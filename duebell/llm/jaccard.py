@@ -1,6 +1,7 @@
 """An exact Jaccard self-join on word shingles, as a blocked product of the incidence matrix with its transpose.
 
-Documents with the same set of shingles are one row. Rows are dealt into *panels* of bounded size, similar ones
+Shingles that only one document has add to no overlap, so documents of one size that differ only in those are one row.
+That folds up copies, and pages made from one template too. Rows are dealt into *panels* of bounded size, similar ones
 together, and the product of two panels is a *tile*. Nearly all tiles hold no link, and sizes tell which: a row goes
 to a tile only if the other panel has a row that shares a column of its prefix and is neither too small nor too large.
 
@@ -11,6 +12,7 @@ many tiles, and no stage ever lists its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from duebell.llm.blocks import Batches, blocks, map_batches, map_groups, unpack
 from duebell.llm.components import cluster, stars
-from duebell.llm.corpus import doc_id, text_bytes, text_hash
-from duebell.llm.incidence import BLOCK_TEXT, IncidenceMatrix, set_digest, shingle_set
+from duebell.llm.corpus import DOCUMENT_KEY, doc_id, one_row_per_key, row_key, text_bytes, text_hash
+from duebell.llm.incidence import BLOCK_TEXT, count_columns, set_digest, shared_shingles
 from duebell.llm.sparse import SparseRows, overlap_counts
 from duebell.operators.joins import likely_among, lookup
 from duebell.session import materialize
@@ -40,15 +42,33 @@ def _prefix_entries(rows: DataFrame, percent: int) -> DataFrame:
     return entries.withColumn("reach", F.expr(f"(shared - place) * {100 + percent} DIV {percent} - size"))
 
 
-def _with_panels(rows: DataFrame, panel_rows: int) -> DataFrame:
-    """Add the ``panel`` to the rows that share a prefix column. Rows are gathered by the lowest one that they meet."""
-    entries = rows.selectExpr("node", "size", "explode(prefix) AS column")
+def _with_leaders(rows: DataFrame) -> DataFrame:
+    """The rows that share a prefix column with another, each with the lowest row that it meets so as its ``leader``."""
+    entries = rows.selectExpr("node", "explode(prefix) AS column")
     columns = entries.groupBy("column").agg(F.min("node").alias("leader"), F.count("*").alias("rows")).where("rows > 1")
-    led = lookup(entries, columns, "column", "inner").groupBy("node", "size").agg(F.min("leader").alias("leader"))
-    led = materialize(led, "leaders")
-    panels = led.groupBy("leader").agg(F.expr(f"ceil(sum(1 + size / {SHINGLES_PER_PLACE}) / {panel_rows}) AS panels"))
-    dealt = lookup(led, panels, "leader").selectExpr("node", "xxhash64(leader, pmod(xxhash64(node), panels)) AS panel")
-    return rows.join(dealt, "node")
+    leaders = lookup(entries, columns, "column", "inner").groupBy("node").agg(F.min("leader").alias("leader"))
+    return rows.join(leaders, "node")
+
+
+def _cores(texts: DataFrame, rows: DataFrame, shared_part: Callable[[bytes, bytes], np.ndarray]) -> DataFrame:
+    """``(node, core, shingles)``: the shingles that each of ``rows`` shares with any other, and their digest."""
+
+    def cut(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            sets = list(map(shared_part, block["text"].to_pylist(), block["is_shared"].to_pylist()))
+            packed = [shingles.tobytes() for shingles in sets]
+            yield pa.record_batch({"node": block["node"], "core": list(map(set_digest, sets)), "shingles": packed})
+
+    key = row_key(DOCUMENT_KEY, "doc_id", "text_hash")
+    wanted = one_row_per_key(likely_among(texts, rows, "doc_id", "text_hash"), key)
+    marked = wanted.join(rows.select(key, "node", "is_shared"), "key").select("node", "is_shared", "row.text")
+    return map_batches(marked, cut, "node bigint, core binary, shingles binary")
+
+
+def _with_panels(rows: DataFrame, panel_rows: int) -> DataFrame:
+    """Add the ``panel``. The rows of one leader are dealt into as many panels as they need."""
+    panels = rows.groupBy("leader").agg(F.expr(f"ceil(sum(1 + size / {SHINGLES_PER_PLACE}) / {panel_rows}) AS panels"))
+    return lookup(rows, panels, "leader").withColumn("panel", F.expr("xxhash64(leader, pmod(xxhash64(node), panels))"))
 
 
 def _visits(rows: DataFrame, percent: int) -> DataFrame:
@@ -62,18 +82,12 @@ def _visits(rows: DataFrame, percent: int) -> DataFrame:
     return met.where("smallest <= reach AND size <= farthest").select("node", "other").distinct()
 
 
-def _shingle_sets(batches: Batches, shingle_words: int) -> Batches:
-    for block in blocks(batches):
-        sets = [shingle_set(text, shingle_words) for text in block["text"].to_pylist()]
-        yield pa.record_batch({"digest": list(map(set_digest, sets)), "shingles": [one.tobytes() for one in sets]})
-
-
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """For each row with links in a tile, the ``centre`` of its star and how many documents it ``links`` to."""
-    nodes, copies, panels = (tile[name].to_numpy() for name in ("node", "copies", "panel"))
+    nodes, copies, sizes, panels = (tile[name].to_numpy() for name in ("node", "copies", "size", "panel"))
     left, right = (np.flatnonzero(panels == tile[side][0].as_py()) for side in ("low", "high"))
     shingles, cuts = unpack(tile["shingles"], "u8")
-    sets, sizes = np.split(shingles, cuts[1:-1]), np.diff(cuts)
+    sets = np.split(shingles, cuts[1:-1])
 
     a = b = np.empty(0, np.int64)
     if len(left) and len(right):
@@ -87,15 +101,31 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": nodes[linked], "centre": nodes[centres], "links": links[linked]})
 
 
-def _multiply(texts: DataFrame, rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """What ``_link_tile`` finds in all tiles. Only the texts of ``rows`` are cut into shingles again."""
-    wanted = likely_among(texts, rows, "doc_id", "text_hash").select("text")
-    sets = map_batches(wanted, partial(_shingle_sets, shingle_words=shingle_words), "digest binary, shingles binary")
-    visits = _visits(rows, percent).join(rows.select("node", "panel", "copies", "digest"), "node")
-    tiles = visits.join(sets.dropDuplicates(["digest"]), "digest").selectExpr(
-        "least(panel, other) AS low", "greatest(panel, other) AS high", "panel", "node", "copies", "shingles"
+def _multiply(rows: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
+    """``(node, component, links)`` for the ``rows`` that link to another."""
+    visits = _visits(rows, percent).join(rows, "node").join(cores, "node")
+    sides = "least(panel, other) AS low", "greatest(panel, other) AS high"
+    tiles = visits.selectExpr(*sides, "panel", "node", "copies", "size", "shingles")
+    found = materialize(map_groups(tiles, ["low", "high"], partial(_link_tile, percent=percent), TILE_RESULT), "tiles")
+    components = cluster(found.where("node != centre").selectExpr("node AS a", "centre AS b"))
+    return components.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
+
+
+def _link_sets(sets: DataFrame, cores: DataFrame, percent: int, panel_rows: int) -> DataFrame:
+    """``(node, component, n_links)`` for each of the ``sets`` with a leader; the component is null without links."""
+    sets = sets.join(cores.drop("shingles"), "node")
+    same_for_all = (F.first(name).alias(name) for name in ("shared", "prefix", "leader"))
+    rows = sets.groupBy("core", "size").agg(F.min("node").alias("node"), F.sum("copies").alias("copies"), *same_for_all)
+    rows = materialize(_with_panels(materialize(rows, "folded-rows"), panel_rows), "panels")
+    # The documents of one row overlap in just its shared shingles.
+    linked_within = f"shared * {100 + percent} >= 2 * size * {percent}"
+    linked = rows.join(_multiply(rows, cores, percent), "node", "left").selectExpr(
+        "core",
+        "size",
+        f"coalesce(component, if({linked_within}, node, NULL)) AS component",
+        f"coalesce(links, 0) + if({linked_within}, copies - 1, 0) AS n_links",
     )
-    return map_groups(tiles, ["low", "high"], partial(_link_tile, percent=percent), TILE_RESULT)
+    return lookup(sets, linked, ["core", "size"]).select("node", "component", "n_links")
 
 
 def jaccard_groups(
@@ -119,27 +149,26 @@ def jaccard_groups(
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("a shingle has at least one word, and the similarity must be from 1 to 100 percent")
     texts = docs.select(doc_id(), text_hash(), text_bytes().alias("text"))
-    matrix = IncidenceMatrix(texts, shingle_words, block_text)
-    classes = matrix.rows().where("size > 0").groupBy("digest", "size")
-    classes = classes.agg(
+    matrix = count_columns(texts, shingle_words, min_percent, block_text)
+    sets = matrix.rows.where("size > 0").groupBy("digest", "size")
+    sets = sets.agg(
         F.min("serial").alias("node"),
         F.count("*").alias("copies"),
         F.min("doc_id").alias("first_id"),
         *(F.min_by(name, "serial").alias(name) for name in ("doc_id", "text_hash")),
     )
-    classes = materialize(classes, "shingle-sets")
+    sets = materialize(sets, "shingle-sets")
 
-    hopeful = classes.join(matrix.prefixes(min_percent).withColumnRenamed("serial", "node"), "node")
-    rows = materialize(_with_panels(materialize(hopeful, "prefixes"), panel_rows), "panels")
-    found = materialize(_multiply(texts, rows, shingle_words, min_percent), "tile-links")
+    hopeful = materialize(_with_leaders(sets.join(matrix.prefixes.withColumnRenamed("serial", "node"), "node")), "led")
+    shared_part = partial(shared_shingles, shingle_words=shingle_words, bands=matrix.bands)
+    links = _link_sets(hopeful, materialize(_cores(texts, hopeful, shared_part), "cores"), min_percent, panel_rows)
 
-    components = cluster(found.where("node != centre").selectExpr("node AS a", "centre AS b"))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = classes.join(components.join(links, "node"), "node", "left").selectExpr(
-        "digest", "first_id", "coalesce(component, node) AS component", "coalesce(links, 0) + copies - 1 AS n_links"
+    linked = sets.join(links, "node", "left").selectExpr(
+        "digest", "first_id", "coalesce(component, node) AS component", "coalesce(n_links, copies - 1) AS n_links"
     )
+    linked = materialize(linked, "linked-sets")
     named = lookup(linked, linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    return lookup(matrix.rows(), named, "digest").selectExpr(
+    return lookup(matrix.rows, named, "digest").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",

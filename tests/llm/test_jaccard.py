@@ -84,21 +84,38 @@ def test_very_long_near_copies_are_found_although_tasks_are_lost(spark):
         assert tuples(jaccard_groups(dying_once(documents(spark, rows)), 3, 90)) == brute_force(rows, 3, 90)
 
 
-def test_large_groups_of_copies_are_spread_over_bounded_tiles_and_never_listed_as_pairs(spark, monkeypatch):
-    base, tiles = prose(1, 100), []
-    rows = [(n, f"{base} edition{n}" if n % 2 else base) for n in range(3000)]
-    rows += [(n, prose(n, 50)) for n in range(3000, 3300)]
+@pytest.fixture
+def tiles(monkeypatch):
+    """Gets the number of rows in each tile, and all that the tiles gave."""
+    seen, map_groups = [], jaccard.map_groups
 
     def noting_tiles(rows, key, *step):
-        tiles.extend([rows.groupBy(key).count(), map_groups(rows, key, *step)])
-        return tiles[-1]
+        seen.extend([[row["count"] for row in rows.groupBy(key).count().collect()], map_groups(rows, key, *step)])
+        return seen[-1]
 
-    map_groups = jaccard.map_groups
     monkeypatch.setattr(jaccard, "map_groups", noting_tiles)
+    return seen
+
+
+def test_large_groups_of_copies_are_spread_over_bounded_tiles_and_never_listed_as_pairs(spark, tiles):
+    base = prose(1, 100)
+    rows = [(n, f"{base} edition{n // 3}" if n % 3 else base) for n in range(4500)]
+    rows += [(n, prose(n, 50)) for n in range(4500, 4800)]
     groups = jaccard_groups(documents(spark, rows), 3, 90, panel_rows=300).drop("n_shingles")
-    assert tuples(groups) == [(n, 0, 2999) if n < 3000 else (n, n, 0) for n, _ in rows]
-    sizes = [row["count"] for row in tiles[0].collect()]
-    assert len(sizes) == 21 and max(sizes) < 600 and tiles[1].count() == sum(sizes) == 6 * 1501
+    assert tuples(groups) == [(n, 0, 4499) if n < 4500 else (n, n, 0) for n, _ in rows]
+    sizes, found = tiles
+    assert len(sizes) == 21 and max(sizes) < 600 and found.count() == sum(sizes) == 6 * 1501
+
+
+def test_pages_from_one_template_are_one_row_whether_or_not_they_link_to_each_other(spark, tiles):
+    def page(template, n, own_words):
+        return " ".join([prose(template, 100), *(f"own{n}x{word}" for word in range(own_words))])
+
+    # These link to each other, to nothing, and only to their bare template.
+    kinds = [(1, 2), (2, 8), (3, 8)]
+    rows = [*((n, page(kinds[n % 3][0], n, kinds[n % 3][1])) for n in range(300)), (300, page(3, 300, 0))]
+    assert tuples(jaccard_groups(documents(spark, rows), 3, 90)) == brute_force(rows, 3, 90)
+    assert tiles[0] == [2]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " "), (2, " ")]])
