@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebell.functions.marc import marc_fields
-from duebell.operators.joins import narrow
+from duebell.operators.joins import likely_among
 from duebell.sources.schemas import HAS_MARC
 from duebell.sources.tables import Tables
 
@@ -62,7 +62,7 @@ def parsed_records(record_entry: DataFrame) -> DataFrame:
 
 def likely_titles(record_entry: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(record_id, status, title, author)`` of the ``wanted`` records and a few others, parsed where they are read."""
-    records = narrow(record_entry.withColumnRenamed("id", "record_id"), wanted, "record_id")
+    records = likely_among(record_entry.withColumnRenamed("id", "record_id"), wanted, "record_id")
     return records.select("record_id", marc_fields("marc").alias("parsed")).select("record_id", "parsed.*")
 
 

@@ -81,10 +81,13 @@ def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The wanted keys are cut into up to ``MAX_FILTERS`` ranges that each get a filter, and a task loads only the one that
     it applies. Each range is a scan with its bounds pushed down, so a table in order of the key is read once in all.
+    Rows so few that Spark could broadcast them cost less than a filter, and all pass.
     """
+    if _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows
     capacity = KEYS_PER_WORD << _word_bits(rows)
     # Distinct rows take at least a byte a column, so Spark's estimate spares a small table the count.
-    if wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= capacity * len(wanted.columns):
+    if _estimated_bytes(wanted) <= capacity * len(wanted.columns):
         return likely_among(rows, wanted, key)
     filters = min(math.ceil(wanted.agg(F.approx_count_distinct(key)).first()[0] / capacity), MAX_FILTERS)
     if filters < 2:
@@ -105,6 +108,10 @@ def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.where(" OR ".join(f"{key} = {value}L" for (value,) in few) or "false")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _word_bits(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(FILTER_SIZE_SETTING, str(FILTER_WORD_BITS)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duebell.clock import Clock
 from duebell.functions.times import instant
-from duebell.operators.joins import likely_among, lookup
+from duebell.operators.joins import lookup, narrow
 from duebell.session import materialize
 
 # How many days ahead courtesy notices look, and how many days back overdue notices do.
@@ -86,7 +86,7 @@ def with_times_renewed(
     """Add how many of ``all_loans`` directly renew each row's loan, which may be known to be one of a ``few``."""
     renewals = all_loans.where("parent_circ IS NOT NULL").selectExpr("parent_circ AS circ_id")
     if few is not None:
-        renewals = likely_among(renewals, few, "circ_id")
+        renewals = narrow(renewals, few, "circ_id")
     counted = rows.join(renewals.groupBy("circ_id").agg(F.count("*").alias(name)), "circ_id", "left")
     return counted.withColumn(name, F.expr(f"int(coalesce({name}, 0))"))
 

@@ -88,8 +88,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 @contextmanager
 def microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
     """Write Parquet timestamps with statistics in this block. Spark's default type has none, and no write option."""
-    before = spark.conf.get(TIMESTAMP_TYPE)
-    spark.conf.set(TIMESTAMP_TYPE, SESSION_DEFAULTS[TIMESTAMP_TYPE])
+    before, wanted = spark.conf.get(TIMESTAMP_TYPE), SESSION_DEFAULTS[TIMESTAMP_TYPE]
+    if before == wanted:
+        yield
+        return
+    spark.conf.set(TIMESTAMP_TYPE, wanted)
     try:
         yield
     finally:

@@ -12,9 +12,8 @@ from duebell.session import small_frame
 from duebell.sources import catalog_texts, stored
 from duebell.sources.catalog_texts import CatalogTexts
 from tests.library import marc
-from tests.support import configured, data_dir, tuples, work_on
+from tests.support import NO_BROADCASTS, configured, data_dir, tuples, work_on
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EARLIER = {1: marc("Kept"), 2: marc("Old"), 3: None, 4: "<record", 5: marc("Gone"), 6: None, 7: marc("Emptied")}
 LATER = {1: marc("Kept"), 2: marc("New", "Ash"), 3: None, 4: "<record", 6: "", 7: None, 8: marc("Added")}
 
