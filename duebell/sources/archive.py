@@ -55,14 +55,10 @@ class SnapshotStore:
         return Parcel(self.spark, f"{folder.path}/{manifest['last']}", sizes, checksums, manifest["lines"])
 
     def _publish(self, name: str, write: Callable[[str], Parcel]) -> Parcel:
-        """Publish what ``write`` puts in a new folder, and list it in the manifest. If that fails, nothing stays."""
+        """Publish what ``write`` puts in a new folder, and list it in the manifest."""
         folder, facts = self.folder(name), {}
         with folder.publish(facts=facts) as path:
-            try:
-                parcel = write(path)
-            except Exception:
-                folder.files.remove_own(path, with_content=True)
-                raise
+            parcel = write(path)
             facts["parts"] = [f"{path}/{part}".removeprefix(f"{folder.path}/") for part in parcel.sizes]
             facts |= {"sizes": [*parcel.sizes.values()], "sha256": [*parcel.checksums.values()], "lines": parcel.lines}
         folder.sweep()
@@ -74,13 +70,18 @@ class SnapshotStore:
 
     def receive(self, name: str, parcel: Parcel, transport: FileTransport = Parcel.copy_to) -> None:
         """Have ``transport`` bring a copy of another store's snapshot, and publish it only if every byte is right."""
+        incoming = f"{self.path}/_incoming-{uuid.uuid4().hex}"
 
-        def checked_copy(path: str) -> Parcel:
-            transport(parcel, path)
-            parcel.check_copy(path)
+        def move_in(path: str) -> Parcel:
+            self._files.move(incoming, path)
             return parcel
 
-        self._publish(name, checked_copy)
+        try:
+            transport(parcel, incoming)
+            parcel.check_copy(incoming)
+            self._publish(name, move_in)
+        finally:
+            self._files.remove_own(incoming, with_content=True)
 
     def publish_split(self, rows: DataFrame, layout: Layout, always: Iterable[str] = ()) -> None:
         """Store each row in the snapshot that its ``file_name`` names, with one write for all of them.
