@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from duebell import Tables, cli
 from duebell.plans import exports, notices, notices_sql
 from duebell.session import small_frame
-from duebell.settings import ExportSettings
+from duebell.settings import ExportSettings, PolicySettings
 from duebell.sources.database import Database
 from duebell.sources.schemas import SchemaMismatch
-from duebell.sources.snapshots import latest_snapshot, load_snapshot
+from duebell.sources.snapshots import RULE_TABLES, latest_snapshot, load_snapshot
 from tests.library import Library
 from tests.support import assert_same, at, manifest_bytes, run_sql, tuples
 
@@ -121,6 +121,21 @@ def test_from_the_database_to_all_four_deliveries(spark, database, tmp_path):
     assert [manifest_bytes(path).count(b"\n") for path in tmp_path.glob("delivery/*/*")] == [2] * 4
 
 
+def test_a_site_without_recorded_answers_exports_from_a_verified_snapshot_of_its_rules(spark, tmp_path):
+    library = Library()
+    allowed, refused = library.loan(renew=()), library.loan(target_copy=library.copy(id=7), renew=())
+    library.add("copy_profile", copy_id=7, item_type="dvd")
+    for item_type in (None, "dvd"):
+        library.add("policy_rule", test_name="renew", org_unit=1, item_type=item_type, allowed=not item_type)
+    tables = library.tables(spark)
+    for name, rows in (normalized(tables) | {name: getattr(tables, name) for name in RULE_TABLES}).items():
+        if name != "policy_result":
+            rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    settings = ExportSettings.under(tmp_path, policy=PolicySettings("rules"))
+    rows = exports.export_from_relations(spark, tmp_path, settings=settings, max_attempts=1)
+    assert tuples(rows.select("source_id", "renewal_remaining").dropna()) == [(allowed, 2), (refused, 0)]
+
+
 def test_tables_can_come_from_the_catalog(spark, folders):
     stored = Tables.from_folder(spark, folders["sample"])
     for name in ("patron", "usr_setting"):

@@ -174,6 +174,41 @@ def test_a_dry_run_writes_only_its_archive_file_and_log_row(tables, tmp_path):
     assert written == ["archive/_kept", "archive/consortium_notice_prefs_2024-01-15.txt", "state/run_log"]
 
 
+def test_a_days_schedule_row_by_row(spark):
+    library = Library()
+    library.ready_hold(shelf_expire_time=at("2024-01-15 10:00"))
+    library.ready_hold(shelf_time=at("2024-01-15 19:00"))
+    library.loan()
+    one, eleven, twenty = (CLOCK.at_hour(hour).now for hour in (1, 11, 20))
+    holds = [
+        (CLOCK.at_hour(hour).now, f"consortium_hold_2024-01-15_{hour:02}00.txt", int(not 10 <= hour < 19), hour > 17)
+        for hour in range(8, 21)
+    ]
+    assert tuples(exports.export_day_schedule(spark, library.tables(spark))) == [
+        ("courtesy_notice", eleven, "consortium_courtesy_2024-01-15.txt", "Renew", 1, True, eleven),
+        *(("hold_notice", time, name, "Holds", rows, kept, twenty) for time, name, rows, kept in holds),
+        ("notice_prefs", one, "consortium_notice_prefs_2024-01-15.txt", "text_patrons", 3, True, one),
+        ("overdue_notice", eleven, "consortium_overdue_2024-01-15.txt", "Overdue", 0, True, eleven),
+    ]
+
+
+def test_both_drills_row_by_row(spark, tables):
+    assert tuples(exports.export_dry_run(spark, tables)) == [
+        ("archive", "consortium_notice_prefs_2024-01-14.txt", 2, None),
+        ("archive", "consortium_notice_prefs_2024-01-15.txt", 2, None),
+        ("history", "notice_prefs", None, at("2024-01-14 01:00")),
+        ("text_patrons", "consortium_notice_prefs_2024-01-14.txt", 2, None),
+    ]
+    eight, nine, ten, eleven = (CLOCK.at_hour(hour).now for hour in range(8, 12))
+    assert tuples(exports.export_restart_after_failure(spark, tables)) == [
+        (1, eight, "success", 2, 1, 1, eight),
+        (2, nine, "success", 2, 2, 2, nine),
+        (3, ten, "success", 2, 3, 3, ten),
+        (4, eleven, "failed", 2, 4, 3, ten),
+        (5, eleven, "success", 2, 3, 4, eleven),
+    ]
+
+
 def test_unknown_libraries_fail_the_run_before_any_file_is_written(tables, tmp_path):
     with pytest.raises(ExportFailed, match="no library"):
         Exporter(tables, ExportSettings.under(tmp_path, library_names="nowhere")).run("hold", CLOCK)

@@ -149,3 +149,13 @@ def test_a_namespace_prefix_needs_no_declaration(spark):
     library = Library()
     record = library.add("record_entry", marc='<m:r><m:f tag="245"><m:s code="a">Title</m:s></m:f></m:r>')
     assert tuples(catalog.marc_title_author(spark, library.tables(spark))) == [(record, "ok", "Title", "")]
+
+
+def test_the_most_populous_location_with_a_tie_and_without_copies(spark):
+    library = Library()
+    clear, tied, bare = (library.call_number() for _ in range(3))
+    for call_number, locations in {clear: ["Attic", "Stacks", "Stacks"], tied: ["attic", "Stacks ", "Stacks"]}.items():
+        for location in locations:
+            library.copy(call_number=call_number, location=location)
+    found = catalog.most_populous_location(spark, library.tables(spark))
+    assert tuples(found) == [(clear, "Stacks", 2, 3), (tied, "Stacks", 1, 3), (bare, None, 0, 0)]

@@ -132,3 +132,28 @@ def test_a_count_is_odd_beyond_three_times_the_median_of_the_five_before(spark):
         library.run(f"2024-01-14 {hour}:00", run_id=hour, row_count=row_count)
     anomalies = monitoring.export_volume_anomalies(spark, library.tables(spark))
     assert [row[3:] for row in tuples(anomalies)] == [(91, 30, "high"), (29, 90, "low")]
+
+
+def test_a_status_mail_has_the_facts_that_are_known(spark):
+    library = Library()
+    # Made-up addresses.
+    addresses = {"success_emails": "desk@x.example", "error_emails": "it@x.example , it@x.example"}
+    done = {"email_strategy": "always", "finished_at": at("2024-01-15 09:01:05"), "file_name": "a&b.txt"}
+    library.run("2024-01-15 09:00", run_id=1, **addresses | done)
+    library.run("2024-01-15 10:00", run_id=2, **addresses, error="<full>", row_count=None, file_name=None)
+    mails = tuples(monitoring.run_status_mails(spark, library.tables(spark), sender="me@x.example"))
+    assert [mail[:-1] for mail in mails] == [
+        (1, "success", "me@x.example", "desk@x.example", "SUCCESS: site hold_notice export completed"),
+        (2, "error", "me@x.example", "it@x.example", "ERROR: site hold_notice export failed"),
+    ]
+    assert mails[0][-1].splitlines() == [
+        "<h2>site hold_notice export</h2>",
+        "<ul>",
+        "<li>Started: Mon, 15 Jan 2024 09:00:00 -0000</li>",
+        "<li>Ended: Mon, 15 Jan 2024 09:01:05 -0000</li>",
+        "<li>Elapsed: 00:01:05</li>",
+        "<li>Rows: 10</li>",
+        "<li>File: a&amp;b.txt</li>",
+        "</ul>",
+    ]
+    assert mails[1][-1].splitlines()[4:] == ["<li>Elapsed: 00:00:00</li>", "<li>Error: &lt;full&gt;</li>", "</ul>"]

@@ -149,3 +149,16 @@ def test_the_work_list_has_the_calls_that_a_notice_waits_for(spark, tmp_path):
     ]
     work_list = StoredTable(spark, tmp_path, "test_name string, copy_id bigint")
     assert tuples(work_list.read()) == [("permit", silent), ("renew", silent)]
+
+
+def test_house_rules_beside_the_recorded_verdicts_row_by_row(spark):
+    library = Library()
+    library.loan(id=1, usr=library.patron(id=11), target_copy=library.copy(id=21), renew=(False,))
+    library.loan(id=2, usr=library.patron(id=12, barcode=None), target_copy=library.copy(id=22, location="New"))
+    library.debt(12, "10.01")
+    library.hold(id=3, usr=11, requestor=99, mapped_to=[22])
+    assert tuples(policies.house_rules_what_if(spark, library.tables(spark), not_renewable=["New"])) == [
+        ("permit", 3, BRANCH, 22, 11, False, "requestor_unknown_or_deleted", True),
+        ("renew", 1, BRANCH, 21, 11, True, "", False),
+        ("renew", 2, BRANCH, 22, 12, False, "no_card,over_limit_fines,location_not_renewable", True),
+    ]
