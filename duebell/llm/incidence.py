@@ -37,7 +37,7 @@ from duebell.session import fresh_folder, materialize
 from duebell.sources.folders import Files
 
 # The bytes of text that make one block and one band, and the most rows in a block.
-BLOCK_TEXT = 8 << 20
+BLOCK_TEXT = 4 << 20
 BLOCK_ROWS = 1 << 13
 # Frequencies are kept in one byte, on a scale with this many levels for each doubling. Level 0 is a single entry.
 LEVELS_PER_DOUBLING = 8

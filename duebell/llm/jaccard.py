@@ -30,7 +30,7 @@ from duebell.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-PANEL_ROWS = 1024
+PANEL_ROWS = 512
 # A row takes one more place in its panel for every so many shingles.
 SHINGLES_PER_PLACE = 1024
 TILE_RESULT = "node bigint, centre bigint, links bigint"
