@@ -149,15 +149,17 @@ class Exporter:
     def run_each(self, runs: Sequence[tuple[Extract, Clock]], max_attempts: int = 3) -> list[Attempt]:
         """Run several exports, of which none holds back another, and return all attempts in order.
 
-        A file that was archived but not delivered is sent again once the others have had their turn.
+        A file that was archived but not delivered is sent again from the archive, before a newer one can expire it.
         """
         self.expect(runs)
-        attempts = [Attempt(extract, clock) for extract, clock in runs]
-        for attempt in attempts:
-            self._try(attempt, self._archive if attempt.number == 1 else self._archived)
-            attempt.history = self.history.entry(attempt.extract.extract_type, attempt.scope_key)
-            if attempt.failure and attempt.snapshot and attempt.number < max_attempts:
-                attempts.append(Attempt(attempt.extract, attempt.clock, attempt.number + 1))
+        attempts = []
+        for extract, clock in runs:
+            for number in range(1, max_attempts + 1):
+                attempt = self._try(Attempt(extract, clock, number), self._archive if number == 1 else self._archived)
+                attempt.history = self.history.entry(extract.extract_type, attempt.scope_key)
+                attempts.append(attempt)
+                if not (attempt.failure and attempt.snapshot):
+                    break
         return attempts
 
     def run_day(self, clock: Clock, dry_run: bool = False) -> list[Snapshot]:
