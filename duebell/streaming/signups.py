@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebell.operators.messages import message_requests
+from duebell.operators.joins import narrow
+from duebell.operators.messages import REQUEST_COLUMNS
 from duebell.session import materialize, scratch_tables
 from duebell.settings import Gateway
 from duebell.sources.message_texts import RENDERED_SCHEMA, TARGETS, MessageTexts
@@ -22,7 +23,8 @@ class MessageFeed:
     """Answers each request once, from the newest snapshot in ``snapshot_dir`` that knows its patron or call number.
 
     A request that names no target goes to ``quarantine``. Any other is ``waiting`` until its message is in ``outbox``,
-    and never expires. It is tried once under each snapshot, so a long wait adds nothing to the cost of a batch.
+    and never expires. It is tried once under each snapshot. Those three tables also tell which requests have
+    come before, so the stream keeps no state of its own.
     """
 
     def __init__(
@@ -34,7 +36,7 @@ class MessageFeed:
         gateway: Gateway = Gateway(),
     ) -> None:
         self.spark, self.snapshot_dir, self.gateway = events.sparkSession, snapshot_dir, gateway
-        requests = message_requests(events, *kinds)
+        requests = events.where(F.col("kind").isin(*kinds)).select(*REQUEST_COLUMNS)
         arrivals = requests.withColumn("arrival_snapshot", F.lit(0)).schema
         self.texts = MessageTexts(self.spark, f"{folder}/texts", kinds)
         snapshots = "arrival_snapshot int, queued_snapshot int"
@@ -52,10 +54,11 @@ class MessageFeed:
     def _store(self, requests: DataFrame, batch: str) -> None:
         """Every request of a batch is stored before any is answered, so answering can be repeated at will."""
         number, tables = numbered_snapshot(self.spark, self.snapshot_dir)
-        arrivals = materialize(requests.withColumn("arrival_snapshot", F.lit(number)), "requests")
+        unanswered = narrow(self.waiting.read().union(self.quarantine.read()).select("event_id"), requests, "event_id")
+        new = self.outbox.never_queued(requests.distinct()).join(unanswered, "event_id", "left_anti")
+        arrivals = materialize(new.withColumn("arrival_snapshot", F.lit(number)), "requests")
         has_target = " OR ".join(f"kind = '{kind}' AND {target} IS NOT NULL" for kind, target in TARGETS.items())
-        if self.waiting.last_label() != batch:
-            self.waiting.append(arrivals.where(has_target), batch)
+        self.waiting.append(arrivals.where(has_target), batch)
         self.quarantine.append(arrivals.where(f"NOT ({has_target})"), batch)
         self.quarantine.compact(VERSIONS_BEFORE_COMPACTION)
         self._settle(number, tables)

@@ -97,6 +97,8 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, tmp_path, monke
         patch.setattr(StoredTable, "append", append_and_stop)
         site.feed().run()
     site.feed().run()
+    site.inbox.deliver(*site.library.rows["trigger_event"] * 2)
+    site.feed().run()
     assert [row[:2] for row in site.statuses()] == [(0, "rejected"), (1, "queued"), (2, "waiting")]
 
 
