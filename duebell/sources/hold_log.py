@@ -3,59 +3,115 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.clock import from_micros
+from duebell.clock import from_micros, to_micros
 from duebell.functions.times import instant, local_date
 from duebell.operators.holds import awaits_pickup, is_ready, latest_versions
-from duebell.operators.joins import likely_among
+from duebell.operators.joins import distinct_keys, likely_among, lookup, with_flag
 from duebell.sources.stored import StoredTable
 
-SCHEMA = """
+VERSION_SCHEMA = """
     hold_id bigint, event_time timestamp, event_id bigint, usr bigint, pickup_lib bigint, current_copy bigint,
     capture_time timestamp, shelf_time timestamp, shelf_expire_time timestamp, fulfillment_time timestamp,
-    cancel_time timestamp, last_day date"""
+    cancel_time timestamp"""
+SCHEMA = f"{VERSION_SCHEMA}, last_day date"
+# Longer than the usual pickup periods, so that only exceptional holds cause the shelf to be carried forward.
+LOOK_BACK = timedelta(days=21)
+# Spark lists up to this many folders without starting a job.
+FEW_FOLDERS = 32
 
 
 class HoldLog(StoredTable):
     """Versions in a folder per ``last_day``: the UTC day of the event, or the later end of an open pickup period.
 
     A version that is ready at some time thus lies in that day's folder or a later one, and so does every version that
-    follows that time. Older folders are never opened, however late a version has arrived. Nothing is thrown away, so
-    an earlier time can still be asked for.
+    follows that time. A run reads back to the oldest ready version, to see whether another has overridden it. Nothing
+    is thrown away, so an earlier time can still be asked for.
+
+    One pickup period that ends years ahead would make every run read back further. So ``carry_forward`` notes the
+    latest version of each shelved hold at a *horizon*, and whatever arrives afterwards is filed under that day or a
+    later one. For those holds, no run from then on needs an older folder.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, SCHEMA, partition_by=["last_day"], sort_by=["event_time"])
+        self.carried = StoredTable(spark, f"{path}/_carried", VERSION_SCHEMA)
+
+    def horizon(self) -> datetime | None:
+        """The time to which the shelf was last carried forward, if ever."""
+        live = self.carried.folder.live()
+        return from_micros(int(live[-1].label)) if live else None
 
     def append(self, rows: DataFrame, label: str = "rows") -> None:
         """Add hold versions, in any order and with any repeats."""
         matters_until = F.greatest("event_time", F.when(awaits_pickup(), F.col("shelf_expire_time")))
+        if horizon := self.horizon():
+            matters_until = F.greatest(matters_until, instant(horizon))
         super().append(rows.withColumn("last_day", local_date(matters_until)), label)
 
     def _from_day_of(self, moment: datetime) -> DataFrame:
-        return self.read().where(f"last_day >= DATE '{moment.astimezone(UTC).date()}'")
+        """Spark lists all files before it prunes any, so it is not even shown the old days of a long history."""
+        day, folders = f"{moment.astimezone(UTC).date()}", []
+        for version in self.folder.live():
+            days = self.folder.files.glob(f"{version.path}/last_day=*")
+            # A year beyond 9999 is written with a sign, which sorts before the digits.
+            wanted = [path for path in days if not "0" <= path.rsplit("=", 1)[1] < day]
+            folders += [version.path] if wanted and len(days) <= FEW_FOLDERS else wanted
+        return self._scan(folders).select(*self._columns).where(f"last_day >= DATE '{day}'")
 
     def shelved(self, first: datetime, last: datetime) -> DataFrame:
         """The versions that are ready at some time from ``first`` to ``last``, unless a later one overrides them."""
         known = self._from_day_of(first).where(F.col("event_time") <= instant(last))
         return known.where(is_ready(instant(first), until=instant(last)))
 
+    def _horizon_by(self, moment: datetime) -> datetime | None:
+        horizon = self.horizon()
+        return horizon if horizon and horizon <= moment else None
+
+    def _needed_since(self, shelved: DataFrame, first: datetime) -> datetime | None:
+        """From when on a run at ``first`` must read to find all that overrides these versions; None without any."""
+        since = F.col("event_time")
+        if horizon := self._horizon_by(first):
+            shelved = with_flag(shelved, self.carried.read(), "hold_id", "carried")
+            since = F.greatest(since, F.when(F.col("carried"), instant(horizon)))
+        earliest = shelved.agg(F.min(F.unix_micros(since))).first()[0]
+        return None if earliest is None else from_micros(earliest)
+
     def deciding(self, first: datetime, last: datetime) -> DataFrame:
-        """The ``shelved`` versions, all later ones of the same holds up to ``last``, and a few others."""
+        """The ``shelved`` versions, those that override them at any time from ``first`` to ``last``, and a few more."""
         shelved = self.shelved(first, last)
-        earliest = shelved.agg(F.min(F.unix_micros("event_time"))).first()[0]
-        if earliest is None:
+        if (since := self._needed_since(shelved, first)) is None:
             return shelved
-        since = from_micros(earliest)
-        recent = self._from_day_of(since).where(F.col("event_time").between(instant(since), instant(last)))
+        recent = self._from_day_of(since).where(F.col("event_time") <= instant(last))
+        if self._horizon_by(first):
+            recent = recent.unionByName(self.carried.read(), allowMissingColumns=True)
+        else:
+            recent = recent.where(F.col("event_time") >= instant(since))
         return likely_among(recent, shelved, "hold_id")
 
+    def carry_forward(self, moment: datetime, look_back: timedelta = LOOK_BACK) -> None:
+        """Move the horizon up to ``moment`` if a run at that time would read back further than ``look_back``.
+
+        This changes no answer. The horizon and its versions are one write, during which nothing may be appended.
+        """
+        if (self.horizon() or moment) > moment:
+            return
+        shelved = self.shelved(moment, moment)
+        if (self._needed_since(shelved, moment) or moment) < moment - look_back:
+            versions = lookup(self.deciding(moment, moment), distinct_keys(shelved, "hold_id"), "hold_id", "left_semi")
+            self.carried.replace(latest_versions(versions), str(to_micros(moment)))
+
     def ready_at(self, times: Sequence[datetime]) -> DataFrame:
         """For each ``run``, a place in ``times``, the holds whose latest version by then is ready."""
         runs = F.posexplode(F.array(*map(instant, times))).alias("run", "now")
         known = self.deciding(min(times), max(times)).select("*", runs).where("event_time <= now")
         return latest_versions(known, per=("run", "now")).where(is_ready(F.col("now")))
+
+    def drop(self) -> None:
+        """Retire every version and what was carried forward from them."""
+        self.carried.drop()
+        super().drop()

@@ -60,11 +60,14 @@ class StoredTable:
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The table's rows, or those of the given versions; none if the table does not exist."""
         versions = self.folder.live() if versions is None else versions
-        if not versions:
+        rows = self._scan([version.path for version in versions])
+        return (self._merge(rows) if len(versions) > 1 else rows).select(*self._columns)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return small_frame(self.spark, [], self._ddl)
         reader = self.spark.read.schema(f"{self._ddl}, version string")
-        rows = reader.option("basePath", f"{self.folder.path}/{VERSIONS}").parquet(*(v.path for v in versions))
-        return (self._merge(rows) if len(versions) > 1 else rows).select(*self._columns)
+        return reader.option("basePath", f"{self.folder.path}/{VERSIONS}").parquet(*folders)
 
     def replace(self, rows: DataFrame, label: str = "full", versions: Sequence[Version] | None = None) -> None:
         """Store ``rows`` in place of the whole table, or of the given versions."""

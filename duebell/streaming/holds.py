@@ -53,7 +53,9 @@ class HoldFeed:
         """
         (zone,) = {clock.zone for clock in clocks}
         self.job.catch_up()
-        ready = self.versions.ready_at([clock.now for clock in clocks])
+        times = [clock.now for clock in clocks]
+        self.versions.carry_forward(min(times))
+        ready = self.versions.ready_at(times)
         notices = in_file_order(HOLD, describe_holds(ready, self.tables, zone, "run"))
         files = {HOLD.file_name(self.prefix, clock): notices.where(f"run = {run}") for run, clock in enumerate(clocks)}
         writes = (partial(self.deliveries.publish, name, rows, HOLD.layout()) for name, rows in files.items())
