@@ -6,17 +6,19 @@ without labels, and a document is judged by its posterior probability of being g
 
 from __future__ import annotations
 
+import io
 import string
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.llm.blocks import map_texts
+from duebell.llm.blocks import BLOCK_BYTES, map_texts, split_words
 from duebell.llm.corpus import doc_id, text_bytes
 from duebell.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from duebell.session import materialize
@@ -71,21 +73,31 @@ RULES = (
 )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+def _numbered_words(text: bytes) -> np.ndarray:
+    """Each word as the place where it first occurs, so that only the distinct words are held as strings."""
+    return np.fromiter(map({}.setdefault, split_words(text), count()), np.int32)
+
+
+def _repeated_words(words: np.ndarray) -> int:
+    if len(words) < 4:
         return 0
-    repeated = np.fromiter(map(counts.__getitem__, windows), np.int64, len(windows)) > 1
-    return np.count_nonzero(np.convolve(repeated, [1, 1, 1]))
+    pairs, thirds = words[:-2].astype(np.int64) << 32 | words[1:-1], words[2:]
+    order = np.lexsort((thirds, pairs))
+    pairs, thirds = pairs[order], thirds[order]
+    like_next = (pairs[1:] == pairs[:-1]) & (thirds[1:] == thirds[:-1])
+    repeated = np.zeros(len(order), np.int8)
+    repeated[order[:-1][like_next]] = repeated[order[1:][like_next]] = 1
+    return np.count_nonzero(np.convolve(repeated, np.ones(3, np.int8)))
 
 
 def _measure(text: bytes) -> list[int]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    stutters = sum(map(bytes.__eq__, words, words[1:]))
-    by_class = _MEMBERSHIP @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    return [len(words), stutters, _repeated_words(words), len(lines), len(lines) - len(set(lines)), *by_class]
+    words, data = _numbered_words(text), np.frombuffer(text, np.uint8)
+    stutters, repeated = np.count_nonzero(words[1:] == words[:-1]), _repeated_words(words)
+    lines = Counter(line.removesuffix(b"\n") for line in io.BytesIO(text) if not line.isspace())
+    by_byte = np.zeros(256, np.int64)
+    for start in range(0, len(data), BLOCK_BYTES):
+        by_byte += np.bincount(data[start : start + BLOCK_BYTES], minlength=256)
+    return [len(words), stutters, repeated, lines.total(), lines.total() - len(lines), *_MEMBERSHIP @ by_byte]
 
 
 def _measures(spark: SparkSession) -> Column:

@@ -1,14 +1,17 @@
 """Quality measures, the label model and the verdicts. The junk texts are made up."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from duebell.llm import queries
 from duebell.llm.corpus import read_table
-from duebell.llm.quality import RULES, Rule, drop_low_quality, fit_rules, judge_quality, measure_documents
+from duebell.llm.quality import RULES, Rule, _measure, drop_low_quality, fit_rules, judge_quality, measure_documents
 from duebell.llm.queries_sql import QUALITY_MEASURES_SQL
 from duebell.llm.weak_labels import fit_label_model
 from tests.llm.corpora import ODD_TEXTS, documents, dying_once, odd_rows, prose, run_sql
@@ -34,6 +37,26 @@ def test_measures_equal_their_statement(spark, tmp_path):
     assert_same(queries.quality_verdicts(spark, tmp_path).drop("kept", "quality"), expected)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([b"a ", b"b ", b"a\n", b"b", b"\n", b"\r", b"\x0b", b"\x1c", b"\xff"])).map(b"".join))
+def test_repetition_equals_a_comparison_of_all_windows_and_lines(text):
+    words, lines = text.split(), [line for line in text.split(b"\n") if line.split()]
+    windows = [words[n : n + 3] for n in range(len(words) - 2)]
+    covered = {n + step for n, window in enumerate(windows) if windows.count(window) > 1 for step in range(3)}
+    stutters = sum(a == b for a, b in zip(words, words[1:]))
+    assert _measure(text)[:5] == [len(words), stutters, len(covered), len(lines), len(lines) - len(set(lines))]
+
+
+def test_a_very_long_text_is_measured_in_a_few_times_its_size():
+    text = f"{prose(1, 5000)}\n".encode() * 150
+    tracemalloc.start()
+    try:
+        (words, _, repeated, *_), (_, peak) = _measure(text), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert words == repeated == 750_000 and peak < 6 * len(text)
+
+
 def test_verdicts_agree_with_labels_that_were_never_read(spark):
     folder = data_dir("sf0.1")
     labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality AS good")
