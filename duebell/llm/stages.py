@@ -15,6 +15,8 @@ from duebell.sources.folders import VersionedFolder
 logger = logging.getLogger(__name__)
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+# A row group is read by one task. Small ones let the next stage spread out however few tasks this one ended in.
+ROW_GROUP_BYTES = 2 << 20
 
 
 def file_stamp(*tables: DataFrame) -> str:
@@ -40,7 +42,8 @@ def run_stages(stages: Sequence[Stage], docs: DataFrame, folder: str, work_dir:
         if [version.label for version in results.live()] != [stamp]:
             written = Observation()
             with scratch_tables(), results.publish(stamp) as path:
-                stage(spark, docs, folder).observe(written, F.count("*").alias("rows")).write.parquet(path)
+                rows = stage(spark, docs, folder).observe(written, F.count("*").alias("rows"))
+                rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
             logger.info("%s gave %d rows", name, written.get["rows"])
         (version,) = results.live()
         logger.info("%s is stored in %s", name, version.path)

@@ -40,3 +40,13 @@ def test_a_stages_intermediate_tables_go_and_its_input_stays(spark, tmp_path):
 
     assert tuples(run_stages([("copy", stage)], given, "", tmp_path, "0")) == tuples(given)
     assert files and not any(file.exists() for file in files)
+
+
+def test_what_one_task_stored_is_spread_over_several_in_the_next_stage(spark, tmp_path):
+    text = "array_join(transform(sequence(1, 50), n -> sha2(concat(id, ':', n), 256)), ' ') AS text"
+    stages = [
+        ("one_task", lambda spark, rows, folder: rows.selectExpr(text)),
+        ("next", lambda spark, rows, folder: rows.groupBy(F.spark_partition_id().alias("task")).count()),
+    ]
+    counts = [count for _, count in tuples(run_stages(stages, spark.range(5000, numPartitions=1), "", tmp_path, "0"))]
+    assert sum(counts) == 5000 and len(counts) >= min(3, spark.sparkContext.defaultParallelism)
