@@ -61,7 +61,7 @@ def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigi
     return materialize(frame.repartition(3), "test-documents")
 
 
-def dying_once(rows: DataFrame) -> DataFrame:
+def dying_once(rows: DataFrame, without: tuple[str, ...] = CLASHING) -> DataFrame:
     """The same rows from tasks whose first attempt fails after it has delivered them."""
 
     def die_once(batches):
@@ -69,7 +69,7 @@ def dying_once(rows: DataFrame) -> DataFrame:
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    rows = rows.drop(*CLASHING)
+    rows = rows.drop(*without)
     return rows.mapInArrow(die_once, rows.schema)
 
 

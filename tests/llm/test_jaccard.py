@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from duebell.llm import jaccard
 from duebell.llm.blocks import word_stretches
@@ -56,6 +58,13 @@ def test_the_sparse_product_counts_rare_and_common_columns():
     assert np.array_equal(overlap_counts(left, right), matrix[:90].astype(int) @ matrix[90:].T)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sets(st.integers(0, 30), min_size=1), min_size=1), min_size=2, max_size=2))
+def test_the_product_of_any_two_panels_is_the_sizes_of_their_intersections(panels):
+    left, right = (SparseRows([np.array(sorted(row)) for row in panel]) for panel in panels)
+    assert overlap_counts(left, right).tolist() == [[len(a & b) for b in panels[1]] for a in panels[0]]
+
+
 def test_a_long_text_is_cut_between_words():
     text = prose(1, 300).encode() + b"\x0b\x1c" + b"y" * 99
     assert [word for stretch in word_stretches(text, 20) for word in stretch.split()] == text.split()

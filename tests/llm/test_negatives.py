@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -75,6 +77,14 @@ def test_strassen_is_exact_although_its_sums_overflow():
     assert np.array_equal(strassen_product(left, np.eye(4, dtype=np.int64), leaf=1), left)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.integers(-(2**62), 2**62), st.lists(st.integers(0, 100), min_size=2, max_size=2).map(sorted))
+def test_a_window_is_exact_for_any_score_that_fits(score, percents):
+    least, most = percents
+    low, high = (int(end[0]) for end in Mining(min_percent=least, max_percent=most).window(np.array([score])))
+    assert 100 * (low - 1) < least * score <= 100 * low and 100 * high <= most * score < 100 * (high + 1)
+
+
 def test_heaps_merge_to_the_heap_of_all_entries_in_any_order():
     draw = np.random.default_rng(1)
     scores, eligible, ids = draw.integers(-3, 3, (50, 30)), draw.random((50, 30)) < 0.7, np.arange(30)

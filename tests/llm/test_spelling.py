@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from duebell.llm.spelling import LONGEST_SPELLED, count_words, group_spellings, letter_runs, rotations
 from tests.llm.corpora import documents, dying_once, in_order, odd_rows
@@ -46,6 +48,19 @@ def test_a_word_stands_in_the_index_under_each_rotation_whole_and_shortened():
     ]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aé$", max_size=2), min_size=4, max_size=4), st.sampled_from([0, LONGEST_SPELLED // 2 - 1]))
+def test_two_words_meet_in_exactly_one_range_if_they_are_one_edit_apart_and_else_in_none(parts, padding):
+    head, tail, *middles = parts
+    a, b = ("a" * padding + head + middle + tail + "é" * padding for middle in middles)
+    meetings = sum(
+        prefix == other and not (whole and other_doubled or doubled and other_whole)
+        for prefix, whole, doubled in rotations(a)
+        for other, other_whole, other_doubled in rotations(b)
+    )
+    assert a == b or meetings == one_edit_apart(a, b)
+
+
 def test_forms_ties_and_chains_worked_out_by_hand(spark):
     counts = {"letters": 2000, "leters": 200, "leterz": 20, "letrz": 2, "lettres": 3, "betters": 201, "fetters": 2000}
     assert tuples(group_spellings(documents(spark, list(counts.items()), COUNTS))) == [
