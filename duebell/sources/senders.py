@@ -5,53 +5,81 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from duebell.session import materialize
+from duebell.session import fresh_folder, materialize
+from duebell.sources.journal import Notes, SendJournal
 from duebell.sources.outbox import Transport
 
 # Opens a connection, and gives a function that sends one message and says whether it was accepted.
 Connect = Callable[[], AbstractContextManager[Callable[[dict], bool]]]
 
 
-def one_by_one(connect: Connect, key: Sequence[str], connections: int = 8, per_connection: int = 5000) -> Transport:
+def _send(messages: DataFrame, connect: Connect, key: Sequence[str], connections: int, notes: Notes) -> DataFrame:
+    """Send messages, and store the keys of those accepted and the ``breakdown`` of each connection that failed."""
+    schema = messages.select(*key, F.lit(None).cast("string").alias("breakdown")).schema.toNullable()
+    arrow_schema, key_of, (recall, note) = to_arrow_schema(schema), itemgetter(*key), notes
+
+    # Nested functions are shipped by value, so executors need not have this package installed.
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Everything is read before anything is sent, so a failed read can be retried without harm.
+        connection = TaskContext.get().partitionId()
+        answers = recall(connection)
+        sent = set(map(key_of, answers))
+        waiting = [message for batch in batches for message in batch.to_pylist() if key_of(message) not in sent]
+        try:
+            if waiting:
+                with connect() as send:
+                    for accepted in filter(send, waiting):
+                        answers.append(accepted)
+                        note(connection, accepted)
+        except Exception as error:
+            # Raised here, it would end the job and cut the other connections off in the midst of a message.
+            answers.append({"breakdown": f"{type(error).__name__}: {error}"})
+        yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+
+    return materialize(messages.repartition(connections, *key).mapInArrow(send_all, schema), "answers")
+
+
+def one_by_one(
+    connect: Connect,
+    key: Sequence[str],
+    connections: int = 8,
+    per_connection: int = 5000,
+    journal_dir: str | None = None,
+) -> Transport:
     """A transport whose tasks each open a connection and send their messages through it.
 
     It works in portions of about ``per_connection`` messages for each of ``connections``, and reports after each. An
-    error ends only its own connection; the others finish their part of the portion before the transport breaks off. A
-    machine that is lost between sending and reporting costs at most its part of one portion, which goes out again.
-    Keep ``spark.speculation`` off, as it runs slow tasks twice.
+    error ends only its own connection; the others finish their part of the portion before the transport breaks off.
+
+    Tasks note each accepted message in a journal, so a lost executor repeats at most the one that each of its
+    connections was sending. With a lasting ``journal_dir`` for each outbox, that also holds if the whole job is lost:
+    the next hand-off first reports what it finds there. Keep ``spark.speculation`` off, as it runs slow tasks twice.
     """
 
     def transport(messages: DataFrame) -> Iterator[DataFrame]:
-        schema = messages.select(*key, F.lit(None).cast("string").alias("breakdown")).schema.toNullable()
-        arrow_schema = to_arrow_schema(schema)
-
-        # Nested functions are shipped by value, so executors need not have this package installed.
-        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Everything is read before anything is sent, so a failed read can be retried without harm.
-            waiting, answers = [message for batch in batches for message in batch.to_pylist()], []
-            try:
-                if waiting:
-                    with connect() as send:
-                        for accepted in filter(send, waiting):
-                            answers.append(accepted)
-            except Exception as error:
-                # Raised here, it would make Spark repeat the task and send its messages again.
-                answers.append({"breakdown": f"{type(error).__name__}: {error}"})
-            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+        spark = messages.sparkSession
+        journal = SendJournal(spark, journal_dir or fresh_folder(spark, "journal"), messages.select(*key).schema)
+        for sent in journal.left_over():
+            sent = materialize(sent, "left-over")
+            yield sent
+            messages = messages.join(sent, list(key), "left_anti")
 
         portions = math.ceil(messages.count() / (connections * per_connection))
         dealt = messages.withColumn("portion", F.pmod(F.xxhash64(*key), F.lit(max(portions, 1))))
         dealt = materialize(dealt.sortWithinPartitions("portion"), "portions")
         for portion in range(portions):
-            some = dealt.where(F.col("portion") == portion).drop("portion").repartition(connections, *key)
-            answers = materialize(some.mapInArrow(send_all, schema), "answers")
-            yield answers.where("breakdown IS NULL")
+            some = dealt.where(F.col("portion") == portion).drop("portion")
+            with journal.portion() as notes:
+                answers = _send(some, connect, key, connections, notes)
+                yield answers.where("breakdown IS NULL")
             if broken := answers.where("breakdown IS NOT NULL").first():
                 raise ConnectionError(broken["breakdown"])
 

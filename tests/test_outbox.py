@@ -1,5 +1,6 @@
 """Outboxes across runs and hand-offs. All numbers and addresses are made up."""
 
+import os
 from contextlib import contextmanager
 
 import pytest
@@ -142,5 +143,55 @@ def test_a_sender_that_fails_halfway_sends_nothing_twice(spark, tmp_path):
     assert tuples(outbox.waiting().select("id")) == [(7,)]
 
 
+def dying_sender(folder, deaths):
+    """Logs what it sends, and kills its process before each message whose number is among ``deaths``, once."""
+    (sent := folder / "sent").touch()
+
+    def send(message):
+        number = len(sent.read_text().split())
+        if number in deaths and not (grave := folder / f"died-{number}").exists():
+            grave.touch()
+            os._exit(1)
+        with sent.open("a") as file:
+            file.write(f"{message['kind']}{message['id']}\n")
+        return True
+
+    @contextmanager
+    def connect():
+        yield send
+
+    return connect
+
+
+@pytest.fixture
+def twelve_waiting(spark, tmp_path):
+    outbox = Outbox(spark, tmp_path / "outbox", "kind string, id bigint", ["kind", "id"])
+    outbox.offer(spark.range(6).selectExpr("explode(array('a', 'b')) AS kind", "id"))
+    return outbox
+
+
+def assert_each_sent_once(outbox, folder):
+    assert sorted((folder / "sent").read_text().split()) == [f"{kind}{n}" for kind in "ab" for n in range(6)]
+    assert outbox.waiting().isEmpty() and outbox.taken.read().count() == 12
+
+
+def test_the_retry_of_a_lost_task_goes_on_where_that_was(twelve_waiting, tmp_path):
+    assert twelve_waiting.hand_off(one_by_one(dying_sender(tmp_path, {5}), twelve_waiting.key, connections=1)) == 12
+    assert (tmp_path / "died-5").exists()
+    assert_each_sent_once(twelve_waiting, tmp_path)
+
+
+def test_the_hand_off_after_a_lost_job_takes_its_receipts_from_the_journal(twelve_waiting, tmp_path):
+    journal = tmp_path / "send journal"
+    transport = one_by_one(dying_sender(tmp_path, {3, 7}), twelve_waiting.key, connections=1, journal_dir=journal)
+    with pytest.raises(HandOffBroken, match="after 0 messages"):
+        twelve_waiting.hand_off(transport)
+    (portion,) = journal.iterdir()
+    (portion / "0" / ".cut-off.parquet").write_bytes(b"PAR1")
+    assert twelve_waiting.hand_off(transport) == 12
+    assert_each_sent_once(twelve_waiting, tmp_path)
+    assert list(journal.iterdir()) == [portion] and (portion / "_RETIRED").exists()
+
+
 def test_a_hand_off_from_an_empty_outbox_opens_no_connection(spark, tmp_path):
     assert Outbox(spark, tmp_path, "id bigint", ["id"]).hand_off(one_by_one(lambda: 1 / 0, ["id"])) == 0
