@@ -40,6 +40,17 @@ def is_ready(moment: Column, until: Column | None = None) -> Column:
     return awaits_pickup() & on_shelf(moment, until)
 
 
+def why_not_ready(moment: Column) -> Column:
+    """The first that applies of ``picked_up``, ``cancelled``, ``expired`` and ``unshelved``; null for a ready hold."""
+    return (
+        F.when(is_ready(moment), None)
+        .when(F.isnotnull("fulfillment_time"), "picked_up")
+        .when(F.isnotnull("cancel_time"), "cancelled")
+        .when(F.col("shelf_expire_time") <= moment, "expired")
+        .otherwise("unshelved")
+    )
+
+
 def ready_holds(holds: DataFrame, clock: Clock) -> DataFrame:
     """The holds that can be picked up now."""
     return holds.where(is_ready(instant(clock.now)))

@@ -105,11 +105,19 @@ class HoldLog(StoredTable):
             versions = lookup(self.deciding(moment, moment), distinct_keys(shelved, "hold_id"), "hold_id", "left_semi")
             self.carried.replace(latest_versions(versions), str(to_micros(moment)))
 
-    def ready_at(self, times: Sequence[datetime]) -> DataFrame:
-        """For each ``run``, a place in ``times``, the holds whose latest version by then is ready."""
+    def states_at(self, times: Sequence[datetime]) -> DataFrame:
+        """For each ``run``, a place in ``times``, the latest version by ``now`` of the holds that are ready then.
+
+        Holds that were ready at an earlier one of the times have theirs too. The few further rows are never ready, and
+        may be outdated.
+        """
         runs = F.posexplode(F.array(*map(instant, times))).alias("run", "now")
         known = self.deciding(min(times), max(times)).select("*", runs).where("event_time <= now")
-        return latest_versions(known, per=("run", "now")).where(is_ready(F.col("now")))
+        return latest_versions(known, per=("run", "now"))
+
+    def ready_at(self, times: Sequence[datetime]) -> DataFrame:
+        """For each ``run``, a place in ``times``, the holds whose latest version by then is ready."""
+        return self.states_at(times).where(is_ready(F.col("now")))
 
     def drop(self) -> None:
         """Retire every version and what was carried forward from them."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebell.clock import Clock
@@ -13,10 +13,10 @@ from duebell.defaults import FILE_PREFIX, SNAPSHOT_CLOCK
 from duebell.extractor import in_file_order
 from duebell.extracts import HOLD
 from duebell.functions.times import local_date
-from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, version_struct
+from duebell.operators.holds import VERSION_STATE, hold_versions, is_ready, version_struct, why_not_ready
 from duebell.operators.patrons import of_subscribers, with_stored_subscribers
 from duebell.plans.notices import describe_holds
-from duebell.session import side_by_side
+from duebell.session import materialize, side_by_side
 from duebell.sources.archive import SnapshotStore
 from duebell.sources.hold_log import HoldLog
 from duebell.sources.stored import VERSIONS_BEFORE_COMPACTION, StoredTable
@@ -24,7 +24,8 @@ from duebell.sources.tables import Source, Tables, open_tables
 from duebell.streaming.runner import Replay, StreamJob
 
 VERSION_COLUMNS = ("event_id", "kind", "event_time", "hold_id", *VERSION_STATE)
-EVENING_RUNS = tuple(SNAPSHOT_CLOCK.at_hour(hour) for hour in HOLD.hours[-3:])
+DAY_RUNS = tuple(SNAPSHOT_CLOCK.at_hour(hour) for hour in HOLD.hours)
+EVENING_RUNS = DAY_RUNS[-3:]
 
 
 class HoldFeed:
@@ -63,6 +64,23 @@ class HoldFeed:
             published.result()
         return files[HOLD.file_name(self.prefix, clocks[-1])].select(HOLD.id_column, *HOLD.columns)
 
+    def withdrawals(self, *clocks: Clock) -> DataFrame:
+        """The notices that one of these runs carries and the next does not, by all that has been taken in so far.
+
+        Each has the barcodes and pickup library that it last showed, the time of the run that lacks it, and the
+        ``reason``: that of ``why_not_ready``, or ``unreachable`` if the hold now names a patron, copy or library that
+        gets no notice. Like a run, this opens no old day of the log.
+        """
+        states = materialize(self.versions.states_at(sorted({clock.now for clock in clocks})), "hold-states")
+        notices = describe_holds(states.where(is_ready(F.col("now"))), self.tables, clocks[0].zone, "run")
+        shown = "hold_id", "patron_barcode", "item_barcode", "pickup_location"
+        # A hold has at most one row per run here.
+        next_notice = F.lead("run").over(Window.partitionBy("hold_id").orderBy("run"))
+        ended = notices.select(*shown, (F.col("run") + 1).alias("next_run"), next_notice.alias("next_notice"))
+        ended = ended.where("NOT next_notice <=> next_run").withColumnRenamed("next_run", "run")
+        reason = F.coalesce(why_not_ready(F.col("now")), F.lit("unreachable")).alias("reason")
+        return ended.join(states, ["hold_id", "run"]).select(*shown, F.col("now").alias("withdrawn_at"), reason)
+
 
 def hold_notice_feed(
     spark: SparkSession, source: Source, *, runs: Sequence[Clock] = EVENING_RUNS, folder: str | None = None
@@ -73,6 +91,17 @@ def hold_notice_feed(
     return HoldFeed(replay.stream, tables, replay.folder).run(*runs)
 
 
+def hold_notice_withdrawals(
+    spark: SparkSession, source: Source, *, runs: Sequence[Clock] = DAY_RUNS, folder: str | None = None
+) -> DataFrame:
+    """Which notices drop out of the hold feed from one run to the next, and why. A snapshot only omits them."""
+    tables = open_tables(spark, source)
+    replay = Replay(tables, "trigger_event", VERSION_COLUMNS, folder)
+    feed = HoldFeed(replay.stream, tables, replay.folder)
+    feed.job.catch_up()
+    return feed.withdrawals(*runs)
+
+
 def _first_and_last(versions: DataFrame) -> DataFrame:
     return versions.groupBy("hold_id").agg(F.min("first_ready").alias("first_ready"), F.max("last").alias("last"))
 

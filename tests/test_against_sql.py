@@ -112,6 +112,7 @@ STATEMENTS = {
     holds.hourly_hold_replay: holds_sql.HOURLY_HOLD_REPLAY_SQL,
     holds.hold_pickup_outcomes: holds_sql.HOLD_PICKUP_OUTCOMES_SQL,
     hold_streams.hold_notice_feed: hold_streams_sql.HOLD_NOTICE_FEED_SQL,
+    hold_streams.hold_notice_withdrawals: hold_streams_sql.HOLD_NOTICE_WITHDRAWALS_SQL,
     hold_streams.first_ready_notice_stream: hold_streams_sql.FIRST_READY_NOTICES_SQL,
     requests.request_bursts_stream: requests_sql.REQUEST_BURSTS_SQL,
     boards.hourly_event_counts_stream: boards_sql.HOURLY_EVENT_COUNTS_SQL,
@@ -134,6 +135,7 @@ STEPPED_JOBS = [
     links.snapshot_link_validation,
     loans.courtesy_backfill,
     hold_streams.hold_notice_feed,
+    hold_streams.hold_notice_withdrawals,
     requests.request_bursts_stream,
     boards.patron_fines_stream,
 ]

@@ -68,6 +68,38 @@ def test_the_feed_withdraws_notices_on_late_news_and_by_time_alone(spark, tmp_pa
     assert run(12) == ([], 3)
 
 
+def test_every_withdrawal_has_the_run_and_the_reason_worked_out_by_hand(spark, tmp_path):
+    library, inbox = Library(), Inbox(spark, tmp_path, "trigger_event")
+    state = ON_SHELF | {"usr": library.patron(barcode="P"), "pickup_lib": BRANCH, "current_copy": library.copy()}
+    changes = [
+        *((hold, "08:00", {}) for hold in range(1, 7)),
+        (1, "11:00", {"fulfillment_time": NOW, "cancel_time": NOW}),
+        (2, "11:01", {"cancel_time": NOW}),
+        (3, "09:00", {"shelf_expire_time": at("2024-01-15 12:00")}),
+        (4, "10:30", {"shelf_time": None}),
+        (4, "11:30", {}),
+        (4, "12:30", {"fulfillment_time": NOW}),
+        (5, "10:30", {"usr": library.patron(channels="email")}),
+        (6, "10:10", {"cancel_time": NOW}),
+        (6, "10:50", {}),
+        (7, "10:10", {}),
+        (7, "10:50", {"fulfillment_time": NOW}),
+    ]
+    events = [library.event("hold", f"2024-01-15 {time}", hold_id=hold, **state | new) for hold, time, new in changes]
+    inbox.deliver(*reversed(events), *events)
+    feed = holds.HoldFeed(inbox.stream, library.tables(spark), f"{tmp_path}/feed")
+    feed.job.catch_up()
+    withdrawals = feed.withdrawals(*map(CLOCK.at_hour, (13, 10, 11, 12, 11)))
+    assert [(hold, card, time.hour, reason) for hold, card, _, _, time, reason in tuples(withdrawals)] == [
+        (1, "P", 11, "picked_up"),
+        (2, "P", 12, "cancelled"),
+        (3, "P", 12, "expired"),
+        (4, "P", 11, "unshelved"),
+        (4, "P", 13, "picked_up"),
+        (5, "P", 11, "unreachable"),
+    ]
+
+
 def test_a_late_version_corrects_the_first_ready_notice(spark, tmp_path):
     library, inbox = Library(), Inbox(spark, tmp_path, "trigger_event")
     state = ON_SHELF | {"usr": library.patron(), "hold_id": 1}
