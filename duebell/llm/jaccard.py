@@ -6,8 +6,10 @@ together, and the product of two panels is a *tile*. Nearly all tiles hold no li
 to a tile only if the other panel has a row that shares a column of its prefix and is neither too small nor too large.
 
 A task accumulates the overlap counts of one tile and discards the pairs below the bound that their sizes set. The
-others leave the task only as a count per row and a spanning forest. So a large group of near copies is spread over
-many tiles, and no stage ever lists its pairs.
+others leave the task only as a count per row and a spanning forest, so no stage ever lists pairs.
+
+Near copies that fill many panels would need a tile for every two of them. Their panels are therefore first multiplied
+with one pivot row, which proves most of them a clique (see ``cliques``), and the tiles within a clique are skipped.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebell.llm.blocks import Batches, blocks, map_batches, map_groups, unpack
+from duebell.llm.cliques import clique_members
 from duebell.llm.components import cluster, stars
 from duebell.llm.corpus import DOCUMENT_KEY, doc_id, one_row_per_key, row_key, text_bytes, text_hash
 from duebell.llm.incidence import BLOCK_TEXT, count_columns, set_digest, shared_shingles
 from duebell.llm.sparse import SparseRows, overlap_counts
-from duebell.operators.joins import likely_among, lookup
+from duebell.operators.joins import distinct_keys, likely_among, lookup, with_flag
 from duebell.session import materialize
 
 SHINGLE_WORDS = 5
@@ -33,6 +36,7 @@ MIN_PERCENT = 80
 PANEL_ROWS = 512
 # A row takes one more place in its panel for every so many shingles.
 SHINGLES_PER_PLACE = 1024
+NO_CLIQUE = -1
 TILE_RESULT = "node bigint, centre bigint, links bigint"
 
 
@@ -66,18 +70,33 @@ def _cores(texts: DataFrame, rows: DataFrame, shared_part: Callable[[bytes, byte
 
 
 def _with_panels(rows: DataFrame, panel_rows: int) -> DataFrame:
-    """Add the ``panel``. The rows of one leader are dealt into as many panels as they need."""
-    panels = rows.groupBy("leader").agg(F.expr(f"ceil(sum(1 + size / {SHINGLES_PER_PLACE}) / {panel_rows}) AS panels"))
-    return lookup(rows, panels, "leader").withColumn("panel", F.expr("xxhash64(leader, pmod(xxhash64(node), panels))"))
+    """Add the ``panel``. The rows of one leader and clique are dealt into as many ``panels`` as they need."""
+    needed = F.expr(f"ceil(sum(1 + size / {SHINGLES_PER_PLACE}) / {panel_rows}) AS panels")
+    counted = lookup(rows, rows.groupBy("leader", "clique").agg(needed), ["leader", "clique"])
+    return counted.withColumn("panel", F.expr("xxhash64(leader, clique, pmod(xxhash64(node), panels))"))
+
+
+def _deal(rows: DataFrame, cores: DataFrame, percent: int, panel_rows: int) -> DataFrame:
+    """Add the ``panel`` and the ``clique``, which is named after its leader and has panels of its own."""
+    dealt = materialize(_with_panels(rows.withColumn("clique", F.lit(NO_CLIQUE)), panel_rows), "panels")
+    if (crowds := dealt.where("panels > 1")).isEmpty():
+        return dealt
+    marked = with_flag(rows, materialize(clique_members(crowds, cores, percent), "cliques"), "node", "is_member")
+    marked = marked.withColumn("clique", F.expr(f"if(is_member, leader, {NO_CLIQUE})"))
+    return materialize(_with_panels(marked, panel_rows), "panels")
 
 
 def _visits(rows: DataFrame, percent: int) -> DataFrame:
-    """``(node, other)``: the panels, its own included, in which each row may have a partner."""
-    entries = _prefix_entries(rows, percent).select("column", "panel", "node", "size", "reach")
+    """``(node, other)``: the panels, its own included, in which each row may have a partner outside its clique."""
+    entries = _prefix_entries(rows, percent).select("column", "clique", "panel", "node", "size", "reach")
     bounds = F.min("size").alias("smallest"), F.max("reach").alias("farthest"), F.count("*").alias("rows")
-    cells = materialize(entries.groupBy("column", "panel").agg(*bounds), "panel-columns")
+    cells = materialize(entries.groupBy("column", "clique", "panel").agg(*bounds), "panel-columns")
+    # A clique meets panels as a whole, so that its own are never paired.
+    others = cells.withColumnsRenamed({"clique": "other_clique", "panel": "other"})
+    outside = distinct_keys(cells, "column", "clique").join(others, "column")
+    outside = outside.where(f"other_clique != clique OR clique = {NO_CLIQUE}")
     # Panels are paired before rows join in, so the rows of a crowded column are spread over tasks by their panel.
-    meetings = cells.select("column", "panel").join(cells.withColumnRenamed("panel", "other"), "column")
+    meetings = cells.select("column", "clique", "panel").join(outside, ["column", "clique"])
     met = entries.join(meetings.where("other != panel OR rows > 1"), ["column", "panel"])
     return met.where("smallest <= reach AND size <= farthest").select("node", "other").distinct()
 
@@ -101,12 +120,20 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": nodes[linked], "centre": nodes[centres], "links": links[linked]})
 
 
+def _link_cliques(rows: DataFrame) -> DataFrame:
+    """What the tiles within each clique would give: one star, and links to the documents of all its other rows."""
+    members = rows.where(f"clique != {NO_CLIQUE}")
+    cliques = members.groupBy("clique").agg(F.min("node").alias("centre"), F.sum("copies").alias("documents"))
+    return lookup(members, cliques, "clique").selectExpr("node", "centre", "documents - copies AS links")
+
+
 def _multiply(rows: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
     """``(node, component, links)`` for the ``rows`` that link to another."""
     visits = _visits(rows, percent).join(rows, "node").join(cores, "node")
     sides = "least(panel, other) AS low", "greatest(panel, other) AS high"
     tiles = visits.selectExpr(*sides, "panel", "node", "copies", "size", "shingles")
-    found = materialize(map_groups(tiles, ["low", "high"], partial(_link_tile, percent=percent), TILE_RESULT), "tiles")
+    found = map_groups(tiles, ["low", "high"], partial(_link_tile, percent=percent), TILE_RESULT)
+    found = materialize(found.union(_link_cliques(rows)), "tiles")
     components = cluster(found.where("node != centre").selectExpr("node AS a", "centre AS b"))
     return components.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
 
@@ -116,7 +143,7 @@ def _link_sets(sets: DataFrame, cores: DataFrame, percent: int, panel_rows: int)
     sets = sets.join(cores.drop("shingles"), "node")
     same_for_all = (F.first(name).alias(name) for name in ("shared", "prefix", "leader"))
     rows = sets.groupBy("core", "size").agg(F.min("node").alias("node"), F.sum("copies").alias("copies"), *same_for_all)
-    rows = materialize(_with_panels(materialize(rows, "folded-rows"), panel_rows), "panels")
+    rows = _deal(materialize(rows, "folded-rows"), cores, percent, panel_rows)
     # The documents of one row overlap in just its shared shingles.
     linked_within = f"shared * {100 + percent} >= 2 * size * {percent}"
     linked = rows.join(_multiply(rows, cores, percent), "node", "left").selectExpr(

@@ -106,16 +106,39 @@ def tiles(monkeypatch):
     return seen
 
 
-def test_large_groups_of_copies_are_spread_over_bounded_tiles_and_never_listed_as_pairs(spark, tiles):
+def link_a_large_group(spark):
     base = prose(1, 100)
     rows = [(n, f"{base} edition{n // 3}" if n % 3 else base) for n in range(4500)]
     rows += [(n, prose(n, 50)) for n in range(4500, 4800)]
     groups = jaccard_groups(documents(spark, rows), 3, 90, panel_rows=300).drop("n_shingles")
     assert tuples(groups) == [(n, 0, 4499) if n < 4500 else (n, n, 0) for n, _ in rows]
+
+
+def test_a_large_group_without_a_clique_is_spread_over_bounded_tiles_and_never_listed(spark, tiles, monkeypatch):
+    monkeypatch.setattr(jaccard, "clique_members", lambda crowds, *_: crowds.select("node").where("false"))
+    link_a_large_group(spark)
     sizes, found = tiles
     assert len(sizes) == 21 and max(sizes) < 600 and found.count() == sum(sizes) == 6 * 1501
 
 
+def test_a_clique_needs_no_tile(spark, tiles):
+    link_a_large_group(spark)
+    assert tiles[0] == []
+
+
+def test_a_crowd_whose_fringe_lies_around_the_threshold_equals_all_pairs_in_far_fewer_tiles(spark, tiles):
+    draw, base = random.Random(5), [f"word{n}" for n in range(200)]
+
+    def copy(lost):
+        return " ".join(draw.sample(base, len(base) - lost))
+
+    texts = [copy(draw.randint(0, 8)) for _ in range(700)] + [copy(draw.randint(9, 24)) for _ in range(40)]
+    rows = list(enumerate(texts + texts[::9]))
+    assert tuples(jaccard_groups(documents(spark, rows), 1, 90, panel_rows=40)) == brute_force(rows, 1, 90)
+    panels = len(texts) // 40
+    assert 0 < len(tiles[0]) < 3 * panels
+
+
 def test_pages_from_one_template_are_one_row_whether_or_not_they_link_to_each_other(spark, tiles):
     def page(template, n, own_words):
         return " ".join([prose(template, 100), *(f"own{n}x{word}" for word in range(own_words))])
