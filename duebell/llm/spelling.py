@@ -98,12 +98,28 @@ def _rotate(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_struct_array(pa.array(some, entry))
 
 
+def permuterm_index(words: DataFrame) -> DataFrame:
+    """``(prefix, whole, doubled, rank)``: the ``rotations`` of each ``(word, rank)``.
+
+    Built-in expressions spell them out. Only the rare words whose prefixes need digests reach Python.
+    """
+    words, is_spelled = words.select("word", "rank"), F.length("word") <= LONGEST_SPELLED
+    steps = words.where(is_spelled).selectExpr("*", "explode(sequence(0, 2 * length(word))) AS step")
+    spelled = steps.selectExpr("*", "int(step DIV 2) AS cut", "step % 2 AS skipped").selectExpr(
+        f"binary(substr(word, cut + skipped + 1)) || X'{TERMINATOR.hex()}' || binary(substr(word, 1, cut)) AS prefix",
+        "skipped = 0 AS whole",
+        "skipped = 1 AND cut > 0 AND substr(word, cut, 1) = substr(word, cut + 1, 1) AS doubled",
+        "rank",
+    )
+    return spelled.union(map_batches(words.where(~is_spelled), _rotate, ROTATIONS))
+
+
 def neighbours(words: DataFrame) -> DataFrame:
     """``(rank, near)``: per range of the index, the words at one edit from each of the distinct ``(word, rank)``.
 
     Words are given by their rank, and each neighbour of a word is in exactly one of its rows.
     """
-    index = map_batches(words.select("word", "rank"), _rotate, ROTATIONS).repartitionByRange("prefix")
+    index = permuterm_index(words).repartitionByRange("prefix")
     shared = index.withColumn("words", F.count("*").over(Window.partitionBy("prefix"))).where("words > 1")
     ranges = shared.groupBy("prefix").agg(F.collect_list(F.struct("rank", "whole", "doubled")).alias("members"))
     is_near = "other.rank != rank AND NOT (other.whole AND doubled OR other.doubled AND whole)"

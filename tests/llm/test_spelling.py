@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duebell.llm.spelling import LONGEST_SPELLED, count_words, group_spellings, letter_runs, rotations
+from duebell.llm.spelling import LONGEST_SPELLED, count_words, group_spellings, letter_runs, permuterm_index, rotations
+from duebell.session import small_frame
 from tests.llm.corpora import documents, dying_once, in_order, odd_rows
 from tests.support import MANY_PARTITIONS, configured, tuples
 
@@ -61,6 +62,12 @@ def test_two_words_meet_in_exactly_one_range_if_they_are_one_edit_apart_and_else
     assert a == b or meetings == one_edit_apart(a, b)
 
 
+def test_the_index_holds_exactly_the_rotations_of_short_and_long_words(spark):
+    words = ["", "a", "ébb", "😀😀\0 ", *(("aéé" * LONGEST_SPELLED)[: LONGEST_SPELLED + n] for n in (-1, 0, 1, 2))]
+    index = permuterm_index(small_frame(spark, list(enumerate(words)), "rank bigint, word string"))
+    assert tuples(index) == sorted((*entry, rank) for rank, word in enumerate(words) for entry in rotations(word))
+
+
 def test_forms_ties_and_chains_worked_out_by_hand(spark):
     counts = {"letters": 2000, "leters": 200, "leterz": 20, "letrz": 2, "lettres": 3, "betters": 201, "fetters": 2000}
     assert tuples(group_spellings(documents(spark, list(counts.items()), COUNTS))) == [
