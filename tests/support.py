@@ -10,11 +10,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from duebell.session import shared_folder
 from duebell.sources.schemas import SCHEMAS
 
 # Settings under which even a few rows are spread over many tasks.
@@ -92,6 +94,19 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def as_cluster(spark: SparkSession, mount: Path) -> Iterator[None]:
+    """For the length of a block, the session reports a cluster of several machines that all mount one folder."""
+    # Spark's checkpoint folder is chosen only once, and must not become one that belongs to a single test.
+    shared_folder(spark)
+    with (
+        configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        configured(spark, {"spark.checkpoint.dir": mount.as_uri()}),
+        patch.object(spark.sparkContext, "master", "yarn"),
+    ):
+        yield
+
+
 def _plan_nodes(node) -> Iterator:
     kind = node.getClass().getSimpleName()
     if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):

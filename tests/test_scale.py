@@ -11,18 +11,18 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from duebell import Tables
+from duebell import Tables, session
 from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.operators import graphs
 from duebell.operators.joins import likely_among, lookup, surely_not_among
 from duebell.operators.ordering import exact_median, with_preceding, with_running_total
 from duebell.operators.policy import LendingPolicy
 from duebell.plans import holds, holds_sql, monitoring, monitoring_sql, notices, notices_sql, renewals, renewals_sql
-from duebell.session import SHARED_MOUNT, materialize, scratch_tables, shared_folder, small_frame
+from duebell.session import SHARED_MOUNT, checkpoint, materialize, scratch_tables, shared_folder, small_frame
 from duebell.sources.folders import VersionedFolder
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.snapshots import EXPORT_TABLES, latest_snapshot, save_bucketed, write_snapshot
-from tests.support import MANY_PARTITIONS, assert_same, configured, run_sql, tuples
+from tests.support import MANY_PARTITIONS, as_cluster, assert_same, configured, run_sql, tuples
 
 # Settings under which small tables are planned like huge ones: nothing is broadcast and skew is acted on.
 AS_IF_HUGE = MANY_PARTITIONS | {
@@ -180,20 +180,50 @@ def test_scratch_tables_go_with_their_block_and_others_stay(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_a_folder_that_its_machines_share(spark):
+def test_a_cluster_must_name_a_folder_that_its_machines_share(spark, tmp_path, monkeypatch):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    context.applicationId, context.defaultParallelism = "application", 4
 
     def folder_with(conf):
-        return shared_folder(SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc))
+        real = {"range": spark.range, "_jvm": spark._jvm, "_jsc": spark._jsc}
+        return shared_folder(SimpleNamespace(conf=conf, sparkContext=context, **real))
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folder_with({})
+    for mounted in (str(tmp_path), tmp_path.as_uri()):
+        assert folder_with({"spark.checkpoint.dir": mounted}) == mounted
+    # What executors write to their own disks never arrives.
+    monkeypatch.setattr(session, "write_parquet", lambda rows, path: None)
     for local in ("/scratch", "file:///scratch"):
         with pytest.raises(ValueError, match="local to each machine"):
             folder_with({"spark.checkpoint.dir": local})
     assert folder_with({"spark.checkpoint.dir": "/shared/", SHARED_MOUNT: "true"}) == "/shared"
 
 
+def test_a_cluster_tries_a_mounted_folder_once_and_then_keeps_its_tables_there(spark, tmp_path, monkeypatch):
+    paths, write = [], session.write_parquet
+    monkeypatch.setattr(session, "write_parquet", lambda rows, path: paths.append(path) or write(rows, path))
+    with as_cluster(spark, tmp_path):
+        assert tuples(checkpoint(materialize(spark.range(3), "kept"))) == [(0,), (1,), (2,)]
+    assert [Path(path).name.split("-")[0] for path in paths] == ["trial", "kept"]
+    assert [table.name for table in (tmp_path / "duebell").iterdir()] == [Path(paths[1]).name]
+
+
+def test_a_folder_that_one_machine_does_not_mount_is_refused_every_time(spark, tmp_path, monkeypatch):
+    write = session.write_parquet
+
+    def write_but_for_one_task(rows, path):
+        write(rows, path)
+        max(tmp_path.rglob("*.parquet")).unlink()
+
+    monkeypatch.setattr(session, "write_parquet", write_but_for_one_task)
+    with as_cluster(spark, tmp_path):
+        for _ in range(2):
+            with pytest.raises(ValueError, match="local to each machine"):
+                shared_folder(spark)
+    assert not any((tmp_path / "duebell").iterdir())
+
+
 def test_bucketed_tables_give_the_same_notices_and_are_not_shuffled(spark, folders, tmp_path, capsys):
     folder = folders["awkward"]
     spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
