@@ -107,6 +107,19 @@ def as_cluster(spark: SparkSession, mount: Path) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def as_plain_cluster(spark: SparkSession, warehouse: Path) -> Iterator[None]:
+    """For the length of a block, the session reports a cluster that has a warehouse but no checkpoint folder."""
+    shared_folder(spark)
+    get, settings = spark.conf.get, {"spark.sql.warehouse.dir": warehouse.as_uri(), "spark.checkpoint.dir": None}
+    unset = {"getCheckpointDir": lambda: None, "setCheckpointDir": lambda folder: None}
+    with (
+        patch.object(spark.conf, "get", lambda key, *default: settings[key] if key in settings else get(key, *default)),
+        patch.multiple(spark.sparkContext, master="yarn", **unset),
+    ):
+        yield
+
+
 def _plan_nodes(node) -> Iterator:
     kind = node.getClass().getSimpleName()
     if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):

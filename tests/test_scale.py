@@ -22,7 +22,7 @@ from duebell.session import SHARED_MOUNT, checkpoint, materialize, scratch_table
 from duebell.sources.folders import VersionedFolder
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.snapshots import EXPORT_TABLES, latest_snapshot, save_bucketed, write_snapshot
-from tests.support import MANY_PARTITIONS, as_cluster, assert_same, configured, run_sql, tuples
+from tests.support import MANY_PARTITIONS, as_cluster, as_plain_cluster, assert_same, configured, run_sql, tuples
 
 # Settings under which small tables are planned like huge ones: nothing is broadcast and skew is acted on.
 AS_IF_HUGE = MANY_PARTITIONS | {
@@ -224,6 +224,21 @@ def test_a_folder_that_one_machine_does_not_mount_is_refused_every_time(spark, t
     assert not any((tmp_path / "duebell").iterdir())
 
 
+def test_a_cluster_that_names_no_folder_keeps_its_tables_in_its_warehouse(spark, tmp_path):
+    with as_plain_cluster(spark, tmp_path):
+        kept = materialize(spark.range(3), "kept")
+    assert tuples(kept) == [(0,), (1,), (2,)]
+    assert {name.split("/duebell/")[0] for name in kept.inputFiles()} == {(tmp_path / "duebell-scratch").as_uri()}
+
+
+@pytest.mark.parametrize("vouched", ["false", "true"])
+def test_a_warehouse_on_each_machines_own_disk_is_refused(spark, tmp_path, monkeypatch, vouched):
+    with as_plain_cluster(spark, tmp_path), configured(spark, {SHARED_MOUNT: vouched}):
+        monkeypatch.setattr(session, "write_parquet", lambda rows, path: None)
+        with pytest.raises(ValueError, match="local to each machine"):
+            shared_folder(spark)
+
+
 def test_bucketed_tables_give_the_same_notices_and_are_not_shuffled(spark, folders, tmp_path, capsys):
     folder = folders["awkward"]
     spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
