@@ -1,6 +1,9 @@
 """Tables that outlive a run: what reruns, stops and overlapping runs do to them."""
 
+import errno
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +79,24 @@ def test_a_writer_that_loses_a_race_builds_on_the_winners_state(spark, tmp_path)
     assert theirs.read() == (2, {"theirs": 1, "ours": 2})
 
 
+@pytest.mark.parametrize("refusal", [errno.EPERM, errno.ENOSYS, errno.ENOTSUP])
+def test_a_mount_without_hard_links_takes_tables_and_keeps_the_first_claim(spark, tmp_path, refusal):
+    table, files = StoredTable(spark, tmp_path / "table", "id bigint"), Files(spark, str(tmp_path))
+    with patch.object(Path, "hardlink_to", side_effect=OSError(refusal, "no hard links")):
+        table.replace(spark.range(3))
+        table.replace(spark.range(2))
+        assert [files.claim(f"{tmp_path}/claims/one", content) for content in (b"first", b"second")] == [True, False]
+    assert tuples(table.read()) == [(0,), (1,)]
+    assert {file.name: file.read_bytes() for file in (tmp_path / "claims").iterdir()} == {"one": b"first"}
+
+
+def test_a_link_that_fails_for_another_reason_claims_nothing(spark, tmp_path):
+    with patch.object(Path, "hardlink_to", side_effect=OSError(errno.EIO, "disk failed")):
+        with pytest.raises(OSError, match="disk failed"):
+            Files(spark, str(tmp_path)).claim(f"{tmp_path}/one", b"first")
+    assert not any(tmp_path.iterdir())
+
+
 def test_compaction_leaves_a_large_old_version_alone(spark, tmp_path):
     table = StoredTable(spark, tmp_path, "id bigint")
     for number in range(12):
