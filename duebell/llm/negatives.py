@@ -2,7 +2,8 @@
 
 Vectors are quantized to integers, so scores and ties are the same on every machine. Anchors and candidates are
 dealt into blocks of bounded size, and each task multiplies one *tile*, a block of each, by Strassen's recursion. Scores
-never leave a tile. They go into small heaps that merge in any order, first within the task and then across tasks.
+never leave a tile. Those that can still earn a place go into small heaps that merge in any order, first within the
+task and then across tasks.
 
 The search runs twice: among rows of the same label for an anchor's positives, and then among the others with one
 heap for the window of scores below each positive. Neither side is broadcast, so both may have any size.
@@ -11,9 +12,9 @@ heap for the window of scores below each positive. Neither side is broadcast, so
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,14 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebell.llm.blocks import map_groups
-from duebell.llm.strassen import strassen_product
+from duebell.llm.blocks import map_groups, starts_of
+from duebell.llm.strassen import exact_type, strassen_product
 from duebell.operators.joins import lookup
 from duebell.session import materialize
 
-BLOCK_ROWS = 8192
+# A block has this many rows. With more anchors than that it grows, as far as it stays within this many components.
+BLOCK_ROWS, BLOCK_COMPONENTS = 8192, 1 << 21
 # A tile is multiplied in pieces of this many anchors and candidates, whose scores stay in the processor's cache.
-PIECE_ANCHORS, PIECE_CANDIDATES = 128, 1024
+PIECE_ANCHORS, PIECE_CANDIDATES = 256, 2048
+# Empty heaps turn no score away, so the piece that first fills them is a small one.
+FIRST_CANDIDATES = 256
+SHORT_LIST = 48
 # The score of a free place in a heap. No real score is this low.
 FREE = np.iinfo(np.int64).min
 HEAP_ENTRIES = "serial bigint, slot bigint, vec_id bigint, score bigint"
@@ -94,6 +99,20 @@ def _padded(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return matrix, given
 
 
+def _shortlists(hopeful: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of a mask, the columns set in each as a padded matrix, and which entries of that matrix are theirs.
+
+    Short lists come apart from long ones, so that one full row does not widen all.
+    """
+    row, column = np.divmod(np.flatnonzero(hopeful), hopeful.shape[1])
+    counts = np.bincount(row)
+    starts = starts_of(counts)
+    for chosen in ((counts > 0) & (counts <= SHORT_LIST), counts > SHORT_LIST):
+        if len(rows := np.flatnonzero(chosen)):
+            places = starts[rows, None] + np.arange(counts[rows].max())
+            yield rows, column.take(places, mode="clip"), places < starts[rows + 1, None]
+
+
 class _Tile:
     """The rows of one tile in order of id. Only anchors have ``positive_scores``, at first an empty list."""
 
@@ -102,29 +121,54 @@ class _Tile:
         self.mining = mining
         self.serials, self.ids = rows["serial"].to_numpy(), rows["vec_id"].to_numpy()
         self.labels = pc.index_in(rows["label"], rows["label"].unique()).to_numpy()
-        self.vectors, _ = _padded(rows["vector"])
+        vectors, _ = _padded(rows["vector"])
         self.positive_scores, self.has_positive = _padded(rows["positive_scores"])
         is_anchor = rows["positive_scores"].is_valid().to_numpy()
-        self.anchors, self.candidates = np.flatnonzero(is_anchor), np.flatnonzero(~is_anchor)
-        norms = np.linalg.norm(self.vectors.astype(float), axis=1)
-        if norms[self.anchors].max(initial=0) * norms[self.candidates].max(initial=0) >= 2.0**62:
+        self.anchors, candidates = np.flatnonzero(is_anchor), np.flatnonzero(~is_anchor)
+        norms = np.linalg.norm(vectors.astype(float), axis=1)
+        longest = norms[self.anchors].max(initial=0), norms[candidates].max(initial=0)
+        if math.prod(longest) >= 2.0**62:
             raise OverflowError("scores may not fit in 64 bits; normalize the vectors or use a smaller scale")
-
-    def _scores(self, anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        return strassen_product(self.vectors[anchors], self.vectors[candidates].T)[:, None]
-
-    def positive_heaps(self, anchors: np.ndarray, candidates: np.ndarray) -> Heaps:
+        self.vectors = vectors.astype(exact_type(*longest, vectors.shape[1]), copy=False)
+        pieces = [candidates[:FIRST_CANDIDATES], *_pieces(candidates[FIRST_CANDIDATES:], PIECE_CANDIDATES)]
+        self.pieces = [(piece, self.vectors[piece].T.copy()) for piece in pieces if len(piece)]
+
+    def _heaps(self, anchors: np.ndarray, low: np.ndarray, high: np.ndarray, size: int, may_pair: Callable) -> Heaps:
+        """One heap per anchor and window from ``low`` to ``high``, of the candidates that it ``may_pair`` with."""
+        heaps = Heaps(np.full((*low.shape, size), FREE), np.zeros((*low.shape, size), np.int64))
+        vectors = self.vectors[anchors]
+        for candidates, columns in self.pieces:
+            product = strassen_product(vectors, columns)
+            # Candidates come in order of id, so one that only ties with a heap's last entry stays out.
+            least = np.maximum(low, heaps.scores[..., -1] + 1)
+            is_open = least <= high
+            floor = least.min(1, keepdims=True, where=is_open, initial=~FREE).astype(product.dtype)
+            ceiling = high.max(1, keepdims=True, where=is_open, initial=FREE).astype(product.dtype)
+            for rows, places, given in _shortlists((product >= floor) & (product <= ceiling)):
+                listed, scores = candidates[places], product[rows[:, None], places].astype(np.int64)[:, None]
+                paired = given & may_pair(anchors[rows, None], listed)
+                within = (scores >= least[rows, :, None]) & (scores <= high[rows, :, None])
+                best, at = Heaps.fill(scores, paired[:, None] & within, np.arange(places.shape[1]), size)
+                found = Heaps(best, self.ids[np.take_along_axis(listed[:, None], at, -1)])
+                heaps.scores[rows], heaps.ids[rows] = found.merge(Heaps(heaps.scores[rows], heaps.ids[rows]))
+        return heaps
+
+    def _alike(self, anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        return (self.labels[anchors] == self.labels[candidates]) & (self.ids[anchors] != self.ids[candidates])
+
+    def _unlike(self, anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        return self.labels[anchors] != self.labels[candidates]
+
+    def positive_heaps(self, anchors: np.ndarray) -> Heaps:
         """One heap per anchor, of the other rows with its label."""
-        alike = self.labels[anchors, None, None] == self.labels[candidates]
-        other = self.ids[anchors, None, None] != self.ids[candidates]
-        return Heaps.fill(self._scores(anchors, candidates), alike & other, self.ids[candidates], self.mining.positives)
+        lowest = np.full((len(anchors), 1), FREE)
+        return self._heaps(anchors, lowest, ~lowest, self.mining.positives, self._alike)
 
-    def window_heaps(self, anchors: np.ndarray, candidates: np.ndarray) -> Heaps:
+    def window_heaps(self, anchors: np.ndarray) -> Heaps:
         """One heap per anchor and positive, of the rows with another label in that positive's window."""
-        scores, (low, high) = self._scores(anchors, candidates), self.mining.window(self.positive_scores[anchors])
-        unlike = self.labels[anchors, None, None] != self.labels[candidates]
-        within = (scores >= low[..., None]) & (scores <= high[..., None]) & self.has_positive[anchors, :, None]
-        return Heaps.fill(scores, unlike & within, self.ids[candidates], self.mining.negatives)
+        low, high = self.mining.window(self.positive_scores[anchors])
+        high = np.where(self.has_positive[anchors], high, FREE)
+        return self._heaps(anchors, low, high, self.mining.negatives, self._unlike)
 
 
 def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
@@ -134,9 +178,9 @@ def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
 def _search_tile(rows: pa.Table, mining: Mining, heaps_of: Callable[..., Heaps]) -> pa.Table:
     """The entries of the heaps that a method of ``_Tile`` fills; ``slot`` tells an anchor's heaps apart."""
     tile, entries = _Tile(rows, mining), [np.empty((4, 0), np.int64)]
-    if candidates := _pieces(tile.candidates, PIECE_CANDIDATES):
+    if tile.pieces:
         for anchors in _pieces(tile.anchors, PIECE_ANCHORS):
-            heaps = reduce(Heaps.merge, (heaps_of(tile, anchors, some) for some in candidates))
+            heaps = heaps_of(tile, anchors)
             anchor, slot, _ = taken = np.nonzero(heaps.scores != FREE)
             entries.append(np.stack([tile.serials[anchors[anchor]], slot, heaps.ids[taken], heaps.scores[taken]]))
     return pa.table([*np.hstack(entries)], ["serial", "slot", "vec_id", "score"])
@@ -193,8 +237,14 @@ def _quantized(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
     )
 
 
+def _block_rows(rows: DataFrame) -> int:
+    """Every vector is shuffled once for each block of the other side, so many anchors call for large blocks."""
+    anchors, width = rows.agg(F.count_if("is_anchor"), F.max(F.size("vector"))).first()
+    return max(BLOCK_ROWS, min(anchors + 1, BLOCK_COMPONENTS // (width or 1)))
+
+
 def mine_hard_negatives(
-    embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining(), block_rows: int = BLOCK_ROWS
+    embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining(), block_rows: int | None = None
 ) -> DataFrame:
     """``(anchor_id, positive_id, rank, negative_id, positive_score, negative_score)``, exactly.
 
@@ -209,6 +259,7 @@ def mine_hard_negatives(
     the cost.
     """
     rows = materialize(_quantized(embeddings, is_anchor, mining.scale), "quantized-vectors")
+    block_rows = block_rows or _block_rows(rows)
     matched = materialize(rows.where("is_anchor").join(_positives(rows, mining, block_rows), "serial"), "anchors")
     negatives = _negatives(matched, rows, mining, block_rows)
     return negatives.join(matched.selectExpr("serial", "vec_id AS anchor_id", "positives"), "serial").selectExpr(

@@ -27,16 +27,41 @@ def _multiply(left: np.ndarray, right: np.ndarray, levels: int) -> np.ndarray:
         (a12 - a22, b21 + b22),
     )
     m1, m2, m3, m4, m5, m6, m7 = (_multiply(a, b, levels - 1) for a, b in factors)
-    return np.block([[m1 + m4 - m5 + m7, m3 + m5], [m2 + m4, m1 - m2 + m3 + m6]])
+    product = np.empty((len(left), right.shape[1]), m1.dtype)
+    c11, c12, c21, c22 = _quarters(product)
+    m7 += m1
+    m7 += m4
+    m6 += m1
+    m6 += m3
+    np.subtract(m7, m5, out=c11)
+    np.add(m3, m5, out=c12)
+    np.add(m2, m4, out=c21)
+    np.subtract(m6, m2, out=c22)
+    return product
+
+
+def _levels(side: int, leaf: int) -> int:
+    return (max(side - 1, 0) // leaf).bit_length()
+
+
+def exact_type(left_norm: float, right_norm: float, inner: int, leaf: int = LEAF) -> type:
+    """The fastest type in which integer rows and columns of at most these norms are multiplied without rounding.
+
+    Floats are far faster than integers, and hold every integer that fits their mantissa. Each level at most doubles
+    the norms on both sides, and adds up four products.
+    """
+    largest = 4.0 ** (_levels(inner, leaf) + 1) * max(left_norm, 1) * max(right_norm, 1)
+    return next((kind for kind in (np.float32, np.float64) if largest <= 2 ** np.finfo(kind).nmant), np.int64)
 
 
 def strassen_product(left: np.ndarray, right: np.ndarray, leaf: int = LEAF) -> np.ndarray:
     """``left @ right`` for ``int64`` matrices of any shape, with seven half-size products instead of eight.
 
     The sides are padded with zeros until they can be halved down to ``leaf``. Sums on the way may wrap around, which
-    cancels out: every entry of the product that fits in 64 bits is exact.
+    cancels out: every entry of the product that fits in 64 bits is exact. So is the product of matrices that have
+    been cast to their ``exact_type``.
     """
     (rows, inner), columns = left.shape, right.shape[1]
-    levels = (max(min(rows, inner, columns) - 1, 0) // leaf).bit_length()
+    levels = _levels(min(rows, inner, columns), leaf)
     padded = (np.pad(matrix, [(0, -side % 2**levels) for side in matrix.shape]) for matrix in (left, right))
     return _multiply(*padded, levels)[:rows, :columns]

@@ -4,14 +4,16 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from duebell.llm import negatives
 from duebell.llm.negatives import Heaps, Mining, mine_hard_negatives
-from duebell.llm.strassen import strassen_product
+from duebell.llm.strassen import exact_type, strassen_product
 from tests.llm.corpora import documents, dying_once, in_order
 from tests.support import configured, tuples
 
@@ -77,6 +79,49 @@ def test_strassen_is_exact_although_its_sums_overflow():
     assert np.array_equal(strassen_product(left, np.eye(4, dtype=np.int64), leaf=1), left)
 
 
+def test_strassen_is_exact_in_the_type_chosen_for_any_magnitude():
+    draw, kinds = np.random.default_rng(3), set()
+    for bits in range(1, 28):
+        left, right = (draw.integers(2**bits // 2, 2**bits, (64, 64)) * draw.choice([-1, 1], (64, 64)) for _ in "lr")
+        kind = exact_type(np.linalg.norm(left, axis=1).max(), np.linalg.norm(right, axis=0).max(), 64)
+        for a, b in ((left, right), (abs(left), abs(right))):
+            assert np.array_equal(strassen_product(a.astype(kind), b.astype(kind)).astype(np.int64), a @ b)
+        kinds.add(kind)
+    assert kinds == {np.float32, np.float64, np.int64}
+
+
+@pytest.mark.parametrize("largest", [2, 2**12, 2**27])
+def test_a_large_tile_finds_the_best_of_each_window_and_offers_few_scores_to_its_heaps(monkeypatch, largest):
+    ids, anchors = np.arange(12_000), np.arange(0, 12_000, 400)
+    vectors = np.random.default_rng(4).integers(-largest // 2, largest, (len(ids), 40))
+    scores = vectors[anchors] @ vectors.T
+    tops = np.sort(scores)[:, :-4:-1]
+    rows = np.concatenate([ids, anchors])
+    columns = {"serial": rows, "vec_id": rows, "label": rows % 3, "vector": vectors[rows].tolist()}
+    tile = pa.table(columns | {"positive_scores": [None] * len(ids) + tops.tolist()})
+    expected = []
+    for anchor, own, positives in zip(anchors.tolist(), scores.tolist(), tops.tolist()):
+        ranked = sorted((n for n in range(len(own)) if n % 3 != anchor % 3), key=lambda n: -own[n])
+        for slot, top in enumerate(positives):
+            expected += [(anchor, slot, n, own[n]) for n in ranked if 50 * top <= 100 * own[n] <= 95 * top][:3]
+
+    offered, fill = [], Heaps.fill
+    monkeypatch.setattr(Heaps, "fill", lambda scores, *rest: offered.append(scores.size) or fill(scores, *rest))
+    assert tuples(negatives._search_tile(tile, Mining(), negatives._Tile.window_heaps)) == in_order(expected) != []
+    assert sum(offered) < scores.size / 10
+
+
+@pytest.mark.parametrize(("width", "copies"), [(2, 1), (64, 6)])
+def test_many_anchors_get_larger_blocks_unless_their_vectors_are_wide(spark, monkeypatch, width, copies):
+    draw, dealt, search = np.random.default_rng(5), [], negatives.map_groups
+    rows = [(n, draw.normal(0, 0.2, width).tolist(), n % 3) for n in range(90)]
+    monkeypatch.setattr(negatives, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(negatives, "BLOCK_COMPONENTS", 1024)
+    monkeypatch.setattr(negatives, "map_groups", lambda tiles, *rest: dealt.append(tiles) or search(tiles, *rest))
+    assert tuples(mine_hard_negatives(documents(spark, rows, SCHEMA), F.lit(True))) == brute_force(rows, 1)
+    assert dealt[-1].count() == 2 * copies * len(rows)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(-(2**62), 2**62), st.lists(st.integers(0, 100), min_size=2, max_size=2).map(sorted))
 def test_a_window_is_exact_for_any_score_that_fits(score, percents):
