@@ -10,6 +10,9 @@ All numbers in a record are little-endian::
 
 Every task attempt writes a file of its own, and only the files that the committed index names belong to the store.
 So a lost executor or a speculative task can leave a stray file, but never a missing or doubled record.
+
+Tasks stream the files through Arrow. On a file system that only Spark can open, Spark's own writer and reader carry
+them instead, a file to a row. Those files have a bounded size, and a line feed follows the last record of each.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain, groupby
 from typing import BinaryIO
 
@@ -29,14 +32,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebell.llm.blocks import BLOCK_BYTES, Batches, blocks, map_batches, starts_of
+from duebell.llm.blocks import BLOCK_BYTES, Batches, blocks, map_batches, starts_of, stretches
 from duebell.llm.corpus import doc_id, valid_text
 from duebell.llm.vocabulary import Vocabulary, worker_encoder
+from duebell.session import materialize, scratch_tables
 from duebell.sources.folders import Files
 
 LENGTH, CHECKSUM, DOCUMENT = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
 # The customary addend of a masked CRC, which keeps a checksum of checksummed data from being trivial.
 MASK_DELTA = 0xA282EAD8
+# A file that travels as one row is closed once it has this size.
+CARRIED_FILE_BYTES = 8 << 20
 
 INDEX = "doc_id bigint, file string, offset bigint, size bigint, n_tokens bigint, start_in_file bigint"
 SHARDS = "file string, records bigint, n_tokens bigint, file_start bigint"
@@ -73,32 +79,60 @@ def read_record(stream: BinaryIO) -> tuple[int | None, np.ndarray]:
     return document if has_id else None, np.frombuffer(payload, f"<u{width}", offset=DOCUMENT.size)
 
 
+def _framed(batches: Batches, vocabulary: Vocabulary, end_id: int) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+    """For each block of texts, the ``(doc_id, size, n_tokens)`` of its records, and those records end to end."""
+    for block in blocks(batches):
+        encoder = worker_encoder(vocabulary)
+        stored_as = "<u2" if max(encoder.size - 1, end_id) < 1 << 16 else "<u4"
+        ids, lengths = encoder.encode(block["text"], end_id)
+        ids, starts, documents = ids.astype(stored_as), starts_of(lengths), block["doc_id"].to_pylist()
+        records = [frame(document, ids[start:end]) for document, start, end in zip(documents, starts, starts[1:])]
+        sizes = np.fromiter(map(len, records), np.int64)
+        yield pa.record_batch({"doc_id": block["doc_id"], "size": sizes, "n_tokens": lengths}), b"".join(records)
+
+
+def _indexed(records: pa.RecordBatch, name: str, offset: int = 0, tokens: int = 0) -> pa.RecordBatch:
+    """The index rows of records that follow ``offset`` bytes and ``tokens`` ids in a file."""
+    return pa.record_batch({
+        "doc_id": records["doc_id"],
+        "file": pa.repeat(name, len(records)),
+        "offset": offset + starts_of(records["size"].to_numpy())[:-1],
+        "size": records["size"],
+        "n_tokens": records["n_tokens"],
+        "start_in_file": tokens + starts_of(records["n_tokens"].to_numpy())[:-1],
+    })
+
+
+def _shard_name() -> str:
+    return f"shard-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}"
+
+
 def _write_shard(batches: Batches, vocabulary: Vocabulary, end_id: int, folder_uri: str) -> Batches:
-    pending = blocks(batches)
+    pending = _framed(batches, vocabulary, end_id)
     if (first := next(pending, None)) is None:
         return
-    encoder = worker_encoder(vocabulary)
-    stored_as = "<u2" if max(encoder.size - 1, end_id) < 1 << 16 else "<u4"
     system, folder = FileSystem.from_uri(folder_uri)
-    name = f"shard-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
+    name, tokens = f"{_shard_name()}.bin", 0
     system.create_dir(folder)
-    tokens = 0
     with system.open_output_stream(f"{folder}/{name}") as file:
-        for block in chain([first], pending):
-            ids, lengths = encoder.encode(block["text"], end_id)
-            ids, starts, documents = ids.astype(stored_as), starts_of(lengths), block["doc_id"].to_pylist()
-            records = [frame(document, ids[start:end]) for document, start, end in zip(documents, starts, starts[1:])]
-            sizes = np.fromiter(map(len, records), np.int64)
-            yield pa.record_batch({
-                "doc_id": block["doc_id"],
-                "file": pa.repeat(name, len(block)),
-                "offset": file.tell() + starts_of(sizes)[:-1],
-                "size": sizes,
-                "n_tokens": lengths,
-                "start_in_file": tokens + starts[:-1],
-            })
-            file.write(b"".join(records))
-            tokens += len(ids)
+        for records, content in chain([first], pending):
+            yield _indexed(records, name, file.tell(), tokens)
+            file.write(content)
+            tokens += records["n_tokens"].sum().as_py()
+
+
+def _carry_shard(batches: Batches, vocabulary: Vocabulary, end_id: int, file_bytes: int) -> Batches:
+    """The index rows of a task's files. The first row of each file has that file's ``content``."""
+    pending, stem = _framed(batches, vocabulary, end_id), _shard_name()
+    for number, first in enumerate(pending):
+        held, file = [], bytearray()
+        for records, content in chain([first], pending):
+            held.append(records)
+            file += content
+            if len(file) >= file_bytes:
+                break
+        rows = _indexed(pa.concat_batches(held), f"{stem}-{number:08d}.bin")
+        yield rows.append_column("content", pa.array([bytes(file), *[None] * (len(rows) - 1)]))
 
 
 def _spans(entries: list[dict]) -> Iterator[list[dict]]:
@@ -113,6 +147,17 @@ def _spans(entries: list[dict]) -> Iterator[list[dict]]:
     yield span
 
 
+def _decoded(stream: BinaryIO, starts: list[int]) -> pa.RecordBatch:
+    """The next records of a stream, one for each of ``starts``."""
+    documents, ids = zip(*(read_record(stream) for _ in starts))
+    return pa.record_batch({
+        "doc_id": pa.array(documents, pa.int64()),
+        "start": starts,
+        "n_tokens": list(map(len, ids)),
+        "ids": [of_document.astype("<u4").tobytes() for of_document in ids],
+    })
+
+
 def _fetch(batches: Batches, folder_uri: str) -> Batches:
     system, folder = FileSystem.from_uri(folder_uri)
     for batch in batches:
@@ -120,21 +165,34 @@ def _fetch(batches: Batches, folder_uri: str) -> Batches:
             with system.open_input_file(f"{folder}/{name}") as file:
                 for span in _spans(list(entries)):
                     content = pa.BufferReader(file.read_at(sum(entry["size"] for entry in span), span[0]["offset"]))
-                    documents, ids = zip(*(read_record(content) for _ in span))
-                    yield pa.record_batch({
-                        "doc_id": pa.array(documents, pa.int64()),
-                        "start": [entry["start"] for entry in span],
-                        "n_tokens": list(map(len, ids)),
-                        "ids": [of_document.astype("<u4").tobytes() for of_document in ids],
-                    })
+                    yield _decoded(content, [entry["start"] for entry in span])
+
+
+def _cut_out(batches: Batches) -> Batches:
+    """The ``wanted`` records in each file's ``content``, with their ``place`` among all that are wanted."""
+    for batch in batches:
+        for content, wanted in zip(batch["content"], batch["wanted"]):
+            content, (offsets, sizes, starts, places) = content.as_py() or b"", map(np.asarray, wanted.values.flatten())
+            for some in stretches(sizes, BLOCK_BYTES):
+                records = b"".join(content[offset : offset + size] for offset, size in zip(offsets[some], sizes[some]))
+                yield _decoded(pa.BufferReader(records), starts[some].tolist()).append_column("place", places[some])
 
 
 class TokenStore:
-    """A folder of token records on any file system that both Spark and Arrow can reach."""
+    """A folder of token records on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, str(folder).rstrip("/")
-        self._records_uri = Files(spark, self.folder).uri(f"{self.folder}/records").replace("s3a://", "s3://", 1)
+        self._files = Files(spark, self.folder)
+        self._records_uri = self._files.uri(f"{self.folder}/records").replace("s3a://", "s3://", 1)
+
+    @cached_property
+    def _arrow_can_open(self) -> bool:
+        try:
+            FileSystem.from_uri(self._records_uri)
+        except (OSError, pa.ArrowException):
+            return False
+        return True
 
     def write(self, docs: DataFrame, vocabulary: Vocabulary, end_id: int = 0) -> None:
         """Store every row's ids and ``end_id``, in ascending order of id within and across files.
@@ -146,8 +204,11 @@ class TokenStore:
         order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
         texts = docs.select(doc_id(), valid_text().alias("text"))
         texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        write = partial(_write_shard, vocabulary=vocabulary, end_id=end_id, folder_uri=self._records_uri)
-        map_batches(texts, write, INDEX).write.parquet(f"{self.folder}/index")
+        if self._arrow_can_open:
+            write = partial(_write_shard, vocabulary=vocabulary, end_id=end_id, folder_uri=self._records_uri)
+            map_batches(texts, write, INDEX).write.parquet(f"{self.folder}/index")
+        else:
+            self._write_through_spark(texts, vocabulary, end_id)
 
         earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
         totals = F.count("*").alias("records"), F.sum("n_tokens").alias("n_tokens")
@@ -155,6 +216,29 @@ class TokenStore:
         shards = shards.withColumn("file_start", F.coalesce(F.sum("n_tokens").over(earlier_files), F.lit(0)))
         shards.write.parquet(f"{self.folder}/shards")
 
+    def _write_through_spark(self, texts: DataFrame, vocabulary: Vocabulary, end_id: int) -> None:
+        carry = partial(_carry_shard, vocabulary=vocabulary, end_id=end_id, file_bytes=CARRIED_FILE_BYTES)
+        staged = f"{self.folder}/_staging-{uuid.uuid4().hex}"
+        with scratch_tables():
+            rows = materialize(map_batches(texts, carry, f"{INDEX}, content binary"), "carried-records")
+            rows.drop("content").write.parquet(f"{self.folder}/index")
+            files = rows.where("content IS NOT NULL").selectExpr("file", "string(content)")
+            files.write.partitionBy("file").text(staged, compression="none", lineSep="\n")
+        for path in self._files.below(staged):
+            *_, parent, name = path.split("/")
+            if name.startswith("part-"):
+                self._files.move(path, f"{self.folder}/records/{parent.removeprefix('file=')}")
+        self._files.remove_own(staged, with_content=True)
+
+    def _read_through_spark(self, entries: DataFrame) -> DataFrame:
+        """The records of some index rows, with the ``place`` of each row. A group is what one file is asked for."""
+        placed = entries.withColumn("place", F.monotonically_increasing_id())
+        wanted = F.sort_array(F.collect_list(F.struct("offset", "size", "start", "place"))).alias("wanted")
+        folders = [folder for folder in [f"{self.folder}/records"] if self._files.exists(folder)]
+        files = self.spark.read.format("binaryFile").load(folders).selectExpr("_metadata.file_name AS file", "content")
+        asked = placed.groupBy("file").agg(wanted).join(files, "file", "left")
+        return map_batches(asked, _cut_out, f"{RECORDS}, place bigint")
+
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
@@ -168,9 +252,12 @@ class TokenStore:
 
         ``ids`` holds little-endian unsigned 32-bit numbers. A damaged record fails the job.
         """
-        entries = (self.index() if entries is None else entries).select("file", "offset", "size", "start")
-        return map_batches(entries, partial(_fetch, folder_uri=self._records_uri), RECORDS)
+        wanted = (self.index() if entries is None else entries).select("file", "offset", "size", "start")
+        if self._arrow_can_open:
+            return map_batches(wanted, partial(_fetch, folder_uri=self._records_uri), RECORDS)
+        records = self._read_through_spark(wanted)
+        return (records if entries is None else records.orderBy("place")).drop("place")
 
     def read_shuffled(self, seed: int) -> DataFrame:
-        """All records in a random order that ``seed`` fixes. Only the index is shuffled."""
+        """All records in a random order that ``seed`` fixes. Where Arrow reads them, only the index is shuffled."""
         return self.read(self.index().orderBy(F.xxhash64("start", F.lit(seed))))
