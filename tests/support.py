@@ -143,3 +143,19 @@ def work_on(rows: DataFrame, column: str) -> Counter:
             for name, metric in measures.get(node.getClass().getSimpleName(), {}).items():
                 work[name] += node.metrics().apply(metric).value()
     return work
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``rows`` that all jobs of a block read from storage; the figure is there once the block has ended."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def last_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    first = last_job()
+    yield work
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, last_job()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    work["rows"] = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
