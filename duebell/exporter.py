@@ -8,7 +8,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,7 @@ from duebell.extracts import EXTRACTS, Extract, day_schedule
 from duebell.operators.orgs import Scope, resolve_scope
 from duebell.operators.policy import LendingPolicy
 from duebell.operators.runs import alerting_runs, status_mails
+from duebell.policy_desk import PolicyDesk
 from duebell.settings import ExportSettings
 from duebell.sources.archive import Archive, SnapshotStore
 from duebell.sources.outbox import Outbox
@@ -134,13 +135,14 @@ class Exporter:
         """The default courier."""
         self.deliveries(snapshot.extract).receive(snapshot.file_name, snapshot.parcel, self.transport)
 
-    def run(self, kind: str, clock: Clock, dry_run: bool = False) -> Snapshot:
+    def run(self, kind: str, clock: Clock, dry_run: bool = False, desk: PolicyDesk | None = None) -> Snapshot:
         """Run one export with ``clock`` as now.
 
         No file is written if the scope matches no library. The history advances and the archive is pruned
-        only after delivery. A dry run stops at the archive.
+        only after delivery. A dry run stops at the archive. A courtesy run reuses the work of the site's ``desk``
+        for the same clock.
         """
-        return self._try(Attempt(_extract(kind), clock, dry_run=dry_run), self._archive).result()
+        return self._try(Attempt(_extract(kind), clock, dry_run=dry_run), partial(self._archive, desk=desk)).result()
 
     def resend(self, kind: str, clock: Clock) -> Snapshot:
         """Deliver the file that the run at ``clock`` left in the archive, without extracting it again."""
@@ -193,10 +195,10 @@ class Exporter:
         self._report(attempt, timedelta(seconds=time.monotonic() - began))
         return attempt
 
-    def _archive(self, extract: Extract, clock: Clock) -> Snapshot:
+    def _archive(self, extract: Extract, clock: Clock, desk: PolicyDesk | None = None) -> Snapshot:
         if self._extractor is None:
             self._extractor = Extractor(self.tables, self.scope, self.settings, self.policy, self._expected)
-        rows = self._extractor.rows(extract, clock).selectExpr(extract.id_column, *extract.columns)
+        rows = self._extractor.rows(extract, clock, desk).selectExpr(extract.id_column, *extract.columns)
         name = extract.file_name(self.settings.prefix, clock, self.settings.compress)
         layout = extract.layout(self.settings.compress, self.settings.cut_dates)
         return Snapshot(extract, clock, name, self.archive.publish(name, rows, layout), rows)

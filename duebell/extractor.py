@@ -15,7 +15,7 @@ from duebell.operators.orgs import Scope
 from duebell.operators.patrons import with_stored_subscribers
 from duebell.operators.policy import LendingPolicy
 from duebell.plans import notices
-from duebell.policy_desk import lending_policy
+from duebell.policy_desk import PolicyDesk, lending_policy
 from duebell.session import checkpoint, side_by_side
 from duebell.settings import ExportSettings
 from duebell.sources.tables import Tables
@@ -55,27 +55,27 @@ class Extractor:
         firsts = list(dict(reversed(expected)).items()) if several_kinds else []
         self._prepared = dict(zip(firsts, side_by_side(tables.spark, (partial(self._rows, *run) for run in firsts))))
 
-    def rows(self, extract: Extract, clock: Clock) -> DataFrame:
+    def rows(self, extract: Extract, clock: Clock, desk: PolicyDesk | None = None) -> DataFrame:
         """An extract in file order. Hold and courtesy notices go out for all libraries, whatever the scope."""
         prepared = self._prepared.pop((extract, clock), None)
-        return prepared.result() if prepared else self._rows(extract, clock)
+        return prepared.result() if prepared else self._rows(extract, clock, desk)
 
-    def _rows(self, extract: Extract, clock: Clock) -> DataFrame:
+    def _rows(self, extract: Extract, clock: Clock, desk: PolicyDesk | None = None) -> DataFrame:
         spark, tables = self._tables.spark, self._tables
         if extract is NOTICE_PREFS:
             return self._subscribers
         if extract is COURTESY:
-            return in_file_order(extract, self._courtesy(clock))
+            return in_file_order(extract, self._courtesy(clock, desk))
         if extract is OVERDUE:
             return in_file_order(extract, self._overdue(clock))
         if clock in self._hold_runs and clock.zone == self._hold_runs[0].zone:
             return self._shelved_holds.where(on_shelf(instant(clock.now)))
         return in_file_order(extract, notices.hold_notices(spark, tables, clock=clock))
 
-    def _courtesy(self, clock: Clock) -> DataFrame:
-        tables, rules = self._tables, self._rules
-        policy = self._policy or lending_policy(tables, self._settings, clock)
-        return notices.courtesy_notices(tables.spark, tables, clock=clock, days=rules.courtesy_days, policy=policy)
+    def _courtesy(self, clock: Clock, desk: PolicyDesk | None) -> DataFrame:
+        tables, days, facts = self._tables, self._rules.courtesy_days, desk and desk.facts
+        policy = self._policy or lending_policy(tables, self._settings, clock, desk)
+        return notices.courtesy_notices(tables.spark, tables, clock=clock, days=days, policy=policy, facts=facts)
 
     def _overdue(self, clock: Clock) -> DataFrame:
         return notices.overdue_notices(

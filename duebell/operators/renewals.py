@@ -53,9 +53,19 @@ def renewable_copies(loans: DataFrame) -> DataFrame:
     return distinct_keys(passing, "copy_id")
 
 
-def permitted_holds(tables: Tables, clock: Clock, policy: LendingPolicy, copies: DataFrame | None = None) -> DataFrame:
-    """The distinct pairs of an active hold and a copy that it may take; optionally for some ``copies`` only."""
-    candidates = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map, copies)
+def permitted_holds(
+    tables: Tables,
+    clock: Clock,
+    policy: LendingPolicy,
+    copies: DataFrame | None = None,
+    candidates: DataFrame | None = None,
+) -> DataFrame:
+    """The distinct pairs of an active hold and a copy that it may take; optionally for some ``copies`` only.
+
+    ``candidates`` are the pairs to judge, if they are already known.
+    """
+    if candidates is None:
+        candidates = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map, copies)
     return with_permit_verdict(candidates, policy.permit, copies).where("permitted")
 
 

@@ -14,7 +14,7 @@ from duebell.extracts import COURTESY
 from duebell.operators.joins import lookup
 from duebell.operators.loans import due_soon
 from duebell.operators.policy import RENEW_ARGUMENTS, LendingPolicy
-from duebell.plans.notices import courtesy_notices
+from duebell.plans.notices import CourtesyFacts, courtesy_notices
 from duebell.policy_desk import Ask, PolicyDesk
 from duebell.session import small_frame
 
@@ -55,11 +55,12 @@ def export_on_fresh_answers(exporter: Exporter, clock: Clock, ask: Ask | None =
         raise ValueError("the site's policy must come from replies")
     desk = PolicyDesk(tables, exporter.settings, clock)
     before = LendingPolicy.stored(desk.answers.read(), rules.blocking_penalties)
-    old = courtesy_notices(tables.spark, tables, clock=clock, days=rules.courtesy_days, policy=before)
+    desk.facts = CourtesyFacts(tables, clock, before, rules.courtesy_days)
+    old = courtesy_notices(tables.spark, tables, clock=clock, days=rules.courtesy_days, policy=before, facts=desk.facts)
     old = old.selectExpr("circ_id", "hold_count AS old_hold_count", "renewal_remaining AS old_renewal_remaining")
 
     work_list, _ = desk.refresh(ask or desk.reply_from_rules)
     asked = work_list.where("test_name = 'renew'").selectExpr("copy_id", "usr", "lib AS circ_lib", "true AS asked")
     loans = lookup(due_soon(tables.loans, clock, rules.courtesy_days), asked, RENEW_ARGUMENTS)
-    exported = exporter.run(COURTESY.kind, clock).rows.select("circ_id", "hold_count", "renewal_remaining")
+    exported = exporter.run(COURTESY.kind, clock, desk=desk).rows.select("circ_id", "hold_count", "renewal_remaining")
     return loans.selectExpr("circ_id", "asked IS TRUE AS asked").join(exported, "circ_id").join(old, "circ_id")

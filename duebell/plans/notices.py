@@ -12,7 +12,8 @@ from duebell.defaults import SNAPSHOT_CLOCK
 from duebell.functions.contacts import language_code, normalize_phone
 from duebell.functions.times import local_date
 from duebell.operators.catalog import existing_records, with_item, with_title
-from duebell.operators.holds import ready_holds
+from duebell.operators.holds import active_holds, candidate_holds, ready_holds
+from duebell.operators.joins import distinct_keys, lookup
 from duebell.operators.loans import (
     COURTESY_DAYS,
     NO_NOTICE_REASONS,
@@ -24,7 +25,7 @@ from duebell.operators.loans import (
 )
 from duebell.operators.orgs import Scope, in_org_scope, with_org_unit
 from duebell.operators.patrons import MOBILE_SETTING, of_subscribers, setting_values, subscribers
-from duebell.operators.policy import LendingPolicy
+from duebell.operators.policy import PERMIT_ARGUMENTS, LendingPolicy, with_renew_verdict
 from duebell.operators.renewals import (
     permitted_holds,
     renewable_copies,
@@ -101,6 +102,33 @@ def courtesy_loans(
     return materialize(loans.select(*ids, *facts), "courtesy-loans")
 
 
+class CourtesyFacts:
+    """What no policy answer can change about courtesy notices, worked out once for a job that tries several sets.
+
+    That is the loans with their barcodes, fines and penalties, and the holds that could take a copy of which some loan
+    passes those checks. They hold for these tables, clock and days, and for policies with the same blocking penalties.
+    """
+
+    def __init__(self, tables: Tables, clock: Clock, policy: LendingPolicy, days: int = COURTESY_DAYS) -> None:
+        self._policy = policy
+        self._loans = courtesy_loans(tables, clock, policy, days)
+        passing = self._loans.where("excess_fines = 0 AND NOT penalized AND renewal_remaining > 0")
+        holds = active_holds(tables.holds, clock)
+        candidates = candidate_holds(holds, tables.hold_copy_map, distinct_keys(passing, "copy_id"))
+        self._candidates = materialize(candidates.select("hold_id", *PERMIT_ARGUMENTS), "courtesy-holds")
+
+    def loans(self, policy: LendingPolicy) -> DataFrame:
+        """The ``courtesy_loans`` under a policy's answers."""
+        if policy is self._policy:
+            return self._loans
+        judged = with_renew_verdict(self._loans.drop("answers", "policy_ok"), policy.renew, few=self._loans)
+        return materialize(judged.select(self._loans.columns), "courtesy-loans")
+
+    def candidates(self, copies: DataFrame) -> DataFrame:
+        """Each pair of an active hold and one of ``copies``, which must be those of loans that pass."""
+        return lookup(self._candidates, copies, "copy_id", "left_semi")
+
+
 def courtesy_notices(
     spark: SparkSession,
     source: Source,
@@ -109,17 +137,23 @@ def courtesy_notices(
     scope: Scope | None = None,
     days: int = COURTESY_DAYS,
     policy: LendingPolicy | None = None,
+    facts: CourtesyFacts | None = None,
 ) -> DataFrame:
     """Subscribers' loans that fall due within ``days`` days, each with the renewals that can really be used.
 
     ``fines_owed`` is the amount above the lender's limit. Holds are looked up only for copies of which
     some listed loan could otherwise be renewed, so ``hold_count`` is 0 on all others. A scope selects by
-    lending library, and ``policy`` replaces the library system's recorded answers.
+    lending library, and ``policy`` replaces the library system's recorded answers. ``facts`` for the same
+    clock and days spare finding the loans and holds again.
     """
     tables = open_tables(spark, source)
     policy = policy or LendingPolicy.stored(tables.policy_result)
-    loans = courtesy_loans(tables, clock, policy, days, scope)
-    loans = with_hold_counts(loans, permitted_holds(tables, clock, policy, renewable_copies(loans)))
+    if facts:
+        loans = in_org_scope(facts.loans(policy), "circ_lib", scope)
+    else:
+        loans = courtesy_loans(tables, clock, policy, days, scope)
+    copies = renewable_copies(loans)
+    loans = with_hold_counts(loans, permitted_holds(tables, clock, policy, copies, facts and facts.candidates(copies)))
     return with_title(loans, tables.record_entry).select(
         "circ_id",
         "patron_barcode",

@@ -27,7 +27,7 @@ from duebell.operators.policy import (
     with_renew_verdict,
 )
 from duebell.operators.rule_matrix import RuleMatrix
-from duebell.plans.notices import courtesy_loans
+from duebell.plans.notices import CourtesyFacts, courtesy_loans
 from duebell.session import fresh_folder, materialize
 from duebell.settings import NoticeRules
 from duebell.sources.stored import StoredTable
@@ -135,23 +135,28 @@ def unanswered_policy_calls(
     clock: Clock = SNAPSHOT_CLOCK,
     rules: NoticeRules = NoticeRules(),
     work_list_dir: str | None = None,
+    facts: CourtesyFacts | None = None,
 ) -> DataFrame:
     """Every policy call that the courtesy export needs, and whether the library system has ``answered`` it.
 
     Without an answer a notice would say that no renewal is left. Each listed loan needs a renew call. One that may
     still be renewed, because no answer or other check refuses it, also needs a permit call for each hold that could
     take its copy. ``loans`` counts the loans that need a call, and ``first_due`` is their earliest due day.
-    The unanswered calls are stored as a work list, which replaces the previous one.
+    The unanswered calls are stored as a work list, which replaces the previous one. ``facts`` for the same clock and
+    rules spare finding the loans and holds again.
     """
     tables = open_tables(spark, source)
     policy = LendingPolicy.stored(tables.policy_result, rules.blocking_penalties)
-    loans = courtesy_loans(tables, clock, policy, rules.courtesy_days)
+    loans = facts.loans(policy) if facts else courtesy_loans(tables, clock, policy, rules.courtesy_days)
     need = F.count("*").alias("loans"), F.min(local_date("due_date", clock.zone)).alias("first_due")
     renewals = loans.groupBy(*CALLER, F.col("circ_lib").alias("lib")).agg(*need, F.expr("max(answers) > 0 AS answered"))
 
     hopeful = loans.where("(policy_ok OR answers = 0) AND excess_fines = 0 AND NOT penalized AND renewal_remaining > 0")
     copies = distinct_keys(hopeful, "copy_id")
-    holds = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map, copies)
+    if facts:
+        holds = facts.candidates(copies)
+    else:
+        holds = candidate_holds(active_holds(tables.holds, clock), tables.hold_copy_map, copies)
     permits = distinct_keys(holds, *PERMIT_ARGUMENTS).withColumnRenamed("pickup_lib", "lib")
     answers = likely_among(tables.policy_result.where("test_name = 'permit'"), copies, "copy_id")
     answers = distinct_keys(answers, *CALLER, "lib").withColumn("answered", F.lit(True))

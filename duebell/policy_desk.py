@@ -17,6 +17,7 @@ from duebell.clock import Clock
 from duebell.functions.times import instant
 from duebell.operators.policy import LendingPolicy
 from duebell.operators.rule_matrix import RuleMatrix
+from duebell.plans.notices import CourtesyFacts
 from duebell.plans.policies import unanswered_policy_calls
 from duebell.settings import ExportSettings
 from duebell.sources.answers import CALL, REPLY_OPTIONS, AnswerStore
@@ -27,13 +28,17 @@ Ask = Callable[[DataFrame], None]
 
 
 class PolicyDesk:
-    """One site's stored ``answers`` and work lists, below its state folder, as of one clock."""
+    """One site's stored ``answers`` and work lists, below its state folder, as of one clock.
+
+    A job that has the clock's courtesy ``facts`` leaves them here, for all work lists and the export to share.
+    """
 
     def __init__(self, tables: Tables, settings: ExportSettings, clock: Clock) -> None:
         if not settings.policy.reply_dir:
             raise ValueError("the site's policy settings name no reply_dir")
         self.tables, self.settings, self.clock = tables, settings, clock
         self.answers = AnswerStore(tables.spark, f"{settings.state_dir}/answers")
+        self.facts: CourtesyFacts | None = None
 
     def valid_answers(self) -> DataFrame:
         """Take in the reply folder, and return the answers that are valid now. A stale one counts as absent."""
@@ -45,7 +50,7 @@ class PolicyDesk:
         """The calls that the courtesy export needs and that have no valid answer, stored as ``<state_dir>/<name>``."""
         tables, folder = self.tables.replacing(policy_result=self.valid_answers()), f"{self.settings.state_dir}/{name}"
         calls = unanswered_policy_calls(
-            tables.spark, tables, clock=self.clock, rules=self.settings.rules, work_list_dir=folder
+            tables.spark, tables, clock=self.clock, rules=self.settings.rules, work_list_dir=folder, facts=self.facts
         )
         return calls.where("NOT answered").drop("answered")
 
@@ -64,10 +69,13 @@ class PolicyDesk:
         writer.save(f"{policy.reply_dir}/rules-{uuid.uuid4().hex}", policy.reply_format)
 
 
-def lending_policy(tables: Tables, settings: ExportSettings, clock: Clock) -> LendingPolicy:
-    """The policy that a site's settings name, with its penalty codes."""
+def lending_policy(
+    tables: Tables, settings: ExportSettings, clock: Clock, desk: PolicyDesk | None = None
+) -> LendingPolicy:
+    """The policy that a site's settings name, with its penalty codes. Replies come through ``desk``, or a new one."""
     source, penalties = settings.policy.source, settings.rules.blocking_penalties
     if source == "rules":
         return RuleMatrix(tables, clock).policy(penalties)
-    answers = PolicyDesk(tables, settings, clock).valid_answers() if source == "replies" else tables.policy_result
-    return LendingPolicy.stored(answers, penalties)
+    if source == "replies":
+        return LendingPolicy.stored((desk or PolicyDesk(tables, settings, clock)).valid_answers(), penalties)
+    return LendingPolicy.stored(tables.policy_result, penalties)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebell.functions.times import instant
@@ -32,6 +32,7 @@ class AnswerStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._table = StoredTable(spark, path, REPLY_SCHEMA, sort_by=["test_name", "copy_id"])
+        self._last_merged: tuple[str, dict] | None = None
 
     def read(self) -> DataFrame:
         """All stored answers as they stand now, however old; later merges do not change this frame."""
@@ -48,9 +49,10 @@ class AnswerStore:
         Repeats change nothing, and an older reply never displaces a newer one. Only ``success`` may be null; any
         other gap fails the merge before anything is stored.
         """
-        replies, stored = materialize(replies.select(self.read().columns), "replies"), self.read()
-        incomplete = " OR ".join(f"{name} IS NULL" for name in (*CALL, "seq", "answered_at"))
-        count, gaps = replies.selectExpr("count(*)", f"count_if({incomplete})").first()
+        seen, incomplete = Observation(), " OR ".join(f"{name} IS NULL" for name in (*CALL, "seq", "answered_at"))
+        counts = F.expr("count(*) AS answers"), F.expr(f"count_if({incomplete}) AS gaps")
+        replies = materialize(replies.select(self.read().columns).observe(seen, *counts), "replies")
+        count, gaps, stored = seen.get["answers"], seen.get["gaps"], self.read()
         if gaps:
             raise SchemaMismatch(f"{gaps} of {count} answers lack their call, seq or answered_at")
         if count:
@@ -58,7 +60,12 @@ class AnswerStore:
             self._table.replace(surely_not_among(stored, replies, *CALL).unionByName(_newest(affected)))
 
     def merge_files(self, folder: str, file_format: str = "parquet") -> None:
-        """Merge all reply files in or below a folder, if it exists: Parquet, JSON lines, or CSV with a header."""
-        if Files(self.spark, folder).exists(folder):
+        """Merge all reply files in or below a folder, if it exists: Parquet, JSON lines, or CSV with a header.
+
+        Files that are just as this object last merged them would change nothing, and are not read again.
+        """
+        files = Files(self.spark, folder).below(folder)
+        if files and (file_format, files) != self._last_merged:
             reader = self.spark.read.options(recursiveFileLookup=True, **REPLY_OPTIONS)
             self.merge(reader.load(folder, file_format, REPLY_SCHEMA))
+            self._last_merged = file_format, files
